@@ -1,0 +1,82 @@
+"""Sessions and step-to-step transitions in event logs.
+
+Neither operator sorts all events of a key in one task, so a phone shared by a whole counter
+costs no more than as many events spread over many phones.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tiffinlake.functions.times import time_slot
+from tiffinlake.operators.joins import lookup
+from tiffinlake.operators.numbering import position_block
+
+# How many times longer than the gap a time slot is when looking for successors. Longer slots copy
+# fewer rows across slot borders; shorter ones split a hot key further.
+_GAPS_PER_SLOT = 12
+
+
+def with_session_start(
+    bursts: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, name: str
+) -> DataFrame:
+    """Add the column `name`: when the row's session began. A pause beyond `gap` ends a session.
+
+    A row is an event, or events already aggregated within one `time_slot` of width `gap`. Such
+    a slot never spans two sessions, so only one row per key and slot has to be put in order.
+    """
+    slotted = bursts.withColumn("_slot", time_slot(start, gap))
+    slots = slotted.groupBy(*keys, "_slot").agg(F.min(start).alias("from"), F.max(end).alias("to"))
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    opens = F.coalesce(F.col("from") > F.lag("to").over(in_order) + gap, F.lit(True))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = slots.withColumn(name, F.when(opens, F.col("from"))).select(
+        *keys, "_slot", F.max(name).over(so_far).alias(name)
+    )
+    return lookup(slotted, starts, [*keys, "_slot"])
+
+
+def transitions(
+    events: DataFrame, keys: Sequence[str], time: str, position: str, step: str, gap: timedelta
+) -> DataFrame:
+    """What follows each event of a key, in the order of `time` and then the unique `position`.
+
+    Returns the keys, `step`, `next_step` and `event_count`, to be summed by the caller.
+    `next_step` is null where nothing follows within `gap`.
+    """
+    runs = _simultaneous_runs(events, keys, time, position, step)
+    width = gap * _GAPS_PER_SLOT
+    own_slot = time_slot(time, width)
+    # A run just after a slot border is also shown to the slot before, as a possible successor.
+    slots = F.sequence(time_slot(F.col(time) - gap, width), own_slot)
+    in_order = Window.partitionBy(*keys, "_slot", "_ends_run").orderBy(time, "_block")
+    next_run = F.when(
+        F.lead(time).over(in_order) <= F.col(time) + gap, F.lead("_first_step").over(in_order)
+    )
+    return (
+        runs.withColumns({"_ends_run": F.isnull("next_step"), "_slot": F.explode(slots)})
+        .withColumn("next_step", F.coalesce("next_step", next_run))
+        .where(F.col("_slot") == own_slot)
+        .select(*keys, step, "next_step", "event_count")
+    )
+
+
+def _simultaneous_runs(
+    events: DataFrame, keys: Sequence[str], time: str, position: str, step: str
+) -> DataFrame:
+    """Count the transitions among events of one instant, a bounded block of positions at a time.
+
+    Time slots cannot split a flood of copies of one event; this reduces it to a few rows first.
+    """
+    run = [*keys, time, "_block"]
+    in_run = Window.partitionBy(*run).orderBy(position)
+    return (
+        events.withColumn("_block", position_block(position))
+        .withColumns(
+            {"_first_step": F.first(step).over(in_run), "next_step": F.lead(step).over(in_run)}
+        )
+        .groupBy(*run, "_first_step", step, "next_step")
+        .agg(F.count("*").alias("event_count"))
+    )

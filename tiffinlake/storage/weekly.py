@@ -1,0 +1,62 @@
+"""Tables kept in one part per calendar week, so that an update rewrites only the weeks it touches.
+
+Exports are weekly and late rows trail them by a few weeks, so that is a small, steady share of a
+growing history.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tiffinlake.functions import ColumnOrName
+from tiffinlake.functions.times import week_start
+from tiffinlake.operators.joins import lacking_keys
+from tiffinlake.storage.warehouse import Warehouse
+
+
+def week_label(day: ColumnOrName) -> Column:
+    """The name of the part that holds a date: its Monday, or `undated`."""
+    return F.coalesce(week_start(F.to_date(day)).cast("string"), F.lit("undated"))
+
+
+def week_before(week: str) -> str:
+    """The label of the week before a dated week."""
+    return str(date.fromisoformat(week) - timedelta(weeks=1))
+
+
+def distinct_weeks(rows: DataFrame, labels: Column) -> list[str]:
+    """The distinct week labels in an array column. The calendar bounds their number."""
+    return [week for (week,) in rows.select(F.explode(labels)).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class WeeklyTable:
+    """A warehouse table whose rows are filed under the week of the column `dated_by`."""
+
+    warehouse: Warehouse
+    name: str
+    dated_by: str
+
+    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only some weeks of it."""
+        return self.warehouse.read(self.name, parts=weeks)
+
+    def replace_weeks(self, rows: DataFrame, weeks: Collection[str]) -> None:
+        """Make the rows the whole content of these weeks."""
+        self.warehouse.replace_parts(self.name, rows, week_label(self.dated_by), weeks)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], weeks: Collection[str] | None = None
+    ) -> None:
+        """Let the rows take the place of stored rows with the same keys; repeating it is harmless.
+
+        If a key can move between weeks, `weeks` must name its old weeks as well as the new one.
+        `rows` is read more than once.
+        """
+        if weeks is None:
+            weeks = distinct_weeks(rows, F.array(week_label(self.dated_by)))
+        stored = self.warehouse.read(self.name, rows.schema, weeks)
+        self.replace_weeks(lacking_keys(stored, rows, keys).unionByName(rows), weeks)
