@@ -13,3 +13,13 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def in_own_method(value: Column) -> Column:
+    """The same value, compiled into a Java method of its own.
+
+    Spark inlines a whole projection into one method, and the JVM never compiles a method beyond
+    8 KB, which a few parsers together exceed. An expression that occurs twice is evaluated once,
+    in a separate method, and that about halves the time of the wide facts.
+    """
+    return F.least(value, value)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName
+from tiffinlake.functions import ColumnOrName, in_own_method
 from tiffinlake.functions.text import non_empty, strip
 
 PHONE_DIGITS = 10
@@ -11,8 +11,8 @@ COUNTRY_CODE = "91"
 
 # The shop id inside the onboarding details, which are exported as the text of a dictionary.
 _ONBOARDED_SHOP = r"(?U)'shop_id':\s*'([^']+)'"
-# Six digits that touch no letter, digit or underscore.
-_POSTCODE = r"(?:^|[^\p{L}\p{N}_])([0-9]{6})(?![\p{L}\p{N}_])"
+# Six digits that touch no letter, digit or underscore. A letter may take two UTF-16 units.
+_POSTCODE = r"\d{6}(?<![\p{L}\p{N}_]{1,2}\d{6})(?![\p{L}\p{N}_])"
 # What the messaging tool adds around a campaign's name, in the order in which it is removed.
 _REPORT_AFFIXES = (r"(?i)\.csv\z", r"_xlsx_-_report\z", r"_-_report\z", r"_report\z")
 _WORKBOOK_AFFIXES = (r"(?i)\.xlsx\z", r"^cmp_")
@@ -26,10 +26,10 @@ def parse_phone(text: ColumnOrName) -> Column:
     """
     usual = rf"^(?:{COUNTRY_CODE})?+\d{{{PHONE_DIGITS}}}(?:\.0)?\z"
     digits = F.regexp_replace(F.replace(strip(text), F.lit(".0")), rf"^\+?{COUNTRY_CODE}|\D", "")
-    return F.when(
-        F.rlike(text, F.lit(usual)),
-        F.substring(F.substring_index(text, ".", 1), -PHONE_DIGITS, PHONE_DIGITS),
-    ).when(F.length(digits) >= PHONE_DIGITS, F.substring(digits, -PHONE_DIGITS, PHONE_DIGITS))
+    enough_digits = F.when(F.rlike(text, F.lit(usual)), F.substring_index(text, ".", 1)).when(
+        F.length(digits) >= PHONE_DIGITS, digits
+    )
+    return in_own_method(F.substring(enough_digits, -PHONE_DIGITS, PHONE_DIGITS))
 
 
 def onboarded_shop_id(details: ColumnOrName) -> Column:
@@ -39,7 +39,7 @@ def onboarded_shop_id(details: ColumnOrName) -> Column:
 
 def postcode_in_address(address: ColumnOrName) -> Column:
     """The leftmost free-standing six-digit number, or null."""
-    return non_empty(F.regexp_extract(address, _POSTCODE, 1))
+    return non_empty(F.regexp_extract(address, _POSTCODE, 0))
 
 
 def report_campaign_name(path: ColumnOrName) -> Column:
@@ -56,4 +56,4 @@ def _name_within(path: ColumnOrName, affixes: tuple[str, ...]) -> Column:
     name = F.substring_index(path, "/", -1)
     for affix in affixes:
         name = F.regexp_replace(name, affix, "")
-    return F.btrim(F.regexp_replace(name, "__+", "_"), F.lit("_"))
+    return in_own_method(F.btrim(F.regexp_replace(name, "__+", "_"), F.lit("_")))

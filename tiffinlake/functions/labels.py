@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName, as_column
+from tiffinlake.functions import ColumnOrName, as_column, in_own_method
 from tiffinlake.functions.text import ascii_lower, mapped, strip
 
 UNKNOWN_PLATFORM = "unknown"
@@ -30,8 +30,10 @@ def platform_of(order_id: ColumnOrName, prefixes: Mapping[str, str]) -> Column:
 
 def order_status(text: ColumnOrName, spellings: Mapping[str, str]) -> Column:
     """The standard status for a known spelling in any case, else the stripped text."""
-    written = strip(text)
-    return F.coalesce(mapped(ascii_lower(written), spellings), written, F.lit(UNKNOWN_STATUS))
+    text, written = as_column(text), strip(text)
+    standard = F.when(text.isin(*sorted(set(spellings.values()))), text)
+    respelled = mapped(ascii_lower(written), spellings)
+    return in_own_method(F.coalesce(standard, respelled, written, F.lit(UNKNOWN_STATUS)))
 
 
 def delivery_status(

@@ -47,13 +47,15 @@ def text_array(values: Iterable[str]) -> Column:
 
 def is_missing_token(text: ColumnOrName) -> Column:
     """Whether the text is one of the spellings of "no value"."""
-    return F.array_contains(text_array(MISSING_TOKENS), as_column(text))
+    if isinstance(text, str):
+        # One call to the JVM, where `isin` makes one per token.
+        return F.expr(f"`{text}` IN {MISSING_TOKENS}")
+    return text.isin(*MISSING_TOKENS)
 
 
 def cell(text: ColumnOrName) -> Column:
     """The text of an exported cell, or null if it spells "no value"."""
-    text = as_column(text)
-    return F.when(~is_missing_token(text), text)
+    return F.when(~is_missing_token(text), as_column(text))
 
 
 def strip(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName, as_column
+from tiffinlake.functions import ColumnOrName, as_column, in_own_method
 from tiffinlake.functions.text import WHITE_SPACE_PATTERN, strip, text_array
 
 MONTH_NAMES = (
@@ -25,15 +25,25 @@ MONTH_NAMES = (
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _SHORT_MONTHS = tuple(name[:3] for name in MONTH_NAMES)
-_MONTH = f"(?:{'|'.join(_SHORT_MONTHS)})"
 # The years 1678 to 2261, which fit the nanosecond timestamps of downstream tools.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_DATE = rf"(?:{_YEAR}-\d\d-\d\d|\d\d?/\d\d?/{_YEAR}|\d\d? {_MONTH} {_YEAR})"
+_DATE = rf"(?:{_YEAR}-\d\d-\d\d|\d\d?(?:/\d\d?/| (?:{'|'.join(_SHORT_MONTHS)}) ){_YEAR})"
 _PAST_THE_HOUR = r":\d\d(?::\d\d(?:\.\d{1,6})?)?"
-_CLOCK = rf"(?:(?:0?[1-9]|1[0-2]){_PAST_THE_HOUR} [AP]M|\d\d?{_PAST_THE_HOUR})"
+_CLOCK = rf"[ T](?:\d\d?{_PAST_THE_HOUR}|(?:0?[1-9]|1[0-2]){_PAST_THE_HOUR} [AP]M)"
 _UTC_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _PADDING = f"{WHITE_SPACE_PATTERN}*+"
 
+# Nearly all times have this form and are cast as they are; only the rest is rewritten first. The
+# form must be checked, because a bare cast also accepts `2026` and `10:30`.
+_ISO_DATE = r"20\d\d-\d\d-\d\d"
+_ISO_CLOCK = rf"[ T]\d\d?{_PAST_THE_HOUR}"
+
+_OTHER_DATES = (
+    r"^(?:(?<day1>1[3-9]|[2-9]\d)/(?<month1>\d+)/"
+    r"|(?<month2>\d+)/(?<day2>\d+)/"
+    r"|(?<day3>\d+) \w+ )(?<year>\d+)"
+)
+
 # Earlier than any accepted time, so that slot numbers are never negative.
 _SLOT_ORIGIN = "TIMESTAMP_NTZ '1601-01-01 00:00:00'"
 
@@ -44,7 +54,10 @@ def parse_time(text: ColumnOrName) -> Column:
     Accepts `2026-01-07`, `1/7/2026` (day first only if the first number exceeds 12) and
     `07 Jan 2026`, each with an optional 24-hour or AM/PM clock after a blank or `T`.
     """
-    return _wall_clock(as_column(text), zone_allowed=False)
+    text = as_column(text)
+    is_iso = _fits(text, f"{_ISO_DATE}(?:{_ISO_CLOCK})?")
+    is_other = _fits(text, f"{_PADDING}{_DATE}(?:{_CLOCK})?{_PADDING}")
+    return in_own_method(F.when(is_iso, _from_iso(text)).when(is_other, _from_any_form(text)))
 
 
 def parse_log_time(text: ColumnOrName) -> Column:
@@ -54,43 +67,21 @@ def parse_log_time(text: ColumnOrName) -> Column:
 
 def parse_utc_time(text: ColumnOrName) -> Column:
     """The UTC wall clock of a time that may end in `Z` or an offset; no offset means UTC."""
-    offset = F.regexp_extract(text, rf"({_UTC_OFFSET}){_PADDING}\z", 1)
-    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").cast("int")
-    ahead = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
-    return _wall_clock(as_column(text), zone_allowed=True) - ahead
-
-
-def at_clock(day: ColumnOrName, clock_text: ColumnOrName) -> Column:
-    """The date at the written time of day, or null if either is missing or invalid."""
-    return parse_time(F.concat(as_column(day).cast("string"), F.lit("T"), strip(clock_text)))
-
+    is_iso = _fits(text, f"{_ISO_DATE}{_ISO_CLOCK}{_UTC_OFFSET}")
+    iso = _from_iso(F.substring(text, 1, F.octet_length(text) - 6))
+    iso_offset = F.substring(text, -6, 6)
+
+    is_other = _fits(text, f"{_PADDING}{_DATE}(?:{_CLOCK}(?:Z|{_UTC_OFFSET})?)?{_PADDING}")
+    other = _from_any_form(F.regexp_replace(text, f"Z|{_UTC_OFFSET}", ""))
+    other_offset = F.regexp_extract(text, _UTC_OFFSET, 0)
+    return in_own_method(
+        F.when(is_iso, iso - _ahead(iso_offset)).when(is_other, other - _ahead(other_offset))
+    )
 
-def _wall_clock(text: Column, zone_allowed: bool) -> Column:
-    """Cast ISO text directly, and rewrite only the rare other forms before casting them.
 
-    The shape is checked first because a bare cast also accepts `2026` and `10:30`.
-    """
-    zone = f"(?:Z|{_UTC_OFFSET})?" if zone_allowed else ""
-    local = F.regexp_replace(text, f"Z|{_UTC_OFFSET}", "") if zone_allowed else text
-    is_iso = text.rlike(rf"^20\d\d-\d\d-\d\d(?:[ T]\d\d?{_PAST_THE_HOUR}{zone})?\z")
-    is_known = text.rlike(rf"^{_PADDING}{_DATE}(?:[ T]{_CLOCK}{zone})?{_PADDING}\z")
-    return F.when(is_iso, local.try_cast("timestamp_ntz")).when(is_known, _rewritten(local))
-
-
-def _rewritten(text: Column) -> Column:
-    month = F.find_in_set(F.regexp_extract(text, _MONTH, 0), F.lit(",".join(_SHORT_MONTHS)))
-    rewrites = (
-        (r"^(1[3-9]|[2-9]\d)/(\d+)/(\d+)", "$3-$2-$1"),
-        (r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2"),
-        (rf"^(\d+) {_MONTH} (\d+)", F.concat_ws("-", F.lit("$2"), month, F.lit("$1"))),
-        (r"(?<=[ T])12(?=:[\d:.]+ [AP]M)", "0"),
-        (" [AP]M", ""),
-    )
-    iso = strip(text)
-    for pattern, replacement in rewrites:
-        iso = F.regexp_replace(iso, pattern, replacement)
-    afternoon = F.make_dt_interval(hours=F.when(text.contains("PM"), 12).otherwise(0))
-    return iso.try_cast("timestamp_ntz") + afternoon
+def day_and_clock(day: ColumnOrName, clock_text: ColumnOrName) -> Column:
+    """Text for `parse_time` that is valid only if there is a date and a valid clock."""
+    return F.concat(as_column(day).cast("string"), F.lit("T"), strip(clock_text))
 
 
 def day_name(moment: ColumnOrName) -> Column:
@@ -138,3 +129,30 @@ def time_slot(moment: ColumnOrName, width: timedelta) -> Column:
         raise ValueError(f"a slot must last a positive whole number of seconds, not {width}")
     seconds = (as_column(moment) - F.expr(_SLOT_ORIGIN)).cast("bigint")
     return F.floor(seconds / width.total_seconds())
+
+
+def _fits(text: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"^{pattern}\z"))
+
+
+def _from_iso(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
+
+
+def _from_any_form(text: Column) -> Column:
+    """Rewrite a well-formed time as ISO text before noon, cast it, and add the afternoon back."""
+    month_name = F.regexp_extract(text, "[A-Z][a-z]+", 0)
+    named_month = F.nullifzero(F.find_in_set(month_name, F.lit(",".join(_SHORT_MONTHS))))
+    iso_date = F.concat_ws(
+        "", F.lit("${year}-${month1}${month2}"), named_month, F.lit("-${day1}${day2}${day3}")
+    )
+    dated = F.regexp_replace(strip(text), _OTHER_DATES, iso_date)
+    before_noon = F.regexp_replace(dated, r"(?<=[ T])12(?=:.*M)", "0")
+    afternoon = F.make_dt_interval(hours=F.when(text.contains("PM"), 12).otherwise(0))
+    return _from_iso(F.btrim(before_noon, F.lit(" APM"))) + afternoon
+
+
+def _ahead(offset: Column) -> Column:
+    """How far a clock is ahead of UTC, from `+05:30`, `-08:00` or the empty text."""
+    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").cast("int")
+    return F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)

@@ -1,79 +1,78 @@
 """Gap-free row numbers and running totals over a whole table, without a global sort.
 
-Rows are cut into blocks by the high bits of a unique 64-bit position. Blocks are the leaves of a
-tree that fans out by the same number of bits, and a block's offset is the size of everything to
-the left of its path. No window ever holds more than 65,536 rows, however the positions are spread.
-Nothing depends on partitioning or sampling, so a retried task gives the same numbers.
+Both go by a unique 64-bit position, and cut it into pieces by its bits. That bounds the size of
+every piece however the positions are spread, and nothing depends on partitioning or sampling, so
+a retried task gives the same numbers.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName
-from tiffinlake.operators.joins import lookup
+from tiffinlake.session import constant_frame
 from tiffinlake.storage.scratch import materialize
 
+# A block holds at most 2**16 positions, and a word 2**6.
 BLOCK_BITS = 16
-_POSITION_BITS = 64
+_WORD_BITS = 6
+
+# Up to this many block totals are added up directly; more are first cut into blocks again.
+FEW_BLOCKS = 1_000
 
 
 def number_rows(
     rows: DataFrame, position: str, name: str, start: int = 0, above: int | None = None
 ) -> DataFrame:
-    """Add the column `name`, counting up from `start` in the order of the unique `position`.
+    """Add the column `name`, counting up from `start` in the order of `position`.
+
+    With `above`, only the rows numbered higher are returned.
 
-    With `above`, only rows numbered higher are returned, and the blocks wholly below it are
-    dropped before the shuffle. Runs one job at once, to count the blocks.
+    A first pass, run at once, builds a bitmap of the positions, with the count of set bits before
+    each 64-bit word. A row's number is that count plus the lower bits of its word. The rows are
+    never sorted, and are not even shuffled while the bitmap is small enough to broadcast.
     """
-    one = F.lit(1)
-    blocks = _block_offsets(rows, position, one, start)
-    if above is None or above < start:
-        return _add_offsets(rows, blocks, position, one, name)
-    reached = materialize(blocks.where(F.col("_offset") + F.col("size") - 1 > above))
-    return _add_offsets(rows, reached, position, one, name).where(F.col(name) > above)
+    place_in_word = f"CAST(`{position}` & {2**_WORD_BITS - 1} AS INT)"
+    bit = F.expr(f"shiftleft(1L, {place_in_word})")
+    worded = rows.withColumn("_word", F.shiftright(position, _WORD_BITS))
+    words = materialize(worded.groupBy("_word").agg(F.bit_or(bit).alias("_bits")))
+    index = with_total_before(words, "_word", F.bit_count("_bits"), "_before", start)
+    if above is not None:
+        index = index.where(F.col("_before") + F.bit_count("_bits") - 1 > above)
+
+    number = F.expr(f"_before + bit_count(_bits & ~shiftleft(-1L, {place_in_word}))")
+    numbered = worded.join(materialize(index), "_word").select(*rows.columns, number.alias(name))
+    return numbered if above is None else numbered.where(F.col(name) > above)
 
 
 def with_total_before(
-    rows: DataFrame, position: str, weight: str, name: str, start: int = 0
+    rows: DataFrame, position: str, weight: Column, name: str, start: int = 0
 ) -> DataFrame:
-    """Add the column `name`: `start` plus the non-null `weight` of all rows at lower positions."""
-    blocks = _block_offsets(rows, position, F.col(weight), start)
-    return _add_offsets(rows, blocks, position, F.col(weight), name)
-
+    """Add the column `name`: `start` plus the non-null `weight` of all rows at lower positions.
 
-def position_block(position: str) -> Column:
-    """The non-negative block number of a position; blocks sort as their positions do."""
-    unsigned = F.col(position).cast("bigint").bitwiseXOR(-(2 ** (_POSITION_BITS - 1)))
-    return F.shiftrightunsigned(unsigned, BLOCK_BITS)
-
-
-def _block_offsets(rows: DataFrame, position: str, weight: Column, start: int) -> DataFrame:
-    block = position_block(position).alias("_block")
-    sizes = materialize(rows.groupBy(block).agg(F.sum(weight).alias("size")))
-    shifts = range(0, _POSITION_BITS - BLOCK_BITS, BLOCK_BITS)
-    path = F.array(*(F.shiftright("_block", shift) for shift in shifts))
-    paths = sizes.select("_block", "size", F.posexplode(path).alias("level", "node"))
-    siblings = ["level", F.shiftright("node", BLOCK_BITS)]
-    nodes = (
-        paths.groupBy("level", "node")
-        .agg(F.sum("size").alias("size"))
-        .select("level", "node", _total_before(F.col("size"), siblings, "node").alias("before"))
-    )
-    placed = lookup(paths, nodes, ["level", "node"])
-    return placed.groupBy("_block", "size").agg((F.sum("before") + start).alias("_offset"))
+    Reads `rows` once straight away, to weigh the blocks.
+    """
+    blocked = rows.withColumn("_block", position_block(position))
+    blocks = blocked.groupBy(F.col("_block").alias("block")).agg(F.sum(weight).alias("weight"))
+    so_far = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_offset") + F.sum(weight).over(so_far) - weight
+    offsets = _block_offsets(blocks, start).toDF("_block", "_offset")
+    return blocked.join(offsets, "_block").select(*rows.columns, before.alias(name))
 
 
-def _add_offsets(
-    rows: DataFrame, blocks: DataFrame, position: str, weight: Column, name: str
-) -> DataFrame:
-    return (
-        rows.withColumn("_block", position_block(position))
-        .join(blocks.select("_block", "_offset"), "_block")
-        .withColumn(name, F.col("_offset") + _total_before(weight, ["_block"], position))
-        .drop("_block", "_offset")
+def position_block(position: str) -> Column:
+    """The block of a position; blocks sort as their positions do."""
+    return F.shiftright(position, BLOCK_BITS)
+
+
+def _block_offsets(blocks: DataFrame, start: int) -> DataFrame:
+    lowest = blocks.orderBy("block").take(FEW_BLOCKS + 1)
+    if len(lowest) > FEW_BLOCKS:
+        totals = with_total_before(materialize(blocks), "block", F.col("weight"), "offset", start)
+        return totals.drop("weight")
+    offsets = accumulate((row.weight for row in lowest), initial=start)
+    return constant_frame(
+        blocks.sparkSession,
+        ({"block": row.block, "offset": offset} for row, offset in zip(lowest, offsets)),
+        "block bigint, offset bigint",
     )
-
-
-def _total_before(weight: Column, group: list[ColumnOrName], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(weight).over(so_far) - weight

@@ -35,7 +35,7 @@ def with_session_start(
     starts = slots.withColumn(name, F.when(opens, F.col("from"))).select(
         *keys, "_slot", F.max(name).over(so_far).alias(name)
     )
-    return lookup(slotted, starts, [*keys, "_slot"])
+    return lookup(slotted, starts, [*keys, "_slot"]).drop("_slot")
 
 
 def transitions(

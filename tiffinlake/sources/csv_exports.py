@@ -1,0 +1,93 @@
+"""Large, regular CSV exports, read through Spark's CSV source.
+
+Use this for files too big to handle as single values. All files of a feed must have the same
+header, and one that differs fails the read. Files that vary belong in a drop folder.
+"""
+
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiffinlake.functions.text import cell
+from tiffinlake.operators.joins import lookup
+from tiffinlake.operators.numbering import with_total_before
+from tiffinlake.session import empty_frame
+from tiffinlake.sources.drop_folder import in_arrival_order, utc_wall_clock
+from tiffinlake.sources.exports import Exports
+from tiffinlake.sources.feeds import MAIN_FEEDS, Feed, MissingColumnsError, MissingFeedError
+from tiffinlake.storage.folders import FileSystem
+from tiffinlake.storage.scratch import materialize
+
+
+def open_csv_exports(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = MAIN_FEEDS
+) -> Exports:
+    """The feeds of a folder of CSV exports; a file belongs to the first of `feeds` that it fits."""
+    return Exports(partial(read_csv_export, spark, folder, feeds=feeds))
+
+
+def read_csv_export(
+    spark: SparkSession, folder: str, feed: Feed, feeds: Sequence[Feed] = MAIN_FEEDS
+) -> DataFrame:
+    """A feed's files in the shape of an export table, parsed once and in order of time, then name.
+
+    Only files without free text are split between tasks, since a quoted field may span lines.
+    """
+    paths = _paths(spark, folder, feed, feeds)
+    if not paths:
+        if feed.required:
+            raise MissingFeedError(f"{folder} holds no {feed.file_pattern}")
+        return empty_frame(spark, feed.schema)
+
+    raw = spark.read.csv(
+        paths, header=True, enforceSchema=False, escape='"', multiLine=feed.has_free_text
+    )
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    cells = _cells_by_header(raw, feed)
+    scanned = raw.select(
+        file_name.alias("source_file"),
+        F.unix_millis("_metadata.file_modification_time").alias("millis"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_id"),
+        *(value.alias(name) for name, value in cells.items()),
+    )
+    return _with_row_seq(materialize(scanned)).select(
+        "row_seq", "source_file", utc_wall_clock("millis").alias("arrived_at"), *cells
+    )
+
+
+def _paths(spark: SparkSession, folder: str, feed: Feed, feeds: Sequence[Feed]) -> list[str]:
+    rivals = feeds[: feeds.index(feed)] if feed in feeds else ()
+    return [
+        path
+        for path in FileSystem(spark, folder).glob(f"{folder}/{feed.file_pattern}")
+        if not any(fnmatchcase(path.rpartition("/")[2], rival.file_pattern) for rival in rivals)
+    ]
+
+
+def _cells_by_header(raw: DataFrame, feed: Feed) -> dict[str, Column]:
+    by_header: dict[str, Column] = {}
+    for title in raw.columns:
+        by_header.setdefault(title.strip(), F.col(f"`{title.replace('`', '``')}`"))
+    missing = [title for title in feed.headers if title not in by_header]
+    if missing:
+        raise MissingColumnsError(f"{feed.file_pattern} lacks the headers {', '.join(missing)}")
+
+    cells = {name: by_header.pop(title) for title, name in feed.headers.items()}
+    if feed.keeps_extra_cells:
+        entries = (part for title in by_header for part in (F.lit(title), cell(by_header[title])))
+        extra = F.create_map(*entries).cast("map<string, string>")
+        cells["extra_cells"] = F.map_filter(extra, lambda _, value: value.isNotNull())
+    return cells
+
+
+def _with_row_seq(rows: DataFrame) -> DataFrame:
+    """Scan ids are consecutive within a file split, so only the splits need to be put in order."""
+    split = ["source_file", "millis", "split"]
+    splits = rows.groupBy(*split).agg(F.min("scan_id").alias("first_id"), F.count("*").alias("size"))
+    ordered = in_arrival_order(splits, "source_file", "split")
+    offsets = materialize(with_total_before(ordered, "upload_seq", F.col("size"), "offset"))
+    return lookup(rows, offsets, split).withColumn("row_seq", F.expr("offset + scan_id - first_id"))

@@ -1,123 +1,77 @@
-"""Raw files in a folder: small ones as uploads, large regular ones through Spark's CSV source."""
+"""A folder that small files are dropped into, read as uploads or as a stream."""
 
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.text import cell
-from tiffinlake.operators.joins import lookup
-from tiffinlake.operators.numbering import with_total_before
-from tiffinlake.session import empty_frame
-from tiffinlake.sources.exports import Exports
-from tiffinlake.sources.feeds import MAIN_FEEDS, Feed, MissingColumnsError, MissingFeedError
-from tiffinlake.storage.folders import FileSystem
+from tiffinlake.operators.joins import lookup_or_drop
+from tiffinlake.sources import uploads
+from tiffinlake.sources.exports import Exports, stream_reader
+from tiffinlake.sources.feeds import MAIN_FEEDS, Feed
 from tiffinlake.storage.scratch import materialize
 
-# Room in `upload_seq` for the files that share one millisecond of modification time.
+# Room in a sequence number for everything that shares one millisecond of modification time.
 _TIE_BITS = 21
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files as uploads without their bytes, ordered by time and then by name."""
-    files = spark.read.format("binaryFile").load(folder)
-    listing = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.unix_millis("modificationTime").alias("millis"),
-        F.col("length").alias("size_bytes"),
-    )
-    return _in_arrival_order(listing, "file_name")
+    """The folder's non-empty files as uploads without their bytes, in order of time, then name."""
+    files = _as_uploads(spark.read.format("binaryFile").load(folder))
+    return in_arrival_order(files.drop("file_bytes"), "file_name")
 
 
 def with_file_bytes(listing: DataFrame, folder: str) -> DataFrame:
     """Add `file_bytes` to some rows of a listing. Files older than all of them are not opened."""
     listing = materialize(listing)
-    oldest = listing.agg(F.min("millis")).first()[0]
-    contents = (
-        listing.sparkSession.read.format("binaryFile")
-        .load(folder)
-        .where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest).cast("bigint")))
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.unix_millis("modificationTime").alias("millis"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
-    return contents.join(listing, ["file_name", "millis"]).drop("millis")
-
-
-def open_csv_exports(spark: SparkSession, folder: str, feeds: Sequence[Feed] = MAIN_FEEDS) -> Exports:
-    """The feeds of a folder of large CSV exports."""
-    return Exports(partial(read_csv_export, spark, folder, feeds=feeds))
-
-
-def read_csv_export(
-    spark: SparkSession, folder: str, feed: Feed, feeds: Sequence[Feed] = MAIN_FEEDS
-) -> DataFrame:
-    """A feed's CSV files in the shape of an export table, converted once to Parquet.
-
-    Files may have any size, but must all have the same header; one that differs fails the read.
-    Only feeds without free text can be split between tasks, since a quoted field may span lines.
+    oldest = F.lit(listing.agg(F.min("millis")).first()[0]).cast("bigint")
+    files = listing.sparkSession.read.format("binaryFile").load(folder)
+    recent = _as_uploads(files.where(F.col("modificationTime") >= F.timestamp_millis(oldest)))
+    version = ["file_name", "millis"]
+    return lookup_or_drop(recent.select(*version, "file_bytes"), listing, version).drop("millis")
+
+
+def stream_drop_folder(
+    spark: SparkSession,
+    folder: str,
+    max_bytes_per_batch: int | None = None,
+    feeds: Sequence[Feed] = MAIN_FEEDS,
+) -> Exports:
+    """Each feed as a stream of the records of the usable files that are dropped in.
+
+    `row_seq` orders records by their file's time and then their place in it. Unlike in a batch
+    load, files of the very same millisecond share values. A file name is consumed only once.
     """
-    rivals = feeds[: feeds.index(feed)] if feed in feeds else ()
-    paths = [
-        path
-        for path in FileSystem(spark, folder).glob(f"{folder}/{feed.file_pattern}")
-        if not any(fnmatchcase(path.rpartition("/")[2], rival.file_pattern) for rival in rivals)
-    ]
-    if not paths:
-        if feed.required:
-            raise MissingFeedError(f"{folder} holds no {feed.file_pattern}")
-        return empty_frame(spark, feed.schema)
-
-    raw = spark.read.csv(
-        paths, header=True, enforceSchema=False, escape='"', multiLine=feed.has_free_text
-    )
-    rows = materialize(
-        raw.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
-            F.unix_millis("_metadata.file_modification_time").alias("millis"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            *_cells_by_header(raw, feed),
-        )
-    )
-    split = ["source_file", "millis", "split"]
-    splits = rows.groupBy(*split).agg(F.min("scan_id").alias("first_id"), F.count("*").alias("size"))
-    offsets = with_total_before(
-        _in_arrival_order(splits, "source_file", "split"), "upload_seq", "size", "offset"
-    )
-    placed = lookup(rows, materialize(offsets), split).withColumns(
-        {"row_seq": F.expr("offset + scan_id - first_id"), "arrived_at": F.col("modified_at")}
-    )
-    return placed.select(*feed.columns, *(["extra_cells"] if feed.keeps_extra_cells else []))
-
-
-def _cells_by_header(raw: DataFrame, feed: Feed) -> list:
-    by_header = {}
-    for place, title in enumerate(raw.columns):
-        by_header.setdefault(title.strip(), raw[place])
-    missing = [title for title in feed.headers if title not in by_header]
-    if missing:
-        raise MissingColumnsError(f"{feed.file_pattern} lacks the headers {', '.join(missing)}")
-
-    cells = [by_header.pop(title).alias(name) for title, name in feed.headers.items()]
-    if feed.keeps_extra_cells:
-        entries = (part for title in by_header for part in (F.lit(title), cell(by_header[title])))
-        extra = F.create_map(*entries).cast("map<string, string>")
-        cells.append(F.map_filter(extra, lambda _, value: value.isNotNull()).alias("extra_cells"))
-    return cells
-
-
-def _in_arrival_order(files: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Add `upload_seq` and the UTC `modified_at` to file details that have `millis`."""
+
+    def read(feed: Feed) -> DataFrame:
+        reader = stream_reader(spark, _BINARY_FILE_SCHEMA, max_bytes_per_batch).format("binaryFile")
+        files = _as_uploads(reader.option("pathGlobFilter", feed.file_pattern).load(folder))
+        decoded = uploads.decode(uploads.route(files, feeds), feeds)
+        return uploads.export_rows(decoded.withColumn("offset", _sequence_start()), feed)
+
+    return Exports(read)
+
+
+def in_arrival_order(files: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Add a unique `upload_seq` to file details that have the modification time in `millis`."""
     tie = F.row_number().over(Window.partitionBy("millis").orderBy(*tie_breakers))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return files.withColumns(
-        {
-            "upload_seq": F.shiftleft("millis", _TIE_BITS) + tie,
-            "modified_at": F.timestamp_add("MILLISECOND", "millis", epoch),
-        }
-    )
+    return files.withColumn("upload_seq", _sequence_start() + tie)
+
+
+def utc_wall_clock(millis: str) -> Column:
+    """Milliseconds since 1970 as a zone-less UTC timestamp."""
+    return F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
+def _sequence_start() -> Column:
+    return F.shiftleft("millis", _TIE_BITS)
+
+
+def _as_uploads(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.unix_millis("modificationTime").alias("millis"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
+    ).withColumn("modified_at", utc_wall_clock("millis"))

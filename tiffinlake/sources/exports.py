@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tiffinlake.session import empty_frame
 from tiffinlake.sources.feeds import Feed, MissingColumnsError, MissingFeedError
@@ -37,6 +38,28 @@ def open_exports(spark: SparkSession, data_dir: str) -> Exports:
     return Exports(partial(read_export, spark, data_dir))
 
 
+def stream_exports(
+    spark: SparkSession, data_dir: str, max_bytes_per_batch: int | None = None
+) -> Exports:
+    """Each feed as a stream of the files that land in its export table's folder."""
+
+    def read(feed: Feed) -> DataFrame:
+        reader = stream_reader(spark, feed.schema, max_bytes_per_batch)
+        return reader.parquet(f"{data_dir}/{feed.name}.parquet/*.parquet")
+
+    return Exports(read)
+
+
+def stream_reader(
+    spark: SparkSession, schema: str, max_bytes_per_batch: int | None
+) -> DataStreamReader:
+    """A file stream reader that also takes files which are weeks older than the newest one."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader
+
+
 def read_export(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's declared columns, as exported. An absent optional feed has no rows."""
     rows = read_table(spark, data_dir, feed.name, None if feed.required else feed.schema)

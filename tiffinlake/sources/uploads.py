@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffinlake.functions.labels import first_label
 from tiffinlake.functions.text import cell, strip, text_array
 from tiffinlake.operators.numbering import with_total_before
-from tiffinlake.operators.rows import first_per_key, union_all
+from tiffinlake.operators.rows import first_per_key, require_values, union_all
 from tiffinlake.sources.csv_text import csv_lines
 from tiffinlake.sources.exports import read_table
 from tiffinlake.sources.feeds import CAMPAIGN_REPORTS, CAMPAIGN_WORKBOOKS, Feed
@@ -104,7 +104,7 @@ def decode_and_report(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def usable(files: DataFrame, feed: Feed) -> DataFrame:
     """The decoded files of the feed that can be loaded."""
-    return files.where((F.col("feed") == feed.name) & (F.col("status") == OK))
+    return require_values(files.where(F.col("feed") == feed.name), "record_count")
 
 
 def first_files_only(files: DataFrame) -> DataFrame:
@@ -127,14 +127,15 @@ def records_of(files: DataFrame, feed: Feed, *file_columns: str) -> DataFrame:
         .withColumns({"extra": extra, "places": _places(header, F.concat(declared, extra))})
         .select(*file_columns, "extra", "places", F.posexplode("records").alias("index", "record"))
     )
-    cells = {name: cell(F.expr(f"get(record, places[{i}])")) for i, name in enumerate(feed.cells)}
+    written = {name: F.expr(f"get(record, places[{i}])") for i, name in enumerate(feed.cells)}
+    cells = {name: cell(name) for name in feed.cells}
     if feed.keeps_extra_cells:
         extra_places = F.slice("places", len(cells) + 1, F.size("extra"))
         values = F.transform(extra_places, lambda place: cell(F.get("record", place)))
         by_header = F.map_from_arrays("extra", values)
         cells["extra_cells"] = F.map_filter(by_header, lambda _, value: value.isNotNull())
-    numbered = records.withColumns({"record_no": F.col("index").cast("bigint") + 1, **cells})
-    return numbered.select(*file_columns, "record_no", *cells)
+    record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
+    return records.withColumns(written).withColumns(cells).select(*file_columns, record_no, *cells)
 
 
 def as_exports(files: DataFrame, feeds: Sequence[Feed], start: int = 0) -> dict[Feed, DataFrame]:
@@ -143,17 +144,20 @@ def as_exports(files: DataFrame, feeds: Sequence[Feed], start: int = 0) -> dict[
     `row_seq` counts on from `start`, by upload and then by place in the file.
     """
     counts = files.select("upload_seq", "record_count").dropna()
-    offsets = with_total_before(counts, "upload_seq", "record_count", "offset", start)
+    offsets = with_total_before(counts, "upload_seq", F.col("record_count"), "offset", start)
     placed = files.join(materialize(offsets.select("upload_seq", "offset")), "upload_seq")
-    return {
-        feed: records_of(placed, feed, "offset", "file_name", "modified_at")
+    return {feed: export_rows(placed, feed) for feed in feeds}
+
+
+def export_rows(files: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's records with origin columns; `row_seq` counts on from each file's `offset`."""
+    origin = {"offset": "row_seq", "file_name": "source_file", "modified_at": "arrived_at"}
+    return (
+        records_of(files, feed, *origin)
         .withColumn("offset", F.col("offset") + F.col("record_no"))
-        .withColumnsRenamed(
-            {"offset": "row_seq", "file_name": "source_file", "modified_at": "arrived_at"}
-        )
+        .withColumnsRenamed(origin)
         .drop("record_no")
-        for feed in feeds
-    }
+    )
 
 
 def _with_lines(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

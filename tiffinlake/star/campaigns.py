@@ -14,7 +14,7 @@ from tiffinlake.functions.identifiers import (
 from tiffinlake.functions.labels import delivery_status
 from tiffinlake.functions.numbers import flag_count, or_zero, percent, percent_or_zero
 from tiffinlake.functions.text import cell
-from tiffinlake.functions.times import at_clock, parse_time
+from tiffinlake.functions.times import day_and_clock, parse_time
 from tiffinlake.operators.intervals import FollowUp
 from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import require_values
@@ -45,14 +45,15 @@ def clean_messages(reports: DataFrame, edition: Edition = STANDARD) -> DataFrame
     )
     corrected_day = F.when(F.year("scheduled_day") < FIRST_PLAUSIBLE_YEAR, F.to_date("sent_at"))
     repaired = timed.withColumn("scheduled_day", F.coalesce(corrected_day, "scheduled_day"))
-    return repaired.select(
+    schedule = day_and_clock("scheduled_day", "scheduled_time")
+    return repaired.withColumn("schedule", schedule).select(
         "row_seq",
         name_of("source_file").alias("campaign_name"),
         cell("campaign_id").alias("campaign_id"),
         parse_phone("mobile_number").alias("mobile_number"),
         F.col("scheduled_day").cast(edition.scheduled_date_type).alias("scheduled_date"),
         cell("scheduled_time").alias("scheduled_time"),
-        at_clock("scheduled_day", "scheduled_time").alias("scheduled_at"),
+        parse_time("schedule").alias("scheduled_at"),
         "sent_at",
         "delivered_at",
         "read_at",

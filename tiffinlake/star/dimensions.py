@@ -7,7 +7,7 @@ from tiffinlake.editions import APP_PLATFORM, STANDARD, Edition
 from tiffinlake.functions.identifiers import parse_phone
 from tiffinlake.functions.labels import platform_of
 from tiffinlake.functions.numbers import parse_number
-from tiffinlake.functions.text import cell, strip
+from tiffinlake.functions.text import cell, is_missing_token, strip
 from tiffinlake.operators.rows import (
     STACKED_ORDER,
     first_per_key,
@@ -17,33 +17,13 @@ from tiffinlake.operators.rows import (
 )
 
 
-def chat_shops(chat: DataFrame) -> DataFrame:
-    """What each chat order line says about its shop."""
-    return chat.select(
-        "row_seq",
-        strip(cell("provider_id")).alias("shop_id"),
-        cell("seller_name").alias("restaurant_name"),
-        cell("seller_city").alias("city"),
-        "seller_pincode",
-    )
-
-
-def listed_shops(rows: DataFrame) -> DataFrame:
-    """The shop named by each app order, or by each line of the master list."""
-    return rows.select(
-        "row_seq",
-        strip(cell("shop_id")).alias("shop_id"),
-        cell("restaurant_name").alias("restaurant_name"),
-    )
-
-
 def restaurants(chat: DataFrame, app: DataFrame) -> DataFrame:
     """One row per shop, from its first chat line that names it, else its first such app order.
 
     Only chat lines know the city and postcode. Later rows fill no gaps.
     """
-    named = stack_in_order(chat_shops(chat), listed_shops(app)).dropna(subset="restaurant_name")
-    first = first_per_key(require_values(named, "shop_id"), ["shop_id"], STACKED_ORDER)
+    mentions = stack_in_order(_chat_shops(chat), _listed_shops(app))
+    first = first_per_key(mentions.dropna(subset="restaurant_name"), ["shop_id"], STACKED_ORDER)
     name = strip("restaurant_name")
     return first.select(
         "shop_id",
@@ -58,11 +38,10 @@ def restaurants_from_master_list(
     master_list: DataFrame, chat: DataFrame, app: DataFrame
 ) -> DataFrame:
     """One row per shop on the list or in the app, with details from its first chat line."""
-    listed = listed_shops(master_list).withColumn("restaurant_name", strip("restaurant_name"))
-    named = require_values(stack_in_order(listed, listed_shops(app)), "shop_id")
+    listed = _listed_shops(master_list).withColumn("restaurant_name", strip("restaurant_name"))
+    named = stack_in_order(listed, _listed_shops(app))
     names = first_per_key(named, ["shop_id"], STACKED_ORDER).select("shop_id", "restaurant_name")
-    sellers = first_per_key(require_values(chat_shops(chat), "shop_id"), ["shop_id"], ["row_seq"])
-    details = sellers.select(
+    details = first_per_key(_chat_shops(chat), ["shop_id"], ["row_seq"]).select(
         "shop_id",
         F.col("restaurant_name").alias("seller_name"),
         "city",
@@ -82,3 +61,22 @@ def customers(chat: DataFrame, app: DataFrame, edition: Edition = STANDARD) -> D
     return last_per_key(identified, ["customer_contact"], STACKED_ORDER).select(
         "customer_contact", cell("customer_name").alias("customer_name"), "platform"
     )
+
+
+def _chat_shops(chat: DataFrame) -> DataFrame:
+    names = {"provider_id": "shop_id", "seller_name": "restaurant_name", "seller_city": "city"}
+    return _listed_shops(chat.withColumnsRenamed(names), "city", "seller_pincode")
+
+
+def _listed_shops(rows: DataFrame, *details: str) -> DataFrame:
+    """Each distinct description of a shop, with its first `row_seq`.
+
+    A shop's rows nearly all agree, so they are collapsed before anything is cleaned or sorted.
+    """
+    described = ["shop_id", "restaurant_name", *details]
+    return (
+        rows.where(~is_missing_token("shop_id"))
+        .groupBy(*described)
+        .agg(F.min("row_seq").alias("row_seq"))
+        .withColumns({name: cell(name) for name in described} | {"shop_id": strip("shop_id")})
+    )

@@ -31,23 +31,24 @@ _DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "8", "preferTimestamp
 _ATTEMPTS = 3
 
 
+def session_jdbc_options(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options among the session's settings, so that no credential has to be in code."""
+    return {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+
+
 class Database:
     """The database named by Spark JDBC options; `numPartitions` limits concurrent connections."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]) -> None:
+        if "url" not in options:
+            raise ValueError(f"name a database with the option url or with {SETTINGS_PREFIX}url")
         self.spark = spark
         self._options = {**_DEFAULT_OPTIONS, **options}
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name, or else an embedded one."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        return cls(spark, options) if options else cls.embedded(spark)
-
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database inside this process, for trial runs in local mode."""

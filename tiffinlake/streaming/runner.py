@@ -1,34 +1,14 @@
-"""Reading a landing folder as a stream, and running a job on its batches."""
+"""Running a job on the batches of a stream."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffinlake.sources.exports import Exports
-from tiffinlake.sources.feeds import Feed
 from tiffinlake.storage.warehouse import Warehouse
 
 
-def stream_exports(
-    spark: SparkSession, landing_dir: str, max_bytes_per_batch: int | None = None
-) -> Exports:
-    """Each feed as a stream of the Parquet files that land in `<landing_dir>/<feed>.parquet/`.
-
-    That is the layout of the export tables, so batch jobs can read the same folder.
-    """
-
-    def read(feed: Feed) -> DataFrame:
-        # By default a file is ignored if it is a week older than the newest one seen.
-        reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(f"{landing_dir}/{feed.name}.parquet/*")
-
-    return Exports(read)
-
-
 def start(
     changes: DataFrame,
     warehouse: Warehouse,
