@@ -10,6 +10,9 @@ from tests import samples
 from tiffinlake.session import build_session
 from tiffinlake.storage.warehouse import Warehouse
 
+# Hundreds of tiny jobs never run long enough to repay the optimizing compiler.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -19,7 +22,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",

@@ -36,8 +36,8 @@ _PHONES += [f"{NBSP}5550100203\t", "9155501002", "12345", "XXXXXXXXXX", "9191555
 _SHOPS = ["S1", "S1", "S1", " S1", "S2", f"S2{NBSP}", "s2", "S3", "S4", " ", "shop_id"]
 _NUMBERS = ["0", "1.5", "2.25", " 3 ", "-4", "9.99", "10", "1e2", ".5", "7.", "1,249.00", "180d"]
 _NUMBERS += ["inf", "1e999", "560001.0", "-0.4"]
-_TEXTS = ["Tea", " tea ", "TEA", f"two {WIDE_SPACE} words", "two\nwords", "Éclair", PIZZA, " ", "a,b"]
-_TEXTS += [" nan", "NONE", 'say "hi"']
+_TEXTS = ["Tea", " tea ", "TEA", f"two {WIDE_SPACE} words", "two\nwords", "Éclair", PIZZA]
+_TEXTS += [" ", "a,b", " nan", "NONE", 'say "hi"']
 _ORDER_PREFIXES = ["GFFW", "GFFW", "SWWA", "SWYO", "SWYO", "GFX", "gffw", " SWWA"]
 _CHOICES = {
     ("customer_contact", "customer_number", "mobile_number"): _PHONES,
@@ -100,7 +100,8 @@ def write_feed(folder: Path, feed: Feed, rows: Iterable[Mapping], part: str = "0
 def write_uploads(folder: Path, table: str, files: Iterable[tuple[str, bytes]]) -> str:
     """A table of uploads in list order, numbered from 0."""
     columns = ["upload_seq", "file_name", "modified_at", "file_bytes"]
-    rows = [dict(zip(columns, (seq, name, JANUARY, data))) for seq, (name, data) in enumerate(files)]
+    uploads = ((seq, name, JANUARY, content) for seq, (name, content) in enumerate(files))
+    rows = [dict(zip(columns, upload)) for upload in uploads]
     pq.write_table(_arrow(columns, rows), folder / f"{table}.parquet")
     return str(folder)
 

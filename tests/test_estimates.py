@@ -42,7 +42,7 @@ def test_small_rolling_counts_are_exact(spark, data_dir):
         return len({phone for phone, seen in events if 0 <= (day - seen).days < span})
 
     days = Counter(day for _, day in events)
-    expected = [(day, n, active(day, 1), active(day, 7), active(day, 28)) for day, n in days.items()]
+    expected = [(day, days[day], active(day, 1), active(day, 7), active(day, 28)) for day in days]
     assert_same_rows(estimates.approx_rolling_active_customers(spark, data_dir), expected)
 
 
@@ -98,7 +98,8 @@ def assert_frequent_products(spark, data_dir: str, items: list[tuple[str, str]])
 
 def test_frequent_products(spark, data_dir):
     items = sql_rows(data_dir, f"SELECT platform, product_name FROM ({FACT_ORDER_ITEMS})")
-    assert_frequent_products(spark, data_dir, [(platform, name.strip()) for platform, name in items])
+    stripped = [(platform, name.strip()) for platform, name in items]
+    assert_frequent_products(spark, data_dir, stripped)
 
 
 def test_frequent_products_among_more_names_than_the_sketch_tracks(spark, tmp_path):

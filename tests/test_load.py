@@ -81,7 +81,9 @@ def test_stored_tables_match_their_sql_and_serve_reports(spark, awkward_dir, war
         assert_matches_sql(report(spark, warehouse.root), awkward_dir, sql)
 
 
-def test_a_stop_just_before_the_last_write_doubles_nothing(spark, awkward_dir, warehouse, monkeypatch):
+def test_a_stop_just_before_the_last_write_doubles_nothing(
+    spark, awkward_dir, warehouse, monkeypatch
+):
     exports = open_exports(spark, awkward_dir)
     load.load_exports(warehouse, exports.where(F.month("arrived_at") == 1))
     with monkeypatch.context() as patched, pytest.raises(Stop):
@@ -188,7 +190,9 @@ def test_workbook_edition_follows_its_older_rules(spark, tmp_path, warehouse):
         assert not set(omitted) & set(warehouse.read(table).columns)
 
 
-def test_cumulative_export_survives_a_stop_before_the_checkpoint(spark, tmp_path, warehouse, monkeypatch):
+def test_cumulative_export_survives_a_stop_before_the_checkpoint(
+    spark, tmp_path, warehouse, monkeypatch
+):
     def run() -> list[int]:
         appended = incremental.app_funnel_incremental_load(spark, str(tmp_path), warehouse.root)
         return sorted(row.row_id for row in appended.collect())

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import frame
-from tiffinlake.operators import joins, numbering, ranking, rows, sequences
+from tiffinlake.operators import joins, numbering, ranking, rows
 from tiffinlake.operators.components import connected_components
 from tiffinlake.operators.cooccurrence import frequent_pairs
 from tiffinlake.operators.intervals import FollowUp
 from tiffinlake.operators.markov import reach_probabilities
 from tiffinlake.operators.medians import exact_median
+from tiffinlake.operators.sessions import sessions
+from tiffinlake.operators.transitions import transitions
 
 SPAN = timedelta(hours=1)
 FOLLOW_UP = FollowUp(["key"], "anchor_at", "event_at", SPAN)
@@ -29,16 +31,16 @@ def chance():
 
 
 def moment(chance: random.Random, quarter_hours: int) -> datetime:
-    """On a quarter hour or a microsecond beside it, so that gaps often just meet or miss a limit."""
+    """On a quarter hour or a microsecond beside it, so gaps often just meet or miss a limit."""
     steps = timedelta(minutes=15 * chance.randrange(quarter_hours))
     return datetime(2026, 3, 7, 20) + steps + timedelta(microseconds=chance.choice([-1, 0, 0, 1]))
 
 
 def test_first_and_last_rows_do_not_depend_on_storage_order(spark):
-    table = frame(spark, [("a", 2), ("a", 1), (None, 4), (None, 3), ("b", 5)], "key string, seq int")
-    shuffled = table.repartition(3)
-    assert_same_rows(rows.first_per_key(shuffled, ["key"], ["seq"]), [("a", 1), (None, 3), ("b", 5)])
-    assert_same_rows(rows.last_per_key(shuffled, ["key"], ["seq"]), [("a", 2), (None, 4), ("b", 5)])
+    keyed = [("a", 2), ("a", 1), (None, 4), (None, 3), ("b", 5)]
+    table = frame(spark, keyed, "key string, seq int").repartition(3)
+    assert_same_rows(rows.first_per_key(table, ["key"], ["seq"]), [("a", 1), (None, 3), ("b", 5)])
+    assert_same_rows(rows.last_per_key(table, ["key"], ["seq"]), [("a", 2), (None, 4), ("b", 5)])
 
 
 def test_split_to_rows_keeps_empty_pieces_and_drops_null_lists(spark):
@@ -58,17 +60,21 @@ def test_joins_treat_null_as_a_key(spark):
     assert_same_rows(totals, [("a", 2), ("a", 2), ("", 1), (None, 1)])
 
 
-@pytest.mark.parametrize(("start", "above"), [(0, None), (40, None), (0, -7), (0, 1500), (0, 10**17)])
+@pytest.mark.parametrize(
+    ("start", "above"), [(0, None), (40, None), (0, -7), (0, 1500), (0, 10**17)]
+)
 def test_rows_are_numbered_without_gaps_however_positions_are_spread(spark, chance, start, above):
     scattered = {chance.randrange(-(2**63), 2**63) for _ in range(2 * numbering.FEW_BLOCKS)}
     positions = [*scattered, *chance.sample(range(-300, 300), 500), -(2**63), 2**63 - 1]
     table = frame(spark, zip(positions), "position bigint").repartition(5)
-    expected = [(at, n) for n, at in enumerate(sorted(positions), start) if above is None or n > above]
+    in_order = enumerate(sorted(positions), start)
+    expected = [(at, n) for n, at in in_order if above is None or n > above]
     assert_same_rows(numbering.number_rows(table, "position", "n", start, above), expected)
 
 
 def test_total_before(spark, chance):
-    weighted = [(at, chance.randrange(4)) for at in sorted(chance.sample(range(-(10**6), 10**6), 99))]
+    positions = sorted(chance.sample(range(-(10**6), 10**6), 99))
+    weighted = [(at, chance.randrange(4)) for at in positions]
     table = frame(spark, weighted, "position bigint, weight bigint").repartition(3)
     totals = accumulate((weight for _, weight in weighted), initial=5)
     result = numbering.with_total_before(table, "position", F.col("weight"), "before", start=5)
@@ -82,7 +88,8 @@ class TestFollowUp:
             (chance.choice("aab"), chance.choice("xyz"), moment(chance, 150)) for _ in range(120)
         ]
         self.event_rows = [(chance.choice("aac"), moment(chance, 150)) for _ in range(90)] * 2
-        self.anchors = frame(spark, self.anchor_rows, "key string, kind string, anchor_at timestamp_ntz")
+        anchor_schema = "key string, kind string, anchor_at timestamp_ntz"
+        self.anchors = frame(spark, self.anchor_rows, anchor_schema)
         self.events = frame(spark, self.event_rows, "key string, event_at timestamp_ntz")
         self.pairs = [
             (key, kind, anchor_at, event_at)
@@ -107,7 +114,8 @@ class TestFollowUp:
             own = [pair for pair in self.pairs if (pair[0], pair[3]) == (key, event_at)]
             latest = max((pair[2] for pair in own), default=None)
             expected.append((key, event_at, latest, len({pair[1] for pair in own})))
-        assert_same_rows(FOLLOW_UP.mark_preceded(self.anchors, self.events, "kind", "kinds"), expected)
+        result = FOLLOW_UP.mark_preceded(self.anchors, self.events, "kind", "kinds")
+        assert_same_rows(result, expected)
 
     def test_tally_followers(self):
         followers = defaultdict(set)
@@ -122,19 +130,27 @@ class TestFollowUp:
 
 
 def test_sessions_end_only_after_more_than_the_gap(spark, chance):
-    events = sorted((chance.choice("ab"), moment(chance, 400)) for _ in range(250))
-    expected = []
-    for key, at in events:
-        continues = expected and expected[-1][0] == key and at - expected[-1][1] <= SPAN
-        expected.append((key, at, expected[-1][2] if continues else at))
-    table = frame(spark, events, "key string, at timestamp_ntz")
-    assert_same_rows(sequences.with_session_start(table, ["key"], "at", "at", SPAN, "start"), expected)
+    events = sorted(
+        (chance.choice(["busy"] * 12 + ["a", "b", "c"]), moment(chance, 900), chance.randrange(9))
+        for _ in range(5000)
+    )
+    visits = []
+    for key, at, shop in events:
+        if not visits or visits[-1][0] != key or at - visits[-1][1][-1] > SPAN:
+            visits.append((key, [], set()))
+        visits[-1][1].append(at)
+        visits[-1][2].add(shop)
+    expected = [(key, at[0], at[-1], len(at), len(shops - {0})) for key, at, shops in visits]
+
+    logged = [(key, at, shop or None, 1) for key, at, shop in events]
+    table = frame(spark, logged, "key string, at timestamp_ntz, shop int, events int")
+    assert_same_rows(sessions(table, ["key"], "at", SPAN, {"events": F.sum}, "shop"), expected)
 
 
 def test_transitions_cross_time_slots_and_position_blocks(spark, chance):
-    flood = moment(chance, 300)
+    pick, flood = chance.choice, moment(chance, 300)
     events = sorted(
-        (chance.choice("ab"), chance.choice([flood, moment(chance, 300)]), seq, chance.choice("xyz"))
+        (pick("ab"), pick([flood, moment(chance, 300)]), seq, pick("xyz"))
         for seq in chance.sample(range(-200_000, 200_000), 400)
     )
     expected = Counter()
@@ -142,7 +158,7 @@ def test_transitions_cross_time_slots_and_position_blocks(spark, chance):
         follows = later and later[0] == key and later[1] - at <= SPAN
         expected[key, step, later[3] if follows else None] += 1
     table = frame(spark, events, "key string, at timestamp_ntz, seq bigint, step string")
-    moves = sequences.transitions(table, ["key"], "at", "seq", "step", SPAN)
+    moves = transitions(table, ["key"], "at", "seq", "step", SPAN)
     totals = moves.groupBy("key", "step", "next_step").sum("event_count")
     assert_same_rows(totals, [(*move, count) for move, count in expected.items()])
 
@@ -183,9 +199,9 @@ def test_rankings_by_count(spark, chance):
     ranked = ranking.rank_by_count(table, ["key"], "votes", "rank")
     assert_same_rows(ranked, [(*row, rank) for row, rank in ranks.items()])
 
-    placed = ranking.number_by_count(table, ["key"], "votes", "member", "place").sort("place").collect()
+    placed = ranking.number_by_count(table, ["key"], "votes", "member", "place").collect()
     for key in ("a", None):
-        chart = [row for row in placed if row.key == key]
+        chart = sorted((row for row in placed if row.key == key), key=lambda row: row.place)
         assert [row.place for row in chart] == list(range(1, len(chart) + 1))
         assert [row.votes for row in chart] == sorted((v for k, _, v in members if k == key))[::-1]
 
@@ -201,7 +217,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark, chance):
 
 
 @pytest.mark.parametrize(("least", "large_basket"), [(3, 256), (3, 4), (1, 4), (2, 1)])
-def test_frequent_pairs_are_exact_whichever_baskets_count_as_large(spark, chance, least, large_basket):
+def test_pairs_are_exact_whichever_baskets_count_as_large(spark, chance, least, large_basket):
     baskets = [chance.sample(range(40), size) for size in [40, 25, 25, 12, 9, *[3] * 60, 1]]
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]

@@ -9,6 +9,7 @@ from tiffinlake.plans.tables import fact_campaigns
 from tiffinlake.reports import (
     audits_sql,
     campaigns_sql,
+    cleaning_sql,
     customers_sql,
     feed_quality_sql,
     funnels_sql,
@@ -21,6 +22,7 @@ from tiffinlake.reports import (
 SQL_MODULES = (
     audits_sql,
     campaigns_sql,
+    cleaning_sql,
     customers_sql,
     feed_quality_sql,
     funnels_sql,

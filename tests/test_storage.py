@@ -80,9 +80,11 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark, tmp_path):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+# The corrupt texts are made up for the test.
 @pytest.mark.parametrize(
     ("text", "expected"),
-    [(" 3014\n", 3014), ("+7", 7), ("-5", -5), ("row 17?", -1), ("1.0", -1), ("9" * 19, -1), (None, -1)],
+    [(" 3014\n", 3014), ("+7", 7), ("-5", -5)]
+    + [(corrupt, -1) for corrupt in ("row 17?", "1.0", "9" * 19, None)],
 )
 def test_inherited_checkpoints_may_be_corrupt(spark, warehouse, tmp_path, text, expected):
     write_checkpoints(tmp_path, {"app_funnel": text, "other": "99"})

@@ -1,4 +1,4 @@
-"""Each stream against the batch answer, with rows in random order, restarts and a replayed batch."""
+"""Each stream against the batch answer, despite random row order, restarts and a replay."""
 
 from collections import defaultdict
 from pathlib import Path
@@ -66,7 +66,8 @@ def consume(landing, catch_up, monkeypatch):
 
 def test_app_events(consume, landing, warehouse):
     consume(events.ingest_app_events, APP_FUNNEL)
-    assert_same_rows(warehouse.read(events.LIVE_APP_EVENTS), sql_rows(landing, tables_sql.APP_EVENTS))
+    expected = sql_rows(landing, tables_sql.APP_EVENTS)
+    assert_same_rows(warehouse.read(events.LIVE_APP_EVENTS), expected)
     assert len(warehouse.parts(events.LIVE_APP_EVENTS)) == 3
 
 
@@ -125,9 +126,11 @@ def test_a_match_across_weeks_is_found_whichever_side_is_late(catch_up, landing,
 
 def test_dropped_csv_files_are_streamed_once(spark, landing, warehouse):
     landing.mkdir()
+    # The broken file is made up for the test.
     (landing / "funnelanalysis_cut.csv").write_bytes(b'"cut off')
     for shop in ("S1", "S2"):
         event = {"event_action": "PDP", "event_time": "2026-01-05 10:00:00,5", "shop_id": shop}
         (landing / f"funnelanalysis {shop}.csv").write_bytes(csv_bytes(APP_FUNNEL, [event]))
-        events.ingest_app_events(stream_drop_folder(spark, str(landing)), warehouse).awaitTermination()
+        streams = stream_drop_folder(spark, str(landing))
+        events.ingest_app_events(streams, warehouse).awaitTermination()
     assert_same_rows(warehouse.read(events.LIVE_APP_EVENTS).select("shop_id"), [("S1",), ("S2",)])

@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import NBSP, PIZZA, awkward_rows, frame, workbook_bytes, write_feed, write_uploads
+from tests.samples import (
+    NBSP,
+    PIZZA,
+    awkward_rows,
+    frame,
+    workbook_bytes,
+    write_feed,
+    write_uploads,
+)
 from tiffinlake.functions.text import MISSING_TOKENS
 from tiffinlake.plans import inbox
 from tiffinlake.plans.load import warehouse_load_from_inbox
@@ -39,7 +47,7 @@ def python_lines(content: bytes) -> list[list[str]] | None:
         return None
 
 
-def judged_by_python(data_dir: str) -> list[dict]:
+def read_by_python(data_dir: str) -> list[dict]:
     """Each upload with its feed, status and records, by the standard library's CSV reader."""
     uploads = pq.read_table(f"{data_dir}/inbox_files.parquet").sort_by("upload_seq").to_pylist()
     for upload in uploads:
@@ -85,7 +93,8 @@ def uneven_dir(tmp_path_factory):
         for seed in (1, 2, 3, 1)
         for feed in feeds.MAIN_FEEDS
     ]
-    broken = [b"", b"\r\n\n", EVENT_HEADER, EVENT_HEADER.lower(), EVENT_HEADER[:-8], b"\xff\xfeA\x00"]
+    broken = [b"", b"\r\n\n", EVENT_HEADER, EVENT_HEADER.lower(), EVENT_HEADER[:-8]]
+    broken.append(EVENT_HEADER.decode().encode("utf-16"))
     broken += [EVENT_HEADER + tail for tail in (b'\n"open', b'\n"a"b', b"\n,,,,", b'\na"b\n""\n ')]
     files += [("funnelanalysis.csv", content) for content in broken]
     files += [(name, EVENT_HEADER) for name in ("DATA.CSV", "data_report.csv", "xreport.csv")]
@@ -99,8 +108,8 @@ def data_dir(request):
 
 def test_csv_decoding_agrees_with_the_standard_library_on_random_bytes(spark):
     chance = random.Random(3)
-    pieces = [b'"', b'""', b",", b",", b"\n", b"\r\n", b"\r", b"a", b"b ", b'"x,\ny"', PIZZA.encode()]
-    pieces.append(b"\xef\xbb\xbf")
+    pieces = [b'"', b'""', b",", b",", b"\n", b"\r\n", b"\r", b"a", b"b ", b'"x,\ny"']
+    pieces += [PIZZA.encode(), b"\xef\xbb\xbf"]
     files = [b"".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(3000)]
     files += [PIZZA.encode()[:-1], b"\xed\xa0\x80", b"\xc0\xaf"]
     decoded = frame(spark, zip(files), "content binary").select("content", csv_lines("content"))
@@ -115,7 +124,7 @@ def test_very_long_fields_and_files_do_not_overflow_the_stack(spark):
 
 
 def test_validation_and_the_single_file_report(spark, data_dir):
-    uploads = judged_by_python(data_dir)
+    uploads = read_by_python(data_dir)
     expected = [
         (u["upload_seq"], u["file_name"], u["feed"] and u["feed"].name, u["status"], u["missing"])
         + (len(u["records"]) if u["status"] == "ok" else None,)
@@ -133,9 +142,10 @@ def test_validation_and_the_single_file_report(spark, data_dir):
 @pytest.mark.parametrize("feed", READERS, ids=lambda feed: feed.name)
 def test_records_are_read_by_header(spark, data_dir, feed):
     expected = []
-    for upload in judged_by_python(data_dir):
+    for upload in read_by_python(data_dir):
         for number, record in enumerate(upload["records"] or [], start=1):
-            row = [upload["upload_seq"], number, upload["file_name"], *map(record.get, feed.headers)]
+            row = [upload["upload_seq"], number, upload["file_name"]]
+            row += map(record.get, feed.headers)
             if feed.keeps_extra_cells:
                 extra = sorted(record.keys() - feed.headers.keys())
                 row.append("|".join(f"{title}={record[title]}" for title in extra) or None)
@@ -146,7 +156,7 @@ def test_records_are_read_by_header(spark, data_dir, feed):
 
 
 def test_loading_uploads_equals_loading_their_records(spark, data_dir, tmp_path, warehouse):
-    uploads = judged_by_python(data_dir)
+    uploads = read_by_python(data_dir)
     for feed in feeds.MAIN_FEEDS:
         rows = (
             {name: record.get(title) for title, name in feed.headers.items()}
@@ -194,7 +204,8 @@ def test_damage_anywhere_in_a_workbook_never_fails_the_job(spark):
 def test_broken_workbooks_are_reported_and_affect_no_other(spark, tmp_path, caplog):
     message = ["C1", 915550100200, 43284, 0.4375, 46027.5, "NA", "1/6/2026 9:00", "Yes"]
     sound = workbook_bytes([REPORT_HEADER[::-1], message[::-1]])
-    files = [("cmp__lunch__club.xlsx", sound)] * 2 + [("~$cmp_a.xlsx", sound), ("CMP_a.xlsx", sound)]
+    files = [("cmp__lunch__club.xlsx", sound)] * 2
+    files += [("~$cmp_a.xlsx", sound), ("CMP_a.xlsx", sound)]
     files += [("cmp_cut.xlsx", sound[:-30]), ("cmp_text.xlsx", b"Export failed")]
     files += [("cmp_narrow.xlsx", workbook_bytes([REPORT_HEADER[1:], message[1:]]))]
     data_dir = write_uploads(tmp_path, "campaign_workbooks", files)

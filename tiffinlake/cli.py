@@ -95,7 +95,8 @@ def _run(args: argparse.Namespace) -> None:
     stores = "warehouse_dir" in inspect.signature(job).parameters
     if args.warehouse and not stores:
         raise SystemExit(f"{args.job} stores nothing; use --output to keep its result")
-    result = job(build_session(), args.source, **({"warehouse_dir": args.warehouse} if stores else {}))
+    options = {"warehouse_dir": args.warehouse} if stores else {}
+    result = job(build_session(), args.source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -120,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load new raw data into the warehouse")
     load.add_argument("source", help="the folder of the raw data")
     load.add_argument("--warehouse", required=True)
-    load.add_argument("--from", dest="kind", choices=["tables", "csv", "drop-folder"], default="tables")
+    kinds = ["tables", "csv", "drop-folder"]
+    load.add_argument("--from", dest="kind", choices=kinds, default="tables")
     load.add_argument("--edition", choices=EDITIONS, default=STANDARD.name)
     load.add_argument("--first-file-only", action="store_true", help="one file per feed and run")
     load.add_argument("--cumulative-funnels", action="store_true", help="files repeat old events")

@@ -25,7 +25,7 @@ def first_label(conditions: Mapping[str, Column], otherwise: str) -> Column:
 def platform_of(order_id: ColumnOrName, prefixes: Mapping[str, str]) -> Column:
     """The platform whose prefix starts the untrimmed order id; case matters."""
     matches = {platform: F.startswith(order_id, F.lit(head)) for head, platform in prefixes.items()}
-    return first_label(matches, UNKNOWN_PLATFORM)
+    return in_own_method(first_label(matches, UNKNOWN_PLATFORM))
 
 
 def order_status(text: ColumnOrName, spellings: Mapping[str, str]) -> Column:

@@ -41,14 +41,16 @@ def with_chance(
             described = _with_log_odds(described, rows, category, overall, strength)
             features.append(F.col(f"_{category}_odds"))
         chance = _fit(described.dropna(subset="_label"), features)
-    return described.where(F.isnull("_label")).select(*rows.columns, chance.alias(name)).drop("_label")
+    unlabelled = described.where(F.isnull("_label"))
+    return unlabelled.select(*rows.drop("_label").columns, chance.alias(name))
 
 
 def _with_log_odds(
     described: DataFrame, rows: DataFrame, category: str, overall: float, strength: float
 ) -> DataFrame:
     """Describe a category by its smoothed rate. An example's own label is left out of that rate."""
-    rates = rows.groupBy(category).agg(F.count("_label").alias("_seen"), total("_label").alias("_hits"))
+    counts = [F.count("_label").alias("_seen"), total("_label").alias("_hits")]
+    rates = materialize(rows.groupBy(category).agg(*counts))
     hits = F.col("_hits") - or_zero("_label") + strength * overall
     seen = F.col("_seen") - F.isnotnull("_label").cast("int") + strength
     return (
@@ -60,9 +62,8 @@ def _with_log_odds(
 
 def _fit(examples: DataFrame, features: Sequence[Column]) -> Column:
     """The fitted model as a plain expression, which scores inside generated code."""
-    training = examples.select(
-        F.col("_label").alias("label"), array_to_vector(F.array(*features)).alias("features")
-    )
+    stored = materialize(examples.select("_label", F.array(*features)).toDF("label", "features"))
+    training = stored.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=30, tol=1e-5).fit(training)
     score = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
     for feature, weight in zip(features, model.coefficients.toArray().tolist()):

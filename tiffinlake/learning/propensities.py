@@ -53,7 +53,8 @@ def campaign_read_model(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The `read_chance` of each message sent from `as_of` on, by the phone's habit and the hour."""
-    messages = require_values(open_star(spark, data_dir).messages, "mobile_number", "sent_at").select(
+    sent = require_values(open_star(spark, data_dir).messages, "mobile_number", "sent_at")
+    messages = sent.select(
         F.col("row_seq").alias("report_seq"),
         "mobile_number",
         "is_read",

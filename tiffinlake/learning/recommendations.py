@@ -1,7 +1,7 @@
-"""Untried restaurants for each customer, from what people in the same market order.
+"""Untried restaurants for each customer, from what people in the same area order.
 
-Food is ordered locally, so this finds about as many later choices as shop-to-shop similarity
-would, without forming the pairs of each customer's shops or scoring every customer and shop.
+Food is ordered locally, so a neighbourhood's favourites predict well. They also cost one pass,
+with no pairs of shops to form and no score for every customer and shop.
 """
 
 from datetime import date
@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.learning import DEFAULT_AS_OF
-from tiffinlake.operators.joins import lookup, lookup_or_drop
+from tiffinlake.operators.joins import having_keys, lookup, lookup_or_drop
 from tiffinlake.operators.ranking import number_by_count
 from tiffinlake.operators.rows import top_per_key, union_all
 from tiffinlake.star.orders import dated_orders
 from tiffinlake.star.views import open_star
 from tiffinlake.storage.scratch import materialize
 
-_CHART = ("is_national", "city")
+# The first three digits of a postcode name its sorting district, which is about a city.
+AREA_DIGITS = 3
+
+_EVERYWHERE = "everywhere"
 
 
 def restaurant_recommendations(
@@ -25,59 +28,56 @@ def restaurant_recommendations(
 ) -> DataFrame:
     """For each customer before `as_of`, the best `count` known shops that they have not tried.
 
-    Shops come from the chart of the customer's home city, then from the national one. Someone who
-    tried k shops is sure to find enough in the first k + `count` places, so only those are read.
+    Shops come from the chart of the customer's delivery area, then from the overall one. Someone
+    who tried k shops is sure to find enough in the first k + `count` places of a chart.
     """
     star = open_star(spark, data_dir)
-    history = (
-        dated_orders(star.orders, "customer_contact")
-        .where(F.col("order_date") < as_of)
-        .groupBy("customer_contact", "shop_id")
-        .agg(F.count("*").alias("orders"))
+    orders, locations = (
+        dated_orders(fact, "customer_contact").where(F.col("order_date") < as_of)
+        for fact in (star.orders, star.order_locations)
+    )
+    visited = orders.select("customer_contact", "shop_id").distinct()
+    tried = materialize(having_keys(visited, star.restaurants, ["shop_id"]))
+    customers = materialize(
+        tried.groupBy("customer_contact")
+        .agg(F.count("*").alias("shops_tried"))
+        .join(_home_areas(locations), "customer_contact", "left")
     )
-    shops = star.restaurants.select("shop_id", "city")
-    visits = materialize(lookup_or_drop(history, shops, ["shop_id"]))
-    readers = _chart_readers(materialize(_home_cities(visits)))
-    places = readers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("tried") + count)))
-    offered = lookup_or_drop(places, _charts(visits, readers), [*_CHART, "place"])
 
-    local_place = F.min(F.when(~F.col("is_national"), F.col("place")))
+    depth = F.col("shops_tried") + count
+    places = _in_both_charts(customers).withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+    offered = lookup_or_drop(places, _charts(tried, customers), ["chart", "place"])
+    standing = F.struct((F.col("chart") == _EVERYWHERE).alias("is_fallback"), "place")
     untried = (
-        union_all([offered, visits])
+        union_all([offered, tried])
         .groupBy("customer_contact", "shop_id")
-        .agg(local_place.alias("local"), F.min("place").alias("any"), F.sum("orders").alias("orders"))
-        .where(F.isnull("orders"))
+        .agg(F.min(standing).alias("standing"), F.bool_or(F.isnull("place")).alias("tried"))
+        .where("NOT tried")
     )
-    best_first = [F.asc_nulls_last("local"), "any"]
-    suggestions = top_per_key(untried, ["customer_contact"], best_first, count, "suggestion_rank")
-    return suggestions.select("customer_contact", "suggestion_rank", "shop_id")
+    best = top_per_key(untried, ["customer_contact"], ["standing"], count, "suggestion_rank")
+    return best.select("customer_contact", "suggestion_rank", "shop_id")
 
 
-def _home_cities(visits: DataFrame) -> DataFrame:
-    """Where each customer orders most. A shop that everyone uses says little about that."""
-    reach = visits.groupBy("shop_id").agg(F.count("*").alias("reach"))
+def _home_areas(locations: DataFrame) -> DataFrame:
+    """The area that most of each customer's orders went to."""
     return (
-        lookup(visits, reach, ["shop_id"])
-        .groupBy("customer_contact", "city")
-        .agg(
-            F.sum((F.col("orders") / F.log(F.col("reach") + 2)).cast("decimal(24, 6)")).alias("pull"),
-            F.count("*").alias("shops"),
+        locations.groupBy(
+            "customer_contact", F.substring("customer_pincode", 1, AREA_DIGITS).alias("area")
         )
+        .agg(F.count("customer_pincode").alias("orders"))
         .groupBy("customer_contact")
-        .agg(F.max(F.struct("pull", "city"))["city"].alias("city"), F.sum("shops").alias("tried"))
+        .agg(F.max(F.struct("orders", "area"))["area"].alias("area"))
     )
 
 
-def _chart_readers(homes: DataFrame) -> DataFrame:
-    """Each customer twice: under their city's chart and under the national one."""
-    return homes.withColumn("is_national", F.explode(F.lit([False, True]))).withColumn(
-        "city", F.when(~F.col("is_national"), F.col("city"))
-    )
+def _in_both_charts(rows: DataFrame) -> DataFrame:
+    """Each row under the overall chart and, if it has an area, under that area's."""
+    charts = F.explode(F.array("area", F.lit(_EVERYWHERE)))
+    return rows.withColumn("chart", charts).dropna(subset="chart")
 
 
-def _charts(visits: DataFrame, readers: DataFrame) -> DataFrame:
-    """The `place` of each shop in each chart, by how many of the chart's readers ordered there."""
-    votes = materialize(
-        visits.drop("city").join(readers, "customer_contact").groupBy(*_CHART, "shop_id").count()
-    )
-    return number_by_count(votes, _CHART, "count", "shop_id", "place").drop("count")
+def _charts(tried: DataFrame, customers: DataFrame) -> DataFrame:
+    """The `place` of each shop in each chart, by how many of the chart's customers tried it."""
+    votes = _in_both_charts(lookup(tried, customers, ["customer_contact"]))
+    tally = materialize(votes.groupBy("chart", "shop_id").count())
+    return number_by_count(tally, ["chart"], "count", "shop_id", "place").drop("count")

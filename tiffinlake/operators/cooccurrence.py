@@ -68,7 +68,9 @@ def _pairs_in_large(contents: DataFrame, strip_width: int) -> DataFrame:
     return firsts.join(seconds, ["basket", "strip"]).where("item_a < item_b").select(*_PAIR)
 
 
-def _deferred_meetings(candidates: DataFrame, deferred: DataFrame, contents: DataFrame) -> DataFrame:
+def _deferred_meetings(
+    candidates: DataFrame, deferred: DataFrame, contents: DataFrame
+) -> DataFrame:
     """One row per candidate pair and basket that holds both items and was deferred by either."""
     meetings = []
     for deferring, partner in (_PAIR, reversed(_PAIR)):

@@ -133,8 +133,11 @@ class FollowUp:
 
     def _in_two_slots(self, rows: DataFrame, time: str, step: int) -> DataFrame:
         """Each row in its own slot and again, as `_carried`, in the slot `step` away."""
-        twice = self._in_own_slot(rows, time).withColumn("_carried", F.explode(F.lit([False, True])))
-        return twice.withColumn("_slot", F.col("_slot") + F.col("_carried").cast("int") * step)
+        return (
+            self._in_own_slot(rows, time)
+            .withColumn("_carried", F.explode(F.lit([False, True])))
+            .withColumn("_slot", F.col("_slot") + F.col("_carried").cast("int") * step)
+        )
 
     def _timeline(self, anchors: DataFrame, events: DataFrame, group: str) -> DataFrame:
         """The distinct event times of each slot, and where each group's cover opens and closes.

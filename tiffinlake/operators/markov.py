@@ -52,7 +52,8 @@ def _eliminate(
 ) -> DataFrame:
     """Redirect every move into `removed` to where that step leads once it stops looping."""
     leaving = F.expr(_outflow(removed, targets))
-    shares = {_move(removed, to): or_zero(F.try_divide(_move(removed, to), leaving)) for to in targets}
+    exits = [_move(removed, to) for to in targets]
+    shares = {move: or_zero(F.try_divide(move, leaving)) for move in exits}
     redirected = {
         _move(source, to): F.expr(
             f"{_move(source, to)} + {_move(source, removed)} * {_move(removed, to)}"

@@ -54,7 +54,7 @@ def with_total_before(
     """
     blocked = rows.withColumn("_block", position_block(position))
     blocks = blocked.groupBy(F.col("_block").alias("block")).agg(F.sum(weight).alias("weight"))
-    so_far = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_block").orderBy(position)
     before = F.col("_offset") + F.sum(weight).over(so_far) - weight
     offsets = _block_offsets(blocks, start).toDF("_block", "_offset")
     return blocked.join(offsets, "_block").select(*rows.columns, before.alias(name))

@@ -16,7 +16,7 @@ _TIE_SHARDS = 64
 
 
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
-    """Add the column `name`: 1 plus the rows of the group with a higher count. Reads `rows` twice."""
+    """Add the column `name`: 1 plus the group's rows with a higher count. Reads `rows` twice."""
     return _with_rows_ahead(rows, keys, [count], name).withColumn(name, F.col(name) + 1)
 
 

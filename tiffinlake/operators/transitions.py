@@ -1,7 +1,6 @@
-"""Sessions and step-to-step transitions in event logs.
+"""Which step follows which in an event log.
 
-Neither operator sorts all events of a key in one task, so a phone shared by a whole counter
-costs no more than as many events spread over many phones.
+A key's events are put in order one time slot at a time, so a hot key is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.times import time_slot
-from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.numbering import position_block
 
 # How many times longer than the gap a time slot is when looking for successors. Longer slots copy
@@ -19,25 +17,6 @@ from tiffinlake.operators.numbering import position_block
 _GAPS_PER_SLOT = 12
 
 
-def with_session_start(
-    bursts: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, name: str
-) -> DataFrame:
-    """Add the column `name`: when the row's session began. A pause beyond `gap` ends a session.
-
-    A row is an event, or events already aggregated within one `time_slot` of width `gap`. Such
-    a slot never spans two sessions, so only one row per key and slot has to be put in order.
-    """
-    slotted = bursts.withColumn("_slot", time_slot(start, gap))
-    slots = slotted.groupBy(*keys, "_slot").agg(F.min(start).alias("from"), F.max(end).alias("to"))
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    opens = F.coalesce(F.col("from") > F.lag("to").over(in_order) + gap, F.lit(True))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = slots.withColumn(name, F.when(opens, F.col("from"))).select(
-        *keys, "_slot", F.max(name).over(so_far).alias(name)
-    )
-    return lookup(slotted, starts, [*keys, "_slot"]).drop("_slot")
-
-
 def transitions(
     events: DataFrame, keys: Sequence[str], time: str, position: str, step: str, gap: timedelta
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs on the uploaded CSV files: check them, read them by feed, and retire them."""
+"""Jobs on the uploaded files: check them, read them by feed, and retire them."""
 
 import logging
 
@@ -14,6 +14,7 @@ from tiffinlake.sources.feeds import (
     APP_FUNNEL,
     APP_ORDERS,
     CAMPAIGN_REPORTS,
+    CAMPAIGN_WORKBOOKS,
     CHAT_FUNNEL,
     CHAT_ORDERS,
     MAIN_FEEDS,
@@ -27,12 +28,19 @@ log = logging.getLogger(__name__)
 
 ARCHIVE_TABLE = "archived_files"
 
+_FINDINGS = ("upload_seq", "file_name", "feed", "status", "missing_headers", "record_count")
+
 
 def inbox_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every upload to its feed and say whether it can be loaded, and if not, why."""
-    return uploads.decode(_routed(spark, data_dir), MAIN_FEEDS).select(
-        "upload_seq", "file_name", "feed", "status", "missing_headers", "record_count"
-    )
+    return uploads.decode(_routed(spark, data_dir), MAIN_FEEDS).select(*_FINDINGS)
+
+
+def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every uploaded workbook whether it can be loaded, and if not, why."""
+    feeds = [CAMPAIGN_WORKBOOKS]
+    offered = uploads.read_uploads(spark, data_dir, CAMPAIGN_WORKBOOKS.name)
+    return uploads.decode(uploads.route(offered, feeds), feeds).select(*_FINDINGS)
 
 
 def inbox_first_file_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def app_funnel_incremental_load(
 def wa_funnel_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the chat events beyond their own checkpoint, with restaurant names, and return them."""
+    """Append and return the chat events beyond their own checkpoint, with restaurant names."""
     appended = append_beyond_checkpoint(
         Warehouse(spark, warehouse_dir),
         FACT_CHAT_EVENTS,
@@ -117,7 +117,7 @@ def _progress(events: DataFrame, previous: dict[str, int]) -> DataFrame:
                 clean_rows.alias("clean_rows"),
                 F.greatest(clean_rows - max(row_id + 1, 0), F.lit(0)).alias("new_rows"),
                 F.count_if(is_new & F.isnotnull("customer_contact")).alias("new_row_customers"),
-                F.coalesce(F.max(F.when(is_new, F.col("last_row_id"))), start).alias("saved_row_id"),
+                F.greatest(F.max("last_row_id"), start).alias("saved_row_id"),
             )
         )
     return phones.agg(F.array(*checkpoints).alias("checkpoints")).select(F.inline("checkpoints"))

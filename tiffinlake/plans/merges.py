@@ -130,14 +130,17 @@ def merge_campaign_receipts(warehouse: Warehouse, delivery: Exports, run: int) -
         .groupBy(*recipient)
         .agg(*earliest, F.array(rows_of_run).alias("runs"))
     )
+    # This aggregate sorts, and a sort is fastest when the most varied key comes first.
     merged = (
         delivered.unionByName(warehouse.read(RECEIPTS_TABLE, delivered.schema))
-        .groupBy(*recipient)
+        .groupBy(*reversed(recipient))
         .agg(*earliest, F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
     )
     report_rows = F.aggregate("runs.rows", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    receipts = merged.withColumns(
-        {"delivery_status": delivery_status(*_RECEIPT_TIMES), "report_rows": report_rows}
+    receipts = merged.select(
+        *delivered.columns,
+        delivery_status(*_RECEIPT_TIMES).alias("delivery_status"),
+        report_rows.alias("report_rows"),
     )
     warehouse.replace(RECEIPTS_TABLE, receipts)
 

@@ -25,7 +25,7 @@ def order_geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full distribution of platforms, statuses, actions, restaurants, campaigns and segments."""
+    """The distribution of platforms, statuses, actions, restaurants, campaigns and segments."""
     star = open_star(spark, data_dir)
     counted = (
         (tables.FACT_ORDERS, star.orders, ["platform", "order_status"]),

@@ -15,6 +15,7 @@ from tiffinlake.functions.times import hours_between
 from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import first_per_key, require_values
 from tiffinlake.star.campaigns import (
+    AS_STORED,
     CAMPAIGN_KEYS,
     CONVERSION,
     read_receipts,
@@ -53,13 +54,9 @@ def campaign_conversion_local_time(
 ) -> DataFrame:
     """24-hour conversion with read times moved to UTC, next to the unshifted figure."""
     star = open_star(spark, data_dir)
-    orders = chat_orders(star.chat_events)
-    reads = read_receipts(star.messages)
-    aligned = reads.withColumn("read_at", F.col("read_at") - utc_offset)
-
-    figures = star.messages.groupBy(*CAMPAIGN_KEYS).agg(flag_count("is_read").alias("read_count"))
-    figures = with_converted_readers(figures, reads, orders, "orders_after_24h")
-    figures = with_converted_readers(figures, aligned, orders, "aligned_orders_after_24h")
+    clocks = {**AS_STORED, "aligned_orders_after_24h": utc_offset}
+    reads = star.messages.groupBy(*CAMPAIGN_KEYS).agg(flag_count("is_read").alias("read_count"))
+    figures = with_converted_readers(reads, star.messages, star.chat_events, clocks)
     rate = percent_or_zero("aligned_orders_after_24h", "read_count", 1)
     return figures.withColumn("aligned_conversion_rate_pct", rate)
 

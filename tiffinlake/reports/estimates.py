@@ -29,19 +29,18 @@ def approx_shop_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's distinct visitors per channel, and across `all` channels."""
     events = both_funnels(open_star(spark, data_dir)).dropna(subset="shop_id")
     channels = _sketch_customers(events, ["shop_id", "funnel_source"], SHOP_SKETCH_BITS)
+    visitors = F.theta_sketch_estimate(F.theta_union_agg("sketch", SHOP_SKETCH_BITS))
     return (
         channels.withColumn("funnel_source", F.explode(F.array("funnel_source", F.lit("all"))))
         .groupBy("shop_id", "funnel_source")
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SHOP_SKETCH_BITS)).alias("visitors"),
-        )
+        .agg(F.sum("event_count").alias("event_count"), visitors.alias("visitors"))
     )
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers of both funnels on each active day, and in the 7 and 28 days up to it."""
-    days = _sketch_customers(both_funnels(open_star(spark, data_dir)), ["event_date"], DAY_SKETCH_BITS)
+    events = both_funnels(open_star(spark, data_dir))
+    days = _sketch_customers(events, ["event_date"], DAY_SKETCH_BITS)
     age = F.col("age")
     unions = {
         f"active_{span}d": F.theta_union_agg(F.when(age < span, F.col("sketch")), DAY_SKETCH_BITS)
@@ -81,8 +80,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str, share: float =
     """
     if share <= 2 * SHARE_MARGIN:
         raise ValueError(f"share must exceed {2 * SHARE_MARGIN}")
-    room = int(1 / (share - 2 * SHARE_MARGIN)) + 1
-    top = F.call_function("approx_top_k", strip("product_name"), F.lit(room), F.lit(TRACKED_PRODUCTS))
+    room = F.lit(int(1 / (share - 2 * SHARE_MARGIN)) + 1)
+    top = F.call_function("approx_top_k", strip("product_name"), room, F.lit(TRACKED_PRODUCTS))
     items = open_star(spark, data_dir).order_items
     return (
         items.groupBy("platform")

@@ -1,13 +1,15 @@
 """Checks on the raw exports, to run before trusting a load."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.identifiers import parse_phone
 from tiffinlake.functions.labels import first_label
-from tiffinlake.functions.numbers import total
 from tiffinlake.functions.text import cell, is_missing_token, strip
 from tiffinlake.functions.times import parse_log_time
+from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import stack_in_order, union_all
 from tiffinlake.session import constant_frame
 from tiffinlake.sources.exports import open_exports
@@ -19,9 +21,9 @@ from tiffinlake.sources.feeds import (
     CHAT_ORDERS,
     MAIN_FEEDS,
     MASTER_LIST,
-    Feed,
 )
 from tiffinlake.star.events import REJECT_REASONS, rejected_app_events, rejected_chat_events
+from tiffinlake.storage.scratch import materialize
 from tiffinlake.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "funnel_quarantine"
@@ -62,7 +64,7 @@ def timestamp_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: nulls, missing-value tokens, blanks, and distinct values among the rest."""
     exports = open_exports(spark, data_dir)
-    feeds = (*MAIN_FEEDS, MASTER_LIST)
+    feeds = (*MAIN_FEEDS, replace(MASTER_LIST, required=False))
     values = union_all(
         exports[feed].select(
             F.lit(number).alias("feed_no"),
@@ -153,21 +155,39 @@ def feed_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: how many rows are originals, and how many repeat a row of this or another file."""
     exports = open_exports(spark, data_dir)
-    tallies = union_all(
-        tally.withColumn("feed", F.lit(feed.name))
+    rows = union_all(
+        exports[feed].select(
+            F.lit(feed.name).alias("feed"),
+            "source_file",
+            "row_seq",
+            F.array(*map(cell, feed.cells)).alias("cells"),
+        )
         for feed in MAIN_FEEDS
-        for tally in (
-            exports[feed].select("source_file", F.lit(1).alias("row_count")),
-            _originals(exports[feed], feed),
+    )
+    # A file goes by the number of its first row, because `min_by` needs a sort to pick a text.
+    files = materialize(
+        rows.groupBy("feed", "source_file").agg(
+            F.count("*").alias("row_count"), F.min("row_seq").alias("file_no")
         )
     )
-    counts = tallies.groupBy("feed", "source_file").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("copies_in_file").alias("original_rows"),
-        total(F.col("copies_in_file") - 1).alias("repeats_in_file"),
+    originals = (
+        lookup(rows, files, ["feed", "source_file"])
+        .groupBy("feed", "cells", "file_no")
+        .agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("copies"))
+        .groupBy("feed", "cells")
+        .agg(*(F.min_by(name, "first_seq").alias(name) for name in ("file_no", "copies")))
+        .groupBy("feed", "file_no")
+        .agg(F.count("*").alias("originals"), F.sum("copies").alias("copies"))
+    )
+    counts = files.join(originals, ["feed", "file_no"], "left").fillna(0)
+    return counts.select(
+        "feed",
+        "source_file",
+        "row_count",
+        F.col("originals").alias("original_rows"),
+        (F.col("copies") - F.col("originals")).alias("repeats_in_file"),
+        (F.col("row_count") - F.col("copies")).alias("repeats_of_other_file"),
     )
-    others = F.col("row_count") - F.col("original_rows") - F.col("repeats_in_file")
-    return counts.withColumn("repeats_of_other_file", others)
 
 
 def _entity_keys(rows: DataFrame, shop_id: str, shop_name: str, order_id: str) -> DataFrame:
@@ -179,14 +199,3 @@ def _entity_keys(rows: DataFrame, shop_id: str, shop_name: str, order_id: str) -
     )
     mentions = keys.unpivot([], keys.columns, "entity", "key")
     return mentions.where(F.isnotnull("key") | (F.col("entity") == "order"))
-
-
-def _originals(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One row per set of copies: the file of its first row, and how many copies that file holds."""
-    per_file = (
-        rows.withColumns({name: cell(name) for name in feed.cells})
-        .groupBy(*feed.cells, "source_file")
-        .agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("copies_in_file"))
-    )
-    first = F.min(F.struct("first_seq", "source_file", "copies_in_file")).alias("first")
-    return per_file.groupBy(*feed.cells).agg(first).select("first.source_file", "first.copies_in_file")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tiffinlake.editions import CHAT_STAGES
 from tiffinlake.functions.text import non_empty, squeeze
-from tiffinlake.functions.times import seconds_between, time_slot
+from tiffinlake.functions.times import seconds_between
 from tiffinlake.operators.intervals import FollowUp
 from tiffinlake.operators.markov import reach_probabilities
 from tiffinlake.operators.rows import require_values, union_all
-from tiffinlake.operators.sequences import transitions, with_session_start
+from tiffinlake.operators.sessions import sessions
+from tiffinlake.operators.transitions import transitions
 from tiffinlake.star.views import both_funnels, open_star
 
 # A longer pause between two events ends a visit.
@@ -25,23 +26,17 @@ _MESSAGE_TO_ORDER = FollowUp(("customer_contact",), "timestamp", "ordered_at", t
 def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits to the app, and how far down the funnel each visit got."""
     events = require_values(open_star(spark, data_dir).app_events, "customer_contact")
-    bursts = events.groupBy(*_CUSTOMER_AT_SHOP, time_slot("timestamp", VISIT_GAP).alias("slot")).agg(
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
-        F.count("*").alias("events"),
-        F.max("action_order").alias("stage"),
-        F.count_if(F.col("action") == "ORDER").alias("orders"),
-    )
-    visits = with_session_start(
-        bursts, ["customer_contact"], "first_at", "last_at", VISIT_GAP, "session_start"
-    )
-    return visits.groupBy("customer_contact", "session_start").agg(
-        F.max("last_at").alias("session_end"),
-        F.sum("events").alias("event_count"),
-        F.count_distinct("shop_id").alias("shops"),
-        F.max("stage").alias("deepest_stage"),
-        F.sum("orders").alias("order_events"),
+    measured = events.select(
+        "customer_contact",
+        "timestamp",
+        F.lit(1).alias("event_count"),
+        F.col("shop_id").alias("shops"),
+        F.col("action_order").alias("deepest_stage"),
+        (F.col("action") == "ORDER").cast("int").alias("order_events"),
     )
+    measures = {"event_count": F.sum, "deepest_stage": F.max, "order_events": F.sum}
+    visits = sessions(measured, ["customer_contact"], "timestamp", VISIT_GAP, measures, "shops")
+    return visits.select("customer_contact", "session_start", "session_end", *measured.columns[2:])
 
 
 def ordered_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:

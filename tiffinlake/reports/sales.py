@@ -10,6 +10,7 @@ from tiffinlake.functions.times import month_start, week_start
 from tiffinlake.operators.joins import lookup, with_group_totals
 from tiffinlake.operators.medians import exact_median
 from tiffinlake.operators.ranking import rank_by_count
+from tiffinlake.operators.rows import require_values
 from tiffinlake.star.orders import cancelled, dated_orders
 from tiffinlake.star.views import open_star
 from tiffinlake.storage.scratch import materialize
@@ -34,7 +35,7 @@ def platform_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         total("net_revenue").alias("net_revenue"),
     )
     sums = ("order_count", "cancelled_count", "gmv", "net_revenue")
-    levels = [period + split for period in (["week"], ["month"], []) for split in (["platform"], [])]
+    levels = [["week", "platform"], ["week"], ["month", "platform"], ["month"], ["platform"], []]
     rolled = per_customer.groupingSets(levels, "week", "month", "platform").agg(
         *(F.sum(name).alias(name) for name in sums),
         F.count_distinct("customer_contact").alias("customers"),
@@ -80,7 +81,7 @@ def restaurant_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's gap-free daily series, with trailing seven-day orders, sales and cancellations."""
+    """A gap-free daily series per shop, with seven-day orders, sales and cancellations."""
     daily = (
         dated_orders(open_star(spark, data_dir).orders, "shop_id")
         .groupBy("shop_id", F.col("order_date").alias("active_date"))
@@ -151,11 +152,9 @@ def order_charges_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and typical distance from each restaurant postcode to each customer's."""
     lane = ["restaurant_pincode", "customer_pincode"]
-    locations = open_star(spark, data_dir).order_locations
+    locations = open_star(spark, data_dir).order_locations.dropna(subset="order_id")
     trips = materialize(
-        locations.dropna(subset=["order_id", *lane]).select(
-            *lane, "customer_contact", "delivery_distance"
-        )
+        require_values(locations.select(*lane, "customer_contact", "delivery_distance"), *lane)
     )
     flows = trips.groupBy(*lane).agg(
         F.count("*").alias("order_count"),

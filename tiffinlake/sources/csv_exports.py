@@ -87,7 +87,9 @@ def _cells_by_header(raw: DataFrame, feed: Feed) -> dict[str, Column]:
 def _with_row_seq(rows: DataFrame) -> DataFrame:
     """Scan ids are consecutive within a file split, so only the splits need to be put in order."""
     split = ["source_file", "millis", "split"]
-    splits = rows.groupBy(*split).agg(F.min("scan_id").alias("first_id"), F.count("*").alias("size"))
+    splits = rows.groupBy(*split).agg(
+        F.min("scan_id").alias("first_id"), F.count("*").alias("size")
+    )
     ordered = in_arrival_order(splits, "source_file", "split")
     offsets = materialize(with_total_before(ordered, "upload_seq", F.col("size"), "offset"))
     return lookup(rows, offsets, split).withColumn("row_seq", F.expr("offset + scan_id - first_id"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinlake.functions import in_own_method
 from tiffinlake.functions.labels import first_label
 from tiffinlake.functions.text import cell, strip, text_array
 from tiffinlake.operators.numbering import with_total_before
@@ -44,8 +45,8 @@ def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -
 def feed_of(file_name: str, feeds: Sequence[Feed]) -> Column:
     """The name of the first feed whose pattern fits the whole file name, or null."""
     name = F.col(file_name)
-    patterns = {feed.name: feed.file_pattern.replace("_", r"\_").replace("*", "%") for feed in feeds}
-    return F.coalesce(*(F.when(name.like(pattern), feed) for feed, pattern in patterns.items()))
+    patterns = (feed.file_pattern.replace("_", r"\_").replace("*", "%") for feed in feeds)
+    return F.coalesce(*(F.when(name.like(fit), feed.name) for feed, fit in zip(feeds, patterns)))
 
 
 def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -54,7 +55,7 @@ def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def decode(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Replace each upload's bytes by its `header` and `records`, and judge it.
+    """Replace each upload's bytes by its `header` and `records`, and check it.
 
     `status` is the first that applies of ignored, unreadable, missing_columns and ok.
     `missing_headers` and `record_count` are filled for the last two respectively.
@@ -128,7 +129,7 @@ def records_of(files: DataFrame, feed: Feed, *file_columns: str) -> DataFrame:
         .select(*file_columns, "extra", "places", F.posexplode("records").alias("index", "record"))
     )
     written = {name: F.expr(f"get(record, places[{i}])") for i, name in enumerate(feed.cells)}
-    cells = {name: cell(name) for name in feed.cells}
+    cells = {name: in_own_method(cell(name)) for name in feed.cells}
     if feed.keeps_extra_cells:
         extra_places = F.slice("places", len(cells) + 1, F.size("extra"))
         values = F.transform(extra_places, lambda place: cell(F.get("record", place)))

@@ -6,7 +6,6 @@ import sys
 import zipfile
 import zlib
 from datetime import datetime, timedelta
-from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -89,10 +88,10 @@ def _sheet_and_shared_texts(book: zipfile.ZipFile) -> tuple[ElementTree.Element,
     return part(links[link_id]["Target"]), shared
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | Decimal]:
+def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | float]:
     """The row's values by column number; cells without a value are left out."""
     space = row.tag.removesuffix("row")
-    values: dict[int, str | Decimal] = {}
+    values: dict[int, str | float] = {}
     column = 0
     for cell in row.findall(f"{space}c"):
         column = _column_number(cell.get("r", "")) or column + 1
@@ -102,7 +101,7 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | Decim
         elif value and kind == "s":
             values[column] = shared[int(value)]
         elif value:
-            values[column] = _number(value) if kind == "n" else value
+            values[column] = float(value) if kind == "n" else value
     return values
 
 
@@ -119,15 +118,8 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
 
 
-def _number(written: str) -> str | Decimal:
-    try:
-        return Decimal(written)
-    except ArithmeticError:
-        return written
-
-
-def _as_text(value: str | Decimal | None, serial_format: str | None) -> str | None:
-    if not isinstance(value, Decimal):
+def _as_text(value: str | float | None, serial_format: str | None) -> str | None:
+    if not isinstance(value, float):
         return value
     try:
         if serial_format:

@@ -89,13 +89,15 @@ def funnel_conversion(app_events: DataFrame) -> DataFrame:
 def customer_behavior(orders: DataFrame, edition: Edition = STANDARD) -> DataFrame:
     """Lifetime order figures and the loyalty segment of each phone."""
     mean = F.avg("order_value")
+    if edition.rounds_average_order:
+        mean = round_to_cents(mean)
     lifetime = (
         require_values(orders, "customer_contact")
         .groupBy("customer_contact")
         .agg(
             F.count("order_id").alias("total_orders"),
             total("order_value").alias("total_gmv"),
-            (round_to_cents(mean) if edition.rounds_average_order else mean).alias("avg_order_value"),
+            mean.alias("avg_order_value"),
             total("discount").alias("total_discount"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),

@@ -1,5 +1,6 @@
 """The message fact and the campaign aggregate, from the messaging tool's delivery reports."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tiffinlake.functions.identifiers import (
     workbook_campaign_name,
 )
 from tiffinlake.functions.labels import delivery_status
-from tiffinlake.functions.numbers import flag_count, or_zero, percent, percent_or_zero
+from tiffinlake.functions.numbers import flag_count, percent, percent_or_zero
 from tiffinlake.functions.text import cell
 from tiffinlake.functions.times import day_and_clock, parse_time
 from tiffinlake.operators.intervals import FollowUp
@@ -24,6 +25,7 @@ CAMPAIGN_KEYS = ("campaign_name", "campaign_id")
 
 # A reader is converted by a chat order from the same phone within 24 hours of reading.
 CONVERSION = FollowUp(("mobile_number",), "read_at", "ordered_at", timedelta(hours=24))
+AS_STORED = {"orders_after_24h": timedelta(0)}
 
 # Schedule dates before this year are a fault of the messaging tool.
 FIRST_PLAUSIBLE_YEAR = 2020
@@ -72,19 +74,29 @@ def read_receipts(messages: DataFrame) -> DataFrame:
 
 
 def with_converted_readers(
-    campaigns: DataFrame, reads: DataFrame, orders: DataFrame, name: str
+    campaigns: DataFrame,
+    messages: DataFrame,
+    chat_events: DataFrame,
+    clock_offsets: Mapping[str, timedelta],
 ) -> DataFrame:
-    """Add the column `name`: the distinct converted phones of the row's campaign id.
+    """Add the distinct converted phones of each row's campaign id, pooled over its names.
 
-    Campaign names that share an id pool their readers.
+    There is one column per entry of `clock_offsets`, which says how far the receipts' clock is
+    taken to be ahead of the events'.
     """
+    read_times = F.array(*(F.col("read_at") - offset for offset in clock_offsets.values()))
+    reads = read_receipts(messages).select(
+        "campaign_id", "mobile_number", F.posexplode(read_times).alias("clock", "read_at")
+    )
     converted = (
-        CONVERSION.mark_followed(reads, orders, "converted")
+        CONVERSION.mark_followed(reads, chat_orders(chat_events), "converted")
         .where("converted")
+        .select("campaign_id", "mobile_number", "clock")
+        .distinct()
         .groupBy("campaign_id")
-        .agg(F.count_distinct("mobile_number").alias(name))
+        .agg(*(F.count_if(F.col("clock") == i).alias(name) for i, name in enumerate(clock_offsets)))
     )
-    return lookup(campaigns, converted, ["campaign_id"]).withColumn(name, or_zero(name))
+    return lookup(campaigns, converted, ["campaign_id"]).fillna(0, list(clock_offsets))
 
 
 def campaign_performance(messages: DataFrame, chat_events: DataFrame) -> DataFrame:
@@ -112,6 +124,6 @@ def campaign_performance(messages: DataFrame, chat_events: DataFrame) -> DataFra
             for receipt in ("sent", "delivered", "read")
         }
     )
-    return with_converted_readers(
-        rated, read_receipts(messages), chat_orders(chat_events), "orders_after_24h"
-    ).withColumn("conversion_rate_pct", percent_or_zero("orders_after_24h", "read_count", 1))
+    figures = with_converted_readers(rated, messages, chat_events, AS_STORED)
+    rate = percent_or_zero("orders_after_24h", "read_count", 1)
+    return figures.withColumn("conversion_rate_pct", rate)

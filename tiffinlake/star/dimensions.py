@@ -52,10 +52,11 @@ def restaurants_from_master_list(
 
 def customers(chat: DataFrame, app: DataFrame, edition: Edition = STANDARD) -> DataFrame:
     """One row per phone, with the name and platform of its last app order, else last chat line."""
-    columns = ["row_seq", "customer_contact", "customer_name", "platform"]
+    columns = ["row_seq", "customer_contact", "customer_name"]
+    chat_platform = platform_of("pos_order_id", edition.platform_prefixes)
     mentions = stack_in_order(
-        chat.withColumn("platform", platform_of("pos_order_id", edition.platform_prefixes))[columns],
-        app.withColumn("platform", F.lit(APP_PLATFORM))[columns],
+        chat.select(*columns, chat_platform.alias("platform")),
+        app.select(*columns, F.lit(APP_PLATFORM).alias("platform")),
     ).withColumn("customer_contact", parse_phone("customer_contact"))
     identified = require_values(mentions, "customer_contact")
     return last_per_key(identified, ["customer_contact"], STACKED_ORDER).select(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import CANCELLED, STANDARD, Edition
+from tiffinlake.functions import in_own_method
 from tiffinlake.functions.identifiers import onboarded_shop_id, parse_phone, postcode_in_address
 from tiffinlake.functions.labels import order_status, platform_of
 from tiffinlake.functions.numbers import or_zero, parse_number, whole_number_text
@@ -100,16 +101,17 @@ def parse_order_rows(rows: DataFrame, edition: Edition = STANDARD) -> DataFrame:
         | {"created_at": parse_time("created"), "delivery_pincode": cell("delivery_pincode")}
     )
     discount = or_zero(F.coalesce("discount", "coupon_value"))
-    chat_shop = F.coalesce(onboarded_shop_id("onboarded_date"), strip(cell("provider_id")))
+    shop = F.coalesce("shop_id", onboarded_shop_id("onboarded_date"), strip(cell("provider_id")))
+    calendar = calendar_parts("created_at", "order")
     return typed.withColumns(
         {
             "order_status": order_status("order_status", edition.status_spellings),
-            "shop_id": F.coalesce("shop_id", chat_shop),
+            "shop_id": in_own_method(shop),
             "platform": platform_of("order_id", edition.platform_prefixes),
             "discount": discount,
             "net_revenue": F.col("order_value") - discount,
             "has_coupon": (or_zero("coupon_value") > 0).cast(edition.flag_type),
-            **calendar_parts("created_at", "order"),
+            **{name: in_own_method(part) for name, part in calendar.items()},
         }
     ).withColumn("is_cancelled", (F.col("order_status") == CANCELLED).cast(edition.flag_type))
 

@@ -107,7 +107,7 @@ class Warehouse:
             for marker in self._files.glob(f"{self.root}/{table}/write=*/{_MARKER}")
         }
         current: dict[str, str] = {}
-        for folder in self._part_folders(table):
+        for folder in self._files.glob(f"{self.root}/{table}/write=*/part=*"):
             write, _, name = folder.rpartition("/part=")
             if write in published:
                 if name == _WHOLE_TABLE:
@@ -117,13 +117,18 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """Superseded and abandoned folders, which housekeeping may delete while no job runs."""
-        return sorted(set(self._part_folders(table)) - set(self.parts(table).values()))
+        in_use = set(self.parts(table).values())
+        live_writes = {folder.rpartition("/")[0] for folder in in_use}
+        unused = set(self._writes(table)) - live_writes
+        for write in live_writes:
+            unused |= set(self._files.glob(f"{write}/part=*")) - in_use
+        return sorted(unused)
 
-    def _part_folders(self, table: str) -> list[str]:
-        return self._files.glob(f"{self.root}/{table}/write=*/part=*")
+    def _writes(self, table: str) -> list[str]:
+        return self._files.glob(f"{self.root}/{table}/write=*")
 
     def _next_write(self, table: str) -> str:
-        earlier = self._files.glob(f"{self.root}/{table}/write=*")
+        earlier = self._writes(table)
         number = int(earlier[-1].rpartition("=")[2]) + 1 if earlier else 1
         return f"{self.root}/{table}/write={number:09d}"
 

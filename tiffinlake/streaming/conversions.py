@@ -37,8 +37,11 @@ def track_campaign_conversions(
             weeks = distinct_weeks(batch, reach)
             signals.upsert(batch, batch.columns, weeks)
             nearby = signals.read({*weeks, *map(week_before, weeks)})
-            rematched = _match(having_keys(nearby, batch, ["mobile_number"]), weeks)
-            matches.upsert(rematched, ["mobile_number"], weeks)
+            with (
+                cached(having_keys(nearby, batch, ["mobile_number"])) as affected,
+                cached(_match(affected, weeks)) as rematched,
+            ):
+                matches.upsert(rematched, ["mobile_number"], weeks)
         warehouse.replace(LIVE_CONVERSIONS, _conversions(matches.read()))
 
     reads = read_receipts(clean_messages(streams[CAMPAIGN_REPORTS]))

@@ -38,7 +38,8 @@ def ingest_chat_events(
         named = with_restaurant_names(events, restaurants)
         warehouse.append(LIVE_CHAT_EVENTS, named, f"batch-{batch}")
 
-    return start(clean_chat_events(streams[CHAT_FUNNEL]), warehouse, LIVE_CHAT_EVENTS, append, every)
+    clean = clean_chat_events(streams[CHAT_FUNNEL])
+    return start(clean, warehouse, LIVE_CHAT_EVENTS, append, every)
 
 
 def track_funnel_conversion(

@@ -32,9 +32,9 @@ def start(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for several actions; each of them would otherwise update the state again."""
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all their uses within a batch, and leave nothing behind."""
     try:
-        yield batch.persist()
+        yield rows.persist()
     finally:
-        batch.unpersist()
+        rows.unpersist()
