@@ -141,7 +141,8 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, medium_dir, wareh
 
     star = open_star(spark, medium_dir)
     orders = warehouse.replace("fact_orders", star.named_orders)
-    warehouse.replace("dim_restaurants", star.restaurants)
+    # A shop's details may come from a later order, so no model may use them.
+    warehouse.replace("dim_restaurants", star.restaurants.select("shop_id"))
     messages = star.messages.withColumn("is_read", flipped("is_read", "sent_at"))
     warehouse.replace("fact_campaigns", messages.drop("read_at", "delivered_at", "pitch_response"))
     predictions(campaign_read_model, "is_read")
@@ -150,7 +151,8 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, medium_dir, wareh
     warehouse.replace("fact_orders", relabelled.drop("order_status", "cancelled_by"))
     predictions(cancellation_risk_model, "is_cancelled")
 
-    warehouse.replace("fact_orders", orders.where(F.col("order_date") < AS_OF))
+    for table, fact in (("fact_orders", orders), ("fact_order_geo", star.order_locations)):
+        warehouse.replace(table, fact.where(F.col("order_date") < AS_OF))
     predictions(customer_return_model, "returned")
     predictions(restaurant_demand_forecast, "actual_orders")
     predictions(restaurant_recommendations, "")

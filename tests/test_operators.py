@@ -98,9 +98,10 @@ class TestFollowUp:
             if key == event_key and anchor_at <= event_at <= anchor_at + SPAN
         ]
 
-    def test_pairs(self):
+    @pytest.mark.parametrize("strip_size", [256, 2])
+    def test_pairs(self, strip_size):
         assert {timedelta(0), SPAN} <= {pair[3] - pair[2] for pair in self.pairs}
-        assert_same_rows(FOLLOW_UP.pairs(self.anchors, self.events), self.pairs)
+        assert_same_rows(FOLLOW_UP.pairs(self.anchors, self.events, strip_size), self.pairs)
 
     @pytest.mark.parametrize("strictly_later", [False, True])
     def test_mark_followed(self, strictly_later):

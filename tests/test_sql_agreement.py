@@ -1,5 +1,7 @@
 """Each job against the SQL that states its result, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -36,26 +38,49 @@ SQL_MODULES = (
     tables_sql,
 )
 
+JOBS = batch_jobs()
 # A job's statement is the constant that has the job's name in capitals.
-STATED_JOBS = [
-    pytest.param(job, getattr(module, name.upper()), id=name)
-    for name, job in batch_jobs().items()
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name, job in JOBS.items()
     for module in SQL_MODULES
     if hasattr(module, name.upper()) and module.__name__ == f"{job.__module__}_sql"
-]
+}
+
+on_both_folders = pytest.mark.parametrize("folder", ["small", "awkward"])
+
+
+@pytest.fixture(scope="module")
+def folders(small_dir, awkward_dir) -> dict[str, str]:
+    return {"small": small_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, run side by side because one tiny job leaves most cores idle."""
 
+    def compare(job: str, folder: str) -> None:
+        assert_matches_sql(JOBS[job](spark, folders[folder]), folders[folder], STATEMENTS[job])
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+    selected = [
+        (test.callspec.params["job"], test.callspec.params["folder"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@on_both_folders
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_returns_what_its_sql_states(comparisons, job, folder):
+    comparisons[job, folder].result()
 
 
-def test_message_fact_matches_its_sql_and_has_one_whole_second_load_time(spark, data_dir):
+@on_both_folders
+def test_message_fact_matches_its_sql_and_has_one_whole_second_load_time(spark, folders, folder):
+    data_dir = folders[folder]
     messages = fact_campaigns(spark, data_dir)
     stated = tables_sql.FACT_CAMPAIGNS_WITHOUT_LOAD_TIME
     assert_matches_sql(messages.drop("loaded_at"), data_dir, stated)

@@ -1,13 +1,15 @@
 """Tolerant number parsing, rounding and rates."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName, as_column
-from tiffinlake.functions.text import WHITE_SPACE_PATTERN, non_empty
+from tiffinlake.functions import ColumnOrName, as_column, in_own_method
+from tiffinlake.functions.text import strip
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_PADDED_DECIMAL = rf"^{WHITE_SPACE_PATTERN}*+({_DECIMAL}){WHITE_SPACE_PATTERN}*+\z"
+_PLAIN = r"^\d{1,18}+(?:\.\d*+)?\z"
+_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -15,9 +17,10 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A bare cast would also accept `180d`, `0x1p3` and `inf`.
     """
-    value = non_empty(F.regexp_extract(text, _PADDED_DECIMAL, 1)).cast("double")
-    # An overflowing exponent parses as infinity, and infinity times zero is NaN.
-    return F.nanvl(value + value * 0, F.lit(None))
+    text, stripped = as_column(text), strip(text)
+    value = stripped.try_cast("double")
+    is_number = stripped.rlike(_DECIMAL) & (F.abs(value) < math.inf)
+    return in_own_method(F.when(text.rlike(_PLAIN), text.try_cast("double")).when(is_number, value))
 
 
 def whole_number_text(number: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.numbers import or_zero
 from tiffinlake.learning import DEFAULT_AS_OF
+from tiffinlake.operators.joins import having_keys
 from tiffinlake.star.orders import dated_orders
 from tiffinlake.star.views import open_star
 from tiffinlake.storage.scratch import materialize
@@ -26,12 +27,12 @@ def restaurant_demand_forecast(
     all shops together. Most shops have too few orders to show a pattern of their own.
     """
     star = open_star(spark, data_dir)
-    daily = materialize(
+    counts = (
         dated_orders(star.orders)
         .groupBy("shop_id", F.col("order_date").alias("forecast_date"))
         .agg(F.count("*").alias("actual_orders"))
-        .join(star.restaurants, "shop_id", "left_semi")
     )
+    daily = materialize(having_keys(counts, star.restaurants, ["shop_id"]))
     weeks_ago = F.floor((F.datediff(F.lit(as_of), "forecast_date") - 1) / 7)
     history = daily.where(F.col("forecast_date") < as_of).withColumn(
         "weighted", F.col("actual_orders") * F.pow(_WEEKLY_DECAY, weeks_ago)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinlake.functions.numbers import or_zero
 from tiffinlake.learning import DEFAULT_AS_OF
 from tiffinlake.operators.joins import having_keys, lookup, lookup_or_drop
 from tiffinlake.operators.ranking import number_by_count
@@ -47,12 +48,13 @@ def restaurant_recommendations(
     depth = F.col("shops_tried") + count
     places = _in_both_charts(customers).withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
     offered = lookup_or_drop(places, _charts(tried, customers), ["chart", "place"])
-    standing = F.struct((F.col("chart") == _EVERYWHERE).alias("is_fallback"), "place")
+    # The overall chart ranks behind the area's, and a shop that was tried drops out as 0.
+    behind = F.when(F.col("chart") == _EVERYWHERE, depth).otherwise(0)
     untried = (
         union_all([offered, tried])
         .groupBy("customer_contact", "shop_id")
-        .agg(F.min(standing).alias("standing"), F.bool_or(F.isnull("place")).alias("tried"))
-        .where("NOT tried")
+        .agg(F.min(or_zero(F.col("place") + behind)).alias("standing"))
+        .where(F.col("standing") > 0)
     )
     best = top_per_key(untried, ["customer_contact"], ["standing"], count, "suggestion_rank")
     return best.select("customer_contact", "suggestion_rank", "shop_id")

@@ -16,11 +16,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     A link with one null end contributes a node on its own.
     """
-    links = materialize(
-        links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .dropna()
-        .distinct()
-    )
+    ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
+    links = materialize(links.select(*ends).distinct()).dropna()
     edges = links.where(F.col("high") != F.col("low"))
     while True:
         progress = Observation()

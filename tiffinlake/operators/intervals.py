@@ -17,6 +17,7 @@ from tiffinlake.functions.numbers import or_zero
 from tiffinlake.functions.times import time_slot
 from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import union_all
+from tiffinlake.storage.scratch import materialize
 
 _OPENS, _EVENT, _CLOSES = 1, 0, -1
 
@@ -62,14 +63,32 @@ class FollowUp:
             .drop("_slot", "_last_here", "_first_next")
         )
 
-    def pairs(self, anchors: DataFrame, events: DataFrame) -> DataFrame:
-        """One row per anchor and event that follows it, with the columns of both."""
+    def followed(self, anchors: DataFrame, events: DataFrame) -> DataFrame:
+        """The anchors that an event follows. The others never affect any result of this class."""
+        return self.mark_followed(anchors, events, "_followed").where("_followed").drop("_followed")
+
+    def pairs(self, anchors: DataFrame, events: DataFrame, strip_size: int = 256) -> DataFrame:
+        """One row per anchor and event that follows it, with the columns of both.
+
+        A crowded slot yields far more rows than it holds, which Spark's own skew handling cannot
+        foresee. Its events are therefore dealt into strips of about `strip_size`, joined apart.
+        """
+        slotted = materialize(self._in_own_slot(events, self.event_time))
+        sizes = slotted.groupBy(*self._cell).agg(F.ceil(F.count("*") / strip_size).alias("_strips"))
+        crowded = materialize(sizes.where("_strips > 1"))
+        strips = F.coalesce("_strips", F.lit(1))
+        dealt = lookup(slotted, crowded, self._cell).withColumn(
+            "_strip", F.pmod(F.xxhash64(*events.columns), strips)
+        )
+        reaching = self._in_two_slots(anchors, self.anchor_time, step=1)
+        repeated = lookup(reaching, crowded, self._cell).withColumn(
+            "_strip", F.explode(F.sequence(F.lit(0), strips - 1))
+        )
         anchor_time = F.col(self.anchor_time)
         return (
-            self._in_two_slots(anchors, self.anchor_time, step=1)
-            .join(self._in_own_slot(events, self.event_time), self._cell)
+            repeated.join(dealt, [*self._cell, "_strip"])
             .where(F.col(self.event_time).between(anchor_time, anchor_time + self.span))
-            .drop("_slot", "_carried")
+            .drop("_slot", "_carried", "_strip", "_strips")
         )
 
     def mark_preceded(

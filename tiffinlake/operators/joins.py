@@ -34,6 +34,21 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _null_safe_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def old_and_new(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of either table, with its other columns in the structs `old` and `new`.
+
+    Each table has the same columns and one row per key. A struct is null where its table has none.
+    """
+    values = F.struct(*new.drop(*keys).columns)
+    left, right = (
+        rows.select(*(F.col(key).alias(f"_{side}_{key}") for key in keys), values.alias(side))
+        for side, rows in (("old", old), ("new", new))
+    )
+    both = left.join(right, [F.equal_null(f"_old_{key}", f"_new_{key}") for key in keys], "full")
+    either = (F.coalesce(f"_old_{key}", f"_new_{key}").alias(key) for key in keys)
+    return both.select(*either, "old", "new")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, it never gathers a group in one task."""
     rows = materialize(rows)

@@ -26,7 +26,7 @@ def number_rows(
 ) -> DataFrame:
     """Add the column `name`, counting up from `start` in the order of `position`.
 
-    With `above`, only the rows numbered higher are returned.
+    With `above`, only the rows numbered higher are returned, and the second pass skips the rest.
 
     A first pass, run at once, builds a bitmap of the positions, with the count of set bits before
     each 64-bit word. A row's number is that count plus the lower bits of its word. The rows are
@@ -37,12 +37,14 @@ def number_rows(
     worded = rows.withColumn("_word", F.shiftright(position, _WORD_BITS))
     words = materialize(worded.groupBy("_word").agg(F.bit_or(bit).alias("_bits")))
     index = with_total_before(words, "_word", F.bit_count("_bits"), "_before", start)
-    if above is not None:
-        index = index.where(F.col("_before") + F.bit_count("_bits") - 1 > above)
-
-    number = F.expr(f"_before + bit_count(_bits & ~shiftleft(-1L, {place_in_word}))")
-    numbered = worded.join(materialize(index), "_word").select(*rows.columns, number.alias(name))
-    return numbered if above is None else numbered.where(F.col(name) > above)
+    number = F.expr(f"_before + bit_count(_bits & ~shiftleft(-1L, {place_in_word}))").alias(name)
+    if above is None or above < start:
+        return worded.join(materialize(index), "_word").select(*rows.columns, number)
+
+    reached = materialize(index.where(F.col("_before") + F.bit_count("_bits") - 1 > above))
+    lowest = reached.select(F.shiftleft(F.min("_word"), _WORD_BITS)).first()[0]
+    recent = worded.where(F.col(position) >= lowest)
+    return recent.join(reached, "_word").select(*rows.columns, number).where(F.col(name) > above)
 
 
 def with_total_before(

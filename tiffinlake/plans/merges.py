@@ -4,19 +4,17 @@ Each function takes the raw rows of the delivery alone. Its write is all-or-noth
 that fails can simply be started again.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import STANDARD
 from tiffinlake.functions.labels import delivery_status, first_label, order_status, platform_of
-from tiffinlake.functions.text import cell
-from tiffinlake.operators.joins import having_keys, lacking_keys
+from tiffinlake.operators.joins import lacking_keys, old_and_new
 from tiffinlake.operators.rows import require_values
 from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import APP_ORDERS, CHAT_ORDERS
 from tiffinlake.star.aggregates import PLATFORM_DAY, sales_by
 from tiffinlake.star.campaigns import CAMPAIGN_KEYS
-from tiffinlake.star.orders import order_rows
+from tiffinlake.star.orders import order_rows, repeated_order_ids
 from tiffinlake.star.tables import DIM_CUSTOMERS, DIM_RESTAURANTS, FACT_ORDERS
 from tiffinlake.star.views import RawStar
 from tiffinlake.storage.scratch import materialize
@@ -33,8 +31,9 @@ _RECEIPT_TIMES = ("sent_at", "delivered_at", "read_at")
 def append_new_orders(warehouse: Warehouse, delivery: Exports, run: int) -> None:
     """Append the orders whose id is not stored yet, marked with the number of the run."""
     orders = RawStar(delivery).named_orders.withColumn("load_run", F.lit(run))
-    stored_ids = warehouse.read(FACT_ORDERS.name, "order_id string")
-    FACT_ORDERS.store(warehouse, lacking_keys(orders, stored_ids, ["order_id"]))
+    stored = warehouse.read(FACT_ORDERS.name, orders.schema)
+    repeated = repeated_order_ids(delivery[CHAT_ORDERS], delivery[APP_ORDERS], stored)
+    FACT_ORDERS.store(warehouse, lacking_keys(orders, repeated, ["order_id"]))
 
 
 def refresh_platform_daily(warehouse: Warehouse, run: int) -> None:
@@ -43,9 +42,12 @@ def refresh_platform_daily(warehouse: Warehouse, run: int) -> None:
     `first_run` and `last_run` say which runs a row's orders came from.
     """
     orders = warehouse.read(FACT_ORDERS.name)
-    dates = materialize(orders.where(F.col("load_run") == run).select("order_date").distinct())
+    day = F.col("order_date")
+    gained = orders.where(F.col("load_run") == run).select(day).distinct()
+    # The calendar bounds this set, and as literals the dates let the scan skip older loads.
+    dates = {row.order_date for row in gained.collect()}
     figures = sales_by(
-        having_keys(orders, dates, ["order_date"]),
+        orders.where(day.isin(dates - {None}) | (day.isNull() & F.lit(None in dates))),
         PLATFORM_DAY,
         F.min("load_run").alias("first_run"),
         F.max("load_run").alias("last_run"),
@@ -60,7 +62,7 @@ def merge_order_statuses(warehouse: Warehouse, delivery: Exports) -> None:
     The table keeps the two deciding rows, so deliveries may repeat or come in any order.
     """
     rows = order_rows(delivery[CHAT_ORDERS], delivery[APP_ORDERS]).dropna(subset="order_id")
-    status = cell("order_status").alias("status")
+    status = F.col("order_status").alias("status")
     newest_first = F.bitwise_not("row_seq").alias("age")
     seen = rows.select(
         "order_id",
@@ -89,9 +91,9 @@ def merge_customers(warehouse: Warehouse, delivery: Exports) -> None:
 
     `merge_result` says what this merge did to the row: kept, inserted, unchanged or updated.
     """
-    both = _old_and_new(
-        warehouse, DIM_CUSTOMERS.name, RawStar(delivery).customers, "customer_contact"
-    )
+    delivered = RawStar(delivery).customers
+    stored = warehouse.read(DIM_CUSTOMERS.name, delivered.schema)
+    both = old_and_new(stored, delivered, ["customer_contact"])
     outcomes = {
         "kept": F.isnull("new"),
         "inserted": F.isnull("old"),
@@ -109,7 +111,8 @@ def merge_restaurants(warehouse: Warehouse, delivery: Exports) -> None:
     `merge_result` says what this merge did to the row: inserted, filled or kept.
     """
     delivered = RawStar(delivery).restaurants
-    both = _old_and_new(warehouse, DIM_RESTAURANTS.name, delivered, "shop_id")
+    stored = warehouse.read(DIM_RESTAURANTS.name, delivered.schema)
+    both = old_and_new(stored, delivered, ["shop_id"])
     values = delivered.drop("shop_id").columns
     row = F.struct(*(F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in values))
     outcomes = {"inserted": F.isnull("old"), "filled": F.col("old") != row}
@@ -122,31 +125,26 @@ def merge_campaign_receipts(warehouse: Warehouse, delivery: Exports, run: int) -
 
     Source rows are counted per run, so merging a run again or out of order changes nothing.
     """
-    recipient = [*CAMPAIGN_KEYS, "mobile_number"]
-    earliest = [F.min(name).alias(name) for name in _RECEIPT_TIMES]
-    rows_of_run = F.struct(F.lit(run).alias("run"), F.count("*").alias("rows"))
+    # The phone leads, because the join sorts fastest by its most varied key.
+    recipient = ["mobile_number", *CAMPAIGN_KEYS]
     delivered = (
         require_values(RawStar(delivery).messages, "mobile_number")
         .groupBy(*recipient)
-        .agg(*earliest, F.array(rows_of_run).alias("runs"))
+        .agg(
+            *(F.min(name).alias(name) for name in _RECEIPT_TIMES),
+            F.create_map(F.lit(run), F.count("*")).alias("runs"),
+        )
     )
-    # This aggregate sorts, and a sort is fastest when the most varied key comes first.
-    merged = (
-        delivered.unionByName(warehouse.read(RECEIPTS_TABLE, delivered.schema))
-        .groupBy(*reversed(recipient))
-        .agg(*earliest, F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+    stored = warehouse.read(RECEIPTS_TABLE, delivered.schema)
+    of_both = F.map_zip_with("old.runs", "new.runs", lambda _, old, new: F.coalesce(new, old))
+    merged = old_and_new(stored, delivered, recipient).select(
+        *CAMPAIGN_KEYS,
+        "mobile_number",
+        *(F.least(f"old.{name}", f"new.{name}").alias(name) for name in _RECEIPT_TIMES),
+        F.coalesce(of_both, "old.runs", "new.runs").alias("runs"),
     )
-    report_rows = F.aggregate("runs.rows", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    receipts = merged.select(
-        *delivered.columns,
-        delivery_status(*_RECEIPT_TIMES).alias("delivery_status"),
-        report_rows.alias("report_rows"),
+    report_rows = F.aggregate(F.map_values("runs"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    receipts = merged.withColumns(
+        {"delivery_status": delivery_status(*_RECEIPT_TIMES), "report_rows": report_rows}
     )
     warehouse.replace(RECEIPTS_TABLE, receipts)
-
-
-def _old_and_new(warehouse: Warehouse, table: str, delivered: DataFrame, key: str) -> DataFrame:
-    """One row per key, with its stored values in `old` and its delivered values in `new`."""
-    values = F.struct(*delivered.drop(key).columns)
-    old = warehouse.read(table, delivered.schema).select(key, values.alias("old"))
-    return old.join(delivered.select(key, values.alias("new")), key, "full")

@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinlake.editions import LOCAL_UTC_OFFSET
+from tiffinlake.editions import CHAT_STAGES, LOCAL_UTC_OFFSET
 from tiffinlake.functions.numbers import flag_count, percent_or_zero
+from tiffinlake.functions.text import text_array
 from tiffinlake.functions.times import hours_between
 from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import first_per_key, require_values
@@ -82,11 +83,11 @@ def campaign_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = open_star(spark, data_dir)
     moment = ["mobile_number", "read_at"]
-    reads = materialize(read_receipts(star.messages).select("row_seq", *CAMPAIGN_KEYS, *moment))
-    orders = CONVERSION.mark_preceded(
-        reads, chat_orders(star.chat_events), "campaign_id", "competing_campaigns"
-    )
-    return lookup(orders, first_per_key(reads, moment, ["row_seq"]), moment).select(
+    orders = materialize(chat_orders(star.chat_events))
+    receipts = read_receipts(star.messages).select("row_seq", *CAMPAIGN_KEYS, *moment)
+    reads = materialize(CONVERSION.followed(receipts, orders))
+    preceded = CONVERSION.mark_preceded(reads, orders, "campaign_id", "competing_campaigns")
+    return lookup(preceded, first_per_key(reads, moment, ["row_seq"]), moment).select(
         "event_seq",
         F.col("mobile_number").alias("customer_contact"),
         "ordered_at",
@@ -126,24 +127,24 @@ def campaign_to_browse(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_funnel_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat events that carry each campaign's id, and how many came from its recipients."""
     star = open_star(spark, data_dir)
-    messages = star.messages.dropna(subset="campaign_id")
     stage = ["campaign_id", "action", "action_order"]
-    visitors = materialize(
+    visits = materialize(
         star.chat_events.dropna(subset="campaign_id")
         .groupBy(*stage, F.col("customer_contact").alias("mobile_number"))
         .count()
     )
-    volumes = visitors.groupBy(*stage).agg(
+    volumes = visits.groupBy(*stage).agg(
         F.sum("count").alias("event_count"), F.count("mobile_number").alias("customers")
     )
-    reached = (
-        require_values(messages, "mobile_number")
+    per_action = F.array(*(F.count_if(F.col("action") == action) for action in CHAT_STAGES))
+    campaigns = (
+        star.messages.dropna(subset="campaign_id")
         .select(*CAMPAIGN_KEYS, "mobile_number")
         .distinct()
-        .join(visitors, ["campaign_id", "mobile_number"])
-        .groupBy("campaign_name", *stage)
-        .agg(F.count("*").alias("recipient_customers"))
+        .join(visits, ["mobile_number", "campaign_id"], "left")
+        .groupBy(*CAMPAIGN_KEYS)
+        .agg(F.map_from_arrays(text_array(CHAT_STAGES), per_action).alias("reached"))
+    )
+    return campaigns.join(volumes, "campaign_id").select(
+        "campaign_name", *volumes.columns, F.expr("reached[action]").alias("recipient_customers")
     )
-    campaigns = messages.select(*CAMPAIGN_KEYS).distinct()
-    funnels = campaigns.join(volumes, "campaign_id")
-    return funnels.join(reached, ["campaign_name", *stage], "left").fillna(0)

@@ -45,7 +45,7 @@ def ordered_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     A journey is one customer's day at one shop, from the first look at the cart.
     """
     stages = {"cart_at": "VIEW_CART", "checkout_at": "CHECKOUT", "order_at": "ORDER"}
-    journey = ["funnel_source", *_CUSTOMER_AT_SHOP, "event_date"]
+    journey = [*_CUSTOMER_AT_SHOP, "funnel_source", "event_date"]
     steps = _identified(both_funnels(open_star(spark, data_dir)), *stages.values())
     moments = steps.select(*journey, "action", "timestamp").distinct()
 

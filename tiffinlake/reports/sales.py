@@ -7,7 +7,7 @@ from tiffinlake.functions.labels import first_label
 from tiffinlake.functions.numbers import flag_count, or_zero, total
 from tiffinlake.functions.text import non_empty, strip
 from tiffinlake.functions.times import month_start, week_start
-from tiffinlake.operators.joins import lookup, with_group_totals
+from tiffinlake.operators.joins import lookup, lookup_or_drop, with_group_totals
 from tiffinlake.operators.medians import exact_median
 from tiffinlake.operators.ranking import rank_by_count
 from tiffinlake.operators.rows import require_values
@@ -27,17 +27,13 @@ def platform_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = dated_orders(open_star(spark, data_dir).orders).withColumns(
         {"week": week_start("order_date"), "month": month_start("order_date")}
     )
-    # Reduced to one row per customer first, because the grouping sets repeat each row six times.
-    per_customer = orders.groupBy("week", "month", "platform", "customer_contact").agg(
+    keys = ["week", "month", "platform"]
+    levels = [["week", "platform"], ["week"], ["month", "platform"], ["month"], ["platform"], []]
+    rolled = orders.groupingSets(levels, *keys).agg(
         F.count("*").alias("order_count"),
         flag_count("is_cancelled").alias("cancelled_count"),
         total("order_value").alias("gmv"),
         total("net_revenue").alias("net_revenue"),
-    )
-    sums = ("order_count", "cancelled_count", "gmv", "net_revenue")
-    levels = [["week", "platform"], ["week"], ["month", "platform"], ["month"], ["platform"], []]
-    rolled = per_customer.groupingSets(levels, "week", "month", "platform").agg(
-        *(F.sum(name).alias(name) for name in sums),
         F.count_distinct("customer_contact").alias("customers"),
     )
     grain = first_label({period: F.isnotnull(period) for period in ("week", "month")}, "total")
@@ -45,24 +41,24 @@ def platform_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         grain.alias("grain"),
         F.coalesce("week", "month").alias("period_start"),
         F.coalesce("platform", F.lit("all")).alias("platform"),
-        *sums,
-        "customers",
+        *rolled.drop(*keys).columns,
     )
 
 
 def restaurant_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank known restaurants by fulfilled orders within their city and month; ties share a rank."""
     star = open_star(spark, data_dir)
-    monthly = (
+    months = (
         dated_orders(star.orders.where(~cancelled()))
         .groupBy("shop_id", month_start("order_date").alias("month_start"))
         .agg(F.count("*").alias("order_count"), total("order_value").alias("gmv"))
-        .join(star.restaurants.select("shop_id", "restaurant_name", "city"), "shop_id")
     )
     by_month = Window.partitionBy("shop_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     previous = or_zero(F.when(follows_on, F.lag("order_count").over(by_month)))
-    monthly = materialize(monthly.withColumn("previous_orders", previous))
+    shops = star.restaurants.select("shop_id", "restaurant_name", "city")
+    compared = months.withColumn("previous_orders", previous)
+    monthly = materialize(lookup_or_drop(compared, shops, ["shop_id"]))
 
     market = ["city", "month_start"]
     market_sizes = monthly.groupBy(*market).agg(F.sum("order_count").alias("city_orders"))

@@ -17,7 +17,9 @@ def shop_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A raw chat line links its provider id with the id in its onboarding details, and such links
     are followed to any depth.
     """
-    links = open_exports(spark, data_dir)[CHAT_ORDERS].select(
+    lines = open_exports(spark, data_dir)[CHAT_ORDERS]
+    written = lines.select("provider_id", "onboarded_date").distinct()
+    links = written.select(
         non_empty(strip(cell("provider_id"))).alias("provider"),
         non_empty(strip(onboarded_shop_id("onboarded_date"))).alias("onboarded"),
     )

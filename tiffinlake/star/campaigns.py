@@ -89,8 +89,7 @@ def with_converted_readers(
         "campaign_id", "mobile_number", F.posexplode(read_times).alias("clock", "read_at")
     )
     converted = (
-        CONVERSION.mark_followed(reads, chat_orders(chat_events), "converted")
-        .where("converted")
+        CONVERSION.followed(reads, chat_orders(chat_events))
         .select("campaign_id", "mobile_number", "clock")
         .distinct()
         .groupBy("campaign_id")

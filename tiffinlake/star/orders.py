@@ -10,7 +10,7 @@ from tiffinlake.functions.labels import order_status, platform_of
 from tiffinlake.functions.numbers import or_zero, parse_number, whole_number_text
 from tiffinlake.functions.text import WHITE_SPACE_PATTERN, cell, strip
 from tiffinlake.functions.times import calendar_parts, parse_time
-from tiffinlake.operators.joins import lacking_keys, lookup
+from tiffinlake.operators.joins import lacking_keys, lookup, lookup_or_drop
 from tiffinlake.operators.rows import (
     STACKED_ORDER,
     first_per_key,
@@ -18,6 +18,7 @@ from tiffinlake.operators.rows import (
     split_to_rows,
     stack_in_order,
 )
+from tiffinlake.storage.scratch import materialize
 
 APP_CHANNEL = "app"
 
@@ -40,45 +41,61 @@ _APP_NAMES = {
     "total_tax": "tax",
 }
 
-# The order fact's columns in table order, each with the function that reads it from its cell.
-# Those without one are derived.
-_FACT_COLUMNS = {
-    "order_id": None,
-    "created_at": None,
-    "order_value": parse_number,
-    "order_status": cell,
-    "customer_name": cell,
-    "customer_contact": parse_phone,
-    "delivery_type": cell,
-    "discount": parse_number,
-    "delivery_distance": parse_number,
-    "shop_id": cell,
-    "channel": cell,
-    "logistics_provider": cell,
-    "logistics_price": parse_number,
-    "gf_price": parse_number,
-    "cancelled_by": cell,
-    "cancellation_remark": cell,
-    "packing_charge": parse_number,
-    "delivery_charge": parse_number,
-    "convenience_charge": parse_number,
-    "menu_discount": parse_number,
-    "cart_discount": parse_number,
-    "coupon_value": parse_number,
-    "tax": parse_number,
-    "platform": None,
-    "restaurant_name": None,
-    "order_date": None,
-    "order_year": None,
-    "order_month": None,
-    "order_month_name": None,
-    "order_week": None,
-    "order_hour": None,
-    "order_dow": None,
-    "net_revenue": None,
-    "is_cancelled": None,
-    "has_coupon": None,
-}
+_TEXTS = (
+    "order_id",
+    "order_status",
+    "customer_name",
+    "delivery_type",
+    "shop_id",
+    "provider_id",
+    "channel",
+    "logistics_provider",
+    "cancelled_by",
+    "cancellation_remark",
+    "delivery_pincode",
+)
+_APP_CHARGES = (
+    "packing_charge",
+    "delivery_charge",
+    "convenience_charge",
+    "menu_discount",
+    "cart_discount",
+    "coupon_value",
+    "tax",
+)
+_AMOUNTS = ("order_value", "discount", "delivery_distance", "logistics_price", "gf_price")
+
+_FACT_COLUMNS = (
+    "order_id",
+    "created_at",
+    "order_value",
+    "order_status",
+    "customer_name",
+    "customer_contact",
+    "delivery_type",
+    "discount",
+    "delivery_distance",
+    "shop_id",
+    "channel",
+    "logistics_provider",
+    "logistics_price",
+    "gf_price",
+    "cancelled_by",
+    "cancellation_remark",
+    *_APP_CHARGES,
+    "platform",
+    "restaurant_name",
+    "order_date",
+    "order_year",
+    "order_month",
+    "order_month_name",
+    "order_week",
+    "order_hour",
+    "order_dow",
+    "net_revenue",
+    "is_cancelled",
+    "has_coupon",
+)
 
 # Item names that stand for no product: blank, "nan" or "none" in any case.
 _NO_PRODUCT = rf"(?i)^{WHITE_SPACE_PATTERN}*+(?:nan|none)?{WHITE_SPACE_PATTERN}*+\z"
@@ -91,18 +108,17 @@ def order_rows(chat: DataFrame, app: DataFrame) -> DataFrame:
         app.withColumnsRenamed(_APP_NAMES)
         .drop("restaurant_name")
         .withColumn("channel", F.lit(APP_CHANNEL)),
-    ).withColumn("order_id", cell("order_id"))
+    ).withColumns({name: cell(name) for name in _TEXTS})
 
 
 def parse_order_rows(rows: DataFrame, edition: Edition = STANDARD) -> DataFrame:
     """Type the cells of `order_rows` and derive platform, calendar and revenue columns."""
     typed = rows.withColumns(
-        {name: read(name) for name, read in _FACT_COLUMNS.items() if read}
-        | {"created_at": parse_time("created"), "delivery_pincode": cell("delivery_pincode")}
+        {name: parse_number(name) for name in (*_AMOUNTS, *_APP_CHARGES)}
+        | {"created_at": parse_time("created"), "customer_contact": parse_phone("customer_contact")}
     )
     discount = or_zero(F.coalesce("discount", "coupon_value"))
-    shop = F.coalesce("shop_id", onboarded_shop_id("onboarded_date"), strip(cell("provider_id")))
-    calendar = calendar_parts("created_at", "order")
+    shop = F.coalesce("shop_id", onboarded_shop_id("onboarded_date"), strip("provider_id"))
     return typed.withColumns(
         {
             "order_status": order_status("order_status", edition.status_spellings),
@@ -111,7 +127,7 @@ def parse_order_rows(rows: DataFrame, edition: Edition = STANDARD) -> DataFrame:
             "discount": discount,
             "net_revenue": F.col("order_value") - discount,
             "has_coupon": (or_zero("coupon_value") > 0).cast(edition.flag_type),
-            **{name: in_own_method(part) for name, part in calendar.items()},
+            **calendar_parts("created_at", "order"),
         }
     ).withColumn("is_cancelled", (F.col("order_status") == CANCELLED).cast(edition.flag_type))
 
@@ -126,6 +142,19 @@ def clean_orders(chat: DataFrame, app: DataFrame, edition: Edition = STANDARD) -
     return parse_order_rows(winners, edition)
 
 
+def repeated_order_ids(chat: DataFrame, app: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """The ids of a delivery that are already stored.
+
+    A delivery is small beside the history, so its ids can usually be broadcast and the history is
+    scanned without a shuffle. The few repeats are then cheap to leave out of every fact.
+    """
+    stored_ids = stored_orders.select("order_id")
+    if stored_ids.isEmpty():
+        return stored_ids
+    written = chat.select(cell("pos_order_id")).union(app.select(cell("order_id"))).toDF("order_id")
+    return materialize(lookup_or_drop(stored_ids, materialize(written.distinct()), ["order_id"]))
+
+
 def dated_orders(orders: DataFrame, *also_known: str) -> DataFrame:
     """The clean orders that have an id, a date and a value in each further named column."""
     return require_values(orders.dropna(subset="order_id"), "order_date", *also_known)

@@ -59,10 +59,9 @@ def _match(signals: DataFrame, weeks: list[str]) -> DataFrame:
     """Match the orders of these weeks, which are the signals without a campaign, with reads."""
     is_order = F.isnull("campaign_id")
     reads = signals.where(~is_order).withColumnRenamed("at", "read_at")
-    orders = signals.where(is_order & week_label("at").isin(weeks))
-    return CONVERSION.tally_followers(
-        reads, orders.withColumnRenamed("at", "ordered_at"), "campaign_id"
-    )
+    in_weeks = week_label("at").isin(weeks)
+    orders = signals.where(is_order & in_weeks).withColumnRenamed("at", "ordered_at")
+    return CONVERSION.tally_followers(CONVERSION.followed(reads, orders), orders, "campaign_id")
 
 
 def _conversions(matches: DataFrame) -> DataFrame:
