@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import exports
 from tiffinlake.plans import merges, replays_sql
-from tiffinlake.plans.inbox import ARCHIVE_TABLE, archive_new_files
+from tiffinlake.plans.inbox import ARCHIVE_LEDGER, ARCHIVE_TABLE, archive_new_files
 from tiffinlake.plans.replays import DEFAULT_CUTOFFS, split_by_arrival
 from tiffinlake.sources.exports import open_exports
 from tiffinlake.sources.feeds import CHAT_ORDERS
@@ -54,6 +54,7 @@ def test_the_ledger_does_not_depend_on_where_runs_are_cut(spark, warehouse, awkw
     offered = read_uploads(spark, awkward_dir)
     for first, last in ((0, 0), (1, 4), (3, 7), (0, 7)):
         archive_new_files(warehouse, offered.where(F.col("upload_seq").between(first, last)))
-    assert_matches_sql(Ledger(warehouse).versions(), awkward_dir, replays_sql.PROCESSED_FILE_LEDGER)
+    versions = Ledger(warehouse, ARCHIVE_LEDGER).versions()
+    assert_matches_sql(versions, awkward_dir, replays_sql.PROCESSED_FILE_LEDGER)
     archived = warehouse.read(ARCHIVE_TABLE).select("upload_seq", "file_bytes")
     assert_same_rows(archived, [(0, b"a"), (2, b"ab"), (3, b"")])

@@ -72,7 +72,7 @@ def _load(args: argparse.Namespace) -> None:
         summary = load_drop_folder(
             warehouse, args.source, edition, args.first_file_only, args.cumulative_funnels
         )
-    summary.show(truncate=False)
+    _show_summary(summary)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -80,7 +80,11 @@ def _publish(args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     database = Database(spark, session_jdbc_options(spark))
     publish(warehouse, database)
-    summarize_database(warehouse, database, EDITIONS[args.edition]).show(truncate=False)
+    _show_summary(summarize_database(warehouse, database, EDITIONS[args.edition]))
+
+
+def _show_summary(summary: DataFrame) -> None:
+    summary.orderBy("table_name", "platform").show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:

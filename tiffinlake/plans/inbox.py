@@ -27,6 +27,7 @@ from tiffinlake.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ARCHIVE_TABLE = "archived_files"
+ARCHIVE_LEDGER = "archive_ledger"
 
 _FINDINGS = ("upload_seq", "file_name", "feed", "status", "missing_headers", "record_count")
 
@@ -103,10 +104,10 @@ def read_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_new_files(warehouse: Warehouse, offered: DataFrame) -> None:
     """Keep the bytes of each file version that the ledger lacks, then record the uploads.
 
-    A repeated upload is recorded but not kept again; unrelated files are left alone. Use a
-    warehouse of its own for this, since a load skips whatever its ledger lists.
+    A repeated upload is recorded but not kept again; unrelated files are left alone. The ledger
+    is the archive's own, so archiving a file does not keep a load from reading it.
     """
-    ledger = Ledger(warehouse)
+    ledger = Ledger(warehouse, ARCHIVE_LEDGER)
     routed = uploads.route(offered, MAIN_FEEDS).dropna(subset="feed")
     listing = routed.drop("file_bytes")
     new_uploads = materialize(lacking_keys(listing, ledger.entries, ["upload_seq", *FILE_VERSION]))

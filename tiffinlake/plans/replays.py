@@ -15,7 +15,7 @@ from tiffinlake.editions import STANDARD
 from tiffinlake.functions.labels import first_label
 from tiffinlake.plans import merges
 from tiffinlake.plans.deliveries import delivery_from_exports
-from tiffinlake.plans.inbox import archive_new_files
+from tiffinlake.plans.inbox import ARCHIVE_LEDGER, archive_new_files
 from tiffinlake.plans.load import load_exports
 from tiffinlake.plans.run import LoadRun
 from tiffinlake.sources.exports import Exports, open_exports
@@ -184,7 +184,7 @@ def processed_file_ledger(
     halfway = offered.select(F.percentile_approx("upload_seq", 0.5)).first()[0]
     archive_new_files(warehouse, offered.where(F.col("upload_seq") <= halfway))
     archive_new_files(warehouse, offered)
-    return Ledger(warehouse).versions()
+    return Ledger(warehouse, ARCHIVE_LEDGER).versions()
 
 
 def _deliveries(spark: SparkSession, data_dir: str, cutoffs: Sequence[date]) -> dict[int, Exports]:

@@ -42,16 +42,12 @@ def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -
     return uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
 
 
-def feed_of(file_name: str, feeds: Sequence[Feed]) -> Column:
-    """The name of the first feed whose pattern fits the whole file name, or null."""
-    name = F.col(file_name)
-    patterns = (feed.file_pattern.replace("_", r"\_").replace("*", "%") for feed in feeds)
-    return F.coalesce(*(F.when(name.like(fit), feed.name) for feed, fit in zip(feeds, patterns)))
-
-
 def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add `feed` to each upload; it is null for an unrelated file."""
-    return uploads.withColumn("feed", feed_of("file_name", feeds))
+    """Add `feed`: the first whose pattern fits the whole file name, or null if none does."""
+    name = F.col("file_name")
+    patterns = (feed.file_pattern.replace("_", r"\_").replace("*", "%") for feed in feeds)
+    fitting = (F.when(name.like(pattern), feed.name) for feed, pattern in zip(feeds, patterns))
+    return uploads.withColumn("feed", F.coalesce(*fitting))
 
 
 def decode(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

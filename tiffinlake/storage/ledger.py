@@ -23,11 +23,12 @@ class Ledger:
     under the same name and supersedes whatever its first attempt stored.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, table: str = LEDGER_TABLE) -> None:
         self.warehouse = warehouse
-        self.finished_runs = len(warehouse.parts(LEDGER_TABLE))
+        self.table = table
+        self.finished_runs = len(warehouse.parts(table))
         self.run = f"run-{self.finished_runs + 1:06d}"
-        self.entries = warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
+        self.entries = warehouse.read(table, LEDGER_SCHEMA)
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files that belong to a feed and whose version no finished run has consumed."""
@@ -35,7 +36,7 @@ class Ledger:
 
     def record(self, files: DataFrame) -> None:
         """Enter the files, which finishes the run."""
-        self.warehouse.append(LEDGER_TABLE, files.to(self.entries.schema), self.run)
+        self.warehouse.append(self.table, files.to(self.entries.schema), self.run)
 
     def versions(self) -> DataFrame:
         """One row per consumed version, with its first upload and the number of further ones."""

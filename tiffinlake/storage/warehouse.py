@@ -46,7 +46,7 @@ class Warehouse:
             log.info("%s: appended %d rows", table, count)
         else:
             log.info("%s: nothing to append", table)
-        return self.read(table, parts=[part])
+        return self.spark.read.schema(rows.schema).parquet(f"{write}/part={part}")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return the table.
