@@ -54,12 +54,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Every table, without a row."""
-    return samples.write_awkward_tables(tmp_path_factory.mktemp("empty"), rows=0)
-
-
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

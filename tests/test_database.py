@@ -42,6 +42,20 @@ def test_an_append_is_not_repeated_and_a_partial_one_is_redone(spark, database):
     assert_same_rows(counts, [("first", 2), ("second", 3)])
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_repaired(spark, database, monkeypatch):
+    write = Database._write
+
+    def write_twice_once(self, table, rows, mode):
+        write(self, table, rows, mode)
+        if mode == "append":
+            monkeypatch.undo()
+            write(self, table, rows, mode)
+
+    monkeypatch.setattr(Database, "_write", write_twice_once)
+    database.append("retried", spark.range(3), "first")
+    assert database.query("SELECT * FROM retried").count() == 3
+
+
 def test_options_come_from_the_session(spark):
     with pytest.raises(ValueError, match="url"):
         Database(spark, session_jdbc_options(spark))

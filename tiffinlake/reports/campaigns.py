@@ -19,6 +19,7 @@ from tiffinlake.star.campaigns import (
     AS_STORED,
     CAMPAIGN_KEYS,
     CONVERSION,
+    distinct_reads,
     read_receipts,
     with_converted_readers,
 )
@@ -33,8 +34,7 @@ def campaign_conversion_same_id(spark: SparkSession, data_dir: str) -> DataFrame
     orders = chat_orders(star.chat_events).withColumnRenamed("tagged_campaign_id", "campaign_id")
     is_tagged = F.isnotnull("campaign_id")
 
-    reads = read_receipts(star.messages).select("campaign_id", "mobile_number", "read_at")
-    reads = CONVERSION.mark_followed(reads, orders, "any")
+    reads = CONVERSION.mark_followed(distinct_reads(star.messages), orders, "any")
     reads = CONVERSION.mark_followed(reads, orders.where(~is_tagged), "untagged")
     reads = CONVERSION.also_by("campaign_id").mark_followed(reads, orders.where(is_tagged), "same")
     readers = reads.groupBy("campaign_id", "mobile_number").agg(

@@ -2,14 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.identifiers import parse_phone
 from tiffinlake.functions.labels import first_label
 from tiffinlake.functions.text import cell, is_missing_token, strip
 from tiffinlake.functions.times import parse_log_time
-from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import stack_in_order, union_all
 from tiffinlake.session import constant_frame
 from tiffinlake.sources.exports import open_exports
@@ -23,7 +22,6 @@ from tiffinlake.sources.feeds import (
     MASTER_LIST,
 )
 from tiffinlake.star.events import REJECT_REASONS, rejected_app_events, rejected_chat_events
-from tiffinlake.storage.scratch import materialize
 from tiffinlake.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "funnel_quarantine"
@@ -164,15 +162,16 @@ def reload_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for feed in MAIN_FEEDS
     )
-    # A file goes by the number of its first row, because `min_by` needs a sort to pick a text.
-    files = materialize(
-        rows.groupBy("feed", "source_file").agg(
-            F.count("*").alias("row_count"), F.min("row_seq").alias("file_no")
-        )
+    # A file goes by a hash of its name, because `min_by` needs a sort to pick a text.
+    rows = rows.withColumn("file_no", F.xxhash64("source_file"))
+    is_unique = F.count("*").over(Window.partitionBy("feed", "file_no")) == 1
+    files = (
+        rows.groupBy("feed", "source_file", "file_no")
+        .agg(F.count("*").alias("row_count"), is_unique.alias("is_unique"))
+        .where(F.assert_true("is_unique", "two file names have the same hash").isNull())
     )
     originals = (
-        lookup(rows, files, ["feed", "source_file"])
-        .groupBy("feed", "cells", "file_no")
+        rows.groupBy("feed", "cells", "file_no")
         .agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("copies"))
         .groupBy("feed", "cells")
         .agg(*(F.min_by(name, "first_seq").alias(name) for name in ("file_no", "copies")))

@@ -73,6 +73,11 @@ def read_receipts(messages: DataFrame) -> DataFrame:
     return require_values(messages.dropna(subset="campaign_id"), "read_at", "mobile_number")
 
 
+def distinct_reads(messages: DataFrame) -> DataFrame:
+    """Who read under which campaign id and when, with repeated report rows collapsed."""
+    return read_receipts(messages).select("campaign_id", "mobile_number", "read_at").distinct()
+
+
 def with_converted_readers(
     campaigns: DataFrame,
     messages: DataFrame,
@@ -85,7 +90,7 @@ def with_converted_readers(
     taken to be ahead of the events'.
     """
     read_times = F.array(*(F.col("read_at") - offset for offset in clock_offsets.values()))
-    reads = read_receipts(messages).select(
+    reads = distinct_reads(messages).select(
         "campaign_id", "mobile_number", F.posexplode(read_times).alias("clock", "read_at")
     )
     converted = (
