@@ -46,7 +46,7 @@ class Training:
     epochs: int = 2
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 1.0
     min_toxic_texts: int = 2
     max_features: int = 1 << 18
 
@@ -86,7 +86,7 @@ def train_toxicity(
     """Fit a model to the documents that `labels` marks 1 (toxic) or 0.
 
     Other labels and null ids are ignored. Copies of a text are one example with their mean label.
-    Without any example, the model scores every text 0.
+    Without a toxic example, the model scores every text 0.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label"))
     labelled = labelled.where(F.isnotnull("id") & F.col("label").isin(0, 1)).distinct()
@@ -97,7 +97,7 @@ def train_toxicity(
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
     )
-    if not count:
+    if examples.where(F.col("label") > 0).isEmpty():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
     features = _admitted_features(examples, training)
