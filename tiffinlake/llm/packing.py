@@ -76,11 +76,18 @@ def pack(
 
 
 def pack_texts(
-    documents: DataFrame, text: str = "text", source: str = "source", **settings
+    documents: DataFrame,
+    text: str = "text",
+    source: str = "source",
+    per_source: int = 2,
+    **settings,
 ) -> DataFrame:
-    """`pack`, which takes the settings, by `word_tokens` and with equal texts as the clusters."""
-    cluster = F.xxhash64(F.coalesce(text, F.lit("")))
-    return pack(documents, F.size(word_tokens(text)), source, cluster, **settings)
+    """`pack`, which takes the settings, by `word_tokens` and with equal texts as the clusters.
+
+    Two pieces per source let the bins fill up even if one source has a third of the documents.
+    """
+    tokens, cluster = F.size(word_tokens(text)), F.xxhash64(F.coalesce(text, F.lit("")))
+    return pack(documents, tokens, source, cluster, per_source=per_source, **settings)
 
 
 def assemble_sequences(
@@ -114,16 +121,19 @@ class _Bin:
 def _pack_pool(capacity: int, per_source: int, pieces: list) -> Iterator[tuple]:
     """Best fit, longest piece first.
 
-    The most frequent source goes ahead of the rest: its pieces need separate bins in any case, and
-    the other pieces can then fill those.
+    The most frequent source and cluster go ahead of the rest: their pieces need separate bins in
+    any case, and the other pieces can then fill those.
     """
-    source_bits = _bit_per_value(piece.source for piece in pieces)
-    cluster_bits = _bit_per_value(piece.cluster for piece in pieces)
-    frequency = Counter(piece.source for piece in pieces if piece.source is not None)
-    leading = max(frequency, key=frequency.get, default=None)
+    sources = Counter(piece.source for piece in pieces if piece.source is not None)
+    clusters = Counter(piece.cluster for piece in pieces if piece.cluster is not None)
+    source_bits, cluster_bits = _bit_per_value(sources), _bit_per_value(clusters)
+    top_source, top_cluster = _most_repeated(sources), _most_repeated(clusters)
+
+    def can_wait(piece: tuple) -> bool:
+        return piece.source not in top_source and piece.cluster not in top_cluster
 
     by_residual: list[tuple[int, int, _Bin]] = []
-    for piece in sorted(pieces, key=lambda piece: piece.source != leading):
+    for piece in sorted(pieces, key=can_wait):
         source, cluster = source_bits[piece.source], cluster_bits[piece.cluster]
         for place in range(bisect_left(by_residual, (piece.n_tokens,)), len(by_residual)):
             chosen = by_residual[place][2]
@@ -144,4 +154,8 @@ def _pack_pool(capacity: int, per_source: int, pieces: list) -> Iterator[tuple]:
 
 def _bit_per_value(values: Iterable[Hashable]) -> dict[Hashable, int]:
     """Bits are handed out within a pool, so no two values share one. Null has none."""
-    return {value: 1 << place for place, value in enumerate(dict.fromkeys(values))} | {None: 0}
+    return {value: 1 << place for place, value in enumerate(values)} | {None: 0}
+
+
+def _most_repeated(counts: Counter) -> set[Hashable]:
+    return {value for value, count in counts.most_common(1) if count > 1}
