@@ -45,7 +45,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in sequences of 2,048 words, each with no source or text twice."""
+    """Place every row in sequences of 2,048 words, each with no text twice and no source thrice."""
     return pack_texts(docs)
 
 
