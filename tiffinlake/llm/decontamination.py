@@ -56,11 +56,13 @@ def find_leaks(
     passages = union_all(materialize(_near_passages(texts, block, radius)) for block in blocks)
 
     found = F.filter("weighted", lambda entry: F.array_contains("shingles", entry.shingle))
-    best = F.max(F.struct("similarity", -F.col("distance"), (-F.col("first_word")).alias("word")))
+    places = F.transform("found", lambda entry: F.array_position("shingles", entry.shingle) - 1)
+    best = F.max(F.struct("similarity", (-F.col("begin") - F.array_min(places)).alias("word")))
     return (
         passages.withColumn("shingles", _shingles("passage", shingle_words))
         .join(_weighted_shingles(items, shingle_words), "item")
-        .withColumn("similarity", _total_weight(found) / _total_weight(F.col("weighted")))
+        .withColumn("found", found)
+        .withColumn("similarity", _total_weight("found") / _total_weight("weighted"))
         .groupBy("id", "item_id")
         .agg(best.alias("best"))
         .where(F.col("best.similarity") >= threshold)
@@ -110,21 +112,21 @@ def _near_passages(texts: DataFrame, item_windows: DataFrame, radius: int) -> Da
     passage = F.slice("words", begin + 1, first_word + F.col("length") + margin - begin)
     return (
         hamming_join(_fingerprinted_windows(sized), item_windows, radius, ["width"])
-        .withColumns({"first_word": F.greatest(first_word, F.lit(0)), "passage": passage})
-        .groupBy("id", "item", "length", "first_word", "passage")
-        .agg(F.min("distance").alias("distance"))
+        .select("id", "item", "length", begin.alias("begin"), passage.alias("passage"))
+        .distinct()
     )
 
 
 def _shingles(words: str, shingle_words: int) -> Column:
     size = F.least("length", F.lit(shingle_words))
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size))))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size)))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Weights are whole thousandths of the inverse item frequency, so that their sums are exact."""
-    held = items.withColumn("shingle", F.explode(_shingles("words", shingle_words)))
+    distinct = F.array_distinct(_shingles("words", shingle_words))
+    held = items.withColumn("shingle", F.explode(distinct))
     weight = F.ceil(1000 * F.log1p(items.count() / F.col("count"))).alias("weight")
     return materialize(
         lookup(held, held.groupBy("shingle").count(), ["shingle"])
@@ -133,5 +135,5 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _total_weight(entries: Column) -> Column:
+def _total_weight(entries: str) -> Column:
     return F.aggregate(entries, F.lit(0).cast("long"), lambda total, entry: total + entry.weight)
