@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +33,27 @@ def map_texts(
     result_type: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column that `function` computes from chunks of whole texts, one value per text."""
+    """A column that `function` computes from chunks of whole texts, one value per text.
+
+    A chunk holds texts of like length, so that few chunks have to walk a long text in `lockstep`.
+    """
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+        values = pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+        return values.take(np.argsort(_by_length(texts)))
 
     return F.arrow_udf(over_chunks, result_type)(whole_text(text))
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices, each of one text and at most `chunk_bytes` of further ones."""
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // chunk_bytes
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]):
-        yield texts.slice(start, end - start)
+    """The texts from short to long, each chunk with one and at most `chunk_bytes` of others."""
+    order = _by_length(texts)
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy()[order] + _ROW_BYTES) // chunk_bytes
+    return map(texts.take, np.split(order, np.flatnonzero(np.diff(chunk)) + 1))
+
+
+def _by_length(texts: pa.Array) -> np.ndarray:
+    return np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

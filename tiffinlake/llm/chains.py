@@ -5,12 +5,31 @@ Sequences lie end to end in one array, and `lengths` says how long each is.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from tiffinlake.llm.batches import lockstep
 
 
+class Expectations(NamedTuple):
+    """`posteriors[state, i]` at `positions[i]`, and the expected counts of starts and transitions."""
+
+    positions: np.ndarray
+    posteriors: np.ndarray
+    starts: np.ndarray
+    transitions: np.ndarray
+
+
+class _Step(NamedTuple):
+    """Arrays have a row per state, so that NumPy's inner loops run over the many sequences."""
+
+    positions: np.ndarray
+    emitted: np.ndarray
+    alpha: np.ndarray
+    scale: np.ndarray
+
+
 @dataclass(frozen=True)
 class Chain:
     """Positive weights: `start[state]`, `transitions[from, to]` and `emissions[symbol, state]`."""
@@ -23,36 +42,38 @@ class Chain:
         """The natural log of each sequence's weight, summed over all state paths."""
         order, steps = lockstep(lengths)
         totals = np.zeros(len(lengths))
-        for _, _, scale in self._forward(symbols, steps):
-            totals[: len(scale)] += np.log(scale)
+        for step in self._forward(symbols, steps):
+            totals[: len(step.scale)] += np.log(step.scale)
         return totals[np.argsort(order)]
 
-    def expectations(
-        self, symbols: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The posterior of each state at each position, and the expected transition counts."""
-        posteriors = np.empty((len(symbols), len(self.start)))
+    def expectations(self, symbols: np.ndarray, lengths: np.ndarray) -> Expectations:
+        """The result of the forward-backward algorithm."""
+        steps = list(self._forward(symbols, lockstep(lengths)[1]))
         pairs = np.zeros_like(self.transitions)
-        ahead = posteriors[:0]
-        for positions, alpha, scale in reversed([*self._forward(symbols, lockstep(lengths)[1])]):
-            beta = np.ones_like(alpha)
-            beta[: len(ahead)] = ahead @ self.transitions.T
-            pairs += alpha[: len(ahead)].T @ ahead
-            posteriors[positions] = alpha * beta
-            ahead = self.emissions.take(symbols[positions], axis=0) * beta / scale[:, None]
-        return posteriors, pairs * self.transitions
-
-    def _forward(
-        self, symbols: np.ndarray, steps: Iterable[np.ndarray]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        ahead = nothing = np.empty((len(self.start), 0))
+        for step in reversed(steps):
+            going_on, beta = slice(ahead.shape[1]), self.transitions @ ahead
+            pairs += step.alpha[:, going_on] @ ahead.T
+            step.alpha[:, going_on] *= beta
+            ahead = step.emitted / step.scale
+            ahead[:, going_on] *= beta
+        return Expectations(
+            np.concatenate([np.empty(0, np.intp), *(step.positions for step in steps)]),
+            np.hstack([nothing, *(step.alpha for step in steps)]),
+            self.start * ahead.sum(axis=1),
+            self.transitions * pairs,
+        )
+
+    def _forward(self, symbols: np.ndarray, steps: Iterable[np.ndarray]) -> Iterator[_Step]:
         """Each step's forward weights are scaled to sum to one, so no length can underflow."""
-        belief, ones = self.start[None], np.ones(len(self.start))
+        belief = self.start[:, None]
         for positions in steps:
-            alpha = belief[: len(positions)] * self.emissions.take(symbols[positions], axis=0)
-            scale = alpha @ ones
-            alpha /= scale[:, None]
-            yield positions, alpha, scale
-            belief = alpha @ self.transitions
+            emitted = self.emissions.take(symbols[positions], axis=0).T.copy()
+            alpha = belief[:, : len(positions)] * emitted
+            scale = alpha.sum(axis=0)
+            alpha /= scale
+            yield _Step(positions, emitted, alpha, scale)
+            belief = self.transitions.T @ alpha
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

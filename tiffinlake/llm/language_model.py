@@ -16,15 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.batches import (
-    Words,
-    cut_runs,
-    lists_of,
-    map_texts,
-    offsets_of,
-    text_chunks,
-    whole_text,
-)
+from tiffinlake.llm.batches import Words, cut_runs, lists_of, map_texts, text_chunks, whole_text
 from tiffinlake.llm.chains import Chain
 from tiffinlake.llm.frames import most_frequent
 from tiffinlake.storage.scratch import materialize
@@ -35,8 +27,7 @@ END = "END"
 # Training starts the chain anew after this many tokens. Scoring never does.
 TRAINING_SPAN = 256
 
-_CHUNK_BYTES = 1 << 21
-_SCORING_CHUNK_BYTES = 1 << 22
+_SCORING_CHUNK_BYTES = 1 << 21
 _PARTIAL_SCORE = (
     "struct<tokens:bigint,known:bigint,log_counts:double,score:double,unshipped:array<string>>"
 )
@@ -174,11 +165,12 @@ def _expected_counts(texts: DataFrame, chain: Chain, alphabet: Lexicon) -> np.nd
         start, transitions, emissions = np.split(counts, [1, 1 + states])
         for words in _tokenized(batches):
             symbols, (spans, _) = alphabet.ranks(words), cut_runs(words.per_text, TRAINING_SPAN)
-            posteriors, pairs = chain.expectations(symbols, spans)
-            start += posteriors[offsets_of(spans)[:-1]].sum(axis=0)
-            transitions += pairs
-            for state in range(states):
-                emissions[:, state] += np.bincount(symbols, posteriors[:, state], len(emissions))
+            expected = chain.expectations(symbols, spans)
+            start += expected.starts
+            transitions += expected.transitions
+            emitted = symbols[expected.positions].astype(np.intp)
+            for state, posteriors in enumerate(expected.posteriors):
+                emissions[:, state] += np.bincount(emitted, posteriors, len(emissions))
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], names=["row", *names])
 
@@ -214,7 +206,7 @@ def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
-    return (_tokens(chunk) for batch in batches for chunk in text_chunks(batch[0], _CHUNK_BYTES))
+    return (_tokens(chunk) for batch in batches for chunk in text_chunks(batch[0]))
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -26,7 +26,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretTagger:
-    """Per feature `weights[value, tag]`, and `transitions[from, to]`. A text starts from outside."""
+    """Per feature `weights[value, tag]`, and `transitions[from, to]`. Texts start from outside."""
 
     weights: Sequence[np.ndarray]
     transitions: np.ndarray
@@ -64,12 +64,12 @@ class SecretTagger:
         """Of the negative log likelihood: for each table of weights, then for the transitions."""
         scores, moves = self.scores(features).astype(float), np.exp(self.transitions, dtype=float)
         chain = Chain(moves[OUTSIDE], moves, np.exp(scores - scores.max(axis=1, keepdims=True)))
-        posteriors, pairs = chain.expectations(np.arange(len(tags)), lengths)
+        positions, posteriors, starts, pairs = chain.expectations(np.arange(len(tags)), lengths)
 
         opens_text = _text_edges(lengths)[:-1]
-        pairs[OUTSIDE] += posteriors[opens_text].sum(axis=0)
+        pairs[OUTSIDE] += starts
         np.subtract.at(pairs, (np.where(opens_text, OUTSIDE, np.roll(tags, 1)), tags), 1)
-        errors = (posteriors - np.eye(len(TAGS))[tags]).T.copy()
+        errors = posteriors.take(np.argsort(positions), axis=1) - np.equal.outer(TAGS, tags)
         by_feature = (
             np.column_stack([np.bincount(values, error, size) for error in errors]).astype(float)
             for values, size in zip(features, FEATURE_SIZES)
