@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_rows
+from tests.samples import write_feed
 from tiffinlake.learning import DEFAULT_AS_OF as AS_OF
+from tiffinlake.learning.classifier import with_chance
 from tiffinlake.learning.clusters import customer_clusters
 from tiffinlake.learning.demand import restaurant_demand_forecast
 from tiffinlake.learning.propensities import (
@@ -20,6 +22,7 @@ from tiffinlake.learning.propensities import (
 from tiffinlake.learning.recommendations import restaurant_recommendations
 from tiffinlake.plans.tables_sql import AGG_CUSTOMER_BEHAVIOR, DIM_RESTAURANTS, MESSAGES
 from tiffinlake.reports.sales_sql import DATED_ORDERS
+from tiffinlake.sources.feeds import CHAT_ORDERS
 from tiffinlake.star.views import open_star
 
 KNOWN_SHOP_ORDERS = f"""
@@ -70,6 +73,28 @@ def test_classifiers(spark, data_dir, medium_dir, model):
         assert abs(chances.mean() - labels.mean()) <= 0.05
 
 
+def test_the_risk_is_calibrated_when_there_is_only_one_shop(spark, tmp_path):
+    cancelled = np.random.default_rng(0).random(3000) < 0.2
+    lines = (
+        {
+            "pos_order_id": f"GFFW{number}",
+            "created": str(AS_OF - timedelta(days=number % 3)),
+            "provider_id": "S1",
+            "ondc_status": "cancelled" if is_cancelled else "completed",
+        }
+        for number, is_cancelled in enumerate(cancelled)
+    )
+    write_feed(tmp_path, CHAT_ORDERS, lines)
+    (mean_risk,) = cancellation_risk_model(spark, str(tmp_path)).agg(F.avg("risk")).first()
+    assert abs(mean_risk - cancelled.mean()) <= 0.05
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, small_dir, caplog):
+    customer_clusters(spark, small_dir, max_iterations=1)
+    with_chance(spark.range(50), F.col("id") % 7 > 2, "chance", [F.col("id") % 7], max_iterations=1)
+    assert caplog.text.count("not converged after 1 iterations") == 2
+
+
 def test_clusters(spark, data_dir, medium_dir):
     result = customer_clusters(spark, data_dir)
     covered = f"""SELECT customer_contact, max(last_order_date) OVER () - last_order_date,

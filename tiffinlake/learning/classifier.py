@@ -1,5 +1,6 @@
 """Logistic regression on column expressions, and the rate features that feed it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,9 @@ from tiffinlake.functions.numbers import or_zero, total
 from tiffinlake.operators.joins import lookup
 from tiffinlake.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+_FOLDS = 5
 _RIDGE_PENALTY = 1e-3
 # Weights are rounded so that the order in which partial sums arrive cannot change a prediction.
 _WEIGHT_DECIMALS = 6
@@ -22,14 +26,18 @@ def with_chance(
     name: str,
     measures: Sequence[Column] = (),
     categories: Sequence[tuple[str, float]] = (),
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Learn from the rows whose 0/1 `label` is known, and return the others with its chance.
 
     `measures` are finite numbers; null counts as 0. `categories` pairs a column with the number of
     examples after which a value's own rate weighs as much as the overall one. With only one
-    outcome to learn from, or none, every row gets the overall rate.
+    outcome to learn from, or none, every row gets the overall rate. The fit ends with a warning if
+    it has not converged after `max_iterations`. The first column identifies a row.
     """
-    rows = materialize(rows.withColumn("_label", label.cast("double")))
+    columns = rows.columns
+    fold = F.when(label.isNotNull(), F.pmod(F.xxhash64(columns[0]), F.lit(_FOLDS)))
+    rows = materialize(rows.withColumns({"_label": label.cast("double"), "_fold": fold}))
     examples, positives = rows.select(F.count("_label"), total("_label")).first()
     overall = (positives + 1) / (examples + 2)
 
@@ -40,31 +48,39 @@ def with_chance(
         for category, strength in categories:
             described = _with_log_odds(described, rows, category, overall, strength)
             features.append(F.col(f"_{category}_odds"))
-        chance = _fit(described.dropna(subset="_label"), features)
+        chance = _fit(described.dropna(subset="_label"), features, max_iterations)
     unlabelled = described.where(F.isnull("_label"))
-    return unlabelled.select(*rows.drop("_label").columns, chance.alias(name))
+    return unlabelled.select(*columns, chance.alias(name))
 
 
 def _with_log_odds(
     described: DataFrame, rows: DataFrame, category: str, overall: float, strength: float
 ) -> DataFrame:
-    """Describe a category by its smoothed rate. An example's own label is left out of that rate."""
-    counts = [F.count("_label").alias("_seen"), total("_label").alias("_hits")]
-    rates = materialize(rows.groupBy(category).agg(*counts))
-    hits = F.col("_hits") - or_zero("_label") + strength * overall
-    seen = F.col("_seen") - F.isnotnull("_label").cast("int") + strength
+    """Describe a category by its smoothed rate; for an example, by that of the other folds.
+
+    Leaving out only the example itself would shift the rate by its own label and so give it away.
+    """
+    counts = [F.count("_label").alias("_own_seen"), total("_label").alias("_own_hits")]
+    folds = materialize(rows.dropna(subset="_label").groupBy(category, "_fold").agg(*counts))
+    sums = [F.sum("_own_seen").alias("_seen"), F.sum("_own_hits").alias("_hits")]
+    hits = or_zero("_hits") - or_zero("_own_hits") + strength * overall
+    seen = or_zero("_seen") - or_zero("_own_seen") + strength
+    with_all_folds = lookup(described, folds.groupBy(category).agg(*sums), [category])
     return (
-        lookup(described, rates, [category])
+        lookup(with_all_folds, folds, [category, "_fold"])
         .withColumn(f"_{category}_odds", F.log(hits / (seen - hits)))
-        .drop("_seen", "_hits")
+        .drop("_seen", "_hits", "_own_seen", "_own_hits")
     )
 
 
-def _fit(examples: DataFrame, features: Sequence[Column]) -> Column:
+def _fit(examples: DataFrame, features: Sequence[Column], max_iterations: int) -> Column:
     """The fitted model as a plain expression, which scores inside generated code."""
     stored = materialize(examples.select("_label", F.array(*features)).toDF("label", "features"))
     training = stored.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=30, tol=1e-5).fit(training)
+    regression = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=max_iterations, tol=1e-5)
+    model = regression.fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("the regression has not converged after %d iterations", max_iterations)
     score = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
     for feature, weight in zip(features, model.coefficients.toArray().tolist()):
         score += feature * round(weight, _WEIGHT_DECIMALS)

@@ -1,5 +1,7 @@
 """Customer groups learned from recency, frequency and spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,16 @@ from tiffinlake.star.aggregates import customer_behavior
 from tiffinlake.star.views import open_star
 from tiffinlake.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
-def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, max_iterations: int = 100
+) -> DataFrame:
     """Each dated customer's k-means `cluster_id`, next to the fixed loyalty segment.
 
-    Orders and spend are taken as logarithms, and all three axes are scaled to variance 1.
+    Orders and spend are taken as logarithms, and all three axes are scaled to variance 1. The fit
+    ends with a warning if it has not converged after `max_iterations`.
     """
     customers = materialize(
         customer_behavior(open_star(spark, data_dir).orders)
@@ -36,8 +43,10 @@ def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) ->
     else:
         scaled = ((axis - mean) / (spread or 1) for axis, mean, spread in zip(axes, means, spreads))
         points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-        k_means = KMeans(k=clusters, seed=1, maxIter=30, tol=0.01, predictionCol="cluster_id")
-        assigned = k_means.fit(points).transform(points)
+        model = KMeans(k=clusters, seed=1, maxIter=max_iterations, tol=0.01).fit(points)
+        if model.summary.numIter >= max_iterations:
+            log.warning("the clusters have not converged after %d iterations", max_iterations)
+        assigned = model.setPredictionCol("cluster_id").transform(points)
     return assigned.select(
         "customer_contact",
         (F.lit(latest_day) - F.col("last_day")).alias("recency_days"),

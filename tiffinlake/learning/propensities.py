@@ -14,8 +14,6 @@ from tiffinlake.star.views import open_star
 
 RETURN_WINDOW = timedelta(days=28)
 
-# Longer distances are typing errors, which must not steer the fit.
-_LONGEST_PLAUSIBLE_KM = 20
 _ORDER_HALF_LIFE_DAYS = 21
 
 
@@ -32,13 +30,12 @@ def cancellation_risk_model(
         "delivery_distance",
         "shop_id",
     )
-    distance = F.greatest("delivery_distance", F.lit(0))
     scored = with_chance(
         orders,
         label=F.when(F.col("order_date") < as_of, F.col("is_cancelled")),
         name="risk",
         measures=[
-            F.least(distance, F.lit(_LONGEST_PLAUSIBLE_KM)),
+            F.log1p(F.greatest("delivery_distance", F.lit(0))),
             F.isnull("delivery_distance"),
             F.log1p(F.abs("order_value")),
             F.isnull("order_value"),
