@@ -9,18 +9,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import ColumnOrName
 from tiffinlake.functions.numbers import or_zero
 from tiffinlake.functions.times import time_slot
 from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import union_all
+from tiffinlake.operators.running import MAX, MIN, SUM, with_running_totals
 from tiffinlake.storage.scratch import materialize
 
 _OPENS, _EVENT, _CLOSES = 1, 0, -1
 
+# How much of a key's timeline one task puts in order.
+_PIECE = timedelta(minutes=1)
+
 
 @dataclass(frozen=True)
 class FollowUp:
@@ -103,12 +106,13 @@ class FollowUp:
             anchors.select(*self.keys, anchor_time).distinct(), self.anchor_time, step=1
         ).withColumns({"_at": anchor_time, "_step": F.lit(_OPENS)})
         timeline = union_all([self._timeline(anchors, events, group), anchor_marks])
-        so_far = self._running("_at", F.desc("_step"))
-        open_groups = F.sum(F.when(F.isnotnull("_stretch"), F.col("_step"))).over(so_far)
+        so_far = {
+            group_count: (SUM, F.when(F.isnotnull("_stretch"), F.col("_step"))),
+            self.anchor_time: (MAX, anchor_time),
+        }
+        piece = time_slot("_at", _PIECE)
         preceded = (
-            timeline.withColumns(
-                {group_count: open_groups, self.anchor_time: F.max(anchor_time).over(so_far)}
-            )
+            with_running_totals(timeline, self._cell, piece, ["_at", F.desc("_step")], so_far)
             .where((F.col("_step") == _EVENT) & (F.col(group_count) > 0))
             .select(*self.keys, self.event_time, self.anchor_time, group_count)
         )
@@ -121,13 +125,13 @@ class FollowUp:
         Returns one row per covered stretch of time with events: the keys, `group`, `first_event`
         and `event_times`. A group's stretches neither overlap nor cross a slot, so rows add up.
         """
-        from_here_on = self._running(F.desc("_at"), "_step")
-        edges = self._timeline(anchors, events, group).withColumns(
-            {
-                "_later": F.count(self.event_time).over(from_here_on),
-                "_next": F.min(self.event_time).over(from_here_on),
-            }
-        )
+        from_here_on = {
+            "_later": (SUM, F.isnotnull(self.event_time).cast("int")),
+            "_next": (MIN, F.col(self.event_time)),
+        }
+        timeline, backwards = self._timeline(anchors, events, group), [F.desc("_at"), "_step"]
+        piece = -time_slot("_at", _PIECE)
+        edges = with_running_totals(timeline, self._cell, piece, backwards, from_here_on)
         return (
             edges.where(F.col("_step") != _EVENT)
             .groupBy(*self._cell, group, "_stretch")
@@ -143,10 +147,6 @@ class FollowUp:
     def _cell(self) -> list[str]:
         return [*self.keys, "_slot"]
 
-    def _running(self, *order: ColumnOrName) -> WindowSpec:
-        in_cell = Window.partitionBy(*self._cell).orderBy(*order)
-        return in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     def _in_own_slot(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn("_slot", time_slot(time, self.span))
 

@@ -14,7 +14,7 @@ from tiffinlake.operators.numbering import position_block
 
 # How many times longer than the gap a time slot is when looking for successors. Longer slots copy
 # fewer rows across slot borders; shorter ones split a hot key further.
-_GAPS_PER_SLOT = 12
+_GAPS_PER_SLOT = 2
 
 
 def transitions(

@@ -1,19 +1,22 @@
 """How single customers move through the funnels: visits, carts, questions and orders."""
 
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import CHAT_STAGES
 from tiffinlake.functions.text import non_empty, squeeze
 from tiffinlake.functions.times import seconds_between
 from tiffinlake.operators.intervals import FollowUp
+from tiffinlake.operators.joins import lookup, lookup_or_drop
 from tiffinlake.operators.markov import reach_probabilities
 from tiffinlake.operators.rows import require_values, union_all
 from tiffinlake.operators.sessions import sessions
 from tiffinlake.operators.transitions import transitions
 from tiffinlake.star.views import both_funnels, open_star
+from tiffinlake.storage.scratch import materialize
 
 # A longer pause between two events ends a visit.
 VISIT_GAP = timedelta(minutes=30)
@@ -47,16 +50,18 @@ def ordered_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {"cart_at": "VIEW_CART", "checkout_at": "CHECKOUT", "order_at": "ORDER"}
     journey = [*_CUSTOMER_AT_SHOP, "funnel_source", "event_date"]
     steps = _identified(both_funnels(open_star(spark, data_dir)), *stages.values())
-    moments = steps.select(*journey, "action", "timestamp").distinct()
-
-    at = F.col("timestamp")
-    in_sequence = F.lit(True)
-    for reached, action in stages.items():
-        earliest = F.min(F.when((F.col("action") == action) & in_sequence, at))
-        moments = moments.withColumn(reached, earliest.over(Window.partitionBy(*journey)))
-        in_sequence = at >= F.col(reached)
-
-    journeys = moments.where((F.col("action") == "VIEW_CART") & (at == F.col("cart_at")))
+    moments = materialize(steps.select(*journey, "action", "timestamp"))
+
+    def earliest(stage: str, candidates: DataFrame) -> DataFrame:
+        of_stage = candidates.where(F.col("action") == stages[stage])
+        return of_stage.groupBy(*journey).agg(F.min("timestamp").alias(stage))
+
+    # Each stage is a grouped minimum, so no task gathers the moments of a busy phone.
+    journeys = earliest("cart_at", moments)
+    for reached, stage in pairwise(stages):
+        journeys = materialize(journeys)
+        later = lookup_or_drop(moments, journeys, journey).where(F.col("timestamp") >= F.col(reached))
+        journeys = lookup(journeys, earliest(stage, later), journey)
     return journeys.groupBy("funnel_source", "shop_id").agg(
         F.count("*").alias("cart_journeys"),
         F.count("checkout_at").alias("checkout_journeys"),
