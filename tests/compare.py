@@ -7,6 +7,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tiffinlake.plans import tables_sql
+from tiffinlake.star.tables import BOOKKEEPING_COLUMNS, FACT_CAMPAIGNS, TABLES
+from tiffinlake.storage.warehouse import Warehouse
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -40,6 +44,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(result, stated.fetchall())
 
 
+def assert_tables_match_sql(warehouse: Warehouse, data_dir: str, but: str = "") -> None:
+    """All 13 tables hold what one load of the folder's exports gives, `but` for one column."""
+    for table in TABLES:
+        name = "FACT_CAMPAIGNS_WITHOUT_LOAD_TIME" if table is FACT_CAMPAIGNS else table.name.upper()
+        stated = f"SELECT COLUMNS(lambda name: name <> '{but}') FROM ({getattr(tables_sql, name)})"
+        stored = warehouse.read(table.name).drop(*BOOKKEEPING_COLUMNS, "loaded_at", but)
+        assert_matches_sql(stored, data_dir, stated)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Equal as bags of rows, allowing for the last digits of sums of doubles."""
     actual, expected = _in_order(actual), _in_order(expected)

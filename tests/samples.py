@@ -121,7 +121,9 @@ def csv_bytes(feed: Feed, rows: Iterable[Mapping]) -> bytes:
     return text.getvalue().encode()
 
 
-def workbook_bytes(lines: Sequence[Sequence], shared: bool = False) -> bytes:
+def workbook_bytes(
+    lines: Sequence[Sequence], shared: bool = False, packing: int = zipfile.ZIP_DEFLATED
+) -> bytes:
     """An XLSX file whose first sheet holds the lines, although it is stored as the second one."""
     texts: list[str] = []
 
@@ -153,7 +155,7 @@ def workbook_bytes(lines: Sequence[Sequence], shared: bool = False) -> bytes:
         "xl/texts.xml": f"<sst {main}>{''.join(texts)}</sst>",
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
+    with zipfile.ZipFile(content, "w", packing) as book:
         for name, xml in parts.items():
             book.writestr(name, xml)
     return content.getvalue()

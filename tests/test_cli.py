@@ -25,9 +25,9 @@ def test_load_then_report_then_stream(spark, tmp_path, warehouse, capsys):
     main(["--quiet", "run", "app_funnel_daily", warehouse.root, "--output", str(report)])
     assert spark.read.parquet(str(report)).first().plp_views == 3
 
-    source = [str(raw), "--from", "drop-folder"]
-    main(["--quiet", "stream", "app-events", *source, "--warehouse", warehouse.root])
-    assert warehouse.read(LIVE_APP_EVENTS).count() == 3
+    main(["--quiet", "stream", "drop-folder", str(raw), "--warehouse", warehouse.root])
+    main(["--quiet", "compact", LIVE_APP_EVENTS, "--newest-too", "--warehouse", warehouse.root])
+    assert warehouse.read(LIVE_APP_EVENTS, parts=[".2026-01-05"]).count() == 3
 
 
 def test_options_that_would_be_ignored_are_refused():

@@ -3,11 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import PIZZA, frame
 from tiffinlake.plans.load_sql import WAREHOUSE_LOAD
-from tiffinlake.plans.publish import warehouse_database_export
+from tiffinlake.plans.publish import publish, warehouse_database_export
+from tiffinlake.star.tables import APPEND, Table
 from tiffinlake.storage.database import PART_COLUMN, SETTINGS_PREFIX, Database, session_jdbc_options
 
 
@@ -35,27 +38,45 @@ def test_a_replace_with_no_rows_changes_nothing(spark, database):
     assert_same_rows(database.query("SELECT * FROM replaced"), [(0,), (1,)])
 
 
-def test_an_append_is_not_repeated_and_a_partial_one_is_redone(spark, database):
-    for part, size in (("first", 2), ("second", 1), ("first", 2), ("second", 3)):
-        database.append("appended", spark.range(size), part)
-    counts = database.query("SELECT * FROM appended").groupBy(PART_COLUMN).count()
-    assert_same_rows(counts, [("first", 2), ("second", 3)])
+def test_only_new_and_rewritten_parts_are_published(spark, database, warehouse, monkeypatch):
+    fact, staged, write = Table("appended", APPEND), [], Database._write
 
+    def count_and_write(self, table, rows):
+        staged.append(rows.count())
+        write(self, table, rows)
 
-def test_rows_that_a_retried_task_wrote_twice_are_repaired(spark, database, monkeypatch):
+    monkeypatch.setattr(Database, "_write", count_and_write)
+    wider = spark.range(5, 8).withColumn("Build No", F.lit("7"))
+    for part, rows in (("first", spark.range(2)), ("second", spark.range(9, 10)), ("second", wider)):
+        fact.store(warehouse, rows, part)
+        for _ in range(2):
+            publish(warehouse, database, [fact])
+    assert staged == [2, 1, 3]
+    published = database.query("SELECT * FROM appended").drop(PART_COLUMN)
+    assert_same_rows(published, [(0, None), (1, None), (5, "7"), (6, "7"), (7, "7")])
+
+
+def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
+    database.replace("retried", spark.range(1))
     write = Database._write
 
-    def write_twice_once(self, table, rows, mode):
-        write(self, table, rows, mode)
-        if mode == "append":
-            monkeypatch.undo()
-            write(self, table, rows, mode)
+    def write_twice_once(self, table, rows):
+        monkeypatch.undo()
+        write(self, table, rows.union(rows))
+        assert database.query("SELECT * FROM retried").count() == 1
 
     monkeypatch.setattr(Database, "_write", write_twice_once)
-    database.append("retried", spark.range(3), "first")
+    database.replace("retried", spark.range(3))
     assert database.query("SELECT * FROM retried").count() == 3
 
 
+def test_mysql_tables_keep_microseconds_long_text_and_unicode(spark):
+    schema = StructType.fromDDL("at timestamp_ntz, note string")
+    assert Database(spark, {"url": "jdbc:mysql://db.example/x"}).create_statement("t", schema) == (
+        "CREATE TABLE t (`at` DATETIME(6), `note` LONGTEXT) DEFAULT CHARSET=utf8mb4"
+    )
+
+
 def test_options_come_from_the_session(spark):
     with pytest.raises(ValueError, match="url"):
         Database(spark, session_jdbc_options(spark))

@@ -86,6 +86,16 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
             assert (values <= row[name]).sum() >= (share - 0.002) * len(values) - 1
 
 
+def test_quantiles_of_more_values_than_the_sketch_keeps(spark, tmp_path):
+    count = 20 * estimates.QUANTILE_ACCURACY
+    values = np.random.default_rng(0).permutation(count).tolist()
+    lines = ({"pos_order_id": f"GFFW{value}", "total_order_value": str(value)} for value in values)
+    write_feed(tmp_path, CHAT_ORDERS, lines)
+    (row,) = estimates.approx_order_quantiles(spark, str(tmp_path)).collect()
+    errors = [abs(row[name] + 1 - share * count) for name, share in estimates.QUANTILES.items()]
+    assert 1 <= max(errors) <= 0.002 * count
+
+
 def assert_frequent_products(spark, data_dir: str, items: list[tuple[str, str]]) -> None:
     counts, sizes = Counter(items), Counter(platform for platform, _ in items)
     result = {row[:2]: row for row in estimates.approx_frequent_products(spark, data_dir).collect()}

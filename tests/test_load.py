@@ -1,7 +1,6 @@
 """The main load: restarts, editions, absent feeds and files in folders. Phones are made up."""
 
 import logging
-import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,24 +9,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, assert_tables_match_sql
+from tests.plain_files import drop
 from tiffinlake.editions import MASTER_LIST_EDITION, WORKBOOK_EDITION
-from tiffinlake.functions.text import cell
-from tiffinlake.plans import incremental, load, tables_sql
+from tiffinlake.plans import incremental, load
+from tiffinlake.plans.deliveries import ChangedExportError
+from tiffinlake.plans.load_sql import WAREHOUSE_LOAD
+from tiffinlake.plans.replays import platform_daily_late_refresh
 from tiffinlake.plans.replays_sql import WAREHOUSE_LOAD_RESTART
+from tiffinlake.plans.run_report import REPORT_TABLE, read_report
+from tiffinlake.plans.tables import fact_campaigns
 from tiffinlake.reports import campaigns, campaigns_sql, customers, customers_sql
-from tiffinlake.sources.csv_exports import read_csv_export
+from tiffinlake.reports.feed_quality import QUARANTINE_TABLE, funnel_reject_counts
 from tiffinlake.sources.exports import open_exports
 from tiffinlake.sources.feeds import (
     APP_FUNNEL,
+    APP_ORDERS,
     CAMPAIGN_REPORTS,
     CHAT_FUNNEL,
     CHAT_ORDERS,
     MASTER_LIST,
     MissingColumnsError,
 )
-from tiffinlake.star.tables import FACT_CAMPAIGNS, TABLES
-from tiffinlake.storage.checkpoints import read_checkpoints
+from tiffinlake.star.tables import TABLES, extra_column
+from tiffinlake.storage.checkpoints import inherited_checkpoints, read_checkpoints
 from tiffinlake.storage.ledger import Ledger
 from tiffinlake.storage.warehouse import Warehouse
 
@@ -54,12 +59,6 @@ def page_views(*shops: str) -> list[dict]:
     return [{"event_action": "PDP", "event_time": "2026-01-05", "shop_id": shop} for shop in shops]
 
 
-def drop(folder: Path, name: str, content: bytes, second: int) -> None:
-    folder.mkdir(exist_ok=True)
-    (folder / name).write_bytes(content)
-    os.utime(folder / name, (second, 1_770_000_000 + second))
-
-
 def row_counts(summary) -> dict[str, int]:
     return dict(summary.where("platform = 'all'").select("table_name", "row_count").collect())
 
@@ -70,10 +69,7 @@ def numbered_shops(warehouse: Warehouse) -> list[tuple]:
 
 def test_stored_tables_match_their_sql_and_serve_reports(spark, awkward_dir, warehouse):
     load.warehouse_load(spark, awkward_dir, warehouse.root)
-    for table in TABLES:
-        name = "FACT_CAMPAIGNS_WITHOUT_LOAD_TIME" if table is FACT_CAMPAIGNS else table.name.upper()
-        stored = warehouse.read(table.name).drop("row_seq", "loaded_at")
-        assert_matches_sql(stored, awkward_dir, getattr(tables_sql, name))
+    assert_tables_match_sql(warehouse, awkward_dir)
     for report, sql in (
         (customers.customer_profile, customers_sql.CUSTOMER_PROFILE),
         (campaigns.campaign_last_touch, campaigns_sql.CAMPAIGN_LAST_TOUCH),
@@ -125,11 +121,12 @@ def test_optional_feeds_may_be_absent(spark, tmp_path, warehouse, caplog):
     empty = {name for name in counts if "funnel" in name or "campaign" in name}
     assert counts == {table.name: int(table.name not in empty) for table in TABLES}
     assert not any(warehouse.parts(name) for name in empty)
-    assert "fact_orders by platform: {'gf_whatsapp': 1}" in caplog.text
+    assert "fact_orders platform gf_whatsapp: 1" in caplog.text
+    assert "no campaign report came" in caplog.text
     assert customers.customer_profile(spark, warehouse.root).first().app_events == 0
 
 
-def test_a_drop_folder_is_loaded_once_per_file_version(tmp_path, warehouse):
+def test_a_drop_folder_is_loaded_once_and_a_corrected_file_replaces_its_rows(tmp_path, warehouse):
     folder = tmp_path / "drop"
     drop(folder, "data (1).csv", samples.csv_bytes(CHAT_ORDERS, [ORDER]), second=0)
     drop(folder, "funnelanalysis_a.csv", samples.csv_bytes(APP_FUNNEL, page_views("c")), second=2)
@@ -140,7 +137,7 @@ def test_a_drop_folder_is_loaded_once_per_file_version(tmp_path, warehouse):
     drop(folder, "funnelanalysis_b.csv", samples.csv_bytes(APP_FUNNEL, page_views("d")), second=2)
     for _ in range(2):
         counts = row_counts(load.load_drop_folder(warehouse, str(folder)))
-        assert numbered_shops(warehouse) == list(enumerate("abcd"))
+        assert numbered_shops(warehouse) == [(2, "c"), (3, "d")]
         assert counts["fact_order_items"] == counts["dim_restaurants"] == 1
     assert len(list(folder.iterdir())) == 3
 
@@ -209,21 +206,101 @@ def test_cumulative_export_survives_a_stop_before_the_checkpoint(
     assert numbered_shops(warehouse) == list(enumerate("abcd"))
 
 
-@pytest.mark.parametrize("feed", [APP_FUNNEL, CHAT_ORDERS], ids=lambda feed: feed.name)
-def test_csv_exports_keep_cells_and_file_order_across_splits(spark, tmp_path, feed):
-    rows = samples.awkward_rows(feed, 300)
-    names = [feed.file_pattern.replace("*", middle) for middle in (" z+%", "a")]
-    drop(tmp_path, names[0], b" " + samples.csv_bytes(feed, rows[:200]), second=0)
-    drop(tmp_path, names[1], b" " + samples.csv_bytes(feed, rows[200:]), second=1)
-    drop(tmp_path, feed.file_pattern.replace("*", "_report"), b"another feed", second=2)
-    for place, row in enumerate(rows):
-        row.update(row_seq=place, source_file=names[place >= 200])
-
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        read = read_csv_export(spark, str(tmp_path), feed)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    compared = ["row_seq", "source_file", *map(cell, feed.cells)]
-    written = samples.exports(spark, {feed: rows})[feed]
-    assert_same_rows(read.select(compared), written.select(compared))
+def test_a_small_second_load_equals_a_full_one_and_rewrites_no_other_week(spark, tmp_path, warehouse):
+    old = {"created": "2026-01-05 12:00", "event_time": "2026-01-05 12:00"}
+    new = {"created": "2026-02-02 12:00", "event_time": "2026-02-02 12:00"}
+    message = {"campaign_id": "C1", "mobile_number": "5550100200", "read_time": "2026-02-01 13:00"}
+    order_event = {"event_action": "ORDER", "customer_number": "5550100200", "shop_id": "S1"}
+    other = {"pos_order_id": "SWWA2", "customer_contact": "5550100299", "campaign_id": "C2"}
+    late = {"pos_order_id": "SWWA3", "customer_name": "Asha", "seller_name": "Renamed"}
+    late |= {"campaign_id": "C3", "row_seq": 9, "arrived_at": samples.FEBRUARY}
+    rows = {CHAT_ORDERS: ORDER, APP_FUNNEL: order_event, CHAT_FUNNEL: order_event}
+    samples.write_feed(tmp_path, APP_ORDERS, [])
+
+    def deliver(part: str, *changes: dict) -> set[str]:
+        for feed, row in (rows | {CAMPAIGN_REPORTS: message}).items():
+            samples.write_feed(tmp_path, feed, [row | change for change in changes], part=part)
+        summary = load.warehouse_load(spark, str(tmp_path), warehouse.root)
+        assert_matches_sql(summary, str(tmp_path), WAREHOUSE_LOAD)
+        return {folder for table in TABLES for folder in warehouse.parts(table.name).values()}
+
+    before = deliver("first", old, new | other | {"customer_number": None, "mobile_number": None})
+    after = deliver("second", new | late)
+    assert_tables_match_sql(warehouse, str(tmp_path))
+    rewritten = {folder.rpartition("=")[2] for folder in before - after}
+    assert rewritten == {"all", ".2026-02-02"} and sum("2026-01-05" in f for f in after) == 7
+
+
+def test_a_late_part_of_a_file_is_loaded_and_a_changed_file_is_refused(spark, tmp_path, warehouse):
+    def deliver(shops: dict[int, str]) -> None:
+        views = [view | {"row_seq": seq} for seq, view in zip(shops, page_views(*shops.values()))]
+        samples.write_feed(tmp_path, APP_FUNNEL, views, part=str(min(shops)))
+        load.warehouse_load(spark, str(tmp_path), warehouse.root)
+
+    samples.write_feed(tmp_path, CHAT_ORDERS, [ORDER])
+    deliver({10: "a", 20: "b"})
+    deliver({5: "c", 30: "d"})
+    assert numbered_shops(warehouse) == list(enumerate("abcd"))
+    with pytest.raises(ChangedExportError, match="app_funnel"):
+        deliver({15: "e"})
+
+
+def test_cumulative_tables_resume_from_an_inherited_checkpoint(spark, tmp_path, warehouse):
+    samples.write_feed(tmp_path, CHAT_ORDERS, [ORDER])
+    samples.write_checkpoints(tmp_path, {"app_funnel": "0", "wa_funnel": "7"})
+    inherited = inherited_checkpoints(spark, str(tmp_path))
+    for arrival, shops in ((samples.JANUARY, "abc"), (samples.FEBRUARY, "abcd")):
+        origins = ({"row_seq": 10 * len(shops) + n, "arrived_at": arrival} for n in range(9))
+        views = [view | origin for view, origin in zip(page_views(*shops), origins)]
+        samples.write_feed(tmp_path, APP_FUNNEL, views, part=shops)
+        exports = open_exports(spark, str(tmp_path))
+        summary = load.load_cumulative_exports(warehouse, exports, inherited)
+    assert numbered_shops(warehouse) == list(enumerate("abcd"))[1:]
+    saved = summary.select("table_name", "saved_row_id").dropna()
+    assert_same_rows(saved, [("fact_funnel", 3), ("fact_funnel_wa", 7)])
+    report = read_report(warehouse, "run-000002").where("table_name = 'fact_funnel'")
+    assert_same_rows(report["figure", "amount"], [("rows", 1.0), ("action", 1.0), ("clean_events", 4.0)])
+
+
+def test_every_campaign_is_reported_at_any_log_level(spark, tmp_path, warehouse):
+    names = [f"offer{number}" for number in range(60)]
+    samples.write_feed(tmp_path, CAMPAIGN_REPORTS, [{"source_file": f"{n}_report.csv"} for n in names])
+    fact_campaigns(spark, str(tmp_path), warehouse.root)
+    reported = warehouse.read(REPORT_TABLE).where("figure = 'campaign_name'")
+    assert_same_rows(reported["subject", "amount"], [(name, 1.0) for name in names])
+
+
+def test_jobs_share_a_warehouse_without_losing_a_row_or_column(spark, tmp_path, warehouse):
+    data_dir, elsewhere = str(tmp_path), tmp_path / "elsewhere"
+    samples.write_feed(tmp_path, CHAT_ORDERS, [ORDER])
+    views = pa.Table.from_pylist(samples.feed_rows(page_views("a", "shop_id")))
+    for name in ("customer_number", "Device", "Action"):
+        views = views.append_column(name, pa.array([f"own {name}"] * 2))
+    pq.write_table(views, tmp_path / "app_funnel.parquet")
+    wider = b"Action,Timestamp,Customer Number,Shop ID,device,a.b\nPDP,2026-01-05,,b,lower,dotted"
+    orders = samples.csv_bytes(CHAT_ORDERS, [ORDER | {"pos_order_id": "GFFW2", "provider_id": "S2"}])
+    samples.write_uploads(tmp_path, "inbox_files", [("data.csv", orders), ("funnelanalysis.csv", wider)])
+    samples.write_feed(elsewhere, CHAT_ORDERS, [ORDER | {"pos_order_id": "GFFW3"}])
+    later = [view | {"source_file": "later.csv"} for view in page_views("a", "b", "shop_id", "c")]
+    samples.write_feed(elsewhere, APP_FUNNEL, later)
+
+    for job in (load.warehouse_load, load.warehouse_load_from_inbox, funnel_reject_counts):
+        job(spark, data_dir, warehouse.root)
+    for job in (platform_daily_late_refresh, incremental.funnel_checkpoint_advance, funnel_reject_counts):
+        job(spark, str(elsewhere), warehouse.root)
+    assert incremental.app_funnel_incremental_load(spark, str(elsewhere), warehouse.root).isEmpty()
+
+    events = warehouse.read("fact_funnel")
+    extra = (extra_column(events, header) for header in ("Device", "Action", "device", "a.b"))
+    assert_same_rows(
+        events.select("row_id", "shop_id", "action", *extra),
+        [
+            (0, "a", "PDP", "own Device", "own Action", None, None),
+            (1, "b", "PDP", None, None, "lower", "dotted"),
+            (2, "c", "PDP", None, None, None, None),
+        ],
+    )
+    assert warehouse.read("agg_platform_daily").first().order_count == 3
+    assert warehouse.read("dim_restaurants").count() == 2
+    quarantined = warehouse.read(QUARANTINE_TABLE).select("source_file", "garbage_pdp", "bad_time")
+    assert_same_rows(quarantined, [("january_report.csv", True, False), ("later.csv", True, False)])

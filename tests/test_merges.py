@@ -7,10 +7,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import exports
 from tiffinlake.plans import merges, replays_sql
 from tiffinlake.plans.inbox import ARCHIVE_LEDGER, ARCHIVE_TABLE, archive_new_files
+from tiffinlake.plans.refresh import refresh_aggregate
 from tiffinlake.plans.replays import DEFAULT_CUTOFFS, split_by_arrival
 from tiffinlake.sources.exports import open_exports
 from tiffinlake.sources.feeds import CHAT_ORDERS
 from tiffinlake.sources.uploads import read_uploads
+from tiffinlake.star.tables import AGG_PLATFORM_DAILY
 from tiffinlake.storage.ledger import Ledger
 
 
@@ -38,16 +40,27 @@ def test_a_late_order_refreshes_its_own_date_only(spark, warehouse):
     def deliver(run: int, days: dict[str, str]) -> None:
         lines = [{"pos_order_id": order, "created": day} for order, day in days.items()]
         merges.append_new_orders(warehouse, exports(spark, {CHAT_ORDERS: lines}), run)
-        merges.refresh_platform_daily(warehouse, run)
+        refresh_aggregate(warehouse, AGG_PLATFORM_DAILY)
 
     deliver(1, {"A": "2026-01-05", "B": "2026-01-06", "C": "2026-01-12"})
-    other_week = warehouse.parts(merges.REFRESHED_DAILY_TABLE)["2026-01-12"]
+    other_week = warehouse.parts(AGG_PLATFORM_DAILY.name)[".2026-01-12"]
     for _ in range(2):
         deliver(2, {"C": "2026-01-12", "D": "2026-01-05"})
-    figures = warehouse.read(merges.REFRESHED_DAILY_TABLE)
-    daily = figures.select(F.day("order_date"), "order_count", "last_run")
-    assert_same_rows(daily, [(5, 2, 2), (6, 1, 1), (12, 1, 1)])
-    assert warehouse.parts(merges.REFRESHED_DAILY_TABLE)["2026-01-12"] == other_week
+    daily = warehouse.read(AGG_PLATFORM_DAILY.name).select(F.day("order_date"), "order_count")
+    assert_same_rows(daily, [(5, 2), (6, 1), (12, 1)])
+    assert warehouse.parts(AGG_PLATFORM_DAILY.name)[".2026-01-12"] == other_week
+
+
+def test_a_merge_rewrites_only_the_parts_that_hold_its_keys(spark, warehouse):
+    def deliver(seq: int, order: str, status: str) -> set[str]:
+        line = {"row_seq": seq, "pos_order_id": order, "ondc_status": status}
+        merges.merge_order_statuses(warehouse, exports(spark, {CHAT_ORDERS: [line]}))
+        return set(warehouse.parts(merges.ORDER_STATUS_TABLE).values())
+
+    first, second = deliver(1, "A", "accepted"), deliver(2, "B", "accepted")
+    assert deliver(3, "B", "completed") & second == first
+    statuses = warehouse.read(merges.ORDER_STATUS_TABLE).select("order_id", "current_status")
+    assert_same_rows(statuses, [("A", "Accepted"), ("B", "Completed")])
 
 
 def test_the_ledger_does_not_depend_on_where_runs_are_cut(spark, warehouse, awkward_dir):

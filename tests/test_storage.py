@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import frame, write_checkpoints
+from tiffinlake.plans.compaction import compact, compaction_steps
 from tiffinlake.session import run_together
+from tiffinlake.star.tables import APPEND, Table
 from tiffinlake.storage import checkpoints, scratch
+from tiffinlake.storage.sections import SectionedTable, week_label
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.storage.weekly import WeeklyTable
 
 MONDAY, NEXT_MONDAY = date(2026, 1, 5), date(2026, 1, 12)
 
@@ -58,16 +60,45 @@ def test_an_unknown_table_needs_a_schema(warehouse):
 
 def test_an_upsert_rewrites_only_its_weeks_and_can_empty_one(spark, warehouse):
     schema = "key string, day date"
-    table = WeeklyTable(warehouse, "dated", "day")
+    table = SectionedTable(warehouse, "dated", week_label("day"))
     table.upsert(frame(spark, [("a", MONDAY), ("b", NEXT_MONDAY), ("c", None)], schema), ["key"])
-    untouched = warehouse.parts("dated")["undated"]
+    untouched = warehouse.parts("dated")[".undated"]
 
     moved = frame(spark, [("a", NEXT_MONDAY)], schema)
     for _ in range(2):
-        table.upsert(moved, ["key"], weeks=[str(MONDAY), str(NEXT_MONDAY)])
+        table.upsert(moved, ["key"], sections=[str(MONDAY), str(NEXT_MONDAY)])
     stored = Warehouse(spark, warehouse.root).read("dated")
     assert_same_rows(stored, [("a", NEXT_MONDAY), ("b", NEXT_MONDAY), ("c", None)])
-    assert warehouse.parts("dated")["undated"] == untouched
+    assert warehouse.parts("dated")[".undated"] == untouched
+
+
+def test_a_table_gains_columns_and_loses_none(spark, warehouse):
+    for row, schema in (((1,), "id long"), ((2, "b"), "id long, note string"), ((3,), "id long")):
+        warehouse.append("numbers", frame(spark, [row], schema))
+    stored = Warehouse(spark, warehouse.root).read("numbers")
+    assert_same_rows(stored, [(1, None), (2, "b"), (3, None)])
+
+
+def test_compaction_keeps_every_row_at_every_step_and_spares_an_open_load(spark, warehouse):
+    fact, schema = Table("dated", APPEND, dated_by="day"), "load string, day date"
+    days = {"a": [MONDAY, None], "b": [MONDAY, NEXT_MONDAY], "c": [NEXT_MONDAY], "d": [MONDAY]}
+    loads = {load: [(load, day) for day in own] for load, own in days.items()}
+    everything = [row for rows in loads.values() for row in rows]
+    for load, rows in loads.items():
+        fact.store(warehouse, frame(spark, rows, schema), load)
+
+    for _ in compaction_steps(warehouse, fact, loads_per_step=2):
+        assert_same_rows(warehouse.read("dated"), everything)
+    assert set(warehouse.parts("dated")) == {"d", f".{MONDAY}", f".{NEXT_MONDAY}", ".undated"}
+    assert_same_rows(fact.by_week(warehouse).read([str(NEXT_MONDAY)]), everything[3:5])
+    for load in "cd":
+        fact.store(warehouse, frame(spark, loads[load], schema), load)
+
+    compact(warehouse, fact, newest_too=True)
+    compacted = warehouse.parts("dated")
+    compact(warehouse, fact, newest_too=True)
+    assert warehouse.parts("dated") == compacted and len(compacted) == 3
+    assert_same_rows(warehouse.read("dated"), everything)
 
 
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark, tmp_path):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, sql_rows
+from tests.plain_files import drop
 from tests.samples import awkward_rows, csv_bytes, write_feed
 from tiffinlake.plans import tables_sql
+from tiffinlake.plans.intake import upload_outcomes
 from tiffinlake.plans.tables import dim_restaurants
-from tiffinlake.sources.drop_folder import stream_drop_folder
 from tiffinlake.sources.exports import stream_exports
 from tiffinlake.sources.feeds import (
     APP_FUNNEL,
@@ -21,7 +22,7 @@ from tiffinlake.sources.feeds import (
 )
 from tiffinlake.storage.folders import FileSystem
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.streaming import conversions, events, orders
+from tiffinlake.streaming import conversions, events, files, orders
 
 
 @pytest.fixture
@@ -43,10 +44,10 @@ def catch_up(spark, landing, warehouse):
 @pytest.fixture
 def consume(landing, catch_up, monkeypatch):
     """Feed a job in three batches. The second fails once, right after its first write."""
-    publish = FileSystem.touch
+    publish = FileSystem.create_text
 
-    def publish_and_fail(files: FileSystem, marker: str) -> None:
-        publish(files, marker)
+    def publish_and_fail(files: FileSystem, marker: str, content: str) -> None:
+        publish(files, marker, content)
         raise RuntimeError("planned failure")
 
     def run(job, *feeds) -> None:
@@ -55,7 +56,7 @@ def consume(landing, catch_up, monkeypatch):
                 write_feed(landing, feed, awkward_rows(feed, 600)[batch::3], part=str(batch))
             if batch == 1:
                 with monkeypatch.context() as patched:
-                    patched.setattr(FileSystem, "touch", publish_and_fail)
+                    patched.setattr(FileSystem, "create_text", publish_and_fail)
                     with pytest.raises(StreamingQueryException, match="planned failure"):
                         catch_up(job)
             catch_up(job)
@@ -90,6 +91,8 @@ def test_platform_daily(consume, landing, warehouse):
     consume(orders.track_platform_daily, CHAT_ORDERS, APP_ORDERS)
     expected = sql_rows(landing, tables_sql.AGG_PLATFORM_DAILY)
     assert_same_rows(warehouse.read(orders.LIVE_PLATFORM_DAILY), expected)
+    settings = Path(warehouse.root, "_streams", orders.LIVE_PLATFORM_DAILY, "offsets", "0")
+    assert "RocksDBStateStoreProvider" in settings.read_text()
 
 
 def test_a_day_disappears_when_its_only_order_moves_away(catch_up, landing, warehouse):
@@ -124,13 +127,38 @@ def test_a_match_across_weeks_is_found_whichever_side_is_late(catch_up, landing,
     assert warehouse.read(conversions.LIVE_CONVERSIONS).first().order_times == 1
 
 
-def test_dropped_csv_files_are_streamed_once(spark, landing, warehouse):
-    landing.mkdir()
+def test_a_batch_leaves_the_conversions_of_other_campaigns_alone(catch_up, landing, warehouse):
+    def convert(campaign: str, phone: str) -> set[str]:
+        read = {"campaign_id": campaign, "mobile_number": phone, "read_time": "2026-01-05"}
+        order = {"event_action": "ORDER", "customer_number": phone, "event_time": "2026-01-05"}
+        write_feed(landing, CAMPAIGN_REPORTS, [read], part=campaign)
+        write_feed(landing, CHAT_FUNNEL, [order], part=campaign)
+        catch_up(conversions.track_campaign_conversions)
+        return set(warehouse.parts(conversions.LIVE_CONVERSIONS).values())
+
+    # The phones are made up for the test.
+    assert set() < convert("C1", "5550100200") < convert("C2", "5550100201")
+
+
+def test_dropped_files_are_stored_once_and_corrected_ones_replace_them(landing, warehouse):
+    def views(*shops: str) -> bytes:
+        view = {"event_action": "PDP", "event_time": "2026-01-05 10:00:00,5"}
+        return csv_bytes(APP_FUNNEL, [view | {"shop_id": shop} for shop in shops])
+
+    def stored_shops() -> str:
+        files.watch_drop_folder(warehouse, str(landing)).awaitTermination()
+        stored = warehouse.read(events.LIVE_APP_EVENTS).select("row_seq", "shop_id").collect()
+        assert len(dict(stored)) == len(stored)
+        return "".join(shop for _, shop in sorted(stored))
+
     # The broken file is made up for the test.
-    (landing / "funnelanalysis_cut.csv").write_bytes(b'"cut off')
-    for shop in ("S1", "S2"):
-        event = {"event_action": "PDP", "event_time": "2026-01-05 10:00:00,5", "shop_id": shop}
-        (landing / f"funnelanalysis {shop}.csv").write_bytes(csv_bytes(APP_FUNNEL, [event]))
-        streams = stream_drop_folder(spark, str(landing))
-        events.ingest_app_events(streams, warehouse).awaitTermination()
-    assert_same_rows(warehouse.read(events.LIVE_APP_EVENTS).select("shop_id"), [("S1",), ("S2",)])
+    drop(landing, "funnelanalysis_cut.csv", b'"cut off', second=0)
+    drop(landing, "funnelanalysis 1.csv", views("a", "b"), second=0)
+    drop(landing, "funnelanalysis 2.csv", views("c", "d"), second=0)
+    assert stored_shops() == "abcd"
+    drop(landing, "funnelanalysis_cut.csv", views("e"), second=1)
+    drop(landing, "funnelanalysis 1.csv", views("f"), second=2)
+    assert stored_shops() == stored_shops() == "cdef"
+    outcomes = upload_outcomes(warehouse, files.LIVE).select("outcome", "stored_records")
+    current = [("current", 2), ("current", 1), ("current", 1)]
+    assert_same_rows(outcomes, [("rejected", 0), ("replaced", 0), *current])

@@ -3,20 +3,20 @@
 import csv
 import io
 import random
+import re
+import zipfile
 from datetime import date, datetime
-from fnmatch import fnmatchcase
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.plain_files import python_lines, read_by_python, write_as_exports
 from tests.samples import (
     NBSP,
     PIZZA,
     awkward_rows,
     frame,
     workbook_bytes,
-    write_feed,
     write_uploads,
 )
 from tiffinlake.functions.text import MISSING_TOKENS
@@ -27,6 +27,7 @@ from tiffinlake.plans.tables import fact_campaigns_workbooks
 from tiffinlake.sources import feeds
 from tiffinlake.sources.csv_text import csv_lines
 from tiffinlake.sources.workbooks import workbook_lines
+from tiffinlake.storage.ledger import REJECTED_TABLE
 
 READERS = {
     feeds.CHAT_ORDERS: inbox.read_chat_order_files,
@@ -39,36 +40,10 @@ EVENT_HEADER = b"Action,Timestamp,Customer Number,Shop ID"
 REPORT_HEADER = list(feeds.CAMPAIGN_REPORTS.headers)
 
 
-def python_lines(content: bytes) -> list[list[str]] | None:
-    try:
-        text = io.StringIO(content.decode("utf-8-sig"), newline="")
-        return [line for line in csv.reader(text, strict=True) if line]
-    except (UnicodeDecodeError, csv.Error):
-        return None
-
-
-def read_by_python(data_dir: str) -> list[dict]:
-    """Each upload with its feed, status and records, by the standard library's CSV reader."""
-    uploads = pq.read_table(f"{data_dir}/inbox_files.parquet").sort_by("upload_seq").to_pylist()
-    for upload in uploads:
-        fitting = (f for f in feeds.MAIN_FEEDS if fnmatchcase(upload["file_name"], f.file_pattern))
-        feed, lines = next(fitting, None), python_lines(upload["file_bytes"])
-        upload.update(feed=feed, missing=None, records=None)
-        if feed is None:
-            upload["status"] = "ignored"
-        elif not lines or max(map(len, lines)) > len(lines[0]):
-            upload["status"] = "unreadable"
-        else:
-            header = [title.strip() for title in lines[0]]
-            upload["missing"] = "|".join(t for t in feed.headers if t not in header) or None
-            upload["status"] = "missing_columns" if upload["missing"] else "ok"
-        if upload["status"] == "ok":
-            leftmost = (dict(reversed(list(zip(header, line)))) for line in lines[1:])
-            upload["records"] = [
-                {title: value for title, value in record.items() if value not in MISSING_TOKENS}
-                for record in leftmost
-            ]
-    return uploads
+def campaign_name(file_name: str) -> str:
+    for ending in (".csv", "_xlsx_-_report", "_-_report", "_report"):
+        file_name = file_name.removesuffix(ending)
+    return re.sub("_+", "_", file_name).strip("_")
 
 
 def uneven_file(feed: feeds.Feed, seed: int) -> bytes:
@@ -145,6 +120,7 @@ def test_records_are_read_by_header(spark, data_dir, feed):
     for upload in read_by_python(data_dir):
         for number, record in enumerate(upload["records"] or [], start=1):
             row = [upload["upload_seq"], number, upload["file_name"]]
+            row += [campaign_name(upload["file_name"])] * (feed is feeds.CAMPAIGN_REPORTS)
             row += map(record.get, feed.headers)
             if feed.keeps_extra_cells:
                 extra = sorted(record.keys() - feed.headers.keys())
@@ -152,23 +128,17 @@ def test_records_are_read_by_header(spark, data_dir, feed):
             if upload["feed"] == feed:
                 expected.append(row)
     assert expected
-    assert_same_rows(READERS[feed](spark, data_dir).drop("campaign_name"), expected)
+    assert_same_rows(READERS[feed](spark, data_dir), expected)
 
 
 def test_loading_uploads_equals_loading_their_records(spark, data_dir, tmp_path, warehouse):
     uploads = read_by_python(data_dir)
-    for feed in feeds.MAIN_FEEDS:
-        rows = (
-            {name: record.get(title) for title, name in feed.headers.items()}
-            | {"source_file": upload["file_name"]}
-            for upload in uploads
-            if upload["feed"] == feed
-            for record in upload["records"] or []
-        )
-        write_feed(tmp_path, feed, rows)
     summary = warehouse_load_from_inbox(spark, data_dir, warehouse.root)
-    assert_matches_sql(summary, str(tmp_path), WAREHOUSE_LOAD)
-    assert not warehouse.read("fact_funnel").where("size(extra_cells) > 0").isEmpty()
+    assert_matches_sql(summary, write_as_exports(tmp_path, uploads), WAREHOUSE_LOAD)
+    of_app = (upload["records"] or [] for upload in uploads if upload["feed"] is feeds.APP_FUNNEL)
+    extra = {title for records in of_app for record in records for title in record}
+    extra -= feeds.APP_FUNNEL.headers.keys()
+    assert extra and extra <= set(warehouse.read("fact_funnel").columns)
 
 
 def test_an_absent_feed_has_no_rows_and_bad_files_are_reported(spark, tmp_path, caplog):
@@ -194,8 +164,9 @@ def test_workbook_cells_become_the_text_they_stand_for(spark, shared):
     ]
 
 
-def test_damage_anywhere_in_a_workbook_never_fails_the_job(spark):
-    sound = workbook_bytes([REPORT_HEADER, ["C1"]], shared=True)
+@pytest.mark.parametrize("packing", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_anywhere_in_a_workbook_never_fails_the_job(spark, packing):
+    sound = workbook_bytes([REPORT_HEADER, ["C1"]], shared=True, packing=packing)
     damaged = [sound[:at] + b"\xfe" + sound[at + 1 :] for at in range(len(sound))]
     results = frame(spark, zip(damaged), "content binary").select(workbook_lines("content"))
     assert {lines and lines[1][0] for (lines,) in results.collect()} == {None, "C1"}
@@ -214,4 +185,19 @@ def test_broken_workbooks_are_reported_and_affect_no_other(spark, tmp_path, capl
     receipts = (datetime(2026, 1, 5, 12), None, datetime(2026, 1, 6, 9), 1, 0, 1, "Read")
     expected = ("lunch_club", "C1", "5550100200", *scheduled, *receipts, "Yes")
     assert_same_rows(fact_campaigns_workbooks(spark, data_dir).drop("loaded_at"), [expected] * 2)
-    assert "skipping 3 unusable files" in caplog.text
+    assert caplog.text.count("skipping") == 3
+
+    findings = [("campaign_workbooks", "ok", None, 1)] * 2 + [(None, "ignored", None, None)] * 2
+    findings += [("campaign_workbooks", "unreadable", None, None)] * 2
+    findings += [("campaign_workbooks", "missing_columns", "Campaign Id", None)]
+    listed = [(seq, name, *found) for seq, ((name, _), found) in enumerate(zip(files, findings))]
+    assert_same_rows(inbox.workbook_validation(spark, data_dir), listed)
+
+
+def test_every_skipped_file_is_recorded_once(spark, tmp_path, warehouse):
+    files = [(f"bad_{number}_report.csv", b'"cut off') for number in range(30)]
+    data_dir = write_uploads(tmp_path, "inbox_files", files)
+    for _ in range(2):
+        inbox.read_campaign_files(spark, data_dir, warehouse.root)
+    recorded = warehouse.read(REJECTED_TABLE).select("file_name", "status")
+    assert_same_rows(recorded, [(name, "unreadable") for name, _ in files])

@@ -8,19 +8,25 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffinlake import learning, plans, reports
 from tiffinlake.editions import EDITIONS, STANDARD
-from tiffinlake.plans.load import load_drop_folder, load_exports, warehouse_load
+from tiffinlake.plans.compaction import compact
+from tiffinlake.plans.ingest import ingest_folder
+from tiffinlake.plans.load import load_cumulative_exports, load_drop_folder, warehouse_load
 from tiffinlake.plans.publish import publish, summarize_database
 from tiffinlake.session import build_session
-from tiffinlake.sources.csv_exports import open_csv_exports
-from tiffinlake.sources.drop_folder import stream_drop_folder
-from tiffinlake.sources.exports import stream_exports
+from tiffinlake.sources.exports import open_exports, stream_exports
+from tiffinlake.star.tables import FACTS
+from tiffinlake.storage.checkpoints import inherited_checkpoints
 from tiffinlake.storage.database import Database, session_jdbc_options
 from tiffinlake.storage.warehouse import Warehouse
 from tiffinlake.streaming import conversions, events, orders
+from tiffinlake.streaming.files import watch_drop_folder
 
+DROP_FOLDER = "drop-folder"
+COMPACTABLE = {table.name: table for table in (*FACTS, *events.LIVE_FACTS)}
 STREAMS = {
     "app-events": events.ingest_app_events,
     "chat-events": events.ingest_chat_events,
@@ -57,24 +63,43 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _load(args: argparse.Namespace) -> None:
     edition = EDITIONS[args.edition]
-    if args.kind != "drop-folder" and (args.first_file_only or args.cumulative_funnels):
-        raise SystemExit("--first-file-only and --cumulative-funnels need --from drop-folder")
-    if args.kind == "csv" and edition.campaign_feed.is_workbook:
-        raise SystemExit("workbooks are loaded from tables or from a drop folder")
+    if args.kind == "tables" and args.first_file_only:
+        raise SystemExit("--first-file-only needs --from drop-folder")
+    if args.kind == "tables" and args.cumulative_funnels and edition.campaign_feed.is_workbook:
+        raise SystemExit("with workbooks, --cumulative-funnels needs --from drop-folder")
+    if args.checkpoints and not args.cumulative_funnels:
+        raise SystemExit("--checkpoints needs --cumulative-funnels")
 
-    warehouse = Warehouse(build_session(), args.warehouse)
-    if args.kind == "tables":
-        summary = warehouse_load(warehouse.spark, args.source, args.warehouse, edition)
-    elif args.kind == "csv":
-        exports = open_csv_exports(warehouse.spark, args.source, edition.feeds)
-        summary = load_exports(warehouse, exports, edition)
-    else:
+    spark = build_session()
+    warehouse, inherited = Warehouse(spark, args.warehouse), None
+    if args.cumulative_funnels:
+        inherited = inherited_checkpoints(spark, args.checkpoints or args.source)
+    if args.kind != "tables":
         summary = load_drop_folder(
-            warehouse, args.source, edition, args.first_file_only, args.cumulative_funnels
+            warehouse,
+            args.source,
+            edition,
+            first_file_only=args.first_file_only,
+            cumulative_funnels=args.cumulative_funnels,
+            inherited=inherited,
         )
+    elif args.cumulative_funnels:
+        exports = open_exports(spark, args.source)
+        summary = load_cumulative_exports(warehouse, exports, inherited, edition)
+    else:
+        summary = warehouse_load(spark, args.source, args.warehouse, edition)
     _show_summary(summary)
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    profile = ingest_folder(Warehouse(build_session(), args.warehouse), args.source)
+    profile.groupBy("feed", "status").agg(F.count_distinct("upload_seq").alias("files")).show()
+
+
+def _compact(args: argparse.Namespace) -> None:
+    compact(Warehouse(build_session(), args.warehouse), COMPACTABLE[args.table], args.newest_too)
+
+
 def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
@@ -88,10 +113,13 @@ def _show_summary(summary: DataFrame) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    spark = build_session()
-    read = stream_exports if args.kind == "tables" else stream_drop_folder
-    streams = read(spark, args.source, args.max_bytes_per_batch)
-    STREAMS[args.job](streams, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if args.job == DROP_FOLDER:
+        running = watch_drop_folder(warehouse, args.source, args.every, args.max_bytes_per_batch)
+    else:
+        streams = stream_exports(warehouse.spark, args.source, args.max_bytes_per_batch)
+        running = STREAMS[args.job](streams, warehouse, args.every)
+    running.awaitTermination()
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -125,21 +153,30 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load new raw data into the warehouse")
     load.add_argument("source", help="the folder of the raw data")
     load.add_argument("--warehouse", required=True)
-    kinds = ["tables", "csv", "drop-folder"]
+    kinds = ["tables", "csv", DROP_FOLDER]
     load.add_argument("--from", dest="kind", choices=kinds, default="tables")
     load.add_argument("--edition", choices=EDITIONS, default=STANDARD.name)
     load.add_argument("--first-file-only", action="store_true", help="one file per feed and run")
     load.add_argument("--cumulative-funnels", action="store_true", help="files repeat old events")
+    load.add_argument("--checkpoints", help="the folder of load_checkpoints; by default, the source")
+
+    ingest = command("ingest", _ingest, "store a folder of CSV files as raw tables")
+    ingest.add_argument("source", help="the folder of the files")
+    ingest.add_argument("--warehouse", required=True)
+
+    merge = command("compact", _compact, "merge the appends of a fact into one part per week")
+    merge.add_argument("table", choices=COMPACTABLE)
+    merge.add_argument("--warehouse", required=True)
+    merge.add_argument("--newest-too", action="store_true", help="no job will repeat its last load")
 
     export = command("publish", _publish, "copy the warehouse to the JDBC database")
     export.add_argument("--warehouse", required=True)
     export.add_argument("--edition", choices=EDITIONS, default=STANDARD.name)
 
     stream = command("stream", _stream, "keep a live table current as files arrive")
-    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("job", choices=[*STREAMS, DROP_FOLDER])
     stream.add_argument("source", help="the folder that files arrive in")
     stream.add_argument("--warehouse", required=True)
-    stream.add_argument("--from", dest="kind", choices=["tables", "drop-folder"], default="tables")
     stream.add_argument("--every", help='such as "10 minutes"; by default, catch up and stop')
     stream.add_argument("--max-bytes-per-batch", type=int)
 

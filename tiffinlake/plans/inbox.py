@@ -1,4 +1,7 @@
-"""Jobs on the uploaded files: check them, read them by feed, and retire them."""
+"""Jobs on the uploaded files: check them, read them by feed, and retire them.
+
+A reader enters every file that it has to skip in the warehouse's table `rejected_files`.
+"""
 
 import logging
 
@@ -20,7 +23,7 @@ from tiffinlake.sources.feeds import (
     MAIN_FEEDS,
     Feed,
 )
-from tiffinlake.storage.ledger import FILE_VERSION, Ledger
+from tiffinlake.storage.ledger import FILE_VERSION, Ledger, record_rejected_files
 from tiffinlake.storage.scratch import materialize
 from tiffinlake.storage.warehouse import Warehouse
 
@@ -67,32 +70,42 @@ def inbox_first_file_only(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_chat_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_chat_order_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The records of all usable chat order files, as text in the declared columns."""
-    return _read_feed(spark, data_dir, CHAT_ORDERS)
+    return _read_feed(Warehouse(spark, warehouse_dir), data_dir, CHAT_ORDERS)
 
 
-def read_app_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_app_order_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The records of all usable app order files, as text in the declared columns."""
-    return _read_feed(spark, data_dir, APP_ORDERS)
+    return _read_feed(Warehouse(spark, warehouse_dir), data_dir, APP_ORDERS)
 
 
-def read_app_funnel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_app_funnel_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The records of all usable app event files, with further cells as `header=value|...`."""
     entries = F.sort_array(F.map_entries("extra_cells"))
     written = F.transform(entries, lambda entry: F.concat_ws("=", entry.key, entry.value))
-    records = _read_feed(spark, data_dir, APP_FUNNEL)
+    records = _read_feed(Warehouse(spark, warehouse_dir), data_dir, APP_FUNNEL)
     return records.withColumn("extra_cells", non_empty(F.array_join(written, "|")))
 
 
-def read_wa_funnel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_wa_funnel_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The records of all usable chat event files, as text in the declared columns."""
-    return _read_feed(spark, data_dir, CHAT_FUNNEL)
+    return _read_feed(Warehouse(spark, warehouse_dir), data_dir, CHAT_FUNNEL)
 
 
-def read_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_campaign_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The records of all usable campaign reports, each with the campaign its file is named for."""
-    return _read_feed(spark, data_dir, CAMPAIGN_REPORTS).select(
+    return _read_feed(Warehouse(spark, warehouse_dir), data_dir, CAMPAIGN_REPORTS).select(
         "upload_seq",
         "record_no",
         "file_name",
@@ -120,8 +133,9 @@ def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.route(uploads.read_uploads(spark, data_dir), MAIN_FEEDS)
 
 
-def _read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    files = uploads.decode_and_report(_routed(spark, data_dir), [feed])
+def _read_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
+    files = uploads.decode_once(_routed(warehouse.spark, data_dir), [feed])
+    record_rejected_files(warehouse, uploads.unusable(files))
     if feed.required and uploads.usable(files, feed).isEmpty():
         log.warning("no usable %s was delivered", feed.file_pattern)
     records = uploads.records_of(files, feed, "upload_seq", "file_name")

@@ -1,15 +1,17 @@
-"""Funnel loads from cumulative exports, which repeat all earlier events before the new ones."""
+"""Funnel loads that resume from a checkpoint, mostly from exports that repeat earlier events."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import MASTER_LIST_EDITION, STANDARD
-from tiffinlake.functions.numbers import total
 from tiffinlake.operators.rows import union_all
+from tiffinlake.session import run_together
 from tiffinlake.sources.exports import open_exports
-from tiffinlake.star.events import numbered
+from tiffinlake.star.events import clean_app_events, numbered
 from tiffinlake.star.tables import FACT_APP_EVENTS, FACT_CHAT_EVENTS, Table
 from tiffinlake.star.views import RawStar
 from tiffinlake.storage.checkpoints import (
@@ -18,19 +20,18 @@ from tiffinlake.storage.checkpoints import (
     read_checkpoints,
     save_checkpoints,
 )
-from tiffinlake.storage.scratch import materialize
 from tiffinlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-APP_CHECKPOINTS = (STANDARD.app_checkpoint, MASTER_LIST_EDITION.app_checkpoint)
-CHAT_CHECKPOINTS = (STANDARD.chat_checkpoint,)
+# Given the first `row_id` and a checkpoint, the clean events that are numbered above it.
+Numbering = Callable[[int, int], DataFrame]
 
 
 def append_beyond_checkpoint(
     warehouse: Warehouse,
     fact: Table,
-    events: DataFrame,
+    number: Numbering,
     checkpoint: str,
     inherited: DataFrame | None = None,
 ) -> DataFrame:
@@ -40,8 +41,7 @@ def append_beyond_checkpoint(
     the checkpoint is therefore superseded by the next one, not added to.
     """
     loaded = read_checkpoints(warehouse, [checkpoint], inherited)[checkpoint]
-    new_events = numbered(events, above=loaded)
-    stored = fact.store(warehouse, new_events, part=f"{checkpoint}-from-{loaded + 1}")
+    stored = fact.store(warehouse, number(0, loaded), part=f"{checkpoint}-from-{loaded + 1}")
     save_checkpoints(warehouse, checkpoint_of(checkpoint, stored))
     return stored.drop("row_seq")
 
@@ -53,7 +53,7 @@ def app_funnel_incremental_load(
     return append_beyond_checkpoint(
         Warehouse(spark, warehouse_dir),
         FACT_APP_EVENTS,
-        RawStar(open_exports(spark, data_dir)).app_events,
+        RawStar(open_exports(spark, data_dir)).numbered_app_events,
         STANDARD.app_checkpoint,
         inherited_checkpoints(spark, data_dir),
     )
@@ -66,7 +66,7 @@ def wa_funnel_incremental_load(
     appended = append_beyond_checkpoint(
         Warehouse(spark, warehouse_dir),
         FACT_CHAT_EVENTS,
-        RawStar(open_exports(spark, data_dir)).named_chat_events,
+        RawStar(open_exports(spark, data_dir)).numbered_chat_events,
         STANDARD.chat_checkpoint,
         inherited_checkpoints(spark, data_dir),
     )
@@ -78,46 +78,40 @@ def wa_funnel_incremental_load(
 def funnel_checkpoint_advance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Move each funnel checkpoint to the end of its export, and report what it moved past.
+    """Load each funnel from its checkpoint on, and report where it resumed and what it added.
 
-    No events are stored, so use it to adopt facts that were loaded by other means.
+    The master-list edition's checkpoint has a warehouse of its own, in the folder `master_list`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     star = RawStar(open_exports(spark, data_dir))
-    previous = read_checkpoints(
-        warehouse, APP_CHECKPOINTS + CHAT_CHECKPOINTS, inherited_checkpoints(spark, data_dir)
-    )
-    funnels = ((star.app_events, APP_CHECKPOINTS), (star.chat_events, CHAT_CHECKPOINTS))
-    report = materialize(
-        union_all(
-            _progress(events, {name: previous[name] for name in names}) for events, names in funnels
+    inherited = inherited_checkpoints(spark, data_dir)
+    app = FACT_APP_EVENTS, star.numbered_app_events, star.app_events.count()
+    chat = FACT_CHAT_EVENTS, star.numbered_chat_events, star.chat_events.count()
+
+    def advance(name: str, target: Warehouse, fact: Table, number: Numbering, clean: int) -> DataFrame:
+        previous = F.lit(read_checkpoints(target, [name], inherited)[name]).cast("bigint")
+        return append_beyond_checkpoint(target, fact, number, name, inherited).select(
+            F.lit(name).alias("checkpoint_name"),
+            previous.alias("previous_row_id"),
+            F.lit(clean).cast("bigint").alias("clean_rows"),
+            F.count("*").alias("new_rows"),
+            F.count_distinct("customer_contact").alias("new_row_customers"),
+            F.coalesce(F.max("row_id"), previous).alias("saved_row_id"),
         )
-    )
-    advanced = report.where(F.col("new_rows") > 0)
-    save_checkpoints(warehouse, advanced.selectExpr("checkpoint_name", "saved_row_id AS row_id"))
-    return report
-
 
-def _progress(events: DataFrame, previous: dict[str, int]) -> DataFrame:
-    """One row per checkpoint of a funnel. A phone is new if its last event is."""
-    phones = (
-        numbered(events.select("row_seq", "customer_contact"))
-        .groupBy("customer_contact")
-        .agg(F.count("*").alias("events"), F.max("row_id").alias("last_row_id"))
-    )
-    clean_rows = total("events")
-    checkpoints = []
-    for name, row_id in previous.items():
-        is_new = F.col("last_row_id") > row_id
-        start = F.lit(row_id).cast("bigint")
-        checkpoints.append(
-            F.struct(
-                F.lit(name).alias("checkpoint_name"),
-                start.alias("previous_row_id"),
-                clean_rows.alias("clean_rows"),
-                F.greatest(clean_rows - max(row_id + 1, 0), F.lit(0)).alias("new_rows"),
-                F.count_if(is_new & F.isnotnull("customer_contact")).alias("new_row_customers"),
-                F.greatest(F.max("last_row_id"), start).alias("saved_row_id"),
-            )
-        )
-    return phones.agg(F.array(*checkpoints).alias("checkpoints")).select(F.inline("checkpoints"))
+    master_list = Warehouse(spark, f"{warehouse.root}/master_list")
+    loads = [
+        partial(advance, STANDARD.app_checkpoint, warehouse, *app),
+        partial(advance, STANDARD.chat_checkpoint, warehouse, *chat),
+        partial(advance, MASTER_LIST_EDITION.app_checkpoint, master_list, *app),
+    ]
+    return union_all(run_together(spark, loads))
+
+
+def append_new_app_events(warehouse: Warehouse, raw: DataFrame, run: int) -> None:
+    """Append a delivery of only new app events with their extra columns, numbering on."""
+    name, part = STANDARD.app_checkpoint, f"delivery-{run}"
+    loaded = read_checkpoints(warehouse, [name], unfinished_run=part)[name]
+    events = numbered(clean_app_events(raw), start=loaded + 1).withColumn("load_run", F.lit(run))
+    stored = FACT_APP_EVENTS.store(warehouse, events, part)
+    save_checkpoints(warehouse, checkpoint_of(name, stored), part)

@@ -4,7 +4,8 @@ from tiffinlake.functions.cells_sql import strip
 from tiffinlake.plans.tables_sql import FACT_FUNNEL, FACT_FUNNEL_WA
 
 
-def _checkpoint(name: str) -> str:
+def saved_checkpoint(name: str) -> str:
+    """The inherited checkpoint of that name, as a scalar subquery."""
     return f"""(
         SELECT coalesce(max(TRY_CAST({strip("saved_text")} AS BIGINT)), -1) FROM load_checkpoints
         WHERE checkpoint_name = '{name}'
@@ -14,20 +15,20 @@ def _checkpoint(name: str) -> str:
 
 def _advance(name: str, fact: str) -> str:
     return f"""
-    SELECT '{name}' AS checkpoint_name, {_checkpoint(name)} AS previous_row_id,
+    SELECT '{name}' AS checkpoint_name, {saved_checkpoint(name)} AS previous_row_id,
         count(*) AS clean_rows, count(*) FILTER (is_new) AS new_rows,
         count(DISTINCT customer_contact) FILTER (is_new) AS new_row_customers,
-        coalesce(max(row_id) FILTER (is_new), {_checkpoint(name)}) AS saved_row_id
-    FROM (SELECT *, row_id > {_checkpoint(name)} AS is_new FROM ({fact}))
+        coalesce(max(row_id) FILTER (is_new), {saved_checkpoint(name)}) AS saved_row_id
+    FROM (SELECT *, row_id > {saved_checkpoint(name)} AS is_new FROM ({fact}))
     """
 
 
 APP_FUNNEL_INCREMENTAL_LOAD = f"""
-SELECT * FROM ({FACT_FUNNEL}) WHERE row_id > {_checkpoint("app_funnel")}
+SELECT * FROM ({FACT_FUNNEL}) WHERE row_id > {saved_checkpoint("app_funnel")}
 """
 
 WA_FUNNEL_INCREMENTAL_LOAD = f"""
-SELECT * FROM ({FACT_FUNNEL_WA}) WHERE row_id > {_checkpoint("wa_funnel")}
+SELECT * FROM ({FACT_FUNNEL_WA}) WHERE row_id > {saved_checkpoint("wa_funnel")}
 """
 
 FUNNEL_CHECKPOINT_ADVANCE = f"""

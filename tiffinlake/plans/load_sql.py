@@ -1,6 +1,8 @@
-"""DuckDB SQL that states the run summary of the main load."""
+"""DuckDB SQL that states the run summary and the run report of the main load."""
 
 from tiffinlake.plans import tables_sql as tables
+from tiffinlake.reports.audits_sql import WAREHOUSE_VALUE_COUNTS
+from tiffinlake.sources.feeds import MAIN_FEEDS
 
 
 def summary(orders: str, items: str, restaurants: str, with_chat_tables: bool = True) -> str:
@@ -52,3 +54,30 @@ WAREHOUSE_LOAD_LOOKUP = summary(
     tables.DIM_RESTAURANTS_LOOKUP,
     with_chat_tables=False,
 )
+
+_INPUT_ROWS = " UNION ALL ".join(
+    f"SELECT '{feed.name}', 'rows', NULL, NULL, count(*) FROM {feed.name}" for feed in MAIN_FEEDS
+)
+
+WAREHOUSE_RUN_REPORT = f"""
+SELECT table_name, 'rows' AS figure, NULL::VARCHAR AS subject, NULL::VARCHAR AS campaign_id,
+    row_count::DOUBLE AS amount
+FROM ({WAREHOUSE_LOAD}) WHERE platform = 'all'
+UNION ALL {_INPUT_ROWS}
+UNION ALL SELECT 'campaign_reports', 'files', NULL, NULL, count(DISTINCT source_file)
+FROM campaign_reports
+UNION ALL SELECT table_name, column_name, column_value, NULL, row_count
+FROM ({WAREHOUSE_VALUE_COUNTS})
+UNION ALL SELECT 'fact_order_geo', 'with_' || name, NULL, NULL, value FROM (
+    SELECT count(COLUMNS('_pincode|_address')) FROM ({tables.FACT_ORDER_GEO})
+) UNPIVOT (value FOR name IN (*))
+UNION ALL SELECT 'fact_funnel_wa', name, NULL, NULL, value FROM (
+    SELECT count(DISTINCT customer_contact) AS unique_customers,
+        count(DISTINCT restaurant_name) AS unique_restaurants
+    FROM ({tables.CHAT_EVENTS})
+) UNPIVOT (value FOR name IN (*))
+UNION ALL SELECT 'agg_campaign_performance', name, campaign_name, campaign_id, value FROM (
+    SELECT campaign_name, campaign_id, COLUMNS('_recipients|_count|_24h|conversion')::DOUBLE
+    FROM ({tables.AGG_CAMPAIGN_PERFORMANCE})
+) UNPIVOT (value FOR name IN (* EXCLUDE (campaign_name, campaign_id)))
+"""

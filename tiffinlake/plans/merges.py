@@ -4,26 +4,27 @@ Each function takes the raw rows of the delivery alone. Its write is all-or-noth
 that fails can simply be started again.
 """
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import STANDARD
 from tiffinlake.functions.labels import delivery_status, first_label, order_status, platform_of
-from tiffinlake.operators.joins import lacking_keys, old_and_new
+from tiffinlake.operators.joins import having_keys, lacking_keys, old_and_new
 from tiffinlake.operators.rows import require_values
 from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import APP_ORDERS, CHAT_ORDERS
-from tiffinlake.star.aggregates import PLATFORM_DAY, sales_by
 from tiffinlake.star.campaigns import CAMPAIGN_KEYS
 from tiffinlake.star.orders import order_rows, repeated_order_ids
 from tiffinlake.star.tables import DIM_CUSTOMERS, DIM_RESTAURANTS, FACT_ORDERS
 from tiffinlake.star.views import RawStar
 from tiffinlake.storage.scratch import materialize
+from tiffinlake.storage.sections import UNDATED, SectionedTable
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.storage.weekly import WeeklyTable
 
 ORDER_STATUS_TABLE = "order_status"
 RECEIPTS_TABLE = "campaign_receipts"
-REFRESHED_DAILY_TABLE = "platform_daily_refreshed"
 
 _RECEIPT_TIMES = ("sent_at", "delivered_at", "read_at")
 
@@ -36,26 +37,6 @@ def append_new_orders(warehouse: Warehouse, delivery: Exports, run: int) -> None
     FACT_ORDERS.store(warehouse, lacking_keys(orders, repeated, ["order_id"]))
 
 
-def refresh_platform_daily(warehouse: Warehouse, run: int) -> None:
-    """Recompute the daily platform figures of only the dates that gained orders in the run.
-
-    `first_run` and `last_run` say which runs a row's orders came from.
-    """
-    orders = warehouse.read(FACT_ORDERS.name)
-    day = F.col("order_date")
-    gained = orders.where(F.col("load_run") == run).select(day).distinct()
-    # The calendar bounds this set, and as literals the dates let the scan skip older loads.
-    dates = {row.order_date for row in gained.collect()}
-    figures = sales_by(
-        orders.where(day.isin(dates - {None}) | (day.isNull() & F.lit(None in dates))),
-        PLATFORM_DAY,
-        F.min("load_run").alias("first_run"),
-        F.max("load_run").alias("last_run"),
-    )
-    daily = WeeklyTable(warehouse, REFRESHED_DAILY_TABLE, "order_date")
-    daily.upsert(materialize(figures), ["order_date"])
-
-
 def merge_order_statuses(warehouse: Warehouse, delivery: Exports) -> None:
     """Keep the first and the latest status of each order, by its chat lines if it has any.
 
@@ -69,11 +50,10 @@ def merge_order_statuses(warehouse: Warehouse, delivery: Exports) -> None:
         F.struct("feed_rank", "row_seq", status).alias("earliest"),
         F.struct("feed_rank", newest_first, status, "source_file").alias("latest"),
     )
-    deciding = (
-        seen.unionByName(warehouse.read(ORDER_STATUS_TABLE, seen.schema))
-        .groupBy("order_id")
-        .agg(F.min("earliest").alias("earliest"), F.min("latest").alias("latest"))
-    )
+    firsts = [F.min(name).alias(name) for name in ("earliest", "latest")]
+    delivered = materialize(seen.groupBy("order_id").agg(*firsts))
+    stored = _stored_rows(warehouse, ORDER_STATUS_TABLE, delivered, ["order_id"])
+    deciding = delivered.union(stored).groupBy("order_id").agg(*firsts)
     statuses = deciding.withColumns(
         {
             "platform": platform_of("order_id", STANDARD.platform_prefixes),
@@ -83,7 +63,8 @@ def merge_order_statuses(warehouse: Warehouse, delivery: Exports) -> None:
         }
     )
     changed = (F.col("first_status") != F.col("current_status")).cast("int")
-    warehouse.replace(ORDER_STATUS_TABLE, statuses.withColumn("status_changed", changed))
+    merged = statuses.withColumn("status_changed", changed)
+    _by_delivery(warehouse, ORDER_STATUS_TABLE).replace_keys(merged, stored.select("order_id"))
 
 
 def merge_customers(warehouse: Warehouse, delivery: Exports) -> None:
@@ -127,7 +108,7 @@ def merge_campaign_receipts(warehouse: Warehouse, delivery: Exports, run: int) -
     """
     # The phone leads, because the join sorts fastest by its most varied key.
     recipient = ["mobile_number", *CAMPAIGN_KEYS]
-    delivered = (
+    delivered = materialize(
         require_values(RawStar(delivery).messages, "mobile_number")
         .groupBy(*recipient)
         .agg(
@@ -135,7 +116,7 @@ def merge_campaign_receipts(warehouse: Warehouse, delivery: Exports, run: int) -
             F.create_map(F.lit(run), F.count("*")).alias("runs"),
         )
     )
-    stored = warehouse.read(RECEIPTS_TABLE, delivered.schema)
+    stored = _stored_rows(warehouse, RECEIPTS_TABLE, delivered, recipient)
     of_both = F.map_zip_with("old.runs", "new.runs", lambda _, old, new: F.coalesce(new, old))
     merged = old_and_new(stored, delivered, recipient).select(
         *CAMPAIGN_KEYS,
@@ -147,4 +128,16 @@ def merge_campaign_receipts(warehouse: Warehouse, delivery: Exports, run: int) -
     receipts = merged.withColumns(
         {"delivery_status": delivery_status(*_RECEIPT_TIMES), "report_rows": report_rows}
     )
-    warehouse.replace(RECEIPTS_TABLE, receipts)
+    _by_delivery(warehouse, RECEIPTS_TABLE).replace_keys(receipts, stored.select(*recipient))
+
+
+def _stored_rows(
+    warehouse: Warehouse, table: str, delivered: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The stored rows of the delivery's keys; only they take part in a merge."""
+    return materialize(having_keys(warehouse.read(table, delivered.schema), delivered, keys))
+
+
+def _by_delivery(warehouse: Warehouse, table: str) -> SectionedTable:
+    """A row lies in the part of its last delivery. Updates come soon, so old parts stay as they are."""
+    return SectionedTable(warehouse, table, F.lit(UNDATED))

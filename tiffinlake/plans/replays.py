@@ -5,6 +5,7 @@ come up empty or stop half-way. `cutoffs` are the arrival dates at which a new d
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 from itertools import pairwise
 
@@ -13,21 +14,33 @@ from pyspark.sql import functions as F
 
 from tiffinlake.editions import STANDARD
 from tiffinlake.functions.labels import first_label
+from tiffinlake.functions.times import week_start
+from tiffinlake.operators.joins import lookup
 from tiffinlake.plans import merges
+from tiffinlake.plans.compaction import compact, compaction_steps
+from tiffinlake.plans.corrections import CorrectingRun
 from tiffinlake.plans.deliveries import delivery_from_exports
 from tiffinlake.plans.inbox import ARCHIVE_LEDGER, archive_new_files
-from tiffinlake.plans.load import load_exports
+from tiffinlake.plans.incremental import append_new_app_events
+from tiffinlake.plans.load import load_exports, load_files
+from tiffinlake.plans.refresh import refresh_aggregate
 from tiffinlake.plans.run import LoadRun
 from tiffinlake.sources.exports import Exports, open_exports
-from tiffinlake.sources.uploads import read_uploads
+from tiffinlake.sources.feeds import APP_FUNNEL, MAIN_FEEDS, MissingFeedError
+from tiffinlake.sources.offers import EXPORT_UPLOADS_TABLE, Offer
+from tiffinlake.sources.uploads import as_exports, decode_once, read_uploads, route
 from tiffinlake.star import tables
-from tiffinlake.star.aggregates import funnel_conversion
+from tiffinlake.star.aggregates import PLATFORM_DAY, funnel_conversion
 from tiffinlake.star.views import RawStar
 from tiffinlake.storage.ledger import Ledger
+from tiffinlake.storage.scratch import materialize
+from tiffinlake.storage.sections import distinct_labels, week_label
 from tiffinlake.storage.warehouse import Warehouse
 
 DEFAULT_CUTOFFS = (date(2026, 2, 1),)
 
+_FACTS_BEFORE_THE_STOP = (tables.FACT_ORDERS, tables.FACT_APP_EVENTS)
+
 
 def split_by_arrival(exports: Exports, cutoffs: Sequence[date]) -> dict[int, Exports]:
     """The deliveries between the ascending cutoffs, by run number from 1."""
@@ -52,14 +65,84 @@ def warehouse_load_restart(
 
     ledger = Ledger(warehouse)
     stopped = LoadRun(ledger, delivery_from_exports(ledger, exports, STANDARD.feeds))
-    stopped.store_dimensions()
-    stopped.store_facts(only=[tables.FACT_ORDERS, tables.FACT_APP_EVENTS])
+    stopped.store_dimensions_and_facts(_FACTS_BEFORE_THE_STOP)
 
     reopened = Warehouse(spark, warehouse.root)
     load_exports(reopened, exports)
     return load_exports(reopened, exports)
 
 
+def warehouse_load_from_inbox_restart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[date] = (date(2026, 3, 1),),
+) -> DataFrame:
+    """Load the history of uploads and corrections by file time, with a stop in the last load."""
+    offered = read_uploads(spark, data_dir, EXPORT_UPLOADS_TABLE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    for cutoff in cutoffs:
+        load_files(warehouse, Offer.of_uploads(offered.where(_before("modified_at", cutoff))))
+
+    with suppress(MissingFeedError):
+        if stopped := CorrectingRun.of(warehouse, Offer.of_uploads(offered)):
+            stopped.store_dimensions_and_facts(_FACTS_BEFORE_THE_STOP)
+
+    reopened = Warehouse(spark, warehouse.root)
+    load_files(reopened, Offer.of_uploads(offered))
+    return load_files(reopened, Offer.of_uploads(offered))
+
+
+def app_funnel_schema_growth(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFFS[0],
+) -> DataFrame:
+    """Append app events from the table, from wider uploaded files and from the table again."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    early, late = (part[APP_FUNNEL] for part in _deliveries(spark, data_dir, [cutoff]).values())
+    files = decode_once(route(read_uploads(spark, data_dir), MAIN_FEEDS), [APP_FUNNEL])
+    for run, raw in enumerate([early, as_exports(files, [APP_FUNNEL])[APP_FUNNEL], late], start=1):
+        append_new_app_events(warehouse, raw, run)
+    events = warehouse.read(tables.FACT_APP_EVENTS.name)
+    return events.select(
+        *("row_id", "load_run", "action", "timestamp", "shop_id", "customer_contact"),
+        tables.extra_column(events, "Device").alias("device"),
+        tables.extra_column(events, "Build No").alias("build_no"),
+    )
+
+
+def funnel_fact_compaction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Append the app events by week of arrival, compact them with a stop, and count each week."""
+    warehouse, fact = Warehouse(spark, warehouse_dir), tables.FACT_APP_EVENTS
+    exports = open_exports(spark, data_dir)
+    arrivals = exports[APP_FUNNEL].select("row_seq", week_label("arrived_at").alias("delivery"))
+    events = materialize(RawStar(exports).numbered_app_events().join(arrivals, "row_seq"))
+    deliveries = sorted(distinct_labels(events, F.array("delivery")))
+
+    def offer(weeks: Sequence[str]) -> None:
+        for week in weeks:
+            fact.store(warehouse, events.where(F.col("delivery") == week), f"delivery-{week}")
+
+    offer(deliveries)
+    half = len(deliveries) // 2 + 1
+    next(compaction_steps(warehouse, fact, newest_too=True, loads_per_step=half), None)
+    compact(Warehouse(spark, warehouse.root), fact, newest_too=True)
+    offer(deliveries[-1:])
+
+    compacted = warehouse.read(fact.name, events.drop("extra_cells").schema)
+    return compacted.groupBy(week_start("event_date").alias("week_start")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("delivery").alias("merged_deliveries"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+        F.sum("action_order").alias("control_total"),
+    )
+
+
 def orders_append_new_only(
     spark: SparkSession,
     data_dir: str,
@@ -98,14 +181,12 @@ def platform_daily_late_refresh(
     deliveries = _deliveries(spark, data_dir, cutoffs)
     for run, delivery in deliveries.items():
         merges.append_new_orders(warehouse, delivery, run)
-        merges.refresh_platform_daily(warehouse, run)
+        refresh_aggregate(warehouse, tables.AGG_PLATFORM_DAILY)
     last = max(deliveries)
-    outcomes = {"kept": F.col("last_run") < last, "new": F.col("first_run") == last}
-    return (
-        warehouse.read(merges.REFRESHED_DAILY_TABLE)
-        .withColumn("refresh_result", first_label(outcomes, "refreshed"))
-        .drop("first_run", "last_run")
-    )
+    outcomes = {"kept": F.max("load_run") < last, "new": F.min("load_run") == last}
+    days = warehouse.read(tables.FACT_ORDERS.name).groupBy(*PLATFORM_DAY)
+    results = days.agg(first_label(outcomes, "refreshed").alias("refresh_result"))
+    return lookup(warehouse.read(tables.AGG_PLATFORM_DAILY.name), results, PLATFORM_DAY)
 
 
 def order_status_upsert(
@@ -192,4 +273,8 @@ def _deliveries(spark: SparkSession, data_dir: str, cutoffs: Sequence[date]) ->
 
 
 def _arrived_before(cutoff: date) -> Column:
-    return F.col("arrived_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    return _before("arrived_at", cutoff)
+
+
+def _before(moment: str, cutoff: date) -> Column:
+    return F.col(moment) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")

@@ -4,32 +4,47 @@ from tiffinlake.plans import tables_sql as tables
 from tiffinlake.plans.load_sql import summary
 
 
-def _of_run(run: int, statement: str) -> str:
+def _of_run(run: int, statement: str, cutoff: str = "2026-02-01") -> str:
     """The statement over the rows of the first or the second delivery alone."""
-    arrived = f"arrived_at {'<' if run == 1 else '>='} TIMESTAMP '2026-02-01'"
+    arrived = f"arrived_at {'<' if run == 1 else '>='} TIMESTAMP '{cutoff}'"
     feeds = ("chat_order_lines", "app_orders", "app_funnel")
     delivered = ", ".join(f"{feed} AS (FROM {feed} WHERE {arrived})" for feed in feeds)
     return f"(WITH {delivered} SELECT *, {run} AS load_run FROM ({statement}))"
 
 
-def _unseen_orders_appended(first: str, second: str) -> str:
+def _unseen_orders_appended(first: str, second: str, cutoff: str = "2026-02-01") -> str:
     return f"""
-    SELECT * FROM {_of_run(1, first)}
+    SELECT * FROM {_of_run(1, first, cutoff)}
     UNION ALL
-    SELECT later.* FROM {_of_run(2, second)} later
-    ANTI JOIN {_of_run(1, tables.FACT_ORDERS)} earlier
+    SELECT later.* FROM {_of_run(2, second, cutoff)} later
+    ANTI JOIN {_of_run(1, tables.FACT_ORDERS, cutoff)} earlier
         ON later.order_id IS NOT DISTINCT FROM earlier.order_id
     """
 
 
+def summary_of_two_runs(cutoff: str) -> str:
+    """The run summary after loading the rows that arrived before the cutoff, and then the rest."""
+    later_orders = tables.order_fact("FROM all_restaurants")
+    return summary(
+        f"""WITH all_restaurants AS ({tables.DIM_RESTAURANTS})
+        {_unseen_orders_appended(tables.FACT_ORDERS, later_orders, cutoff)}""",
+        _unseen_orders_appended(tables.FACT_ORDER_ITEMS, tables.FACT_ORDER_ITEMS, cutoff),
+        tables.DIM_RESTAURANTS,
+    )
+
+
 _STORED_ORDERS = _unseen_orders_appended(tables.FACT_ORDERS, tables.FACT_ORDERS)
 
-WAREHOUSE_LOAD_RESTART = summary(
-    f"""WITH all_restaurants AS ({tables.DIM_RESTAURANTS})
-    {_unseen_orders_appended(tables.FACT_ORDERS, tables.order_fact("FROM all_restaurants"))}""",
-    _unseen_orders_appended(tables.FACT_ORDER_ITEMS, tables.FACT_ORDER_ITEMS),
-    tables.DIM_RESTAURANTS,
-)
+WAREHOUSE_LOAD_RESTART = summary_of_two_runs("2026-02-01")
+
+FUNNEL_FACT_COMPACTION = f"""
+SELECT date_trunc('week', event_date)::DATE AS week_start, count(*) AS row_count,
+    count(DISTINCT date_trunc('week', arrived_at)) AS merged_deliveries,
+    min(row_id) AS first_row_id, max(row_id) AS last_row_id,
+    sum(action_order)::BIGINT AS control_total
+FROM (SELECT *, row_number() OVER (ORDER BY row_seq) - 1 AS row_id FROM ({tables.APP_EVENTS}))
+JOIN (SELECT row_seq, arrived_at FROM app_funnel) USING (row_seq) GROUP BY 1
+"""
 
 ORDERS_APPEND_NEW_ONLY = f"""
 SELECT order_id, load_run, created_at, order_value, order_status, customer_contact, shop_id,

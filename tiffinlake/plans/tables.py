@@ -1,18 +1,20 @@
 """Build and store one warehouse table on its own, from the whole export tables.
 
 Facts are plainly appended, so running a fact job twice on the same input doubles its rows. Use
-`tiffinlake.plans.load` for repeated runs.
+`tiffinlake.plans.load` for repeated runs. Tables that have distributions to report add them to the
+table `load_report`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.editions import MASTER_LIST_EDITION, STANDARD, WORKBOOK_EDITION, Edition
+from tiffinlake.plans.run_report import DISTRIBUTIONS, store_report
 from tiffinlake.sources import uploads
 from tiffinlake.sources.exports import open_exports
 from tiffinlake.sources.feeds import CAMPAIGN_WORKBOOKS
 from tiffinlake.star import aggregates, campaigns, tables
-from tiffinlake.star.events import numbered
 from tiffinlake.star.views import RawStar
+from tiffinlake.storage.ledger import record_rejected_files
 from tiffinlake.storage.warehouse import Warehouse
 
 
@@ -67,7 +69,7 @@ def fact_order_geo(
 
 def fact_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the clean app events, numbered from 0 in file order."""
-    events = numbered(_star(spark, data_dir).app_events)
+    events = _star(spark, data_dir).numbered_app_events()
     return _store(tables.FACT_APP_EVENTS, events, warehouse_dir)
 
 
@@ -75,7 +77,7 @@ def fact_funnel_wa(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the clean chat events, in UTC, with restaurant names, numbered from 0."""
-    events = numbered(_star(spark, data_dir).named_chat_events)
+    events = _star(spark, data_dir).numbered_chat_events()
     return _store(tables.FACT_CHAT_EVENTS, events, warehouse_dir)
 
 
@@ -92,9 +94,11 @@ def fact_campaigns_workbooks(
     """Append one row per message of the XLSX campaign reports, skipping broken workbooks."""
     feeds = [CAMPAIGN_WORKBOOKS]
     routed = uploads.route(uploads.read_uploads(spark, data_dir, CAMPAIGN_WORKBOOKS.name), feeds)
-    reports = uploads.as_exports(uploads.decode_and_report(routed, feeds), feeds)
+    warehouse, files = Warehouse(spark, warehouse_dir), uploads.decode_once(routed, feeds)
+    record_rejected_files(warehouse, uploads.unusable(files))
+    reports = uploads.as_exports(files, feeds)
     messages = campaigns.clean_messages(reports[CAMPAIGN_WORKBOOKS], WORKBOOK_EDITION)
-    return _store(tables.FACT_CAMPAIGNS, messages, warehouse_dir)
+    return _store(tables.FACT_CAMPAIGNS, messages, warehouse.root)
 
 
 def agg_platform_daily(
@@ -143,4 +147,8 @@ def _star(spark: SparkSession, data_dir: str, edition: Edition = STANDARD) -> Ra
 
 
 def _store(table: tables.Table, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
-    return table.store(Warehouse(rows.sparkSession, warehouse_dir), rows).drop("row_seq")
+    warehouse = Warehouse(rows.sparkSession, warehouse_dir)
+    stored = table.store(warehouse, rows)
+    if table in DISTRIBUTIONS:
+        store_report(warehouse, {table: stored})
+    return stored.drop("row_seq")

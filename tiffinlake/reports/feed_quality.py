@@ -22,6 +22,8 @@ from tiffinlake.sources.feeds import (
     MASTER_LIST,
 )
 from tiffinlake.star.events import REJECT_REASONS, rejected_app_events, rejected_chat_events
+from tiffinlake.storage.scratch import materialize
+from tiffinlake.storage.sections import UNDATED, SectionedTable
 from tiffinlake.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "funnel_quarantine"
@@ -105,17 +107,20 @@ def funnel_reject_counts(
 ) -> DataFrame:
     """Set aside the funnel events that cleaning drops, and count them per file and reason.
 
-    A row counts under every reason that applies, but once in `dropped_rows`.
+    A row counts under every reason that applies, but once in `dropped_rows`. The quarantine keeps
+    the rows of files that this run does not see.
     """
     exports = open_exports(spark, data_dir)
     app, chat = (
         exports[feed].withColumn("feed", F.lit(feed.name)) for feed in (APP_FUNNEL, CHAT_FUNNEL)
     )
     rejected = union_all([rejected_app_events(app), rejected_chat_events(chat)])
-    quarantined = Warehouse(spark, warehouse_dir).append(QUARANTINE_TABLE, rejected, part="exports")
-
     file = ["feed", "source_file"]
-    raw = union_all([app, chat]).groupBy(*file).agg(F.count("*").alias("raw_rows"))
+    raw = materialize(union_all([app, chat]).groupBy(*file).agg(F.count("*").alias("raw_rows")))
+    quarantine = SectionedTable(Warehouse(spark, warehouse_dir), QUARANTINE_TABLE, F.lit(UNDATED))
+    quarantine.replace_keys(rejected, raw.select(*file))
+
+    quarantined = quarantine.read()
     dropped = quarantined.groupBy(*file).agg(
         *(F.count_if(reason).alias(reason) for reason in REJECT_REASONS),
         F.count("*").alias("dropped_rows"),

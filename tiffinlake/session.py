@@ -3,17 +3,21 @@
 import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 # These only affect speed. Results are the same in any session.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,12 +41,11 @@ def constant_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's start.
 
-    Waits for all of them, then raises the first failure.
+    Waits for all of them, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

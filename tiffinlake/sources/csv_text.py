@@ -15,6 +15,9 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _WELL_FORMED = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:[\r\n]++{_RECORD})*+\z"
 _NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}[\r\n]*+(?!\z)({_RECORD})"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A{_BYTE_ORDER_MARK}(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z'
+_REST_OF_QUOTED_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+(?=[\r\n])'
 
 
 def csv_lines(content: ColumnOrName) -> Column:
@@ -27,6 +30,16 @@ def csv_lines(content: ColumnOrName) -> Column:
     return F.when(F.is_valid_utf8(text) & text.rlike(_WELL_FORMED), F.transform(records, _fields))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that begins with a record is sound so far, but stops in a quoted field."""
+    return text.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def rest_of_quoted_record(text: Column) -> Column:
+    """For text that begins in a quoted field: the length of that record, null if it goes on."""
+    return F.length(F.regexp_substr(text, F.lit(_REST_OF_QUOTED_RECORD)))
+
+
 def _fields(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(written, _unquote)

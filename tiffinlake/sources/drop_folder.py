@@ -1,77 +1,103 @@
-"""A folder that small files are dropped into, read as uploads or as a stream."""
+"""A folder that export files are dropped into. The files are never moved or changed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffinlake.operators.joins import lookup_or_drop
-from tiffinlake.sources import uploads
-from tiffinlake.sources.exports import Exports, stream_reader
+from tiffinlake.operators.joins import lacking_keys, lookup_or_drop
+from tiffinlake.operators.numbering import with_total_before
+from tiffinlake.operators.rows import union_all
+from tiffinlake.session import constant_frame
+from tiffinlake.sources.csv_blocks import LINES_PER_BLOCK, blocks_of_lines, decode_blocks
 from tiffinlake.sources.feeds import MAIN_FEEDS, Feed
+from tiffinlake.sources.offers import Offer
+from tiffinlake.sources.workbooks import workbook_lines
 from tiffinlake.storage.scratch import materialize
 
-# Room in a sequence number for everything that shares one millisecond of modification time.
-_TIE_BITS = 21
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A file that is overwritten keeps its path, but gets another time or size.
+FILE_STATE = ("path", "modified_at", "size_bytes")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's non-empty files as uploads without their bytes, in order of time, then name."""
-    files = _as_uploads(spark.read.format("binaryFile").load(folder))
-    return in_arrival_order(files.drop("file_bytes"), "file_name")
-
-
-def with_file_bytes(listing: DataFrame, folder: str) -> DataFrame:
-    """Add `file_bytes` to some rows of a listing. Files older than all of them are not opened."""
-    listing = materialize(listing)
-    oldest = F.lit(listing.agg(F.min("millis")).first()[0]).cast("bigint")
-    files = listing.sparkSession.read.format("binaryFile").load(folder)
-    recent = _as_uploads(files.where(F.col("modificationTime") >= F.timestamp_millis(oldest)))
-    version = ["file_name", "millis"]
-    return lookup_or_drop(recent.select(*version, "file_bytes"), listing, version).drop("millis")
-
-
-def stream_drop_folder(
-    spark: SparkSession,
-    folder: str,
-    max_bytes_per_batch: int | None = None,
-    feeds: Sequence[Feed] = MAIN_FEEDS,
-) -> Exports:
-    """Each feed as a stream of the records of the usable files that are dropped in.
-
-    `row_seq` orders records by their file's time and then their place in it. Unlike in a batch
-    load, files of the very same millisecond share values. A file name is consumed only once.
-    """
 
-    def read(feed: Feed) -> DataFrame:
-        reader = stream_reader(spark, _BINARY_FILE_SCHEMA, max_bytes_per_batch).format("binaryFile")
-        files = _as_uploads(reader.option("pathGlobFilter", feed.file_pattern).load(folder))
-        decoded = uploads.decode(uploads.route(files, feeds), feeds)
-        return uploads.export_rows(decoded.withColumn("offset", _sequence_start()), feed)
+def file_state() -> list[Column]:
+    """The `FILE_STATE` of the file that a row was read from, with its time in UTC."""
+    millis = F.unix_millis("_metadata.file_modification_time")
+    return [
+        F.col("_metadata.file_path").alias("path"),
+        F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH)).alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+    ]
 
-    return Exports(read)
-
-
-def in_arrival_order(files: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Add a unique `upload_seq` to file details that have the modification time in `millis`."""
-    tie = F.row_number().over(Window.partitionBy("millis").orderBy(*tie_breakers))
-    return files.withColumn("upload_seq", _sequence_start() + tie)
-
-
-def utc_wall_clock(millis: str) -> Column:
-    """Milliseconds since 1970 as a zone-less UTC timestamp."""
-    return F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of each file in or below the folder. An empty file has no time."""
+    files = _binary_files(spark, folder)
+    with_content = materialize(files.select(*file_state()))
+    paths = files.inputFiles()
+    if len(paths) == with_content.count():
+        return with_content
 
-def _sequence_start() -> Column:
-    return F.shiftleft("millis", _TIE_BITS)
+    # Spark's scans pass over empty files, and spell the start of a path in their own way.
+    place = F.regexp_replace("path", ":/+", ":").alias("place")
+    named = constant_frame(spark, ({"path": path} for path in paths), "path string")
+    empty = lacking_keys(named.select("path", place), with_content.select(place), ["place"])
+    return union_all([with_content, empty.select("path", F.lit(0).cast("long").alias("size_bytes"))])
 
 
-def _as_uploads(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.unix_millis("modificationTime").alias("millis"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    ).withColumn("modified_at", utc_wall_clock("millis"))
+def offer_new_files(
+    folder: str,
+    listed: DataFrame,
+    known: DataFrame,
+    feeds: Sequence[Feed] = MAIN_FEEDS,
+    lines_per_block: int = LINES_PER_BLOCK,
+) -> Offer:
+    """The listed files whose state is not `known`, numbered on from those by time, then path."""
+    unseen = materialize(
+        lacking_keys(listed.distinct(), known, FILE_STATE).withColumn(
+            "millis", F.zeroifnull(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), "modified_at"))
+        )
+    )
+    taken = known.select(F.zeroifnull(F.max("upload_seq"))).first()[0]
+    moments = with_total_before(unseen.groupBy("millis").count(), "millis", F.col("count"), "before")
+    tie = F.row_number().over(Window.partitionBy("millis").orderBy("path"))
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    listing = unseen.join(moments, "millis").select(
+        (taken + F.col("before") + tie).alias("upload_seq"),
+        name.alias("file_name"),
+        *FILE_STATE,
+        "millis",
+    )
+    return Offer(materialize(listing), partial(_read, folder, feeds, lines_per_block))
+
+
+def _read(folder: str, feeds: Sequence[Feed], lines_per_block: int, wanted: DataFrame) -> DataFrame:
+    """Files older than all wanted ones are not opened, and large ones are split between tasks."""
+    spark = wanted.sparkSession
+    oldest = wanted.where(F.col("size_bytes") > 0).select(F.min("millis")).first()[0]
+    since = F.timestamp_millis(F.lit(oldest).cast("long"))
+    is_recent = F.col("_metadata.file_modification_time") >= since
+    is_workbook = F.col("feed").isin([feed.name for feed in feeds if feed.is_workbook])
+
+    def of_files(rows: DataFrame, chosen: Column) -> DataFrame:
+        return lookup_or_drop(rows, wanted.where(chosen).select("upload_seq", *FILE_STATE), FILE_STATE)
+
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_recent)
+    lines = lines.select(
+        *file_state(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    blocks = decode_blocks(blocks_of_lines(of_files(lines, ~is_workbook), lines_per_block))
+    if not any(feed.is_workbook for feed in feeds):
+        return blocks
+    books = _binary_files(spark, folder, "*.xlsx").where(is_recent).select(*file_state(), "content")
+    sheets = of_files(books, is_workbook).select("upload_seq", workbook_lines("content").alias("lines"))
+    return union_all([blocks, sheets.withColumn("block", F.expr("struct(0L AS split, 0L AS col2)"))])
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -5,8 +5,10 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tiffinlake.functions.text import cell
 from tiffinlake.session import empty_frame
 from tiffinlake.sources.feeds import Feed, MissingColumnsError, MissingFeedError
 from tiffinlake.storage.folders import FileSystem
@@ -61,12 +63,21 @@ def stream_reader(
 
 
 def read_export(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's declared columns, as exported. An absent optional feed has no rows."""
+    """A feed's declared columns, as exported. An absent optional feed has no rows.
+
+    A feed that keeps further columns gets them as text in the map `extra_cells`, if it has any.
+    """
     rows = read_table(spark, data_dir, feed.name, None if feed.required else feed.schema)
     missing = [name for name in feed.columns if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{feed.name} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*feed.columns)
+    further = [name for name in rows.columns if feed.keeps_extra_cells and name not in feed.columns]
+    if not further:
+        return rows.selectExpr(*feed.columns)
+    quoted = (name.replace("`", "``") for name in further)
+    values = F.array(*(cell(F.col(f"`{name}`").cast("string")) for name in quoted))
+    extra = F.map_filter(F.map_from_arrays(F.lit(further), values), lambda _, text: text.isNotNull())
+    return rows.select(*feed.columns, extra.alias("extra_cells"))
 
 
 def read_table(

@@ -27,7 +27,6 @@ class Feed:
     file_pattern: str
     headers: Mapping[str, str] = field(compare=False, repr=False)
     required: bool = False
-    has_free_text: bool = True
     keeps_extra_cells: bool = False
 
     @property
@@ -117,7 +116,6 @@ APP_FUNNEL = Feed(
         "Customer Number": "customer_number",
         "Shop ID": "shop_id",
     },
-    has_free_text=False,
     keeps_extra_cells=True,
 )
 

@@ -4,13 +4,12 @@ An upload is a row of `upload_seq` (unique, in arrival order), `file_name`, `mod
 `file_bytes`. Each is decoded on its own, so a bad file affects no other.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinlake.functions import in_own_method
+from tiffinlake.functions import ColumnOrName, in_own_method
 from tiffinlake.functions.labels import first_label
 from tiffinlake.functions.text import cell, strip, text_array
 from tiffinlake.operators.numbering import with_total_before
@@ -21,17 +20,13 @@ from tiffinlake.sources.feeds import CAMPAIGN_REPORTS, CAMPAIGN_WORKBOOKS, Feed
 from tiffinlake.sources.workbooks import workbook_lines
 from tiffinlake.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 INBOX_TABLE = "inbox_files"
 UPLOAD_SCHEMA = "upload_seq bigint, file_name string, modified_at timestamp_ntz, file_bytes binary"
-OK = "ok"
+IGNORED, UNREADABLE, MISSING_COLUMNS, OK = "ignored", "unreadable", "missing_columns", "ok"
 
 # Feeds in which every file is a campaign of its own, so that none may be left out.
 ALWAYS_READ_IN_FULL = (CAMPAIGN_REPORTS.name, CAMPAIGN_WORKBOOKS.name)
 
-_FILES_NAMED_IN_LOG = 20
-
 
 def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -> DataFrame:
     """A table of uploads, spread over the cluster's cores because decoding outweighs the scan."""
@@ -39,6 +34,11 @@ def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -
     cores = spark.sparkContext.defaultParallelism
     if uploads.rdd.getNumPartitions() < cores:
         uploads = uploads.repartition(cores, "upload_seq")
+    return with_size(uploads)
+
+
+def with_size(uploads: DataFrame) -> DataFrame:
+    """Add `size_bytes`."""
     return uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
 
 
@@ -51,7 +51,17 @@ def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def decode(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Replace each upload's bytes by its `header` and `records`, and check it.
+    """Replace each upload's bytes by its `header` and `records`, and `judge` it."""
+    lines = F.col("lines")
+    files = judge(_with_lines(routed, feeds), feeds, F.get(lines, 0), widest_line(lines), F.size(lines))
+    records = F.when(F.col("status") == OK, F.slice(lines, 2, F.size(lines)))
+    return files.withColumn("records", records).drop("file_bytes", "lines")
+
+
+def judge(
+    routed: DataFrame, feeds: Sequence[Feed], first_line: Column, widest: Column, lines: Column
+) -> DataFrame:
+    """Add each file's trimmed `header` and its findings, from the shape of its decoded lines.
 
     `status` is the first that applies of ignored, unreadable, missing_columns and ok.
     `missing_headers` and `record_count` are filled for the last two respectively.
@@ -59,44 +69,40 @@ def decode(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     expected = F.coalesce(
         *(F.when(F.col("feed") == feed.name, text_array(feed.headers)) for feed in feeds)
     )
-    header, lines = F.col("header"), F.col("lines")
-    status = first_label(
-        {
-            "ignored": F.isnull("feed"),
-            "unreadable": header.isNull() | F.exists(lines, lambda x: F.size(x) > F.size(header)),
-            "missing_columns": F.size("missing") > 0,
-        },
-        otherwise=OK,
-    )
-    is_ok = F.col("status") == OK
+    header, status = F.col("header"), F.col("status")
+    faults = {
+        IGNORED: F.isnull("feed"),
+        UNREADABLE: header.isNull() | (widest > F.size(header)),
+        MISSING_COLUMNS: F.size("missing") > 0,
+    }
     return (
-        _with_lines(routed, feeds)
-        .withColumn("header", F.transform(F.get(lines, 0), strip))
+        routed.withColumn("header", F.transform(first_line, strip))
         .withColumn("missing", F.array_except(expected, header))
-        .withColumn("status", status)
+        .withColumn("status", first_label(faults, otherwise=OK))
         .withColumns(
             {
-                "missing_headers": F.when(
-                    F.col("status") == "missing_columns", F.array_join("missing", "|")
-                ),
-                "record_count": F.when(is_ok, F.size(lines) - 1).cast("bigint"),
-                "records": F.when(is_ok, F.slice(lines, 2, F.size(lines))),
+                "missing_headers": F.when(status == MISSING_COLUMNS, F.array_join("missing", "|")),
+                "record_count": F.when(status == OK, lines - 1).cast("bigint"),
             }
         )
-        .drop("file_bytes", "lines", "missing")
+        .drop("missing")
     )
 
 
-def decode_and_report(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Decode the uploads of these feeds once, for any number of readers, and log the bad ones."""
+def widest_line(lines: ColumnOrName) -> Column:
+    """The most fields that one of the decoded lines has."""
+    return F.array_max(F.transform(lines, F.size))
+
+
+def decode_once(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Decode the uploads of these feeds into a scratch table, for any number of readers."""
     wanted = routed.where(F.col("feed").isin([feed.name for feed in feeds]))
-    files = materialize(decode(wanted, feeds))
-    unusable = files.where(F.col("status") != OK).select("upload_seq", "file_name", "status")
-    named = unusable.orderBy("upload_seq").take(_FILES_NAMED_IN_LOG)
-    if named:
-        listing = ", ".join(f"{file.file_name} ({file.status})" for file in named)
-        log.warning("skipping %d unusable files, among them: %s", unusable.count(), listing)
-    return files
+    return materialize(decode(wanted, feeds))
+
+
+def unusable(files: DataFrame) -> DataFrame:
+    """The judged files that belong to a feed but cannot be loaded."""
+    return files.where(F.col("status").isin(UNREADABLE, MISSING_COLUMNS))
 
 
 def usable(files: DataFrame, feed: Feed) -> DataFrame:

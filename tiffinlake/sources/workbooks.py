@@ -1,6 +1,7 @@
 """The first sheet of an XLSX file as lines of text. Unzipping is the one step that needs Python."""
 
 import io
+import lzma
 import posixpath
 import sys
 import zipfile
@@ -29,6 +30,7 @@ SERIAL_FORMATS = {
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,

@@ -1,4 +1,8 @@
-"""The restaurant and customer dimensions."""
+"""The restaurant and customer dimensions.
+
+Those built from the order feeds alone keep the place of each deciding row in `STACKED_ORDER`, so
+that the dimensions of two deliveries can be combined without their raw rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +35,7 @@ def restaurants(chat: DataFrame, app: DataFrame) -> DataFrame:
         "city",
         parse_number("seller_pincode").alias("seller_pincode"),
         name.alias("seller_name"),
+        *STACKED_ORDER,
     )
 
 
@@ -60,10 +65,20 @@ def customers(chat: DataFrame, app: DataFrame, edition: Edition = STANDARD) -> D
     ).withColumn("customer_contact", parse_phone("customer_contact"))
     identified = require_values(mentions, "customer_contact")
     return last_per_key(identified, ["customer_contact"], STACKED_ORDER).select(
-        "customer_contact", cell("customer_name").alias("customer_name"), "platform"
+        "customer_contact", cell("customer_name").alias("customer_name"), "platform", *STACKED_ORDER
     )
 
 
+def combine_restaurants(one: DataFrame, other: DataFrame) -> DataFrame:
+    """What `restaurants` gives for the rows behind both dimensions together."""
+    return first_per_key(one.unionByName(other), ["shop_id"], STACKED_ORDER)
+
+
+def combine_customers(one: DataFrame, other: DataFrame) -> DataFrame:
+    """What `customers` gives for the rows behind both dimensions together."""
+    return last_per_key(one.unionByName(other), ["customer_contact"], STACKED_ORDER)
+
+
 def _chat_shops(chat: DataFrame) -> DataFrame:
     names = {"provider_id": "shop_id", "seller_name": "restaurant_name", "seller_city": "city"}
     return _listed_shops(chat.withColumnsRenamed(names), "city", "seller_pincode")

@@ -123,5 +123,8 @@ def _typed(raw: DataFrame, timestamp: Column, stages: Mapping[str, int]) -> Data
 def _rejected(
     raw: DataFrame, timestamp: Column, stages: Mapping[str, int], is_garbage: Column
 ) -> DataFrame:
+    """The generator keeps the filter from being pushed down with a second copy of the parser."""
     faults = (F.isnull(timestamp), F.isnull(mapped("event_action", stages)), is_garbage)
-    return raw.withColumns(dict(zip(REJECT_REASONS, faults))).where(" OR ".join(REJECT_REASONS))
+    reasons = F.struct(*(fault.alias(name) for fault, name in zip(faults, REJECT_REASONS)))
+    judged = raw.withColumn("_reasons", reasons).select(*raw.columns, F.inline(F.array("_reasons")))
+    return judged.where(" OR ".join(REJECT_REASONS))

@@ -142,6 +142,12 @@ def clean_orders(chat: DataFrame, app: DataFrame, edition: Edition = STANDARD) -
     return parse_order_rows(winners, edition)
 
 
+def stored_once(orders: DataFrame) -> DataFrame:
+    """Clean orders as a scratch table, in the columns that the order and location facts need."""
+    needed = [name for name in _FACT_COLUMNS if name in orders.columns]
+    return materialize(orders.select(*needed, "delivery_pincode", "feed_rank"))
+
+
 def repeated_order_ids(chat: DataFrame, app: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """The ids of a delivery that are already stored.
 

@@ -1,19 +1,21 @@
 """The 13 warehouse tables: how each is written, checked and reported."""
 
-import logging
+import zlib
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.editions import STANDARD, Edition
+from tiffinlake.operators.rows import STACKED_ORDER
+from tiffinlake.storage.sections import UNDATED, SectionedTable, week_label
 from tiffinlake.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 APPEND, REPLACE = "append", "replace"
 
-_VALUES_IN_LOG = 50
+# Stored columns that only say which raw row a row came from.
+BOOKKEEPING_COLUMNS = STACKED_ORDER
 
 
 @dataclass(frozen=True)
@@ -21,70 +23,106 @@ class Table:
     """A table of the star schema.
 
     The sum of `control_column` goes into the run summary, so that two copies of the table can be
-    compared. The most frequent values of each of `reported_columns` are logged after a write.
+    compared. The main load files the rows under the week of `dated_by`.
     """
 
     name: str
     write_mode: str
     control_column: str | None = None
-    reported_columns: tuple[str, ...] = ()
-
-    def store(
-        self,
-        warehouse: Warehouse,
-        rows: DataFrame,
-        edition: Edition = STANDARD,
-        part: str | None = None,
+    dated_by: str | None = None
+
+    def store(self, warehouse: Warehouse, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Append a fact as one part or replace any other table, and return the stored rows.
+
+        A part that was compacted since it was first appended is not appended again.
+        """
+        rows = self.as_stored(warehouse, rows)
+        if self.write_mode == REPLACE:
+            return warehouse.replace(self.name, rows)
+        if part and self.by_week(warehouse).was_merged(part):
+            return rows.limit(0)
+        return warehouse.append(self.name, rows, part)
+
+    def by_week(self, warehouse: Warehouse) -> SectionedTable:
+        """The stored table, to be read and written a week at a time."""
+        label = week_label(self.dated_by) if self.dated_by else F.lit(UNDATED)
+        return SectionedTable(warehouse, self.name, label)
+
+    def in_edition(self, rows: DataFrame, edition: Edition) -> DataFrame:
+        """The rows without the columns that the edition lacks."""
+        return rows.drop(*edition.omitted_columns.get(self.name, ()))
+
+    def as_stored(
+        self, warehouse: Warehouse, rows: DataFrame, edition: Edition = STANDARD
     ) -> DataFrame:
-        """Append a fact or replace any other table, and return the stored rows."""
-        rows = rows.drop(*edition.omitted_columns.get(self.name, ()))
-        if self.write_mode == APPEND:
-            stored = warehouse.append(self.name, rows, part)
-        else:
-            stored = warehouse.replace(self.name, rows)
-        if log.isEnabledFor(logging.INFO):
-            self._log_value_counts(stored)
-        return stored
-
-    def _log_value_counts(self, stored: DataFrame) -> None:
-        for column in self.reported_columns:
-            counts = stored.groupBy(column).count().orderBy(F.desc("count"), column)
-            log.info("%s by %s: %s", self.name, column, dict(counts.take(_VALUES_IN_LOG)))
+        """The edition's columns, and a text column for each header in the map `extra_cells`."""
+        if "extra_cells" in rows.columns:
+            stored = warehouse.read(self.name).columns if warehouse.parts(self.name) else []
+            rows = _spread_extra_cells(rows, set(stored) - set(rows.columns))
+        return self.in_edition(rows, edition)
 
 
 DIM_RESTAURANTS = Table("dim_restaurants", REPLACE)
 DIM_CUSTOMERS = Table("dim_customers", REPLACE)
 
-FACT_ORDERS = Table("fact_orders", APPEND, "is_cancelled", ("platform",))
+FACT_ORDERS = Table("fact_orders", APPEND, "is_cancelled", "order_date")
 FACT_ORDER_ITEMS = Table("fact_order_items", APPEND)
-FACT_ORDER_GEO = Table("fact_order_geo", APPEND)
-FACT_APP_EVENTS = Table("fact_funnel", APPEND, "action_order", ("action",))
-FACT_CHAT_EVENTS = Table("fact_funnel_wa", APPEND, "action_order", ("action",))
-FACT_CAMPAIGNS = Table("fact_campaigns", APPEND, "is_read", ("campaign_name", "delivery_status"))
-
-AGG_PLATFORM_DAILY = Table("agg_platform_daily", REPLACE, "order_count")
-AGG_RESTAURANT_DAILY = Table("agg_restaurant_daily", REPLACE, "order_count")
-AGG_FUNNEL_CONVERSION = Table("agg_funnel_conversion", REPLACE, "orders_placed")
-AGG_CUSTOMERS = Table("agg_customer_behavior", REPLACE, "total_orders", ("customer_segment",))
+FACT_ORDER_GEO = Table("fact_order_geo", APPEND, None, "order_date")
+FACT_APP_EVENTS = Table("fact_funnel", APPEND, "action_order", "event_date")
+FACT_CHAT_EVENTS = Table("fact_funnel_wa", APPEND, "action_order", "event_date")
+FACT_CAMPAIGNS = Table("fact_campaigns", APPEND, "is_read", "sent_at")
+
+AGG_PLATFORM_DAILY = Table("agg_platform_daily", REPLACE, "order_count", "order_date")
+AGG_RESTAURANT_DAILY = Table("agg_restaurant_daily", REPLACE, "order_count", "order_date")
+AGG_FUNNEL_CONVERSION = Table("agg_funnel_conversion", REPLACE, "orders_placed", "event_date")
+AGG_CUSTOMERS = Table("agg_customer_behavior", REPLACE, "total_orders")
 AGG_CAMPAIGNS = Table("agg_campaign_performance", REPLACE, "orders_after_24h")
 
-TABLES = (
-    DIM_RESTAURANTS,
-    DIM_CUSTOMERS,
+DIMENSIONS = (DIM_RESTAURANTS, DIM_CUSTOMERS)
+FACTS = (
     FACT_ORDERS,
     FACT_ORDER_ITEMS,
     FACT_ORDER_GEO,
     FACT_APP_EVENTS,
     FACT_CHAT_EVENTS,
     FACT_CAMPAIGNS,
+)
+AGGREGATES = (
     AGG_PLATFORM_DAILY,
     AGG_RESTAURANT_DAILY,
     AGG_FUNNEL_CONVERSION,
     AGG_CUSTOMERS,
     AGG_CAMPAIGNS,
 )
+TABLES = DIMENSIONS + FACTS + AGGREGATES
 
 
-def tables_of(edition: Edition) -> list[Table]:
+def tables_of(edition: Edition, among: Collection[Table] = TABLES) -> list[Table]:
     """The tables that the edition has."""
-    return [table for table in TABLES if table.name not in edition.omitted_tables]
+    return [table for table in among if table.name not in edition.omitted_tables]
+
+
+def extra_column(rows: DataFrame, header: str) -> Column:
+    """The stored column of an extra header; all null if no export has brought it."""
+    for name in (header, _with_checksum(header)):
+        if name in rows.columns:
+            return F.col(f"`{name.replace('`', '``')}`")
+    return F.lit(None).cast("string")
+
+
+def _with_checksum(header: str) -> str:
+    return f"{header}_{zlib.crc32(header.encode()):08x}"
+
+
+def _spread_extra_cells(rows: DataFrame, stored: Collection[str]) -> DataFrame:
+    """A column is named like its header, plus a checksum if that name is taken in any case."""
+    headers = rows.select(F.explode(F.map_keys("extra_cells"))).distinct().collect()
+    reserved = ("", "part", "_part", "_metadata", "load_part", *BOOKKEEPING_COLUMNS)
+    taken = {name.lower() for name in (*reserved, *rows.columns, *stored)}
+    columns = []
+    for (header,) in sorted(headers):
+        is_free = header in stored or header.lower() not in taken
+        name = header if is_free else _with_checksum(header)
+        taken.add(name.lower())
+        columns.append(F.try_element_at("extra_cells", F.lit(header)).alias(name))
+    return rows.select(*rows.drop("extra_cells").columns, *columns)

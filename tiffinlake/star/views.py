@@ -63,13 +63,21 @@ class RawStar:
 
     @cached_property
     def restaurants(self) -> DataFrame:
+        return self.traced_restaurants.drop(*tables.BOOKKEEPING_COLUMNS)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.traced_customers.drop(*tables.BOOKKEEPING_COLUMNS)
+
+    @cached_property
+    def traced_restaurants(self) -> DataFrame:
         if MASTER_LIST in self._edition.feeds:
             master_list = self._exports[MASTER_LIST]
             return dimensions.restaurants_from_master_list(master_list, *self._order_feeds)
         return dimensions.restaurants(*self._order_feeds)
 
     @cached_property
-    def customers(self) -> DataFrame:
+    def traced_customers(self) -> DataFrame:
         return dimensions.customers(*self._order_feeds, self._edition)
 
     @cached_property
@@ -104,6 +112,15 @@ class RawStar:
     def messages(self) -> DataFrame:
         return campaigns.clean_messages(self._exports[self._edition.campaign_feed], self._edition)
 
+    def numbered_chat_events(self, start: int = 0, above: int | None = None) -> DataFrame:
+        """Named events with a `row_id`. Numbering comes first, so its counting pass joins nothing."""
+        numbered = events.numbered(self.chat_events, start, above)
+        return events.with_restaurant_names(numbered, self._stored_restaurants)
+
+    def numbered_app_events(self, start: int = 0, above: int | None = None) -> DataFrame:
+        """App events with a `row_id`."""
+        return events.numbered(self.app_events, start, above)
+
     @property
     def _order_feeds(self) -> tuple[DataFrame, DataFrame]:
         return self._exports[CHAT_ORDERS], self._exports[APP_ORDERS]
@@ -133,10 +150,15 @@ class StoredStar:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
 
+    def fact(self, table: tables.Table) -> DataFrame:
+        """The rows of one of the facts."""
+        return getattr(self, next(view for view, own in self._TABLES.items() if own is table))
+
     def __getattr__(self, view: str) -> DataFrame:
         if view not in self._TABLES:
             raise AttributeError(view)
-        table = self._TABLES[view].name
-        if self._warehouse.parts(table):
-            return self._warehouse.read(table)
-        return getattr(RawStar(Exports.empty(self._warehouse.spark)), view)
+        table = self._TABLES[view]
+        if not self._warehouse.parts(table.name):
+            return getattr(RawStar(Exports.empty(self._warehouse.spark)), view)
+        rows = self._warehouse.read(table.name)
+        return rows.drop(*tables.BOOKKEEPING_COLUMNS) if table in tables.DIMENSIONS else rows

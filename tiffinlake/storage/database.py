@@ -1,18 +1,21 @@
-"""Tables in a relational database, written through JDBC and checked by row count.
+"""Tables in a relational database, written through JDBC.
 
-Spark commits each task's rows on their own. A failed job therefore leaves a part of its rows, and
-a task whose executor is lost just after its commit writes twice. Every write here is counted
-afterwards and redone until the count is right.
+Spark commits each task's rows on their own, so a failed job leaves a part of its rows, and a task
+whose executor is lost just after its commit writes twice. Rows therefore go to a staging table,
+which is counted and redone until it is right. One transaction then moves them into the live table,
+which keeps its indexes and grants and never shows half a write.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from contextlib import closing
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
 from urllib.parse import urlparse
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tiffinlake.storage.scratch import runs_in_one_process, scratch_folder
 
@@ -21,12 +24,13 @@ log = logging.getLogger(__name__)
 # Session settings under this prefix are JDBC options, as in `spark.tiffinlake.jdbc.url`.
 SETTINGS_PREFIX = "spark.tiffinlake.jdbc."
 
-# Names the append that wrote a row.
+# The column that names the warehouse part of a row, and the table that lists the published parts.
 PART_COLUMN = "load_part"
+PARTS_TABLE = "published_parts"
 
 # Short labels that are never null. Other text gets the database's unbounded type, which some
 # databases can neither compare nor group by.
-_LABEL_COLUMNS = (PART_COLUMN, "platform")
+_LABEL_COLUMNS = (PART_COLUMN, "load_table", "platform")
 _DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "8", "preferTimestampNTZ": "true"}
 _ATTEMPTS = 3
 
@@ -48,6 +52,9 @@ class Database:
             raise ValueError(f"name a database with the option url or with {SETTINGS_PREFIX}url")
         self.spark = spark
         self._options = {**_DEFAULT_OPTIONS, **options}
+        self._is_mysql = options["url"].lower().startswith("jdbc:mysql")
+        self._sql = spark._jvm.org.apache.spark.sql
+        self._dialect = self._sql.jdbc.JdbcDialects.get(options["url"])
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -59,28 +66,33 @@ class Database:
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
         return cls(spark, {"url": f"jdbc:derby:{folder.path}/db;create=true"})
 
-    def append(self, table: str, rows: DataFrame, part: str) -> None:
-        """Add the rows under the name `part`, unless the table holds them already."""
-        expected = rows.count()
-        if not expected:
-            return
-        tagged = rows.withColumn(PART_COLUMN, F.lit(part))
-        self._write(table, tagged.limit(0), "ignore")
-        literal = part.replace("'", "''")
-        own_rows = f"{table} WHERE {self.quote(PART_COLUMN)} = '{literal}'"
-
-        def rewrite() -> None:
-            self._execute(f"DELETE FROM {own_rows}")
-            self._write(table, tagged, "append")
-
-        if self._count(own_rows) != expected:
-            self._until_complete(rewrite, own_rows, expected)
+    def published_parts(self, table: str) -> set[str]:
+        """The parts that `append` has added to the table, found without touching the table."""
+        if not self._columns(PARTS_TABLE):
+            return set()
+        wanted = f"{self.quote(PART_COLUMN)} FROM {PARTS_TABLE}"
+        listed = self.query(f"SELECT {wanted} WHERE {self._equals('load_table', table)}")
+        return {part for (part,) in listed.collect()}
+
+    def append(
+        self, table: str, rows: DataFrame, parts: Collection[str], superseded: Collection[str] = ()
+    ) -> None:
+        """Add the rows of `parts`, each named in `PART_COLUMN`, and drop the `superseded` parts."""
+        self._fit_table(PARTS_TABLE, StructType.fromDDL(f"load_table string, {PART_COLUMN} string"))
+        changes = []
+        for part in (*superseded, *parts):
+            is_part = self._equals(PART_COLUMN, part)
+            changes += [
+                f"DELETE FROM {table} WHERE {is_part}",
+                f"DELETE FROM {PARTS_TABLE} WHERE {is_part} AND {self._equals('load_table', table)}",
+            ]
+        changes += (f"INSERT INTO {PARTS_TABLE} VALUES ({_text(table)}, {_text(p)})" for p in parts)
+        self._insert_after(changes, table, rows, rows.count())
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make the rows the whole table, keeping its indexes and grants. No rows, no change."""
-        expected = rows.count()
-        if expected:
-            self._until_complete(lambda: self._write(table, rows, "overwrite"), table, expected)
+        """Make the rows the whole table. No rows, no change."""
+        if expected := rows.count():
+            self._insert_after([f"DELETE FROM {table}"], table, rows, expected)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs."""
@@ -88,35 +100,91 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database wants it in a query."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-        return dialect.quoteIdentifier(column)
-
-    def _until_complete(self, write: Callable[[], None], written_rows: str, expected: int) -> None:
+        return self._dialect.quoteIdentifier(column)
+
+    def create_statement(self, table: str, schema: StructType) -> str:
+        """The statement that creates a table for rows of this schema."""
+        columns = ", ".join(map(self._definition, schema))
+        return f"CREATE TABLE {table} ({columns})" + " DEFAULT CHARSET=utf8mb4" * self._is_mysql
+
+    def _definition(self, column: StructField) -> str:
+        """Spark's own choice for MySQL is DATETIME, which holds only whole seconds."""
+        if column.name in _LABEL_COLUMNS:
+            sql_type = "VARCHAR(128)"
+        elif self._is_mysql and isinstance(column.dataType, TimestampNTZType):
+            sql_type = "DATETIME(6)"
+        else:
+            data_type = self._sql.types.DataType.fromJson(column.dataType.json())
+            utilities = self._sql.execution.datasources.jdbc.JdbcUtils
+            sql_type = utilities.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
+        return f"{self.quote(column.name)} {sql_type}"
+
+    def _insert_after(self, changes: list[str], table: str, rows: DataFrame, expected: int) -> None:
+        columns = ", ".join(map(self.quote, rows.columns))
         for _ in range(_ATTEMPTS):
-            write()
-            found = self._count(written_rows)
-            if found == expected:
-                log.info("published %d rows to %s", expected, written_rows)
-                return
-            log.warning("found %d rows instead of %d in %s", found, expected, written_rows)
-        raise RuntimeError(f"could not write exactly {expected} rows to {written_rows}")
-
-    def _count(self, rows: str) -> int:
-        return self.query(f"SELECT COUNT(*) AS n FROM {rows}").first()[0]
-
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
-        flat = rows.withColumns({name: F.to_json(name) for name in maps})
-        options = {"truncate": "true", **self._options, "dbtable": table}
-        labels = [f"{name} VARCHAR(128)" for name in _LABEL_COLUMNS if name in rows.columns]
-        if labels:
-            options["createTableColumnTypes"] = ", ".join(labels)
-        flat.write.format("jdbc").options(**options).mode(mode).save()
-
-    def _execute(self, statement: str) -> None:
+            with self._staging_table(rows.schema) as staging:
+                self._write(staging, rows)
+                found = self.query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0]
+                if found == expected:
+                    self._fit_table(table, rows.schema)
+                    move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                    self._execute(*changes, move)
+                    log.info("published %d rows to %s", expected, table)
+                    return
+            log.warning("staged %d rows instead of %d for %s", found, expected, table)
+        raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+
+    def _fit_table(self, table: str, schema: StructType) -> None:
+        """Create the table, or give it the columns that it lacks."""
+        present = self._columns(table)
+        if present:
+            lacking = (column for column in schema if column.name not in present)
+            self._execute(*(f"ALTER TABLE {table} ADD {self._definition(c)}" for c in lacking))
+            return
+        self._execute(self.create_statement(table, schema))
+        if PART_COLUMN in schema.names:
+            self._execute(f"CREATE INDEX {table}_by_part ON {table} ({self.quote(PART_COLUMN)})")
+
+    @contextmanager
+    def _staging_table(self, schema: StructType) -> Iterator[str]:
+        name = f"staging_{uuid4().hex[:16]}"
+        self._execute(self.create_statement(name, schema))
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _columns(self, table: str) -> list[str]:
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            try:
+                found = runner.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return []
+            return [found.getColumnLabel(place + 1) for place in range(found.getColumnCount())]
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options, dbtable=table).mode("append").save()
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self) -> "closing[JavaObject]":
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)
-        connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
-        with closing(connection), closing(connection.createStatement()) as runner:
-            runner.executeUpdate(statement)
+        return closing(java.sql.DriverManager.getConnection(self._options["url"], properties))
+
+    def _equals(self, column: str, value: str) -> str:
+        return f"{self.quote(column)} = {_text(value)}"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"

@@ -1,5 +1,8 @@
 """Folder metadata on any file system that the cluster's Hadoop configuration knows."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,11 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The same paths from last to first, fetched from the JVM only as they are needed."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return (found[place].getPath().toString() for place in reversed(range(len(found))))
+
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))
@@ -30,6 +38,15 @@ class FileSystem:
         self.make_folder(path)
         self._hadoop.deleteOnExit(self._path(path))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file; fails if the path is taken."""
-        self._hadoop.create(self._path(path), False).close()
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears with its whole content or not at all."""
+        draft = self._path(f"{path}.draft")
+        with closing(self._hadoop.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()

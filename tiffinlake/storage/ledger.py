@@ -1,15 +1,23 @@
 """The record of consumed files, which keeps a file from being loaded twice."""
 
+import logging
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.operators.joins import lacking_keys
 from tiffinlake.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LEDGER_TABLE = "file_ledger"
+REJECTED_TABLE = "rejected_files"
+
+# For a file of an export table, `upload_seq` and `last_seq` span the `row_seq` values seen so far.
 LEDGER_SCHEMA = (
     "upload_seq bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint, "
-    "feed string, status string, record_count bigint"
+    "feed string, status string, record_count bigint, last_seq bigint, path string, run string"
 )
 
 # A corrected file keeps its name, but has another time or size and so is a new version.
@@ -28,15 +36,24 @@ class Ledger:
         self.table = table
         self.finished_runs = len(warehouse.parts(table))
         self.run = f"run-{self.finished_runs + 1:06d}"
-        self.entries = warehouse.read(table, LEDGER_SCHEMA)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """What the finished runs have recorded."""
+        finished = self.warehouse.parts(self.table).keys() - {self.run}
+        return self.warehouse.read(self.table, LEDGER_SCHEMA, finished)
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files that belong to a feed and whose version no finished run has consumed."""
         return lacking_keys(files.dropna(subset="feed"), self.entries, FILE_VERSION)
 
+    def as_entries(self, files: DataFrame) -> DataFrame:
+        """The files in the columns of the ledger, as this run's."""
+        return files.withColumn("run", F.lit(self.run)).to(self.entries.schema)
+
     def record(self, files: DataFrame) -> None:
         """Enter the files, which finishes the run."""
-        self.warehouse.append(self.table, files.to(self.entries.schema), self.run)
+        self.warehouse.append(self.table, self.as_entries(files), self.run)
 
     def versions(self) -> DataFrame:
         """One row per consumed version, with its first upload and the number of further ones."""
@@ -46,3 +63,13 @@ class Ledger:
         return uploads.select(
             "upload_seq", "file_name", "modified_at", "size_bytes", "feed", "skipped_uploads"
         )
+
+
+def record_rejected_files(warehouse: Warehouse, unusable: DataFrame) -> None:
+    """Add each unusable upload to `rejected_files` with its reason, once, and warn of new ones."""
+    upload = ["upload_seq", *FILE_VERSION]
+    rejected = unusable.select(*upload, "status", "missing_headers")
+    known = warehouse.read(REJECTED_TABLE, rejected.schema)
+    stored = warehouse.append(REJECTED_TABLE, lacking_keys(rejected, known, upload).hint("rebalance"))
+    for file in stored.toLocalIterator():
+        log.warning("skipping %s (%s)", file.file_name, file.status)

@@ -1,14 +1,16 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Every write goes to a new folder, `<table>/write=<n>/part=<name>/`, and counts only once its marker
-file exists. A table is the newest published folder of each part. So a retried append takes the
-place of its first attempt, a job can read a table while it writes the next state, and a stop at
-any moment leaves the previous state intact. Nothing is ever deleted. A table takes one writer
-at a time.
+file exists. The newest marker lists the table's columns and the current folder of each part. So a
+retried append takes the place of its first attempt, a job can read a table while it writes the next
+state, and a stop at any moment leaves the previous state intact. Nothing is ever deleted. A table
+takes one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,8 +27,27 @@ _MARKER = "_PUBLISHED"
 _WHOLE_TABLE = "all"
 
 
+class _Marker(NamedTuple):
+    fields: list[dict]
+    parts: dict[str, str]
+    basis: list[str]
+
+
+def folder_of_row() -> Column:
+    """The folder that a row was read from, as `Warehouse.parts` names it."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+
+
+def part_of_row() -> Column:
+    """The name of the part that a row was read from."""
+    return F.substring_index(folder_of_row(), "=", -1)
+
+
 class Warehouse:
-    """The tables under `root`; without a root they last as long as the application."""
+    """The tables under `root`; without a root they last as long as the application.
+
+    Part names consist of letters, digits, hyphens, underscores and points.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -34,50 +55,59 @@ class Warehouse:
         self._files = FileSystem(spark, self.root)
         self._schemas: dict[str, StructType] = {}
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Say what a table looks like, so that it reads as empty as long as it has no rows."""
+        self._schemas[table] = schema
+
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
-        """Add the rows and return them as stored.
+        """Add the rows and return them as stored. The table gains the columns that it lacks.
 
         Appending under the same `part` name again supersedes the earlier attempt.
         """
         part = part or uuid4().hex
         write, count = self._write(table, rows, part)
         if count or part in self.parts(table):
-            self._publish(write)
+            self._publish(table, write, added=[part], removed=())
             log.info("%s: appended %d rows", table, count)
         else:
             log.info("%s: nothing to append", table)
-        return self.spark.read.schema(rows.schema).parquet(f"{write}/part={part}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{write}/part={part}")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, basis: Iterable[str] | None = None) -> DataFrame:
         """Make the rows the whole table, and return the table.
 
         An empty result leaves the old rows in place, so a missing feed cannot blank a dashboard.
+        Only a result that names its `basis`, and so is known to be whole, can empty the table.
         """
         write, count = self._write(table, rows, _WHOLE_TABLE)
-        if count:
-            self._publish(write)
+        if count or (basis is not None and self.parts(table)):
+            added = [_WHOLE_TABLE] if count else []
+            self._publish(table, write, added, self.parts(table), basis or ())
             log.info("%s: replaced by %d rows", table, count)
         else:
             log.info("%s: left as it was, because the new result is empty", table)
         return self.read(table)
 
     def replace_parts(
-        self, table: str, rows: DataFrame, part: Column, parts: Collection[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        part_column: str,
+        superseded: Collection[str],
+        basis: Iterable[str] | None = None,
     ) -> None:
-        """Replace the named parts in one step; `part` says which of them a row belongs to.
+        """In one step, drop the `superseded` parts and add those that `part_column` names.
 
-        A named part that gets no rows becomes empty. Other parts are not rewritten.
+        Other parts are not rewritten. Each task writes a file for each part that it has rows of.
         """
-        self._schemas[table] = rows.schema
-        if not parts:
-            return
+        self.declare(table, rows.drop(part_column).schema)
         write = self._next_write(table)
-        clustered = rows.withColumn("part", part).hint("rebalance", "part")
-        clustered.write.partitionBy("part").parquet(write)
-        for name in parts:
-            self._files.make_folder(f"{write}/part={name}")
-        self._publish(write)
-        log.info("%s: replaced %d parts", table, len(parts))
+        parted = rows.withColumnRenamed(part_column, "part").write.partitionBy("part")
+        parted.parquet(f"{self.root}/{write}")
+        added = [path.rpartition("=")[2] for path in self._files.glob(f"{self.root}/{write}/part=*")]
+        if added or self.parts(table):
+            self._publish(table, write, added, superseded, basis)
+        log.info("%s: wrote %d parts in place of %d", table, len(added), len(superseded))
 
     def read(
         self,
@@ -89,55 +119,79 @@ class Warehouse:
 
         A table that was never written reads as empty if its schema is known.
         """
-        schema = schema or self._schemas.get(table)
-        folders = [
-            folder for name, folder in self.parts(table).items() if parts is None or name in parts
-        ]
-        if folders:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*folders)
+        marker = self._newest_marker(table)
+        schema = schema or StructType.fromJson(marker._asdict()) or self._schemas.get(table)
         if schema is None:
             raise LookupError(f"no table {table} in {self.root}")
-        return empty_frame(self.spark, schema)
+        chosen = marker.parts.keys() if parts is None else marker.parts.keys() & parts
+        if not chosen:
+            return empty_frame(self.spark, schema)
+        folders = sorted(f"{self.root}/{marker.parts[name]}" for name in chosen)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def parts(self, table: str) -> dict[str, str]:
-        """The current folder of each of the table's parts; empty if there is no such table."""
-        published = {
-            marker.removesuffix(f"/{_MARKER}")
-            for marker in self._files.glob(f"{self.root}/{table}/write=*/{_MARKER}")
-        }
-        current: dict[str, str] = {}
-        for folder in self._files.glob(f"{self.root}/{table}/write=*/part=*"):
-            write, _, name = folder.rpartition("/part=")
-            if write in published:
-                if name == _WHOLE_TABLE:
-                    current.clear()
-                current[name] = folder
-        return current
+        """The folder of each part under the root, oldest first; empty if there is no such table."""
+        return self._newest_marker(table).parts
+
+    def basis(self, table: str) -> list[str]:
+        """The names that the table's writer gave for what the rows were made from."""
+        return self._newest_marker(table).basis
 
     def unused_folders(self, table: str) -> list[str]:
         """Superseded and abandoned folders, which housekeeping may delete while no job runs."""
         in_use = set(self.parts(table).values())
-        live_writes = {folder.rpartition("/")[0] for folder in in_use}
-        unused = set(self._writes(table)) - live_writes
-        for write in live_writes:
-            unused |= set(self._files.glob(f"{write}/part=*")) - in_use
-        return sorted(unused)
-
-    def _writes(self, table: str) -> list[str]:
-        return self._files.glob(f"{self.root}/{table}/write=*")
+        live = {folder.rpartition("/")[0] for folder in in_use} | {self._newest_write(table)}
+        unused = set(self._writes(table)) - live
+        for write in filter(None, live):
+            found = self._files.glob(f"{self.root}/{write}/part=*")
+            unused |= {f"{write}/{path.rpartition('/')[2]}" for path in found} - in_use
+        return sorted(f"{self.root}/{folder}" for folder in unused)
+
+    def _writes(self, table: str) -> Iterable[str]:
+        """Newest first, and lazily, since callers mostly need just one."""
+        found = self._files.glob_backwards(f"{self.root}/{table}/write=*")
+        return (f"{table}/{path.rpartition('/')[2]}" for path in found)
+
+    def _newest_write(self, table: str) -> str | None:
+        def is_published(write: str) -> bool:
+            return self._files.exists(f"{self.root}/{write}/{_MARKER}")
+
+        return next(filter(is_published, self._writes(table)), None)
+
+    def _newest_marker(self, table: str) -> _Marker:
+        write = self._newest_write(table)
+        if write is None:
+            return _Marker([], {}, [])
+        return _Marker(**json.loads(self._files.read_text(f"{self.root}/{write}/{_MARKER}")))
 
     def _next_write(self, table: str) -> str:
-        earlier = self._writes(table)
-        number = int(earlier[-1].rpartition("=")[2]) + 1 if earlier else 1
-        return f"{self.root}/{table}/write={number:09d}"
+        newest = next(iter(self._writes(table)), "0")
+        return f"{table}/write={int(newest.rpartition('=')[2]) + 1:09d}"
 
     def _write(self, table: str, rows: DataFrame, part: str) -> tuple[str, int]:
-        self._schemas[table] = rows.schema
+        self.declare(table, rows.schema)
         write = self._next_write(table)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{write}/part={part}")
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.root}/{write}/part={part}")
         return write, written.get["rows"]
 
-    def _publish(self, write: str) -> None:
-        self._files.touch(f"{write}/{_MARKER}")
+    def _publish(
+        self,
+        table: str,
+        write: str,
+        added: Collection[str],
+        removed: Collection[str],
+        basis: Iterable[str] | None = None,
+    ) -> None:
+        earlier, gone = self._newest_marker(table), set(removed) - set(added)
+        kept = {name: folder for name, folder in earlier.parts.items() if name not in gone}
+        fields = {field["name"]: field for field in earlier.fields if kept.keys() - added}
+        for field in self._schemas[table]:
+            fields.setdefault(field.name, field.jsonValue())
+        marker = _Marker(
+            list(fields.values()),
+            kept | {name: f"{write}/part={name}" for name in added},
+            earlier.basis if basis is None else sorted(basis),
+        )
+        self._files.create_text(f"{self.root}/{write}/{_MARKER}", json.dumps(marker._asdict()))

@@ -10,8 +10,14 @@ from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import CAMPAIGN_REPORTS, CHAT_FUNNEL
 from tiffinlake.star.campaigns import CONVERSION, clean_messages, read_receipts
 from tiffinlake.star.events import chat_orders, clean_chat_events
+from tiffinlake.storage.sections import (
+    SectionedTable,
+    bucket_label,
+    distinct_labels,
+    week_before,
+    week_label,
+)
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.storage.weekly import WeeklyTable, distinct_weeks, week_before, week_label
 from tiffinlake.streaming.runner import cached, start
 
 LIVE_READS_AND_ORDERS = "live_reads_and_orders"
@@ -20,29 +26,32 @@ LIVE_CONVERSIONS = "live_campaign_conversions"
 
 
 def track_campaign_conversions(
-    streams: Exports, warehouse: Warehouse, every: str | None = None
+    streams: Exports, warehouse: Warehouse, every: str | None = None, buckets: int = 256
 ) -> StreamingQuery:
     """Keep one row per campaign id and phone that ordered within 24 hours of reading.
 
     Either side may come weeks after the other, so both are kept in a table. A stream-stream join
     would hold them in state for ever and pair every read of a busy phone with each of its orders.
-    A batch rematches only its own phones, in the weeks that it can affect.
+    A batch rematches only its own phones, in the weeks that it can affect. The results are filed
+    in `buckets` by campaign, a number that must not change, and only touched buckets are rewritten.
     """
-    signals = WeeklyTable(warehouse, LIVE_READS_AND_ORDERS, "at")
-    matches = WeeklyTable(warehouse, LIVE_MATCHES, "first_event")
+    signals = SectionedTable(warehouse, LIVE_READS_AND_ORDERS, week_label("at"))
+    matches = SectionedTable(warehouse, LIVE_MATCHES, bucket_label("campaign_id", buckets))
+    conversions = SectionedTable(warehouse, LIVE_CONVERSIONS, matches.label)
 
     def update(new_signals: DataFrame, _: int) -> None:
         with cached(new_signals.distinct()) as batch:
             reach = F.array(week_label("at"), week_label(F.col("at") + CONVERSION.span))
-            weeks = distinct_weeks(batch, reach)
+            weeks = distinct_labels(batch, reach)
             signals.upsert(batch, batch.columns, weeks)
             nearby = signals.read({*weeks, *map(week_before, weeks)})
             with (
                 cached(having_keys(nearby, batch, ["mobile_number"])) as affected,
                 cached(_match(affected, weeks)) as rematched,
             ):
-                matches.upsert(rematched, ["mobile_number"], weeks)
-        warehouse.replace(LIVE_CONVERSIONS, _conversions(matches.read()))
+                touched = distinct_labels(rematched, F.array(matches.label))
+                matches.upsert(rematched, ["campaign_id", "mobile_number", "week"], touched)
+        conversions.replace_sections(_conversions(matches.read(touched)), touched)
 
     reads = read_receipts(clean_messages(streams[CAMPAIGN_REPORTS]))
     orders = chat_orders(clean_chat_events(streams[CHAT_FUNNEL]))
@@ -61,7 +70,8 @@ def _match(signals: DataFrame, weeks: list[str]) -> DataFrame:
     reads = signals.where(~is_order).withColumnRenamed("at", "read_at")
     in_weeks = week_label("at").isin(weeks)
     orders = signals.where(is_order & in_weeks).withColumnRenamed("at", "ordered_at")
-    return CONVERSION.tally_followers(CONVERSION.followed(reads, orders), orders, "campaign_id")
+    tallies = CONVERSION.tally_followers(CONVERSION.followed(reads, orders), orders, "campaign_id")
+    return tallies.withColumn("week", week_label("first_event"))
 
 
 def _conversions(matches: DataFrame) -> DataFrame:

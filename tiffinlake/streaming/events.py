@@ -7,15 +7,20 @@ from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import APP_FUNNEL, CHAT_FUNNEL
 from tiffinlake.star.aggregates import SHOP_DAY, funnel_conversion
 from tiffinlake.star.events import clean_app_events, clean_chat_events, with_restaurant_names
-from tiffinlake.star.tables import DIM_RESTAURANTS
+from tiffinlake.star.tables import APPEND, DIM_RESTAURANTS, Table
+from tiffinlake.storage.sections import SectionedTable, week_label
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.storage.weekly import WeeklyTable
 from tiffinlake.streaming.runner import cached, start
 
 LIVE_APP_EVENTS = "live_fact_funnel"
 LIVE_CHAT_EVENTS = "live_fact_funnel_wa"
 LIVE_FUNNEL_CONVERSION = "live_funnel_conversion"
 
+# The tables that get a part per batch, which `plans.compaction` can merge into weeks.
+LIVE_FACTS = tuple(
+    Table(name, APPEND, dated_by="event_date") for name in (LIVE_APP_EVENTS, LIVE_CHAT_EVENTS)
+)
+
 
 def ingest_app_events(
     streams: Exports, warehouse: Warehouse, every: str | None = None
@@ -34,14 +39,18 @@ def ingest_chat_events(
     """Clean new chat events and append each exactly once, named by the dimension as it is then."""
 
     def append(events: DataFrame, batch: int) -> None:
-        restaurants = warehouse.read(DIM_RESTAURANTS.name, "shop_id string, restaurant_name string")
-        named = with_restaurant_names(events, restaurants)
-        warehouse.append(LIVE_CHAT_EVENTS, named, f"batch-{batch}")
+        warehouse.append(LIVE_CHAT_EVENTS, named_as_stored(events, warehouse), f"batch-{batch}")
 
     clean = clean_chat_events(streams[CHAT_FUNNEL])
     return start(clean, warehouse, LIVE_CHAT_EVENTS, append, every)
 
 
+def named_as_stored(chat_events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The events with the restaurant names that the warehouse's dimension has now."""
+    restaurants = warehouse.read(DIM_RESTAURANTS.name, "shop_id string, restaurant_name string")
+    return with_restaurant_names(chat_events, restaurants)
+
+
 def track_funnel_conversion(
     streams: Exports, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -49,7 +58,7 @@ def track_funnel_conversion(
 
     The state holds five counters per shop and day, and a batch rewrites only the weeks it touches.
     """
-    table = WeeklyTable(warehouse, LIVE_FUNNEL_CONVERSION, "event_date")
+    table = SectionedTable(warehouse, LIVE_FUNNEL_CONVERSION, week_label("event_date"))
 
     def update(changed_days: DataFrame, _: int) -> None:
         with cached(changed_days) as rows:

@@ -9,8 +9,8 @@ from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import APP_ORDERS, CHAT_ORDERS
 from tiffinlake.star.aggregates import PLATFORM_DAY, platform_daily
 from tiffinlake.star.orders import order_rows, parse_order_rows
+from tiffinlake.storage.sections import SectionedTable, day_label, distinct_labels
 from tiffinlake.storage.warehouse import Warehouse
-from tiffinlake.storage.weekly import WeeklyTable, distinct_weeks, week_label
 from tiffinlake.streaming.runner import cached, start
 
 LIVE_ORDERS = "live_orders"
@@ -25,22 +25,22 @@ def track_platform_daily(
     """Keep the daily figures per platform current, in whatever order the rows arrive.
 
     The state holds each order's deciding row so far, so no batch scans the order history. A row
-    that comes earlier in file order can still displace it, even into another week, and so the
-    state also lists the weeks that the order's rows have named. Those weeks are summed afresh
+    that comes earlier in file order can still displace it, even into another day, and so the
+    state also lists the days that the order's rows have named. Those days are summed afresh
     rather than corrected, which would let rounding errors pile up.
     """
-    orders = WeeklyTable(warehouse, LIVE_ORDERS, "order_date")
-    figures = WeeklyTable(warehouse, LIVE_PLATFORM_DAILY, "order_date")
+    orders = SectionedTable(warehouse, LIVE_ORDERS, day_label("order_date"))
+    figures = SectionedTable(warehouse, LIVE_PLATFORM_DAILY, orders.label)
 
     def update(changed_orders: DataFrame, _: int) -> None:
         with cached(changed_orders) as changed:
-            weeks = distinct_weeks(changed, F.col("weeks"))
-            orders.upsert(changed.select("order_id", "deciding.*"), ["order_id"], weeks)
-        figures.replace_weeks(platform_daily(orders.read(weeks)), weeks)
+            days = distinct_labels(changed, F.col("days"))
+            orders.upsert(changed.select("order_id", "deciding.*"), ["order_id"], days)
+        figures.replace_sections(platform_daily(orders.read(days)), days)
 
     rows = parse_order_rows(order_rows(streams[CHAT_ORDERS], streams[APP_ORDERS]))
     deciding = rows.groupBy("order_id").agg(
         F.min(F.struct(*STACKED_ORDER, *PLATFORM_DAY, *_MEASURES)).alias("deciding"),
-        F.collect_set(week_label("order_date")).alias("weeks"),
+        F.collect_set(orders.label).alias("days"),
     )
     return start(deciding, warehouse, figures.name, update, every)

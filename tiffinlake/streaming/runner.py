@@ -1,13 +1,20 @@
 """Running a job on the batches of a stream."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.storage.warehouse import Warehouse
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     changes: DataFrame,
@@ -19,16 +26,18 @@ def start(
     """Call `handle` with the new or changed rows of each batch and the batch's number.
 
     With `every`, such as "10 minutes", it runs until stopped. Without, it stops once it has
-    consumed the files that are there.
+    consumed the files that are there. Unless the session chooses a state store, the state is kept
+    in RocksDB, so that it is bounded by disk and not by the executors' heap.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    with _session_defaults(changes.sparkSession, _STATE_SETTINGS):
+        return (
+            changes.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .trigger(**trigger)
+            .foreachBatch(handle)
+            .start()
+        )
 
 
 @contextmanager
@@ -38,3 +47,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session when it starts, so the settings need not outlast that."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
