@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.samples import frame
 from tiffinlake.llm import decontamination
 from tiffinlake.llm.decontamination import drop_contaminated, find_leaks
 from tiffinlake.llm.simhash import MAX_FEATURES, hamming_join, with_simhash
+from tiffinlake.sources.exports import read_table
 
 
 def signed(bits: int) -> int:
@@ -44,25 +46,27 @@ def test_the_hamming_join_finds_every_pair_within_the_radius_once(spark, chance,
         frame(spark, enumerate(map(signed, values)), f"{name} long, fingerprint long")
         for name, values in (("probe", probes), ("entry", indexed))
     )
-    distances = ((i, j, (a ^ b).bit_count()) for i, a in enumerate(probes) for j, b in enumerate(indexed))
+    pairs = product(enumerate(probes), enumerate(indexed))
+    distances = ((i, j, (probe ^ entry).bit_count()) for (i, probe), (j, entry) in pairs)
     assert_same_rows(hamming_join(*sides, radius), [row for row in distances if row[2] <= radius])
 
 
-@pytest.mark.parametrize("broadcast_keys", [2_000_000, 60_000], ids=["one-scan", "two-scans"])
+@pytest.mark.parametrize("broadcast_keys", [2_000_000, 30_000], ids=["one-scan", "two-scans"])
 def test_items_of_every_length_are_found_at_every_offset(spark, chance, broadcast_keys):
     items = {length: words(chance, length) for length in (*range(5, 46), 300)}
     rows, expected = [], []
     for length, item in items.items():
         for offset in range(8):
             shouted = "!, ".join(item).upper()
-            rows.append((len(rows), f"{prose(chance, offset)}\n{shouted} {prose(chance, offset % 2)}"))
+            before, after = prose(chance, offset), prose(chance, offset % 2)
+            rows.append((len(rows), f"{before}\n{shouted} {after}"))
             expected.append((rows[-1][0], length, 1.0, offset))
         rows.append((len(rows), " ".join(item[::-1])))
         rows.append((len(rows), " ".join(item[: length // 2] + words(chance, 200))))
     found = find_leaks(
         documents(spark, rows),
         benchmark(spark, [(length, " ".join(item)) for length, item in items.items()]),
-        broadcast_keys=broadcast_keys // 2,
+        broadcast_keys=broadcast_keys,
     )
     assert_same_rows(found, expected)
 
@@ -75,7 +79,7 @@ def test_edited_copies_are_found_and_shared_instructions_weigh_little(spark):
     edited = [plain[:at] + [f"edit{at}"] * (at % 3) + plain[at + 1 :] for at in range(5, 55)]
     texts = [instruction + words(chance, 12), items[0][:-1], *edited]
     found = find_leaks(
-        documents(spark, [(n, f"{prose(chance, n)} {' '.join(text)}") for n, text in enumerate(texts)]),
+        documents(spark, [(n, " ".join(words(chance, n) + text)) for n, text in enumerate(texts)]),
         benchmark(spark, enumerate(map(" ".join, items))),
     )
 
@@ -107,7 +111,7 @@ def test_windows_are_searched_in_one_compiled_stage_without_python(spark, small_
     session.conf.set("spark.sql.adaptive.enabled", "false")
     stored = []
     monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows) or rows)
-    find_leaks(*(session.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark")))
+    find_leaks(*(read_table(session, small_dir, name) for name in ("documents", "benchmark")))
     assert not any(word in physical_plan(rows) for rows in stored for word in ("Python", "Arrow"))
 
     (scan,) = (rows for rows in stored if "passage" in rows.columns)

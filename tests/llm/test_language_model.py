@@ -28,10 +28,11 @@ def plain_scores(model: LanguageModel, counts: Counter, text: str | None) -> tup
     for token in tokens(text):
         shared = model.chain.emissions[-1] * (counts[token] + 1) / shared_mass
         joint = belief * (model.chain.emissions[own.index(token)] if token in own else shared)
-        belief, score = joint / joint.sum() @ model.chain.transitions, score + math.log10(joint.sum())
+        belief = joint / joint.sum() @ model.chain.transitions
+        score += math.log10(joint.sum())
     seen = [counts[token] for token in tokens(text)]
     base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-    return len(seen), np.count_nonzero(seen), base, score
+    return len(seen), len(seen) - seen.count(0), base, score
 
 
 TRAINING = [*topical_texts(0, 150), None, "", "É\u00a0é\vx " * 400]
@@ -39,7 +40,7 @@ TRAINING = [*topical_texts(0, 150), None, "", "É\u00a0é\vx " * 400]
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    """Its lexicon is so small that some counts are shipped without a symbol, and most are joined."""
+    """So small a lexicon that some counts are shipped without a symbol, and most are joined."""
     return train_language_model(documents(spark, enumerate(TRAINING)), symbols=58, lexicon_size=70)
 
 
@@ -48,7 +49,7 @@ def test_scores_equal_a_plain_recursion_on_ordinary_and_odd_rows(spark, model):
     texts = [*TRAINING[-8:], *topical_texts(1, 5), "END end", " ".join(topical_texts(2, 500))]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
     expected = [(doc_id, *plain_scores(model, counts, text)) for doc_id, text in rows]
-    assert_same_rows(model.score(documents(spark, rows)), [(a, b, int(c), d, e) for a, b, c, d, e in expected])
+    assert_same_rows(model.score(documents(spark, rows)), expected)
 
 
 def test_the_states_learn_the_topics_and_stay_distributions(spark, model):
@@ -56,7 +57,7 @@ def test_the_states_learn_the_topics_and_stay_distributions(spark, model):
     sums = [chain.start.sum(), *chain.transitions.sum(axis=1), *chain.emissions.sum(axis=0)]
     assert sums == pytest.approx([1] * len(sums))
     held_out = model.score(documents(spark, enumerate(topical_texts(3, 30)))).collect()
-    gain = sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out)
+    gain = np.mean([(row.score - row.base_score) / row.n_tokens for row in held_out])
     assert gain > 0.5 * math.log10(3)
 
 

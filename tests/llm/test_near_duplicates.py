@@ -59,7 +59,7 @@ def test_groups_equal_those_of_all_pairs(spark, families, forest):
 def test_no_link_is_lost_where_the_sorted_neighbours_find_none(spark, families, monkeypatch):
     search = near_duplicates._neighbour_candidates
     monkeypatch.setattr(
-        near_duplicates, "_neighbour_candidates", lambda *given: search(*given).where("high % 3 = 0")
+        near_duplicates, "_neighbour_candidates", lambda *args: search(*args).where("high % 3 = 0")
     )
     found = near_duplicate_groups(documents(spark, families), forest=Forest(tile_size=7))
     assert_same_rows(found, by_all_pairs(families, 80))
@@ -87,7 +87,8 @@ def test_only_crowded_regions_are_split_deeper():
 
 def test_odd_rows(spark, chance):
     long_text = prose(chance, 150_000)
-    staying = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "A b"), (7, "b a"), (8, "É"), (9, "é")]
+    staying = [(1, None), (2, None), (3, ""), (4, " \n")]
+    staying += [(5, "A b"), (7, "b a"), (8, "É"), (9, "é")]
     staying += [(None, "A b"), (None, "A b"), (10, long_text), (12, "another"), (14, "a\u00a0b")]
     going = [(6, " a\tB\v"), (11, f"{long_text} more"), (12, "twice"), (13, "twice"), (5, "A b")]
     rows = documents(spark, going + staying)

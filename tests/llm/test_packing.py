@@ -13,7 +13,8 @@ from tiffinlake.llm.packing import END_OF_TEXT, assemble_sequences, pack, pack_t
 def bins_of(spark, rows, **settings) -> list[list]:
     table = frame(spark, rows, "doc_id long, length long, origin string, family long")
     bins = defaultdict(list)
-    for piece in pack(with_clashing_columns(table), "length", "origin", "family", **settings).collect():
+    placed = pack(with_clashing_columns(table), "length", "origin", "family", **settings)
+    for piece in placed.collect():
         bins[piece.bin_id].append(piece)
     return [sorted(pieces, key=lambda piece: piece.bin_offset) for pieces in bins.values()]
 
@@ -27,7 +28,7 @@ def test_a_piece_goes_to_the_tightest_bin_without_a_conflict(spark):
 
 
 @pytest.mark.parametrize("per_source", [1, 2])
-def test_constraints_hold_and_bins_are_few_despite_a_hot_source_and_cluster(spark, chance, per_source):
+def test_constraints_hold_and_bins_are_few_despite_hot_groups(spark, chance, per_source):
     rows = [
         (n, chance.randrange(1, 60), f"s{n % 50}" if n % 3 else "hot", n if n % 7 else -1)
         for n in range(6000)

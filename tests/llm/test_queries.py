@@ -64,7 +64,8 @@ def test_held_out_languages(spark, medium_dir):
 def test_held_out_toxicity(spark, medium_dir):
     labels = table(medium_dir, "labels")
     found = queries.document_toxicity(spark, medium_dir).where("held_out").collect()
-    outcomes = [(row.predicted, labels[row.doc_id]["toxic"]) for row in found if row.doc_id in labels]
+    labelled = (row for row in found if row.doc_id in labels)
+    outcomes = [(row.predicted, labels[row.doc_id]["toxic"]) for row in labelled]
     assert outcomes.count((1, 1)) > outcomes.count((0, 1)) + outcomes.count((1, 0))
 
 

@@ -79,7 +79,7 @@ def test_gradients_are_those_of_the_conditional_likelihood():
 def test_held_out_secrets_are_tagged_exactly(tagger):
     filler = "Please keep these notes for the next meeting, and tell nobody else about them."
     examples = make_examples([filler], 2000, seed=99)
-    true = {(number, *span) for number, example in enumerate(examples) for span in example.secrets[:1]}
+    true = {(n, *example.secrets[0]) for n, example in enumerate(examples) if example.secrets}
     found = set(tagger.spans(pa.array([example.text for example in examples])))
     assert len(found & true) >= 0.95 * max(len(found), len(true))
 
@@ -98,12 +98,13 @@ def test_the_tagger_adds_what_no_pattern_knows_and_leaves_look_alikes(spark, tag
     ]
     texts = [text.format(secret) for text, secret in secrets] + harmless
     redacted = documents(spark, enumerate(texts)).select(redact_secrets("text", tagger, "*"))
-    assert [text for (text,) in redacted.collect()] == [t.format("*") for t, _ in secrets] + harmless
+    expected = [text.format("*") for text, _ in secrets] + harmless
+    assert [text for (text,) in redacted.collect()] == expected
 
 
 def test_odd_rows(spark, tagger):
     long_text = "é word " * 200_000
-    texts = [None, "", " ", f'token = "{HEX}" {ACCESS}', f'token = "{HEX}" {ACCESS}', long_text + HEX]
+    texts = [None, "", " ", *[f'token = "{HEX}" {ACCESS}'] * 2, long_text + HEX]
     rows = documents(spark, [(None, text) for text in texts])
     found = rows.select(secret_spans("text", tagger), redact_secrets("text", tagger, "*")).collect()
     both = ([("assign", 9, 41), ("hex", 9, 41), ("access", 43, 63)], 'token = "*" *')

@@ -45,18 +45,21 @@ def test_movement_stays_within_the_subtree_whose_weights_change(spark):
 def test_slots_have_no_gaps_and_do_not_depend_on_the_partitions(spark):
     odd = [(None, None), (None, ""), (1, "long " * 100_000), *[(2, "repeated")] * 300]
     rows = documents(spark, [*((n, "text") for n in range(3, 600)), *odd])
-    sharded, again = (assign_shards(r, EIGHT, "doc_id", ["text"], 16) for r in (rows, rows.repartition(5)))
+    sharded = assign_shards(rows, EIGHT, tie_breakers=["text"], cells=16)
+    again = assign_shards(rows.repartition(5), EIGHT, tie_breakers=["text"], cells=16)
     assert sharded.columns == rows.columns and "Python" not in physical_plan(sharded)
 
     slots, placed = defaultdict(list), sharded.collect()
     for row in placed:
         slots[row.shard].append(row.slot)
-    assert len(placed) == 900 and all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert len(placed) == 900
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert_same_rows(again, placed)
 
 
 def test_files_hold_consecutive_slots(spark, tmp_path):
-    write_shards(assign_shards(spark.range(50), ShardTree.regular(2), "id"), str(tmp_path / "out"), 10)
+    sharded = assign_shards(spark.range(50), ShardTree.regular(2), "id")
+    write_shards(sharded, str(tmp_path / "out"), rows_per_file=10)
     files = {file: pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")}
     for file, table in files.items():
         first = 10 * int(file.parent.name.removeprefix("chunk="))

@@ -13,7 +13,8 @@ from tiffinlake.llm.top_k import contenders, quantize, top_k_inner_products
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<long>")).coalesce(3)
+    table = frame(spark, rows, "vec_id long, embedding array<long>")
+    return with_clashing_columns(table).coalesce(3)
 
 
 def by_sorting(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
@@ -60,7 +61,8 @@ def test_odd_rows(spark):
 def test_quantizing_rounds_down_and_marks_unusable_components(spark):
     components = [0.5, -0.001, 0.0039, None, math.nan, -math.inf, 1e38]
     table = frame(spark, [(components,), (None,)], "embedding array<float>")
-    assert table.select(quantize("embedding", 256)).collect() == [([128, -1, 0, *[None] * 4],), (None,)]
+    found = table.select(quantize("embedding", 256)).collect()
+    assert found == [([128, -1, 0, None, None, None, None],), (None,)]
 
 
 def test_empty_tables(spark):

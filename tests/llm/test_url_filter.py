@@ -10,7 +10,7 @@ from tiffinlake.llm.url_filter import TemplateTree, judge_urls, looks_like_spam
 
 LONG_PATH = "/a" * 20_000
 PARSED = [
-    ("http://WWW.Example.NET/en/1?q=/de/#x", "www.example.net", "/en/1", "example.net/en/", "allow"),
+    ("http://M.Example.NET/en/1?q=/de/#x", "m.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("https://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
     ("ftp://net/", "net", "/", "net/", "block"),
@@ -50,7 +50,8 @@ def test_similar_branches_pool_their_labels_and_different_ones_stay_apart(spark)
         "c.io/only/2": ("/only/{n}", "allow"),
         "d.io/win/0123456789abcdef0123": ("/win/{id}", "allow"),
     }
-    rows = [(f"https://{url}", label) for url, label in (*labelled, *dict.fromkeys(expected).items())]
+    labels = dict(labelled) | dict.fromkeys(expected)
+    rows = [(f"https://{url}", label) for url, label in labels.items()]
     unlabelled = judge_urls(pages(spark, rows), "is_spam").where(F.isnull("is_spam")).collect()
     assert {row.host + row.path: (row.template, row.verdict) for row in unlabelled} == expected
 

@@ -25,7 +25,8 @@ def prose(chance: random.Random, count: int, stem: str = "w", kinds: int = 5000)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    free = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(free, F.lit("x")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

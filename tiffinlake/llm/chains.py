@@ -13,7 +13,7 @@ from tiffinlake.llm.batches import lockstep
 
 
 class Expectations(NamedTuple):
-    """`posteriors[state, i]` at `positions[i]`, and the expected counts of starts and transitions."""
+    """`posteriors[state, i]` at `positions[i]`, and expected counts of starts and transitions."""
 
     positions: np.ndarray
     posteriors: np.ndarray
