@@ -47,7 +47,7 @@ def test_only_new_and_rewritten_parts_are_published(spark, database, warehouse,
 
     monkeypatch.setattr(Database, "_write", count_and_write)
     wider = spark.range(5, 8).withColumn("Build No", F.lit("7"))
-    for part, rows in (("first", spark.range(2)), ("second", spark.range(9, 10)), ("second", wider)):
+    for part, rows in (("one", spark.range(2)), ("two", spark.range(9, 10)), ("two", wider)):
         fact.store(warehouse, rows, part)
         for _ in range(2):
             publish(warehouse, database, [fact])

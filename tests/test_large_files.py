@@ -61,7 +61,8 @@ def test_a_folder_is_read_across_splits_whatever_each_file_looks_like(spark, tmp
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert ingest_folder(warehouse, str(folder)).isEmpty()
 
-    sound, *_ = uploads = read_by_python(samples.write_uploads(tmp_path, "inbox_files", files.items()))
+    uploads = read_by_python(samples.write_uploads(tmp_path, "inbox_files", files.items()))
+    sound = uploads[0]
     orders = warehouse.read(ingested_table(CHAT_ORDERS))
     assert_same_rows(
         orders.select("file_name", "record_no", *CHAT_ORDERS.cells),
@@ -73,7 +74,8 @@ def test_a_folder_is_read_across_splits_whatever_each_file_looks_like(spark, tmp
     events = warehouse.read(ingested_table(APP_FUNNEL)).select("shop_id", "extra_cells")
     assert_same_rows(events, [("S1", {"Note": "two\nlines"})] * 200)
     rejected = [(u["file_name"], u["status"], u["missing"]) for u in uploads if u["status"] != "ok"]
-    assert_same_rows(warehouse.read(REJECTED_TABLE)["file_name", "status", "missing_headers"], rejected)
+    recorded = warehouse.read(REJECTED_TABLE).select("file_name", "status", "missing_headers")
+    assert_same_rows(recorded, rejected)
 
 
 def test_the_profile_of_the_stored_records(spark, small_dir):
@@ -124,14 +126,16 @@ def test_a_withdrawn_order_falls_back_on_another_file_despite_a_late_stop(
 
     orders = warehouse.read("fact_orders").select("order_id", "channel", "restaurant_name")
     assert_same_rows(orders, [("A", "app", "App"), ("C", "app", "App")])
-    assert_same_rows(warehouse.read("agg_restaurant_daily")["restaurant_name", "order_count"], [("App", 2)])
+    daily = warehouse.read("agg_restaurant_daily").select("restaurant_name", "order_count")
+    assert_same_rows(daily, [("App", 2)])
     assert_same_rows(warehouse.read("agg_campaign_performance").select("campaign_id"), [("C2",)])
 
 
 def test_the_event_fact_gains_the_columns_of_a_wider_delivery(spark, medium_dir, tmp_path):
     uploads = [upload for upload in read_by_python(medium_dir) if upload["feed"] is APP_FUNNEL]
     records = [record for upload in uploads for record in upload["records"] or []]
-    clean = f"""SELECT arrived_at >= '2026-02-01', row_seq, action, timestamp, e.shop_id, customer_contact
+    clean = f"""
+        SELECT arrived_at >= '2026-02-01', row_seq, action, timestamp, e.shop_id, customer_contact
         FROM ({APP_EVENTS}) e JOIN app_funnel USING (row_seq)"""
     events = [(1 + 2 * late, *row, None, None) for late, *row in sql_rows(medium_dir, clean)]
     for _, seq, *row in sql_rows(write_as_exports(tmp_path, uploads), clean):

@@ -206,7 +206,7 @@ def test_cumulative_export_survives_a_stop_before_the_checkpoint(
     assert numbered_shops(warehouse) == list(enumerate("abcd"))
 
 
-def test_a_small_second_load_equals_a_full_one_and_rewrites_no_other_week(spark, tmp_path, warehouse):
+def test_a_second_load_equals_a_full_one_and_rewrites_no_other_week(spark, tmp_path, warehouse):
     old = {"created": "2026-01-05 12:00", "event_time": "2026-01-05 12:00"}
     new = {"created": "2026-02-02 12:00", "event_time": "2026-02-02 12:00"}
     message = {"campaign_id": "C1", "mobile_number": "5550100200", "read_time": "2026-02-01 13:00"}
@@ -259,12 +259,14 @@ def test_cumulative_tables_resume_from_an_inherited_checkpoint(spark, tmp_path,
     saved = summary.select("table_name", "saved_row_id").dropna()
     assert_same_rows(saved, [("fact_funnel", 3), ("fact_funnel_wa", 7)])
     report = read_report(warehouse, "run-000002").where("table_name = 'fact_funnel'")
-    assert_same_rows(report["figure", "amount"], [("rows", 1.0), ("action", 1.0), ("clean_events", 4.0)])
+    figures = dict(report.select("figure", "amount").collect())
+    assert figures == {"rows": 1, "action": 1, "clean_events": 4}
 
 
 def test_every_campaign_is_reported_at_any_log_level(spark, tmp_path, warehouse):
     names = [f"offer{number}" for number in range(60)]
-    samples.write_feed(tmp_path, CAMPAIGN_REPORTS, [{"source_file": f"{n}_report.csv"} for n in names])
+    messages = [{"source_file": f"{name}_report.csv"} for name in names]
+    samples.write_feed(tmp_path, CAMPAIGN_REPORTS, messages)
     fact_campaigns(spark, str(tmp_path), warehouse.root)
     reported = warehouse.read(REPORT_TABLE).where("figure = 'campaign_name'")
     assert_same_rows(reported["subject", "amount"], [(name, 1.0) for name in names])
@@ -278,15 +280,17 @@ def test_jobs_share_a_warehouse_without_losing_a_row_or_column(spark, tmp_path,
         views = views.append_column(name, pa.array([f"own {name}"] * 2))
     pq.write_table(views, tmp_path / "app_funnel.parquet")
     wider = b"Action,Timestamp,Customer Number,Shop ID,device,a.b\nPDP,2026-01-05,,b,lower,dotted"
-    orders = samples.csv_bytes(CHAT_ORDERS, [ORDER | {"pos_order_id": "GFFW2", "provider_id": "S2"}])
-    samples.write_uploads(tmp_path, "inbox_files", [("data.csv", orders), ("funnelanalysis.csv", wider)])
+    uploaded = ORDER | {"pos_order_id": "GFFW2", "provider_id": "S2"}
+    files = {"data.csv": samples.csv_bytes(CHAT_ORDERS, [uploaded]), "funnelanalysis.csv": wider}
+    samples.write_uploads(tmp_path, "inbox_files", files.items())
     samples.write_feed(elsewhere, CHAT_ORDERS, [ORDER | {"pos_order_id": "GFFW3"}])
     later = [view | {"source_file": "later.csv"} for view in page_views("a", "b", "shop_id", "c")]
     samples.write_feed(elsewhere, APP_FUNNEL, later)
 
     for job in (load.warehouse_load, load.warehouse_load_from_inbox, funnel_reject_counts):
         job(spark, data_dir, warehouse.root)
-    for job in (platform_daily_late_refresh, incremental.funnel_checkpoint_advance, funnel_reject_counts):
+    advance = incremental.funnel_checkpoint_advance
+    for job in (platform_daily_late_refresh, advance, funnel_reject_counts):
         job(spark, str(elsewhere), warehouse.root)
     assert incremental.app_funnel_incremental_load(spark, str(elsewhere), warehouse.root).isEmpty()
 

@@ -19,7 +19,6 @@ from tests.samples import (
     workbook_bytes,
     write_uploads,
 )
-from tiffinlake.functions.text import MISSING_TOKENS
 from tiffinlake.plans import inbox
 from tiffinlake.plans.load import warehouse_load_from_inbox
 from tiffinlake.plans.load_sql import WAREHOUSE_LOAD

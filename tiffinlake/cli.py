@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--edition", choices=EDITIONS, default=STANDARD.name)
     load.add_argument("--first-file-only", action="store_true", help="one file per feed and run")
     load.add_argument("--cumulative-funnels", action="store_true", help="files repeat old events")
-    load.add_argument("--checkpoints", help="the folder of load_checkpoints; by default, the source")
+    load.add_argument("--checkpoints", help="the folder of load_checkpoints, if not the source")
 
     ingest = command("ingest", _ingest, "store a folder of CSV files as raw tables")
     ingest.add_argument("source", help="the folder of the files")

@@ -29,7 +29,7 @@ def with_running_totals(
     order: Sequence[ColumnOrName],
     totals: Mapping[str, tuple[Total, Column]],
 ) -> DataFrame:
-    """Add each named total of a value, over the rows of a non-null key up to and including this one.
+    """Add each named total of a value, over the rows of a non-null key up to and with this one.
 
     Rows are taken by `piece` and then by `order`. Totals run within a piece, and what the earlier
     pieces add up to is carried over from one row per piece.

@@ -11,7 +11,10 @@ LOADS_PER_STEP = 64
 
 
 def compact(
-    warehouse: Warehouse, fact: Table, newest_too: bool = False, loads_per_step: int = LOADS_PER_STEP
+    warehouse: Warehouse,
+    fact: Table,
+    newest_too: bool = False,
+    loads_per_step: int = LOADS_PER_STEP,
 ) -> None:
     """Merge the fact's finished loads into its weeks. Weeks that gain nothing are not rewritten.
 
@@ -23,7 +26,10 @@ def compact(
 
 
 def compaction_steps(
-    warehouse: Warehouse, fact: Table, newest_too: bool = False, loads_per_step: int = LOADS_PER_STEP
+    warehouse: Warehouse,
+    fact: Table,
+    newest_too: bool = False,
+    loads_per_step: int = LOADS_PER_STEP,
 ) -> Iterator[list[str]]:
     """As `compact`, but yield the loads that each step has merged."""
     table = fact.by_week(warehouse)

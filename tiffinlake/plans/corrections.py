@@ -96,7 +96,7 @@ class CorrectingRun(LoadRun):
         return super()._can_extend(dimension) and not is_retry and not self.intake.changed_runs
 
     def _correctable(self) -> list[tuple[list[Table], Sequence[Feed], str]]:
-        """Groups of stored facts, with the feeds that they come from and the key that they share."""
+        """Groups of stored facts, with their feeds and the key that they share."""
         groups = [(ORDER_FACTS, list(_ORDER_IDS), "order_id")]
         groups.append(([tables.FACT_CAMPAIGNS], [self.edition.campaign_feed], "row_seq"))
         if not self.cumulative_funnels:
@@ -131,4 +131,5 @@ class CorrectingRun(LoadRun):
 
 def _keyed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add `_key`: the order id for order rows, and the row's own place for any other."""
-    return raw.withColumn("_key", cell(_ORDER_IDS[feed]) if feed in _ORDER_IDS else F.col("row_seq"))
+    key = cell(_ORDER_IDS[feed]) if feed in _ORDER_IDS else F.col("row_seq")
+    return raw.withColumn("_key", key)

@@ -88,7 +88,9 @@ def funnel_checkpoint_advance(
     app = FACT_APP_EVENTS, star.numbered_app_events, star.app_events.count()
     chat = FACT_CHAT_EVENTS, star.numbered_chat_events, star.chat_events.count()
 
-    def advance(name: str, target: Warehouse, fact: Table, number: Numbering, clean: int) -> DataFrame:
+    def advance(
+        name: str, target: Warehouse, fact: Table, number: Numbering, clean: int
+    ) -> DataFrame:
         previous = F.lit(read_checkpoints(target, [name], inherited)[name]).cast("bigint")
         return append_beyond_checkpoint(target, fact, number, name, inherited).select(
             F.lit(name).alias("checkpoint_name"),

@@ -34,7 +34,8 @@ def large_csv_ingest(
 def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """As `ingest`, for the files of a folder that are new or have changed."""
     known = Ledger(warehouse, INGEST_LEDGER).entries
-    return ingest(warehouse, offer_new_files(folder, list_drop_folder(warehouse.spark, folder), known))
+    listed = list_drop_folder(warehouse.spark, folder)
+    return ingest(warehouse, offer_new_files(folder, listed, known))
 
 
 def ingest(warehouse: Warehouse, offer: Offer) -> DataFrame:
@@ -49,7 +50,8 @@ def ingest(warehouse: Warehouse, offer: Offer) -> DataFrame:
     files = decoded.files
 
     def store(feed: Feed) -> DataFrame:
-        named = lookup(decoded.records(feed), files.select("upload_seq", "file_name"), ["upload_seq"])
+        names = files.select("upload_seq", "file_name")
+        named = lookup(decoded.records(feed), names, ["upload_seq"])
         return _profile(warehouse.append(ingested_table(feed), named, ledger.run), feed)
 
     profiles = run_together(warehouse.spark, (partial(store, feed) for feed in MAIN_FEEDS))

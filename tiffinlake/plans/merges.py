@@ -139,5 +139,5 @@ def _stored_rows(
 
 
 def _by_delivery(warehouse: Warehouse, table: str) -> SectionedTable:
-    """A row lies in the part of its last delivery. Updates come soon, so old parts stay as they are."""
+    """A row lies in the part of its last delivery. Updates come soon, so old parts stay."""
     return SectionedTable(warehouse, table, F.lit(UNDATED))

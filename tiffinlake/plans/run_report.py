@@ -19,7 +19,9 @@ from tiffinlake.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "load_report"
-FIGURE_SCHEMA = "table_name string, figure string, subject string, campaign_id string, amount double"
+FIGURE_SCHEMA = (
+    "table_name string, figure string, subject string, campaign_id string, amount double"
+)
 
 # The columns whose rows are counted per value, and those whose filled rows are counted.
 DISTRIBUTIONS = {
@@ -99,7 +101,7 @@ def _facets(table: Table) -> dict[str, str]:
 
 
 def _counts(written: Mapping[Table, DataFrame]) -> DataFrame:
-    """One aggregation counts the combinations of facets in all tables, and only those are spread."""
+    """One aggregation counts the combinations of facets in all tables; only those are spread."""
     facets = union_all(
         rows.selectExpr(
             f"'{table.name}' AS table_name",

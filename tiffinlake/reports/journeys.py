@@ -60,7 +60,8 @@ def ordered_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     journeys = earliest("cart_at", moments)
     for reached, stage in pairwise(stages):
         journeys = materialize(journeys)
-        later = lookup_or_drop(moments, journeys, journey).where(F.col("timestamp") >= F.col(reached))
+        in_sequence = F.col("timestamp") >= F.col(reached)
+        later = lookup_or_drop(moments, journeys, journey).where(in_sequence)
         journeys = lookup(journeys, earliest(stage, later), journey)
     return journeys.groupBy("funnel_source", "shop_id").agg(
         F.count("*").alias("cart_journeys"),

@@ -28,7 +28,7 @@ def blocks_of_bytes(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
 
 def blocks_of_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Gather each `line` into a block, by the file's `split` and the rising `line_id` in it."""
-    block = F.struct("split", F.expr(f"line_id DIV {lines_per_block}")).alias("block")
+    block = F.struct("split", F.expr(f"line_id DIV {lines_per_block} AS place")).alias("block")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
     return lines.groupBy("upload_seq", block).agg(F.array_join(in_order, "\n").alias("text"))
 
@@ -39,8 +39,9 @@ def decode_blocks(blocks: DataFrame) -> DataFrame:
     `lines` is null in some block of a file exactly if `csv_lines` would refuse the whole file.
     """
     text = F.col("text")
+    terminated = F.when(F.is_valid_utf8(text), F.concat(text, F.lit("\n")))
     described = materialize(
-        blocks.withColumn("text", F.when(F.is_valid_utf8(text), F.concat(text, F.lit("\n")))).select(
+        blocks.withColumn("text", terminated).select(
             "*",
             ends_inside_quotes(text).alias("opens"),
             ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),

@@ -44,7 +44,7 @@ def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     place = F.regexp_replace("path", ":/+", ":").alias("place")
     named = constant_frame(spark, ({"path": path} for path in paths), "path string")
     empty = lacking_keys(named.select("path", place), with_content.select(place), ["place"])
-    return union_all([with_content, empty.select("path", F.lit(0).cast("long").alias("size_bytes"))])
+    return union_all([with_content, empty.selectExpr("path", "0L AS size_bytes")])
 
 
 def offer_new_files(
@@ -61,7 +61,8 @@ def offer_new_files(
         )
     )
     taken = known.select(F.zeroifnull(F.max("upload_seq"))).first()[0]
-    moments = with_total_before(unseen.groupBy("millis").count(), "millis", F.col("count"), "before")
+    per_moment = unseen.groupBy("millis").count()
+    moments = with_total_before(per_moment, "millis", F.col("count"), "before")
     tie = F.row_number().over(Window.partitionBy("millis").orderBy("path"))
     name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     listing = unseen.join(moments, "millis").select(
@@ -82,7 +83,8 @@ def _read(folder: str, feeds: Sequence[Feed], lines_per_block: int, wanted: Data
     is_workbook = F.col("feed").isin([feed.name for feed in feeds if feed.is_workbook])
 
     def of_files(rows: DataFrame, chosen: Column) -> DataFrame:
-        return lookup_or_drop(rows, wanted.where(chosen).select("upload_seq", *FILE_STATE), FILE_STATE)
+        files = wanted.where(chosen).select("upload_seq", *FILE_STATE)
+        return lookup_or_drop(rows, files, FILE_STATE)
 
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_recent)
     lines = lines.select(
@@ -95,8 +97,8 @@ def _read(folder: str, feeds: Sequence[Feed], lines_per_block: int, wanted: Data
     if not any(feed.is_workbook for feed in feeds):
         return blocks
     books = _binary_files(spark, folder, "*.xlsx").where(is_recent).select(*file_state(), "content")
-    sheets = of_files(books, is_workbook).select("upload_seq", workbook_lines("content").alias("lines"))
-    return union_all([blocks, sheets.withColumn("block", F.expr("struct(0L AS split, 0L AS col2)"))])
+    only_block, sheet = F.expr("struct(0L AS split, 0L AS place)"), workbook_lines("content")
+    return blocks.union(of_files(books, is_workbook).select("upload_seq", only_block, sheet))
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

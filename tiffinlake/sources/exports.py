@@ -76,7 +76,8 @@ def read_export(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
         return rows.selectExpr(*feed.columns)
     quoted = (name.replace("`", "``") for name in further)
     values = F.array(*(cell(F.col(f"`{name}`").cast("string")) for name in quoted))
-    extra = F.map_filter(F.map_from_arrays(F.lit(further), values), lambda _, text: text.isNotNull())
+    by_header = F.map_from_arrays(F.lit(further), values)
+    extra = F.map_filter(by_header, lambda _, value: value.isNotNull())
     return rows.select(*feed.columns, extra.alias("extra_cells"))
 
 

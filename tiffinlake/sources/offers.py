@@ -70,11 +70,11 @@ class Offer:
 
         so_far = F.sum("size").over(Window.partitionBy("upload_seq").orderBy("block"))
         starts = blocks.select("upload_seq", "block", (so_far - F.col("size")).alias("start"))
-        after_header = F.slice("lines", 2, F.col("size"))
+        first_record = F.when(F.col("start") == 0, 2).otherwise(1)
         placed = (
             blocks.join(starts, ["upload_seq", "block"])
             .join(files.where(F.col("status") == uploads.OK), "upload_seq")
-            .withColumn("records", F.when(F.col("start") > 0, F.col("lines")).otherwise(after_header))
+            .withColumn("records", F.slice("lines", first_record, F.col("size")))
             .withColumn("records_before", F.greatest(F.col("start") - 1, F.lit(0)))
             .select("upload_seq", "feed", "header", "record_count", "records", "records_before")
         )

@@ -53,7 +53,8 @@ def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def decode(routed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Replace each upload's bytes by its `header` and `records`, and `judge` it."""
     lines = F.col("lines")
-    files = judge(_with_lines(routed, feeds), feeds, F.get(lines, 0), widest_line(lines), F.size(lines))
+    shape = F.get(lines, 0), widest_line(lines), F.size(lines)
+    files = judge(_with_lines(routed, feeds), feeds, *shape)
     records = F.when(F.col("status") == OK, F.slice(lines, 2, F.size(lines)))
     return files.withColumn("records", records).drop("file_bytes", "lines")
 

@@ -113,7 +113,7 @@ class RawStar:
         return campaigns.clean_messages(self._exports[self._edition.campaign_feed], self._edition)
 
     def numbered_chat_events(self, start: int = 0, above: int | None = None) -> DataFrame:
-        """Named events with a `row_id`. Numbering comes first, so its counting pass joins nothing."""
+        """Named events with a `row_id`. Numbering comes first, so its count needs no join."""
         numbered = events.numbered(self.chat_events, start, above)
         return events.with_restaurant_names(numbered, self._stored_restaurants)
 

@@ -8,7 +8,7 @@ which keeps its indexes and grants and never shows half a write.
 
 import logging
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -79,12 +79,12 @@ class Database:
     ) -> None:
         """Add the rows of `parts`, each named in `PART_COLUMN`, and drop the `superseded` parts."""
         self._fit_table(PARTS_TABLE, StructType.fromDDL(f"load_table string, {PART_COLUMN} string"))
-        changes = []
+        changes, of_table = [], self._equals("load_table", table)
         for part in (*superseded, *parts):
             is_part = self._equals(PART_COLUMN, part)
             changes += [
                 f"DELETE FROM {table} WHERE {is_part}",
-                f"DELETE FROM {PARTS_TABLE} WHERE {is_part} AND {self._equals('load_table', table)}",
+                f"DELETE FROM {PARTS_TABLE} WHERE {is_part} AND {of_table}",
             ]
         changes += (f"INSERT INTO {PARTS_TABLE} VALUES ({_text(table)}, {_text(p)})" for p in parts)
         self._insert_after(changes, table, rows, rows.count())
@@ -176,7 +176,7 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _connect(self) -> "closing[JavaObject]":
+    def _connect(self) -> AbstractContextManager[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)

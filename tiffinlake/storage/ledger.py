@@ -70,6 +70,6 @@ def record_rejected_files(warehouse: Warehouse, unusable: DataFrame) -> None:
     upload = ["upload_seq", *FILE_VERSION]
     rejected = unusable.select(*upload, "status", "missing_headers")
     known = warehouse.read(REJECTED_TABLE, rejected.schema)
-    stored = warehouse.append(REJECTED_TABLE, lacking_keys(rejected, known, upload).hint("rebalance"))
+    stored = warehouse.append(REJECTED_TABLE, lacking_keys(rejected, known, upload))
     for file in stored.toLocalIterator():
         log.warning("skipping %s (%s)", file.file_name, file.status)

@@ -104,7 +104,8 @@ class Warehouse:
         write = self._next_write(table)
         parted = rows.withColumnRenamed(part_column, "part").write.partitionBy("part")
         parted.parquet(f"{self.root}/{write}")
-        added = [path.rpartition("=")[2] for path in self._files.glob(f"{self.root}/{write}/part=*")]
+        folders = self._files.glob(f"{self.root}/{write}/part=*")
+        added = [folder.rpartition("=")[2] for folder in folders]
         if added or self.parts(table):
             self._publish(table, write, added, superseded, basis)
         log.info("%s: wrote %d parts in place of %d", table, len(added), len(superseded))
