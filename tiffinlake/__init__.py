@@ -1,3 +1,3 @@
 """Order, funnel and campaign analytics for a food-ordering business, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,6 +9,9 @@ from tiffinlake.storage.folders import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the empty file with which Hadoop marks a finished write.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with all tasks in the application's own JVM."""
@@ -30,7 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(table)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 

@@ -40,6 +40,13 @@ def bucket_label(key: ColumnOrName, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
+def week_of(day: str) -> str:
+    """The label of the week that holds a labelled day."""
+    if day == UNDATED:
+        return UNDATED
+    return str(date.fromisocalendar(*date.fromisoformat(day).isocalendar()[:2], 1))
+
+
 def week_before(week: str) -> str:
     """The label of the week before a dated week."""
     return str(date.fromisoformat(week) - timedelta(weeks=1))

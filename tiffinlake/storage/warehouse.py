@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tiffinlake.session import empty_frame
 from tiffinlake.storage.folders import FileSystem
-from tiffinlake.storage.scratch import scratch_folder
+from tiffinlake.storage.scratch import NO_SUCCESS_FILE, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ class Warehouse:
         self.declare(table, rows.drop(part_column).schema)
         write = self._next_write(table)
         parted = rows.withColumnRenamed(part_column, "part").write.partitionBy("part")
-        parted.parquet(f"{self.root}/{write}")
+        parted.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}")
         folders = self._files.glob(f"{self.root}/{write}/part=*")
         added = [folder.rpartition("=")[2] for folder in folders]
         if added or self.parts(table):
@@ -174,7 +174,7 @@ class Warehouse:
         write = self._next_write(table)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{write}/part={part}")
+        counted.write.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}/part={part}")
         return write, written.get["rows"]
 
     def _publish(

@@ -26,7 +26,7 @@ LIVE_CONVERSIONS = "live_campaign_conversions"
 
 
 def track_campaign_conversions(
-    streams: Exports, warehouse: Warehouse, every: str | None = None, buckets: int = 256
+    streams: Exports, warehouse: Warehouse, every: str | None = None, buckets: int = 64
 ) -> StreamingQuery:
     """Keep one row per campaign id and phone that ordered within 24 hours of reading.
 

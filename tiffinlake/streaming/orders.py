@@ -9,7 +9,13 @@ from tiffinlake.sources.exports import Exports
 from tiffinlake.sources.feeds import APP_ORDERS, CHAT_ORDERS
 from tiffinlake.star.aggregates import PLATFORM_DAY, platform_daily
 from tiffinlake.star.orders import order_rows, parse_order_rows
-from tiffinlake.storage.sections import SectionedTable, day_label, distinct_labels
+from tiffinlake.storage.sections import (
+    SectionedTable,
+    day_label,
+    distinct_labels,
+    week_label,
+    week_of,
+)
 from tiffinlake.storage.warehouse import Warehouse
 from tiffinlake.streaming.runner import cached, start
 
@@ -30,13 +36,15 @@ def track_platform_daily(
     rather than corrected, which would let rounding errors pile up.
     """
     orders = SectionedTable(warehouse, LIVE_ORDERS, day_label("order_date"))
-    figures = SectionedTable(warehouse, LIVE_PLATFORM_DAILY, orders.label)
+    figures = SectionedTable(warehouse, LIVE_PLATFORM_DAILY, week_label("order_date"))
 
     def update(changed_orders: DataFrame, _: int) -> None:
         with cached(changed_orders) as changed:
             days = distinct_labels(changed, F.col("days"))
             orders.upsert(changed.select("order_id", "deciding.*"), ["order_id"], days)
-        figures.replace_sections(platform_daily(orders.read(days)), days)
+        summed, weeks = platform_daily(orders.read(days)), set(map(week_of, days))
+        other_days = figures.read(weeks, summed.schema).where(~orders.label.isin(days))
+        figures.replace_sections(other_days.union(summed), weeks)
 
     rows = parse_order_rows(order_rows(streams[CHAT_ORDERS], streams[APP_ORDERS]))
     deciding = rows.groupBy("order_id").agg(
