@@ -13,11 +13,11 @@ ENGLISH = "The weather is fine today and we will walk through the old town with
 GREEK = "Ο καιρός είναι καλός σήμερα και θα περπατήσουμε στην παλιά πόλη με τους φίλους μας."
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, specimen: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -29,13 +29,13 @@ def identifier(spark, rows):
 
 @pytest.mark.parametrize("size", [0, 1, 7, 300, 3000])
 def test_the_automaton_parses_into_longest_matches(chance, size):
-    reference = bytes(chance.choices(b"aab c", k=size))
+    specimen = bytes(chance.choices(b"aab c", k=size))
     texts = [bytes(chance.choices(b"aaabb cz", k=chance.randrange(80))) for _ in range(100)]
-    texts.append(reference)
+    texts.append(specimen)
     data = np.frombuffer(b"".join(texts), np.uint8)
     order, steps = lockstep(np.array(list(map(len, texts))))
-    counts = PhraseCounter.of(reference).count([data[step] for step in steps], len(texts))
-    assert counts.tolist() == [greedy_phrases(texts[place], reference) for place in order]
+    counts = PhraseCounter.of(specimen).count([data[step] for step in steps], len(texts))
+    assert counts.tolist() == [greedy_phrases(texts[place], specimen) for place in order]
 
 
 def test_normalizing_keeps_texts_apart():

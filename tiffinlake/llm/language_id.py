@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The
-better the language fits, the fewer phrases it takes. The suffix automaton of the reference finds
+A text is cut greedily into the longest phrases that occur in a language's specimen text. The
+better the language fits, the fewer phrases it takes. The suffix automaton of the specimen finds
 those matches in one table lookup per byte.
 """
 
@@ -38,21 +38,21 @@ class PhraseCounter:
     bits_per_phrase: float
 
     @classmethod
-    def of(cls, reference: bytes) -> "PhraseCounter":
-        """The counter for one reference text. A byte that it lacks is a phrase of its own."""
-        alphabet = sorted(set(reference))
+    def of(cls, specimen: bytes) -> "PhraseCounter":
+        """The counter for one specimen text. A byte that it lacks is a phrase of its own."""
+        alphabet = sorted(set(specimen))
         width = len(alphabet) + 1
         columns = np.zeros(256, np.intp)
         columns[alphabet] = range(1, width)
 
-        edges = _suffix_automaton(columns[list(reference)].tolist())
+        edges = _suffix_automaton(columns[list(specimen)].tolist())
         phrase_starts = [{}, *(edges[edges[0][column]] for column in range(1, width))]
         states = width + len(edges)
         moves = np.tile(np.arange(width, dtype=np.min_scalar_type(states)), (states, 1))
         for state, onward in enumerate(phrase_starts + edges):
             for column, target in onward.items():
                 moves[state, column] = width + target
-        return cls(columns, moves, float(np.log2(len(reference) + 256)))
+        return cls(columns, moves, float(np.log2(len(specimen) + 256)))
 
     def count(self, steps: list[np.ndarray], blocks: int) -> np.ndarray:
         """The phrases of each block, given the blocks' bytes in lockstep."""
@@ -74,8 +74,8 @@ class LanguageIdentifier:
     def identify(self, text: ColumnOrName) -> Column:
         """A struct of the language `lang`, a `score` from 0 to 1, and the winning `bits_per_byte`.
 
-        Phrases are normalized by the bits that it takes to point into the reference, so a longer
-        reference has no advantage. Ties go to the language that sorts first. The score is the
+        Phrases are normalized by the bits that it takes to point into the specimen, so a longer
+        specimen has no advantage. Ties go to the language that sorts first. The score is the
         winner's share of a softmax that sharpens with the root of the text's length. A null text,
         a text without a letter, and any text if no language was learned, is `und` with score 0.
         """
@@ -109,22 +109,22 @@ def train_language_id(
     documents: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    reference_chars: int = 32_000,
+    specimen_chars: int = 32_000,
     max_languages: int = 128,
 ) -> LanguageIdentifier:
-    """Learn each non-null `lang` from at most `reference_chars` characters of its texts.
+    """Learn each non-null `lang` from at most `specimen_chars` characters of its texts.
 
-    The reference is made of short excerpts from many distinct texts, so copies and the odd wrong
-    label weigh little. An automaton has at most two states per byte of its reference, which with
+    The specimen is made of short excerpts from many distinct texts, so copies and the odd wrong
+    label weigh little. An automaton has at most two states per byte of its specimen, which with
     `max_languages` bounds the model; more languages than that raise a ValueError.
     """
-    per_language = max(reference_chars // _EXCERPT_CHARS, 1)
+    per_language = max(specimen_chars // _EXCERPT_CHARS, 1)
     sample = sample_excerpts(documents, text, lang, per_language, _EXCERPT_CHARS, max_languages)
-    references = {
+    specimens = {
         name: normalized_bytes(pa.array([" ".join(excerpts)]))[0].tobytes()
         for name, excerpts in sample.items()
     }
-    return LanguageIdentifier({name: PhraseCounter.of(data) for name, data in references.items()})
+    return LanguageIdentifier({name: PhraseCounter.of(data) for name, data in specimens.items()})
 
 
 def normalized_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
