@@ -34,11 +34,6 @@ def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -
     cores = spark.sparkContext.defaultParallelism
     if uploads.rdd.getNumPartitions() < cores:
         uploads = uploads.repartition(cores, "upload_seq")
-    return with_size(uploads)
-
-
-def with_size(uploads: DataFrame) -> DataFrame:
-    """Add `size_bytes`."""
     return uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
 
 

@@ -13,9 +13,9 @@ from tiffinlake.sources.drop_folder import file_state, list_drop_folder, offer_n
 from tiffinlake.sources.exports import stream_reader
 from tiffinlake.sources.feeds import APP_FUNNEL, CHAT_FUNNEL
 from tiffinlake.sources.offers import Offer
-from tiffinlake.sources.uploads import with_size
+from tiffinlake.sources.uploads import read_uploads
 from tiffinlake.star.events import clean_app_events, clean_chat_events
-from tiffinlake.storage.scratch import materialize
+from tiffinlake.storage.scratch import materialize, scratch_folder
 from tiffinlake.storage.warehouse import Warehouse
 from tiffinlake.streaming import events
 from tiffinlake.streaming.runner import start
@@ -58,11 +58,15 @@ def watch_uploads(
     uploads: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the records of all feeds in step with a stream of uploads that carry their bytes."""
-    return start(with_size(uploads), warehouse, "uploads", partial(_take_uploads, warehouse), every)
+    return start(uploads, warehouse, "uploads", partial(_take_uploads, warehouse), every)
 
 
 def _take_uploads(warehouse: Warehouse, uploads: DataFrame, _: int) -> None:
-    intake = Intake(warehouse, Offer.of_uploads(uploads), prefix=LIVE)
+    """As a stored table, the batch has a known size, and its listing is read without the bytes."""
+    folder = scratch_folder(warehouse.spark, "batch")
+    uploads.write.parquet(f"{folder}/batch.parquet")
+    offer = Offer.of_uploads(read_uploads(warehouse.spark, folder, "batch"))
+    intake = Intake(warehouse, offer, prefix=LIVE)
     if not intake.is_empty():
         intake.commit()
 
