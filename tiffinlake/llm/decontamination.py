@@ -19,6 +19,8 @@ from tiffinlake.storage.scratch import materialize
 # few, are fingerprinted at every offset.
 WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 19: 5, 25: 6, MAX_FEATURES: 7}
 
+_SHORT_WORD_BYTES = 3
+
 
 def find_leaks(
     documents: DataFrame,
@@ -40,14 +42,14 @@ def find_leaks(
     it. A passage with the item's words is always found; an edited one is found if some window stays
     within `radius` bits and the similarity reaches `threshold`.
 
-    Items of fewer than `min_words` words prove nothing and are ignored; one shorter than a shingle
-    is a single shingle. Null and empty texts match nothing. Rows that share an id, null included,
-    are reported together. A benchmark whose index exceeds `broadcast_keys` rows is searched in
-    several scans, with the same result.
+    Items of fewer than `min_words` words, and single words, prove nothing and are ignored; one
+    shorter than a shingle is a single shingle. Null and empty texts match nothing. Rows that share
+    an id, null included, are reported together. A benchmark whose index exceeds `broadcast_keys`
+    rows is searched in several scans, with the same result.
     """
     items = benchmark.select(item_id, _word_hashes(item_text)).toDF("item_id", "words")
     items = materialize(
-        items.where(F.size("words") >= max(min_words, 1))
+        items.where(F.size("words") >= max(min_words, 2))
         .distinct()
         .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("words")})
     )
@@ -80,23 +82,43 @@ def drop_contaminated(
 
 
 def _word_hashes(text: str) -> Column:
+    """The lowest bit of a hash says whether the word is short."""
+
+    def hashed(word: Column) -> Column:
+        is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+        return F.shiftleft(F.xxhash64(word), 1) + F.when(is_short, 1).otherwise(0)
+
     folded = F.lower(F.coalesce(text, F.lit("")))
     words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(words, hashed)
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Add a feature for each word but the last: the word, with the next one if it is short.
+
+    Short words are the common ones. On their own, a few of them would outvote the rest of a window
+    and make it look like many unrelated ones.
+    """
+
+    def feature(following: Column, place: Column) -> Column:
+        word = F.get("words", place)
+        return F.when(F.bit_get(word, F.lit(0)) == 1, F.xxhash64(word, following)).otherwise(word)
+
+    return texts.withColumn("features", F.transform(F.slice("words", 2, F.size("words")), feature))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    fitting = (F.when(F.col("length") >= w + step - 1, w) for w, step in WINDOW_STEPS.items())
-    sized = items.withColumns({"width": F.greatest(*fitting), "step": F.lit(1)})
+    fitting = (F.when(F.size("features") >= w + step - 1, w) for w, step in WINDOW_STEPS.items())
+    sized = _with_features(items).withColumns({"width": F.greatest(*fitting), "step": F.lit(1)})
     return _fingerprinted_windows(sized).select(
         "item", "length", F.col("start").alias("offset"), "width", "fingerprint"
     )
 
 
 def _fingerprinted_windows(sized: DataFrame) -> DataFrame:
-    last = F.size("words") - F.col("width")
+    last = F.size("features") - F.col("width")
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "step")))
-    window = F.slice("words", F.col("start") + 1, F.col("width"))
+    window = F.slice("features", F.col("start") + 1, F.col("width"))
     windows = with_simhash(sized.withColumn("start", starts), window, "fingerprint")
     return windows.withColumn("width", F.col("width").cast("tinyint"))
 
@@ -105,7 +127,8 @@ def _near_passages(texts: DataFrame, item_windows: DataFrame, radius: int) -> Da
     """Where a window suggests an item: the words it would cover, and a margin for insertions."""
     widths = sorted(row.width for row in item_windows.select("width").distinct().collect())
     sizes = [f"named_struct('width', {w}, 'step', {WINDOW_STEPS[w]})" for w in widths or [1]]
-    sized = texts.where(F.lit(bool(widths))).selectExpr("*", f"inline(array({', '.join(sizes)}))")
+    described = _with_features(texts.where(F.lit(bool(widths))))
+    sized = described.selectExpr("*", f"inline(array({', '.join(sizes)}))")
     first_word = F.col("start") - F.col("offset")
     margin = F.expr("int(length / 8)")
     begin = F.greatest(first_word - margin, F.lit(0))
