@@ -80,6 +80,22 @@ def test_a_large_group_costs_candidates_in_proportion_to_its_size(spark, chance,
     assert sum(candidates) < 5 * 1500
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, chance, monkeypatch):
+    template, visitors, choose = prose(chance, 100), set(), near_duplicates._with_visitors
+
+    def note_visitors(*given):
+        chosen = choose(*given)
+        visitors.update(row.id for row in chosen.where("is_visitor AND strays > 5").collect())
+        return chosen
+
+    monkeypatch.setattr(near_duplicates, "_with_visitors", note_visitors)
+    rows = [(n, f"{template} {prose(chance, 30, f'page{n}')}") for n in range(600)]
+    rows += [(600, template), (601, f"{template} {prose(chance, 20)}"), (602, f"{rows[0][1]} more")]
+    found = near_duplicate_groups(documents(spark, rows), forest=Forest(tile_size=5))
+    assert_same_rows(found, by_all_pairs(rows, 80))
+    assert visitors == {0, 600, 602}
+
+
 def test_only_crowded_regions_are_split_deeper():
     digits = [0x10000, 0x1F000, 0x21000, 0x21100, 0x22000, *[0x30000] * 3]
     assert list(map(list, leaves(digits, range(8), 2))) == [[0, 1], [2, 3], [4], [5, 6], [7]]

@@ -32,14 +32,17 @@ def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def only_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The rows whose `id_col` occurs in the one column of `ids`; null is an id like any other."""
-    return _filter_by_ids(rows, ids, id_col, "left_semi")
+def only_ids(rows: DataFrame, ids: DataFrame, id_col: str, at_most: int | None = None) -> DataFrame:
+    """The rows whose `id_col` occurs in the one column of `ids`; null is an id like any other.
+
+    The ids are stored and counted first, unless the caller knows that there are `at_most` so many.
+    """
+    return _filter_by_ids(rows, ids, id_col, "left_semi", at_most)
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows that `only_ids` leaves out."""
-    return _filter_by_ids(rows, ids, id_col, "left_anti")
+    return _filter_by_ids(rows, ids, id_col, "left_anti", None)
 
 
 def in_blocks(rows: DataFrame, size: int) -> list[DataFrame]:
@@ -122,7 +125,11 @@ def map_groups(
     return ordered.mapInArrow(over_groups, schema)
 
 
-def _filter_by_ids(rows: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
-    ids, count = stored_and_counted(ids.toDF("id"))
-    hinted = F.broadcast(ids) if count <= BROADCAST_IDS else ids
+def _filter_by_ids(
+    rows: DataFrame, ids: DataFrame, id_col: str, how: str, at_most: int | None
+) -> DataFrame:
+    ids = ids.toDF("id")
+    if at_most is None:
+        ids, at_most = stored_and_counted(ids)
+    hinted = F.broadcast(ids) if at_most <= BROADCAST_IDS else ids
     return rows.join(hinted, rows[id_col].eqNullSafe(ids["id"]), how)

@@ -37,6 +37,10 @@ class Sketcher:
         fields = "size:bigint,digest:binary,labels:array<bigint>,bitmap:binary"
         return map_texts(self._sketches, text, f"struct<{fields}>")
 
+    def hashed(self, text: str) -> Column:
+        """A struct of the same `digest` and the distinct 64-bit `hashes` of the shingles."""
+        return map_texts(self._hashed, text, "struct<digest:binary,hashes:array<bigint>>")
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The set itself, free of any hashing."""
         words = text.lower().split()
@@ -51,12 +55,17 @@ class Sketcher:
         labels = self._labels(signatures.reshape(len(sets), len(multipliers)))
         fields = {
             "size": pa.array(map(len, sets), pa.int64()),
-            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "digest": _digests(sets),
             "labels": lists_of(labels.ravel().view(np.int64), np.full(len(sets), self.trees)),
             "bitmap": pa.array(map(_parity_bitmap, sets), pa.binary()),
         }
         return pa.StructArray.from_arrays(fields.values(), fields)
 
+    def _hashed(self, texts: pa.Array) -> pa.Array:
+        sets = self._hashed_sets(texts)
+        hashes = pa.array((own.view(np.int64) for own in sets), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([_digests(sets), hashes], ["digest", "hashes"])
+
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Zeros after each text keep texts apart and fill up the one shingle of a short text."""
         words, gap = Words.of(pc.ascii_lower(texts)), self.shingle_words - 1
@@ -84,6 +93,10 @@ def _sorted_set(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
+
+
 def _signature(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     lowest = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):

@@ -7,8 +7,8 @@
 3. The depth of step 2 can part two similar sets, so every root region that still holds several
    groups is searched in full for links between them, in tiles of bounded size.
 
-Parity bitmaps discard only pairs that cannot be similar enough. Every link is confirmed on the
-full shingle sets of the two texts.
+Parity bitmaps and counts of unshared shingles discard only pairs that cannot be similar enough.
+Every link is confirmed on the full shingle sets of the two texts.
 """
 
 import math
@@ -77,12 +77,12 @@ def near_duplicate_groups(
     members = _members(without_ids(sets, copies.select("row"), "row"))
 
     links = _confirmed(_neighbour_candidates(members, forest), texts, forest)
-    groups = _groups(links.unionByName(copies.select("high", "low")))
-    further_links = _confirmed(_crossing_candidates(members, groups, forest), texts, forest)
-    groups = _merged(groups, further_links)
+    groups = materialize(_groups(links.unionByName(copies.select("high", "low"))))
+    crossing = _crossing_candidates(_with_groups(members, groups), texts, forest)
+    merges = _merges(groups, _confirmed(crossing, texts, forest))
 
-    component = F.coalesce("group", "id")
-    return lookup(sketches, groups, ["id"]).select(
+    component = F.coalesce("merged", "group")
+    return lookup(_with_groups(sketches, groups), merges, ["group"]).select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -138,7 +138,8 @@ def _members(sets: DataFrame) -> DataFrame:
             F.sum("population").alias("company"),
         )
     )
-    return materialize(sets.join(places, "row").select("id", "size", "bitmap", "company", "places"))
+    members = sets.join(places, "row").withColumn("set_key", F.xxhash64("digest"))
+    return materialize(members.select("id", "set_key", "size", "bitmap", "company", "places"))
 
 
 def _neighbour_candidates(members: DataFrame, forest: Forest) -> DataFrame:
@@ -158,38 +159,82 @@ def _neighbour_candidates(members: DataFrame, forest: Forest) -> DataFrame:
     return map_groups(dealt, ["region", "slice"], ["digits", "id"], scan, _LINKS)
 
 
-def _crossing_candidates(members: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
-    """Sets outside a region's largest group are strays, and each meets all sets of the region."""
-    grouped = lookup(members, groups, ["id"]).withColumn("group", F.coalesce("group", "id"))
-    placed = materialize(grouped).select("*", F.inline("places")).drop("places", "digits")
-    mixed = (
-        placed.groupBy("region", "group")
-        .count()
-        .groupBy("region")
-        .agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("strays"),
-        )
-        .where(F.col("strays") > 0)
-    )
-    placed = lookup_or_drop(placed, mixed, ["region"])
-    roles = F.expr("if(group = largest, array(false), array(false, true))")
-    rows, columns = _parts("population", forest), _parts("strays", forest)
+def _crossing_candidates(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each visitor of a region meets all its sets, a tile of either at a time."""
+    placed = materialize(members).select("*", F.inline("places")).drop("places", "digits")
+    roles = F.expr("if(is_visitor, array(false, true), array(false))")
+    rows, columns = _parts("population", forest), _parts("visitors", forest)
     tiled = (
-        placed.withColumn("visits", F.explode(roles))
+        _with_visitors(placed, texts, forest)
+        .withColumn("visits", F.explode(roles))
         .withColumn("own", _own_part(F.when(F.col("visits"), columns).otherwise(rows)))
         .withColumn("other", _every_part(F.when(F.col("visits"), rows).otherwise(columns)))
         .selectExpr(
             "region",
             "if(visits, other, own) AS tile_row",
             "if(visits, own, other) AS tile_column",
-            *("visits", "id", "size", "bitmap", "company", "group", "largest"),
+            *("visits", "is_visitor", "id", "size", "bitmap", "company", "group"),
         )
     )
     scan = partial(_link_across_groups, forest)
     return map_groups(tiled, ["region", "tile_row", "tile_column"], [], scan, _LINKS)
 
 
+def _with_visitors(placed: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Choose few `visitors` per region such that every missing link has one at an end.
+
+    The strays, which lie outside the region's largest group, always do. Where they are many, as
+    among pages of one template, the sets that are not on the fringe do too, and may be fewer.
+    """
+    mixed = materialize(
+        placed.groupBy("region", "group")
+        .count()
+        .groupBy("region")
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            (F.sum("count") - F.max("count")).alias("strays"),
+        )
+        .where(F.col("strays") > 0)
+    )
+    placed = lookup_or_drop(placed, mixed, ["region"])
+    is_stray, is_crowded = F.col("group") != F.col("largest"), F.col("strays") > forest.tile_size
+    if mixed.where(is_crowded).isEmpty():
+        return placed.withColumns({"is_visitor": is_stray, "visitors": F.col("strays")})
+
+    crowd = only_ids(texts, placed.where(is_crowded).select("id").distinct(), "id")
+    fringe = _fringe(crowd, forest).withColumn("on_fringe", F.lit(True))
+    placed = materialize(lookup(placed, fringe, ["set_key"]))
+    is_inner = F.isnull("on_fringe")
+    inner = placed.where(is_crowded).groupBy("region").agg(F.count_if(is_inner).alias("inner"))
+    is_visitor = F.when(F.col("inner") < F.col("strays"), is_inner).otherwise(is_stray)
+    return (
+        lookup(placed, inner, ["region"])
+        .withColumns({"is_visitor": is_visitor, "visitors": F.least("inner", "strays")})
+        .where(F.col("visitors") > 0)
+    )
+
+
+def _fringe(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The sets with so many shingles that no other of the texts has, that no two can be linked."""
+    sets = texts.select(forest.sketcher.hashed("text").alias("set"))
+    held = sets.select(
+        F.xxhash64("set.digest").alias("set_key"),
+        F.size("set.hashes").alias("size"),
+        F.explode("set.hashes").alias("shingle"),
+    )
+    too_many = F.col("count") * (100 + forest.percent) > F.col("size") * (100.0 - forest.percent)
+    return materialize(
+        held.groupBy("shingle")
+        .agg(F.min("set_key"), F.max("set_key"), F.min("size"))
+        .toDF("shingle", "set_key", "last_key", "size")
+        .where(F.col("set_key") == F.col("last_key"))
+        .groupBy("set_key", "size")
+        .count()
+        .where(too_many)
+        .select("set_key")
+    )
+
+
 def _parts(population: str, forest: Forest) -> Column:
     return F.ceil(F.col(population) / forest.tile_size)
 
@@ -205,11 +250,9 @@ def _every_part(parts: Column) -> Column:
 def _confirmed(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """The candidates whose texts are similar enough. Only their texts are moved."""
     candidates, count = stored_and_counted(candidates.distinct())
-    if not count:
-        return candidates
     ends = candidates.select(F.explode(F.array("high", "low"))).distinct()
-    needed = only_ids(texts, ends, "id").select("id", whole_text("text").cast("binary"))
-    needed = materialize(needed.toDF("id", "text").distinct())
+    needed = only_ids(texts, ends, "id", at_most=2 * count)
+    needed = needed.select("id", whole_text("text").cast("binary")).distinct()
     shingles = forest.sketcher.shingles
 
     def similar(highs: pa.Array, lows: pa.Array) -> pa.Array:
@@ -226,20 +269,19 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataF
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links, "high", "low").toDF("id", "group"))
+    return connected_components(links, "high", "low").toDF("id", "group")
+
+
+def _with_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(sets, groups, ["id"]).withColumn("group", F.coalesce("group", "id"))
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links. Only the groups that those links touch are contracted."""
+def _merges(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Into which `merged` group further links put each `group` that they touch."""
     for end in ("high", "low"):
         links = lookup(links, groups.toDF(end, "group"), [end])
         links = links.withColumn(end, F.coalesce("group", end)).drop("group")
-    links, count = stored_and_counted(links)
-    if not count:
-        return groups
-    merges = _groups(links)
-    moved = lookup(groups, merges.toDF("group", "merged"), ["group"])
-    return moved.select("id", F.coalesce("merged", "group").alias("group")).union(merges).distinct()
+    return _groups(links).toDF("group", "merged")
 
 
 class _Member(NamedTuple):
@@ -295,11 +337,11 @@ def leaves(digits: list[int], region: range, size: int, depth: int = 0) -> Itera
 
 
 def _link_across_groups(forest: Forest, rows: list) -> Iterator[tuple[int, int]]:
-    """Each visitor meets the largest group and the strays of higher groups, so no pair twice."""
-    residents = [(row.group, _Member.of(row)) for row in rows if not row.visits]
+    """Of two visitors, only the one of the lower group calls on the other."""
+    residents = [(row.group, row.is_visitor, _Member.of(row)) for row in rows if not row.visits]
     for row in (row for row in rows if row.visits):
-        visitor = _Member.of(row)
-        for group, other in residents:
-            if group > row.group or group == row.largest:
-                if _could_link(visitor, other, forest.percent):
-                    yield max(visitor.id, other.id), min(visitor.id, other.id)
+        own_group, visitor = row.group, _Member.of(row)
+        for group, is_visitor, other in residents:
+            is_due = group > own_group if is_visitor else group != own_group
+            if is_due and _could_link(visitor, other, forest.percent):
+                yield max(visitor.id, other.id), min(visitor.id, other.id)
