@@ -33,16 +33,23 @@ def map_texts(
     result_type: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column that `function` computes from chunks of whole texts, one value per text.
+    """A column that `function` computes from chunks of whole texts, one value per text."""
 
-    A chunk holds texts of like length, so that few chunks have to walk a long text in `lockstep`.
-    """
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return map_chunks(function, texts, chunk_bytes)
+
+    return F.arrow_udf(of_batch, result_type)(whole_text(text))
 
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        values = pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
-        return values.take(np.argsort(_by_length(texts)))
 
-    return F.arrow_udf(over_chunks, result_type)(whole_text(text))
+def map_chunks(
+    function: Callable[[pa.Array], pa.Array], texts: pa.Array, chunk_bytes: int
+) -> pa.Array:
+    """The values of `function`, in the order of the texts.
+
+    A chunk holds texts of like length, so that few chunks have to walk a long text in `lockstep`.
+    """
+    values = pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+    return values.take(np.argsort(_by_length(texts)))
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:

@@ -50,7 +50,7 @@ class Chain:
         """The result of the forward-backward algorithm."""
         steps = list(self._forward(symbols, lockstep(lengths)[1]))
         pairs = np.zeros_like(self.transitions)
-        ahead = nothing = np.empty((len(self.start), 0))
+        ahead = nothing = np.empty((len(self.start), 0), self.start.dtype)
         for step in reversed(steps):
             going_on, beta = slice(ahead.shape[1]), self.transitions @ ahead
             pairs += step.alpha[:, going_on] @ ahead.T

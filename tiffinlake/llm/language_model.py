@@ -7,7 +7,7 @@ them by their exact corpus counts, so the model covers any vocabulary while its
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.batches import Words, cut_runs, lists_of, map_texts, text_chunks, whole_text
+from tiffinlake.llm.batches import (
+    Words,
+    cut_runs,
+    lists_of,
+    map_chunks,
+    offsets_of,
+    text_chunks,
+    whole_text,
+)
 from tiffinlake.llm.chains import Chain
 from tiffinlake.llm.frames import most_frequent
 from tiffinlake.storage.scratch import materialize
@@ -27,7 +35,8 @@ END = "END"
 # Training starts the chain anew after this many tokens. Scoring never does.
 TRAINING_SPAN = 256
 
-_SCORING_CHUNK_BYTES = 1 << 21
+_SYMBOL_BYTES = 1 << 18
+_SCORING_CHUNK_BYTES = 1 << 22
 _PARTIAL_SCORE = (
     "struct<tokens:bigint,known:bigint,log_counts:double,score:double,unshipped:array<string>>"
 )
@@ -46,8 +55,10 @@ class Lexicon:
 
     def ranks(self, words: Words) -> np.ndarray:
         """Each word's place in the lexicon, or the lexicon's length if it has none."""
-        places = pc.index_in(words.vocabulary, self.tokens).fill_null(len(self.tokens))
-        return places.to_numpy()[words.codes]
+        codes = pc.index_in(self.tokens, words.vocabulary)
+        places = np.full(len(words.vocabulary), len(self.tokens), np.int32)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+        return places[words.codes]
 
 
 @dataclass(frozen=True)
@@ -73,10 +84,16 @@ class LanguageModel:
         all_mass = self.train_tokens + self.distinct_tokens + 1
         shared_mass = _symbol_masses(self.lexicon, all_mass)[-1]
         in_task = partial(_partial_scores, self.chain, self.lexicon, shared_mass)
+        texts = documents.select(id_col, whole_text(text)).toDF("id", "text")
+
+        def score_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, own_texts in (batch.columns for batch in batches):
+                part = map_chunks(in_task, own_texts, _SCORING_CHUNK_BYTES)
+                yield pa.record_batch({"id": ids, "part": part})
+
+        parts = texts.mapInArrow(score_parts, f"id {texts.dtypes[0][1]}, part {_PARTIAL_SCORE}")
         parts = materialize(
-            documents.select(id_col, map_texts(in_task, text, _PARTIAL_SCORE, _SCORING_CHUNK_BYTES))
-            .toDF("id", "part")
-            .select("id", "part.*", F.monotonically_increasing_id().alias("row"))
+            parts.select("id", "part.*", F.monotonically_increasing_id().alias("row"))
         )
         joined = (
             parts.select("row", F.explode("unshipped").alias("token"))
@@ -112,7 +129,8 @@ def train_language_model(
     has probability 1.
     """
     texts = documents.select(whole_text(text))
-    counted = texts.mapInArrow(_token_counts, "token string, count long")
+    # The tasks have added up their counts, so Spark need not try that again before the shuffle.
+    counted = texts.mapInArrow(_token_counts, "token string, count long").repartition("token")
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
@@ -122,9 +140,10 @@ def train_language_model(
     alphabet = Lexicon(tokens.take(np.arange(own)), frequencies[:own], own)
     unigram = _normalized(_symbol_masses(alphabet, total + distinct + 1), axis=0)
 
+    encoded = materialize(texts.mapInArrow(partial(_encode, alphabet), "symbols binary"))
     chain = _random_chain(unigram, states, seed)
     for _ in range(iterations):
-        chain = _reestimated(_expected_counts(texts, chain, alphabet), unigram)
+        chain = _reestimated(_expected_counts(encoded, chain), unigram)
     return LanguageModel(chain, Lexicon(tokens, frequencies, own), counts, total, distinct)
 
 
@@ -154,18 +173,33 @@ def _reestimated(counts: np.ndarray, unigram: np.ndarray) -> Chain:
     )
 
 
-def _expected_counts(texts: DataFrame, chain: Chain, alphabet: Lexicon) -> np.ndarray:
-    """The E step: a column per state, with rows for the start, the transitions and the symbols."""
-    states = len(chain.start)
+def _encode(alphabet: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The symbols of each training span, packed, so that no iteration has to tokenize again."""
+    for words in _tokenized(batches):
+        symbols = alphabet.ranks(words).astype(np.min_scalar_type(alphabet.own))
+        spans, _ = cut_runs(words.per_text, TRAINING_SPAN)
+        buffers = pa.py_buffer(offsets_of(spans * symbols.itemsize)), pa.py_buffer(symbols)
+        packed = pa.Array.from_buffers(pa.large_binary(), len(spans), [None, *buffers])
+        yield pa.record_batch({"symbols": packed.cast(pa.binary())})
+
+
+def _expected_counts(encoded: DataFrame, chain: Chain) -> np.ndarray:
+    """The E step: a column per state, with rows for the start, the transitions and the symbols.
+
+    The scaled recursion needs only single precision; the counts are added up in double.
+    """
+    chain = Chain(*(weights.astype(np.float32) for weights in astuple(chain)))
+    states, symbol_type = len(chain.start), np.min_scalar_type(len(chain.emissions) - 1)
     names = [f"state_{state}" for state in range(states)]
     rows = 1 + states + len(chain.emissions)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((rows, states))
         start, transitions, emissions = np.split(counts, [1, 1 + states])
-        for words in _tokenized(batches):
-            symbols, (spans, _) = alphabet.ranks(words), cut_runs(words.per_text, TRAINING_SPAN)
-            expected = chain.expectations(symbols, spans)
+        for spans in (some for batch in batches for some in text_chunks(batch[0], _SYMBOL_BYTES)):
+            symbols = np.frombuffer(b"".join(spans.to_pylist()), symbol_type)
+            lengths = pc.binary_length(spans).to_numpy() // symbol_type.itemsize
+            expected = chain.expectations(symbols, lengths)
             start += expected.starts
             transitions += expected.transitions
             emitted = symbols[expected.positions].astype(np.intp)
@@ -175,7 +209,7 @@ def _expected_counts(texts: DataFrame, chain: Chain, alphabet: Lexicon) -> np.nd
         yield pa.record_batch([seen, *counts[seen].T], names=["row", *names])
 
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-    places, *sums = texts.mapInArrow(count, schema).groupBy("row").sum(*names).toArrow().columns
+    places, *sums = encoded.mapInArrow(count, schema).groupBy("row").sum(*names).toArrow().columns
     counts = np.zeros((rows, states))
     counts[places.to_numpy()] = np.column_stack(sums)
     return counts
@@ -201,8 +235,13 @@ def _partial_scores(chain: Chain, lexicon: Lexicon, shared_mass: int, texts: pa.
 
 
 def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _tokenized(batches):
-        yield pa.record_batch({"token": words.vocabulary, "count": np.bincount(words.codes)})
+    for batch in batches:
+        counts = pa.concat_tables(
+            pa.table({"token": words.vocabulary, "count": np.bincount(words.codes)})
+            for words in _tokenized([batch])
+        )
+        summed = counts.group_by("token", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
