@@ -1,7 +1,7 @@
 """Comparing a Spark result with DuckDB SQL or with hand-written rows, in any row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -44,12 +44,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(result, stated.fetchall())
 
 
-def assert_tables_match_sql(warehouse: Warehouse, data_dir: str, but: str = "") -> None:
-    """All 13 tables hold what one load of the folder's exports gives, `but` for one column."""
+def assert_tables_match_sql(warehouse: Warehouse, data_dir: str, but: Sequence[str] = ()) -> None:
+    """All 13 tables hold what one load of the folder's exports gives, `but` for some columns."""
+    compared = f"COLUMNS(lambda name: NOT list_contains({['', *but]}, name))"
     for table in TABLES:
         name = "FACT_CAMPAIGNS_WITHOUT_LOAD_TIME" if table is FACT_CAMPAIGNS else table.name.upper()
-        stated = f"SELECT COLUMNS(lambda name: name <> '{but}') FROM ({getattr(tables_sql, name)})"
-        stored = warehouse.read(table.name).drop(*BOOKKEEPING_COLUMNS, "loaded_at", but)
+        stated = f"SELECT {compared} FROM ({getattr(tables_sql, name)})"
+        stored = warehouse.read(table.name).drop(*BOOKKEEPING_COLUMNS, "loaded_at", *but)
         assert_matches_sql(stored, data_dir, stated)
 
 

@@ -100,7 +100,9 @@ def test_corrections_and_a_stop_leave_the_tables_of_the_current_files(
     current = write_as_exports(tmp_path, (u for u in uploads if u["outcome"] == "current"))
     summary = replays.warehouse_load_from_inbox_restart(spark, small_dir, warehouse.root)
     assert_matches_sql(summary, current, WAREHOUSE_LOAD)
-    assert_tables_match_sql(warehouse, current, but="row_id")
+    events = (record for u in uploads if u["feed"] is APP_FUNNEL for record in u["records"] or [])
+    extra_columns = {title for record in events for title in record} - APP_FUNNEL.headers.keys()
+    assert_tables_match_sql(warehouse, current, but=["row_id", *extra_columns])
     for fact in ("fact_funnel", "fact_funnel_wa"):
         for ids in zip(*warehouse.read(fact).select("row_id", "row_seq").collect()):
             assert len(set(ids)) == len(ids)
