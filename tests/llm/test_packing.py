@@ -45,6 +45,15 @@ def test_constraints_hold_and_bins_are_few_despite_hot_groups(spark, chance, per
     assert len(bins) <= 1.03 * fewest
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_the_pools(spark):
+    rows = [(n, 10 + n % 40, f"s{n % 50}", n) for n in range(2000)] + [(None, 7, "hot", -1)] * 1003
+    pieces = [p for b in bins_of(spark, rows, capacity=128, pool_size=300) for p in b]
+    assert_same_rows([(p.doc_id, p.n_tokens, p.source, p.cluster) for p in pieces], rows)
+    assert len({piece.bin_id for piece in pieces if piece.cluster == -1}) == 1003
+    per_pool = Counter(piece.bin_id >> 32 for piece in pieces)
+    assert max(per_pool.values()) < 1.2 * 300
+
+
 def test_every_token_of_odd_rows_comes_back(spark, chance):
     rows = [(1, None, "a"), (2, "", None), (None, "x\ty", "b"), (3, "same one", "c")]
     rows += [(3, "same one", "c"), (4, prose(chance, 50_000), "a"), (5, prose(chance, 99), "d")]

@@ -49,8 +49,8 @@ def pack(
     that the tokens need. A null source or cluster conflicts with nothing, a null or negative token
     count is 0, and repeated rows are all packed. Pieces of equal size are placed by id.
 
-    Pieces are dealt by hash into pools of about `pool_size`, which spreads large sources and
-    clusters evenly, and each pool is packed on its own. No text is shuffled.
+    Pieces are dealt into pools of about `pool_size`, which spreads large sources, clusters and
+    much repeated rows evenly, and each pool is packed on its own. No text is shuffled.
     """
     sized = documents.select(
         F.col(id_col).alias("id"),
@@ -64,9 +64,8 @@ def pack(
         .withColumn("n_tokens", F.least(F.col("total") - F.col("first_token"), F.lit(capacity)))
         .drop("total")
     )
-    pool = F.pmod(F.xxhash64(*pieces.columns), F.lit(max(-(-count // pool_size), 1)))
     placed = map_groups(
-        pieces.withColumn("pool", pool),
+        _dealt(pieces, pools=max(-(-count // pool_size), 1)),
         ["pool"],
         [F.desc("n_tokens"), *pieces.columns],
         partial(_pack_pool, capacity, per_source),
@@ -107,6 +106,25 @@ def assemble_sequences(
     )
 
 
+def _dealt(pieces: DataFrame, pools: int) -> DataFrame:
+    """How many `copies` of each distinct piece go to which `pool`.
+
+    No hash can part equal pieces, so they go to one pool after another from where it points.
+    """
+    turns = F.sequence(F.lit(0), F.least("count", F.lit(pools)) - 1)
+    first_pool = F.pmod(F.xxhash64(*pieces.columns), F.lit(pools))
+    return (
+        pieces.groupBy(*pieces.columns)
+        .count()
+        .withColumn("turn", F.explode(turns))
+        .select(
+            *pieces.columns,
+            F.ceil((F.col("count") - F.col("turn")) / pools).alias("copies"),
+            ((first_pool + F.col("turn")) % pools).alias("pool"),
+        )
+    )
+
+
 @dataclass
 class _Bin:
     """A set bit of `sources` or `clusters` says that the bin takes no more of that one."""
@@ -118,12 +136,13 @@ class _Bin:
     pieces_by_source: Counter = field(default_factory=Counter)
 
 
-def _pack_pool(capacity: int, per_source: int, pieces: list) -> Iterator[tuple]:
+def _pack_pool(capacity: int, per_source: int, dealt: list) -> Iterator[tuple]:
     """Best fit, longest piece first.
 
     The most frequent source and cluster go ahead of the rest: their pieces need separate bins in
     any case, and the other pieces can then fill those.
     """
+    pieces = [piece for piece in dealt for _ in range(piece.copies)]
     sources = Counter(piece.source for piece in pieces if piece.source is not None)
     clusters = Counter(piece.cluster for piece in pieces if piece.cluster is not None)
     source_bits, cluster_bits = _bit_per_value(sources), _bit_per_value(clusters)
@@ -143,7 +162,7 @@ def _pack_pool(capacity: int, per_source: int, pieces: list) -> Iterator[tuple]:
         else:
             chosen = _Bin(len(by_residual))
 
-        yield *piece[:-1], piece.pool * _BINS_PER_POOL + chosen.number, chosen.used
+        yield *piece[:-2], piece.pool * _BINS_PER_POOL + chosen.number, chosen.used
         chosen.used += piece.n_tokens
         chosen.clusters |= cluster
         chosen.pieces_by_source[source] += 1
