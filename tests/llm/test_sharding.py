@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, physical_plan
@@ -57,6 +58,24 @@ def test_slots_have_no_gaps_and_do_not_depend_on_the_partitions(spark):
     assert_same_rows(again, placed)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Keeps Spark from merging small shuffle partitions, so that their sizes can be seen."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_no_task_numbers_all_rows_of_a_hot_key(spark, small_tasks):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    sharded = assign_shards(rows, EIGHT, run_rows=50)
+    hot = sharded.withColumn("task", F.spark_partition_id()).where(F.isnull("doc_id")).collect()
+    assert len({row.slot for row in hot}) == 1000 and len({row.shard for row in hot}) == 1
+    assert max(Counter(row.task for row in hot).values()) < 350
+    assert_same_rows(sharded, assign_shards(rows.coalesce(1), EIGHT).collect())
+
+
 def test_files_hold_consecutive_slots(spark, tmp_path):
     sharded = assign_shards(spark.range(50), ShardTree.regular(2), "id")
     write_shards(sharded, str(tmp_path / "out"), rows_per_file=10)

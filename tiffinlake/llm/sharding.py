@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions import ColumnOrName, as_column
+from tiffinlake.storage.scratch import materialize
 
 _LEVELS = ("region", "rack", "shard")
 _CHILDREN = "array<array<struct<name:string,weight:double,node:int>>>"
@@ -93,24 +94,30 @@ def assign_shards(
     key: str = "doc_id",
     tie_breakers: Sequence[str] = (),
     cells: int = 4096,
+    run_rows: int = 65_536,
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot`, which counts from 0 in the shard without gaps.
 
     Slots follow a hash of the key and the `tie_breakers`, so a shard is shuffled in a repeatable
-    way. Rows with equal or null keys share a shard, and each gets a slot of its own. A shard is
-    numbered in `cells` parts whose sizes are added up first, so no task sorts a whole shard.
+    way. Rows with equal or null keys share a shard, and each gets a slot of its own.
+
+    No task sorts a whole shard, or all rows of one key. Rows with equal hashes form runs of at most
+    `run_rows`, and the sizes of the runs are added up in `cells` parts per shard.
     """
-    shard, draw, cell, before = (f"_{uuid4().hex}" for _ in range(4))
-    placed = rows.withColumns({shard: tree.shard_of(key), draw: F.xxhash64(key, *tie_breakers)})
-    placed = placed.withColumn(cell, F.pmod(draw, F.lit(cells)))
-    so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(cell))
-    offsets = placed.groupBy(shard, cell).count()
-    offsets = offsets.select(shard, cell, (so_far - F.col("count")).alias(before))
-    in_cell = F.row_number().over(Window.partitionBy(shard, cell).orderBy(draw, key, *tie_breakers))
+    shard, draw, run, first_slot = (f"_{uuid4().hex}" for _ in range(4))
+    places = {
+        shard: tree.shard_of(key),
+        draw: F.xxhash64(key, *tie_breakers),
+        run: F.expr(f"monotonically_increasing_id() DIV {run_rows}"),
+    }
+    # Stored, so that counting and numbering see the same runs even if a task is repeated.
+    placed = materialize(rows.withColumns(places))
+    runs = placed.groupBy(*places).count().toDF("shard", "draw", "run", "rows")
+    in_run = F.row_number().over(Window.partitionBy(*places).orderBy(key, *tie_breakers))
     return (
-        placed.join(offsets, [shard, cell], "left")
-        .withColumns({"shard": F.col(shard), "slot": F.col(before) + in_cell - 1})
-        .drop(shard, draw, cell, before)
+        placed.join(_first_slots(runs, cells).toDF(*places, first_slot), list(places), "left")
+        .withColumns({"shard": F.col(shard), "slot": F.col(first_slot) + in_run - 1})
+        .drop(*places, first_slot)
     )
 
 
@@ -119,3 +126,18 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
     chunked = sharded.withColumn("chunk", F.expr(f"slot DIV {rows_per_file}"))
     ordered = chunked.repartition("shard", "chunk").sortWithinPartitions("shard", "chunk", "slot")
     ordered.write.partitionBy("shard", "chunk").parquet(folder)
+
+
+def _first_slots(runs: DataFrame, cells: int) -> DataFrame:
+    """Where each run starts: after the earlier cells of its shard, and earlier runs of its cell."""
+
+    def rows_before(within: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum("rows").over(Window.partitionBy(*within).orderBy(*order)) - F.col("rows")
+
+    runs = runs.withColumn("cell", F.pmod("draw", F.lit(cells)))
+    sizes = runs.groupBy("shard", "cell").agg(F.sum("rows").alias("rows"))
+    starts = sizes.select("shard", "cell", rows_before(["shard"], ["cell"]).alias("start"))
+    in_cell = rows_before(["shard", "cell"], ["draw", "run"])
+    return runs.join(starts, ["shard", "cell"]).select(
+        "shard", "draw", "run", (F.col("start") + in_cell).alias("first_slot")
+    )
