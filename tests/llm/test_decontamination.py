@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -89,6 +91,60 @@ def test_edited_copies_are_found_and_shared_instructions_weigh_little(spark):
     assert_same_rows(found.drop("first_word"), expected)
 
 
+def edited_copies(chance, item: list[str]) -> list[list[str]]:
+    """Corruptions made up for the test: words replaced, dropped, put in, repeated and moved."""
+    at, other = sorted(chance.sample(range(len(item)), 2))
+    copies = [
+        item[:at] + ["edit"] + item[at + 1 :],
+        item[:at] + item[at + 1 :],
+        item[:at] + words(chance, chance.randint(1, len(item) // 2)) + item[at:],
+        item[:at] + ["edit"] + item[at + 1 : other] + ["edit"] + item[other + 1 :],
+        item[:other] + item[at:],
+        item[at:] + item[:at],
+        item[len(item) // 7 :],
+    ]
+    return [words(chance, chance.randrange(90)) + copy + words(chance, at % 3) for copy in copies]
+
+
+def brute_force_leaks(texts, items, size: int, threshold: float) -> list[tuple]:
+    def shingles(text: list[str]) -> list[tuple]:
+        return [tuple(text[at : at + size]) for at in range(len(text) - size + 1)]
+
+    sets = [set(shingles(item)) for item in items]
+    holders = Counter(shingle for own in sets for shingle in own)
+    weight = {s: math.ceil(1000 * math.log1p(len(items) / n)) for s, n in holders.items()}.get
+    leaks = []
+    for (doc_id, text), (item_id, own) in product(enumerate(map(shingles, texts)), enumerate(sets)):
+        span = len(items[item_id]) + len(items[item_id]) // 8 * 2 - size + 1
+        shares = {
+            at: sum(map(weight, own.intersection(text[at : at + span]))) / sum(map(weight, own))
+            for at, shingle in enumerate(text)
+            if shingle in own
+        }
+        if shares and max(shares.values()) >= threshold:
+            leaks.append((doc_id, item_id, max(shares.values()), max(shares, key=shares.get)))
+    return leaks
+
+
+@pytest.mark.parametrize(("size", "threshold"), [(5, 0.8), (2, 0.6), (1, 0.9)])
+def test_edited_copies_of_the_sample_items_match_brute_force(
+    spark, small_dir, chance, size, threshold
+):
+    given = read_table(spark, small_dir, "benchmark").collect()
+    items = [re.findall(r"[^\W_]+", row.text.lower()) for row in given]
+    items += [items[0] + words(chance, 8) for _ in range(3)] + [words(chance, 40, kinds=2)]
+    texts = [copy for item in items for copy in edited_copies(chance, item)]
+    found = find_leaks(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+        threshold=threshold,
+        shingle_words=size,
+    )
+    expected = brute_force_leaks(texts, items, size, threshold)
+    assert len(expected) > len(texts) / 2
+    assert_same_rows(found, expected)
+
+
 def test_odd_rows(spark, chance):
     item = prose(chance, 20)
     items = [(1, item), (1, item), (None, prose(chance, 9)), (2, None), (3, ""), (4, "yes")]

@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Windows about as long as the items slide over each text and get SimHash fingerprints. A window
-within a Hamming radius of a window of an item is a candidate, and the item-sized passage around it
-is then compared with the item on weighted shingles. The corpus is scanned but never shuffled.
+Windows that fit inside a shingle slide over each text word by word and get SimHash fingerprints. A
+window within a Hamming radius of a window of an item is a candidate, and every item-sized passage
+around it is then compared with the item on weighted shingles. A passage that is similar enough
+holds an indexed window unedited, so none is missed. The corpus is scanned but never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.frames import in_blocks, without_ids
@@ -14,11 +15,6 @@ from tiffinlake.operators.joins import lookup
 from tiffinlake.operators.rows import union_all
 from tiffinlake.storage.scratch import materialize
 
-# Window widths in words, each with the step between two windows of a document. An item takes the
-# widest window that lies wholly inside a copy of it wherever the copy starts. The items, which are
-# few, are fingerprinted at every offset.
-WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 19: 5, 25: 6, MAX_FEATURES: 7}
-
 _SHORT_WORD_BYTES = 3
 
 
@@ -39,8 +35,8 @@ def find_leaks(
 
     Words are runs of letters and digits, in lower case. The similarity is the weighted share of the
     item's distinct shingles that one passage holds, where a shingle weighs less the more items have
-    it. A passage with the item's words is always found; an edited one is found if some window stays
-    within `radius` bits and the similarity reaches `threshold`.
+    it. A passage is any run of words as long as the item, plus an eighth at either end for
+    insertions. Every passage that reaches a positive `threshold` is found, whatever the `radius`.
 
     Items of fewer than `min_words` words, and single words, prove nothing and are ignored; one
     shorter than a shingle is a single shingle. Null and empty texts match nothing. Rows that share
@@ -54,17 +50,16 @@ def find_leaks(
         .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("words")})
     )
     texts = documents.select(F.col(id_col).alias("id"), _word_hashes(text).alias("words"))
-    blocks = in_blocks(_item_windows(items), max(broadcast_keys // keys_per_fingerprint(radius), 1))
-    passages = union_all(materialize(_near_passages(texts, block, radius)) for block in blocks)
+    weights = _shingle_weights(items, shingle_words)
+    windows = _item_windows(items.drop("item_id").join(weights, "item"), shingle_words, threshold)
+    blocks = in_blocks(windows, max(broadcast_keys // keys_per_fingerprint(radius), 1))
+    passages = union_all(
+        materialize(_near_passages(texts, block, shingle_words, radius)) for block in blocks
+    )
 
-    found = F.filter("weighted", lambda entry: F.array_contains("shingles", entry.shingle))
-    places = F.transform("found", lambda entry: F.array_position("shingles", entry.shingle) - 1)
-    best = F.max(F.struct("similarity", (-F.col("begin") - F.array_min(places)).alias("word")))
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("word")))
     return (
-        passages.withColumn("shingles", _shingles("passage", shingle_words))
-        .join(_weighted_shingles(items, shingle_words), "item")
-        .withColumn("found", found)
-        .withColumn("similarity", _total_weight("found") / _total_weight("weighted"))
+        _similarities(passages.join(weights, "item"), shingle_words)
         .groupBy("id", "item_id")
         .agg(best.alias("best"))
         .where(F.col("best.similarity") >= threshold)
@@ -93,70 +88,126 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, hashed)
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
+def _is_short(word: Column) -> Column:
+    return F.bit_get(word, F.lit(0)) == 1
+
+
+def _with_features(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add a feature for each word but the last: the word, with the next one if it is short.
 
     Short words are the common ones. On their own, a few of them would outvote the rest of a window
-    and make it look like many unrelated ones.
+    and make it look like many unrelated ones. Shingles of one word are their own features.
     """
+    if shingle_words == 1:
+        return texts.withColumn("features", F.col("words"))
 
     def feature(following: Column, place: Column) -> Column:
         word = F.get("words", place)
-        return F.when(F.bit_get(word, F.lit(0)) == 1, F.xxhash64(word, following)).otherwise(word)
+        return F.when(_is_short(word), F.xxhash64(word, following)).otherwise(word)
 
     return texts.withColumn("features", F.transform(F.slice("words", 2, F.size("words")), feature))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    fitting = (F.when(F.size("features") >= w + step - 1, w) for w, step in WINDOW_STEPS.items())
-    sized = _with_features(items).withColumns({"width": F.greatest(*fitting), "step": F.lit(1)})
-    return _fingerprinted_windows(sized).select(
-        "item", "length", F.col("start").alias("offset"), "width", "fingerprint"
+def _item_windows(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """A window in each of so many shingles that the others together stay below `threshold`.
+
+    Heavy shingles go first, then those with few short words, as they occur least often by chance.
+    """
+    inside = F.greatest(_shingle_size(shingle_words) - 1, F.lit(1))
+    held = (
+        _with_features(items, shingle_words)
+        .withColumn("width", F.least(inside - 1 + inside % 2, F.lit(MAX_FEATURES)))
+        .withColumn("shingles", _shingles("words", shingle_words))
+        .select("*", F.explode("weights").alias("shingle", "weight"))
+        .withColumn("start", F.array_position("shingles", F.col("shingle")).cast("int") - 1)
+    )
+    short = F.size(F.filter(F.slice("words", F.col("start") + 1, F.col("width")), _is_short))
+    last_to_first = Window.partitionBy("item").orderBy("weight", F.desc("short"), "start")
+    return (
+        _with_fingerprints(held.withColumn("short", short))
+        .withColumn("remaining", F.sum("weight").over(last_to_first))
+        .where(F.col("remaining") / F.col("total") >= threshold)
+        .select("item", "length", F.col("start").alias("offset"), "width", "fingerprint")
     )
 
 
-def _fingerprinted_windows(sized: DataFrame) -> DataFrame:
-    last = F.size("features") - F.col("width")
-    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "step")))
-    window = F.slice("features", F.col("start") + 1, F.col("width"))
-    windows = with_simhash(sized.withColumn("start", starts), window, "fingerprint")
-    return windows.withColumn("width", F.col("width").cast("tinyint"))
+def _with_fingerprints(windows: DataFrame) -> DataFrame:
+    features = F.slice("features", F.col("start") + 1, F.col("width"))
+    fingerprinted = with_simhash(windows, features, "fingerprint")
+    return fingerprinted.withColumn("width", F.col("width").cast("tinyint"))
 
 
-def _near_passages(texts: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    """Where a window suggests an item: the words it would cover, and a margin for insertions."""
+def _near_passages(
+    texts: DataFrame, item_windows: DataFrame, shingle_words: int, radius: int
+) -> DataFrame:
+    """Where a window suggests an item: the words of all passages that could hold its shingle."""
     widths = sorted(row.width for row in item_windows.select("width").distinct().collect())
-    sizes = [f"named_struct('width', {w}, 'step', {WINDOW_STEPS[w]})" for w in widths or [1]]
-    described = _with_features(texts.where(F.lit(bool(widths))))
-    sized = described.selectExpr("*", f"inline(array({', '.join(sizes)}))")
-    first_word = F.col("start") - F.col("offset")
-    margin = F.expr("int(length / 8)")
+    last = F.size("features") - F.col("width")
+    windows = (
+        _with_features(texts.where(F.lit(bool(widths))), shingle_words)
+        .withColumn("width", F.explode(F.lit(widths or [1])))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    )
+    first_word, margin = F.col("start") - F.col("offset"), _reach(shingle_words)
     begin = F.greatest(first_word - margin, F.lit(0))
     passage = F.slice("words", begin + 1, first_word + F.col("length") + margin - begin)
     return (
-        hamming_join(_fingerprinted_windows(sized), item_windows, radius, ["width"])
+        hamming_join(_with_fingerprints(windows), item_windows, radius, ["width"])
         .select("id", "item", "length", begin.alias("begin"), passage.alias("passage"))
         .distinct()
     )
 
 
+def _similarities(candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each passage that starts with a shingle of the item, as a best one always can.
+
+    A shingle counts at its last place in the passage, so that it counts once.
+    """
+
+    def described(shingle: Column, place: Column) -> Column:
+        weight = F.try_element_at("weights", shingle)
+        gap = F.array_position(F.slice("shingles", place + 2, F.size("shingles")), shingle)
+        hit = F.struct(place.alias("place"), weight.alias("weight"), gap.alias("gap"))
+        return F.when(F.isnotnull(weight), hit)
+
+    def add(total: Column, hit: Column) -> Column:
+        last = F.col("first") + _reach(shingle_words)
+        comes_again = (hit.gap > 0) & (hit.place + hit.gap <= last)
+        counts = hit.place.between(F.col("first"), last) & ~comes_again
+        return total + F.when(counts, hit.weight).otherwise(0)
+
+    return (
+        candidates.withColumn("shingles", _shingles("passage", shingle_words))
+        .withColumn("hits", F.array_compact(F.transform("shingles", described)))
+        .withColumn("first", F.explode_outer("hits.place"))
+        .withColumn("similarity", F.aggregate("hits", F.lit(0).cast("long"), add) / F.col("total"))
+        .withColumn("first_word", (F.col("begin") + F.col("first")).cast("long"))
+    )
+
+
+def _shingle_size(shingle_words: int) -> Column:
+    return F.least("length", F.lit(shingle_words))
+
+
+def _reach(shingle_words: int) -> Column:
+    """How many words after a passage's first shingle its last one starts."""
+    return F.expr("length + 2 * int(length / 8)") - _shingle_size(shingle_words)
+
+
 def _shingles(words: str, shingle_words: int) -> Column:
-    size = F.least("length", F.lit(shingle_words))
+    size = _shingle_size(shingle_words)
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
     return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size)))
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Weights are whole thousandths of the inverse item frequency, so that their sums are exact."""
     distinct = F.array_distinct(_shingles("words", shingle_words))
     held = items.withColumn("shingle", F.explode(distinct))
-    weight = F.ceil(1000 * F.log1p(items.count() / F.col("count"))).alias("weight")
+    weight = F.ceil(1000 * F.log1p(items.count() / F.col("count")))
+    weights = F.map_from_entries(F.collect_list(F.struct("shingle", weight)))
     return materialize(
         lookup(held, held.groupBy("shingle").count(), ["shingle"])
         .groupBy("item", "item_id")
-        .agg(F.collect_list(F.struct("shingle", weight)).alias("weighted"))
+        .agg(weights.alias("weights"), F.sum(weight).alias("total"))
     )
-
-
-def _total_weight(entries: str) -> Column:
-    return F.aggregate(entries, F.lit(0).cast("long"), lambda total, entry: total + entry.weight)
