@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, prose
-from tiffinlake.llm.language_model import END, LanguageModel, train_language_model
+from tiffinlake.llm.language_model import END, TRAINING_SPAN, LanguageModel, train_language_model
 
 
 def topical_texts(seed: int, count: int) -> list[str]:
@@ -67,6 +68,49 @@ def test_training_does_not_depend_on_the_partitions(spark, model):
     assert again.chain.emissions == pytest.approx(model.chain.emissions)
 
 
+def test_every_repeated_word_of_a_large_vocabulary_has_its_own_emissions(spark):
+    text = " ".join(f"w{n}" for n in range(33_000))
+    trained = train_language_model(documents(spark, [(1, text), (2, text)]), iterations=1)
+    assert trained.lexicon.own == 33_001
+
+
+def all_emissions(model: LanguageModel) -> dict:
+    """By token, with the shared emission under None."""
+    own = [*model.lexicon.tokens.to_pylist()[: model.lexicon.own], None]
+    return dict(zip(own, model.chain.emissions)) | dict(model.rare.collect())
+
+
+def test_words_beyond_the_lexicon_are_trained_and_scored_like_the_others(spark):
+    texts = [*TRAINING, " ".join(topical_texts(4, 20))]
+    rows = documents(spark, enumerate(texts))
+    before, after = (train_language_model(rows, iterations=n, lexicon_size=30) for n in (1, 2))
+    counts = Counter(token for text in texts for token in tokens(text))
+    masses = {token: count + 1 for token, count in counts.items() if count > 1}
+    masses[None] = 2 * (len(counts) - len(masses)) + 1
+    earlier, later = all_emissions(before), all_emissions(after)
+    assert later.keys() == masses.keys()
+
+    def symbols(text: str | None) -> np.ndarray:
+        return np.array([list(masses).index(t if t in masses else None) for t in tokens(text)])
+
+    chain = replace(before.chain, emissions=np.array([earlier[token] for token in masses]))
+    unigram = np.array(list(masses.values())) / sum(masses.values())
+    expected = np.outer(unigram, [len(masses) / 8] * 8)
+    for text in map(symbols, texts):
+        for span in np.split(text, range(TRAINING_SPAN, len(text), TRAINING_SPAN)):
+            step = chain.expectations(span, np.array([len(span)]))
+            np.add.at(expected, span[step.positions], step.posteriors.T)
+    chain = replace(after.chain, emissions=np.array([later[token] for token in masses]))
+    assert chain.emissions == pytest.approx(expected / expected.sum(axis=0), rel=1e-4)
+
+    texts = [*texts[-6:], *topical_texts(5, 3)]
+    for row in after.score(documents(spark, enumerate(texts))).collect():
+        text = texts[row.doc_id]
+        (score,) = chain.log_likelihoods(symbols(text), np.array([row.n_tokens])) / math.log(10)
+        shares = [(counts[t] + 1) / masses[None] for t in tokens(text) if t not in masses]
+        assert row.score == pytest.approx(score + np.log10(shares).sum())
+
+
 def test_empty_tables(spark):
     untrained = train_language_model(documents(spark, []), iterations=1)
     assert_same_rows(untrained.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

@@ -1,13 +1,13 @@
 """A hidden Markov language model, trained by Baum-Welch on the whole corpus.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text.
-Frequent tokens have their own emission in each state. All others share one, which is divided among
-them by their exact corpus counts, so the model covers any vocabulary while its arrays stay small.
+Every repeated token has its own emission in each state. Those of the frequent tokens are sent to
+the tasks; the others stay in a table that is joined by token. Tokens seen once or never share one.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,11 +35,11 @@ END = "END"
 # Training starts the chain anew after this many tokens. Scoring never does.
 TRAINING_SPAN = 256
 
-_SYMBOL_BYTES = 1 << 18
+_SYMBOL_BYTES = 1 << 19
 _SCORING_CHUNK_BYTES = 1 << 22
-_PARTIAL_SCORE = (
-    "struct<tokens:bigint,known:bigint,log_counts:double,score:double,unshipped:array<string>>"
-)
+_SCORING_SYMBOL_BYTES = 1 << 21
+_ENCODED = "symbols binary, unshipped array<struct<place:int,token:string>>"
+_PARTIAL_SCORE = f"struct<tokens bigint, known bigint, log_counts double, score double, {_ENCODED}>"
 
 
 @dataclass(frozen=True)
@@ -63,13 +63,19 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained chain, and `counts` of all `distinct_tokens` among the `train_tokens`."""
+    """A trained chain, and `counts` of all `distinct_tokens` among the `train_tokens`.
+
+    `rare` holds the `emissions` of each repeated `token` that the lexicon lacks. The tokens without
+    any divide the chain's last symbol by their add-one counts, which add up to `shared_mass`.
+    """
 
     chain: Chain
     lexicon: Lexicon
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
+    rare: DataFrame
+    shared_mass: int
 
     def score(self, documents: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row, whatever its id, with log10 probabilities of its whole text.
@@ -78,12 +84,11 @@ class LanguageModel:
         unigram model. `n_known` of the `n_tokens` occurred in training. A null or empty text is
         just the end token.
 
-        Counts beyond the lexicon are joined, not broadcast. Only infrequent tokens reach that
-        join, so the common words cause no skew.
+        Counts and emissions beyond the lexicon are joined, not broadcast. Only infrequent tokens
+        reach that join, so the common words cause no skew.
         """
         all_mass = self.train_tokens + self.distinct_tokens + 1
-        shared_mass = _symbol_masses(self.lexicon, all_mass)[-1]
-        in_task = partial(_partial_scores, self.chain, self.lexicon, shared_mass)
+        in_task = partial(_partial_scores, self.lexicon, self.shared_mass)
         texts = documents.select(id_col, whole_text(text)).toDF("id", "text")
 
         def score_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +100,30 @@ class LanguageModel:
         parts = materialize(
             parts.select("id", "part.*", F.monotonically_increasing_id().alias("row"))
         )
+        log_count, is_rare = F.log10(F.col("count") + 1), F.isnotnull("emissions")
+        gain_over_unseen = F.when(is_rare, math.log10(self.shared_mass)).otherwise(log_count)
         joined = (
-            parts.select("row", F.explode("unshipped").alias("token"))
+            parts.select("row", F.inline("unshipped"))
             .join(self.counts, "token")
+            .join(self.rare, "token", "left")
             .groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+            .agg(
+                F.count("*").alias("more"),
+                F.sum(log_count).alias("more_logs"),
+                F.sum(gain_over_unseen).alias("gain"),
+                F.collect_list(F.when(is_rare, F.struct("place", "emissions"))).alias("rare"),
+            )
         )
+        chain = self.chain
+
+        def likelihoods(symbols: pa.Array, rare: pa.Array) -> pa.Array:
+            logs = np.zeros(len(symbols))
+            for rows in _row_chunks(symbols, _SCORING_SYMBOL_BYTES):
+                runs = _Runs.of(chain, symbols.take(rows), rare.take(rows))
+                logs[rows] = runs.chain.log_likelihoods(np.arange(len(runs.symbols)), runs.lengths)
+            return pa.array(logs / math.log(10))
+
+        of_symbols = F.arrow_udf(likelihoods, "double")("symbols", "rare")
         more_logs = F.zeroifnull("more_logs")
         base_score = F.col("log_counts") + more_logs - F.col("tokens") * math.log10(all_mass)
         return parts.join(joined, "row", "left").select(
@@ -108,7 +131,7 @@ class LanguageModel:
             F.col("tokens").alias("n_tokens"),
             (F.col("known") + F.zeroifnull("more")).alias("n_known"),
             base_score.alias("base_score"),
-            (F.col("score") + more_logs).alias("score"),
+            (of_symbols + F.col("score") + F.zeroifnull("gain")).alias("score"),
         )
 
 
@@ -117,16 +140,17 @@ def train_language_model(
     text: str = "text",
     states: int = 8,
     iterations: int = 4,
-    symbols: int = 1 << 15,
+    symbols: int | None = None,
     lexicon_size: int = 1 << 18,
     seed: int = 0,
 ) -> LanguageModel:
     """Count the tokens of all rows, then run `iterations` of Baum-Welch over all of them.
 
     In each iteration every task adds up expected counts for its own texts, and Spark adds up the
-    tasks. At most `symbols` tokens that occur more than once get their own emissions, and at most
-    `lexicon_size` counts are sent to the tasks. Repeated rows all count. Without rows, every text
-    has probability 1.
+    tasks. Every token that occurs more than once gets its own emissions; at most `lexicon_size` are
+    sent to the tasks, and the rest are joined. For a smaller model, `symbols` gives emissions to
+    just so many of the lexicon. Repeated rows all count. Without rows, every text has
+    probability 1.
     """
     texts = documents.select(whole_text(text))
     # The tasks have added up their counts, so Spark need not try that again before the shuffle.
@@ -136,15 +160,50 @@ def train_language_model(
 
     tokens, frequencies = most_frequent(counts, "token", lexicon_size).columns
     tokens, frequencies = tokens.combine_chunks(), frequencies.to_numpy()
-    own = min(symbols, int((frequencies > 1).sum()))
-    alphabet = Lexicon(tokens.take(np.arange(own)), frequencies[:own], own)
-    unigram = _normalized(_symbol_masses(alphabet, total + distinct + 1), axis=0)
-
-    encoded = materialize(texts.mapInArrow(partial(_encode, alphabet), "symbols binary"))
+    own = len(frequencies[frequencies > 1][:symbols])
+    lexicon, all_mass = Lexicon(tokens, frequencies, own), total + distinct + 1
+
+    is_rare = F.col("count").between(2, int(frequencies.min(initial=all_mass)) - 1)
+    masses = counts.where(is_rare & F.lit(symbols is None)).withColumn("mass", F.col("count") + 1)
+    rare_mass, rare_tokens = masses.select(F.zeroifnull(F.sum("mass")), F.count("*")).first()
+    # The optimizer drops all joins with a table that it knows to be empty.
+    masses, share = masses.where(F.lit(rare_tokens > 0)), F.col("mass") / all_mass
+    shipped = _symbol_masses(lexicon, all_mass - rare_mass)
+    unigram = shipped / all_mass
+
+    encoded = texts.mapInArrow(partial(_encode, lexicon), _ENCODED)
+    encoded = materialize(encoded.withColumn("span", F.monotonically_increasing_id()))
     chain = _random_chain(unigram, states, seed)
+    rare = masses.select("token", F.array_repeat(share, states).alias("emissions"))
+    # All states together get one made-up token per emission, spread as the unigram.
+    prior = (len(unigram) + rare_tokens) / states
     for _ in range(iterations):
-        chain = _reestimated(_expected_counts(encoded, chain), unigram)
-    return LanguageModel(chain, Lexicon(tokens, frequencies, own), counts, total, distinct)
+        expected, by_token = _expected_counts(encoded, chain, rare)
+        chain, totals = _reestimated(expected, unigram, prior)
+        emissions = ((F.col(f"state_{n}") + share * prior) / mass for n, mass in enumerate(totals))
+        rare = masses.join(by_token, "token").select("token", F.array(*emissions).name("emissions"))
+    return LanguageModel(chain, lexicon, counts, total, distinct, rare, int(shipped[-1]))
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """Unpacked runs of symbols, and a `chain` that has a row of emissions for each position."""
+
+    chain: Chain
+    symbols: np.ndarray
+    lengths: np.ndarray
+    rare_positions: np.ndarray
+
+    @classmethod
+    def of(cls, chain: Chain, packed: pa.Array, rare: pa.Array) -> "_Runs":
+        symbol_type = np.min_scalar_type(len(chain.emissions) - 1)
+        symbols = np.frombuffer(b"".join(packed.to_pylist()), symbol_type).astype(np.intp)
+        lengths = pc.binary_length(packed).to_numpy() // symbol_type.itemsize
+        uses, per_run = rare.flatten(), pc.list_value_length(rare).fill_null(0).to_numpy()
+        positions = np.repeat(offsets_of(lengths)[:-1], per_run) + uses.field("place").to_numpy()
+        emitted, joined = chain.emissions.take(symbols, axis=0), uses.field("emissions").flatten()
+        emitted[positions] = joined.to_numpy().reshape(-1, len(chain.start))
+        return cls(replace(chain, emissions=emitted), symbols, lengths, positions)
 
 
 def _symbol_masses(lexicon: Lexicon, all_mass: int) -> np.ndarray:
@@ -157,79 +216,117 @@ def _random_chain(unigram: np.ndarray, states: int, seed: int) -> Chain:
     """States that tend to last and differ widely, so that few iterations pull them apart."""
     tastes = np.random.default_rng(seed).lognormal(size=(len(unigram), states))
     transitions = 0.95 * np.eye(states) + 0.05 / states
-    emissions = _normalized(unigram[:, None] * tastes, axis=0)
+    emissions = _normalized(unigram[:, None] * tastes, axis=0) * unigram.sum()
     return Chain(np.full(states, 1 / states), transitions, emissions)
 
 
-def _reestimated(counts: np.ndarray, unigram: np.ndarray) -> Chain:
-    """The M step. All states together get one made-up token per symbol, spread as the unigram."""
-    states = counts.shape[1]
-    start, transitions, emissions = np.split(counts, [1, 1 + states])
-    prior = unigram[:, None] * len(unigram) / states
-    return Chain(
+def _reestimated(counts: np.ndarray, unigram: np.ndarray, prior: float) -> tuple[Chain, list]:
+    """The M step, and the total by which it divides each state's emission counts."""
+    start, transitions, emissions = np.split(counts, [1, 1 + counts.shape[1]])
+    totals = emissions.sum(axis=0) + prior
+    chain = Chain(
         _normalized(start[0] + 1, axis=0),
         _normalized(transitions + 1, axis=1),
-        _normalized(emissions + prior, axis=0),
+        (emissions[:-1] + unigram[:, None] * prior) / totals,
     )
+    return chain, totals.tolist()
 
 
-def _encode(alphabet: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The symbols of each training span, packed, so that no iteration has to tokenize again."""
     for words in _tokenized(batches):
-        symbols = alphabet.ranks(words).astype(np.min_scalar_type(alphabet.own))
         spans, _ = cut_runs(words.per_text, TRAINING_SPAN)
-        buffers = pa.py_buffer(offsets_of(spans * symbols.itemsize)), pa.py_buffer(symbols)
-        packed = pa.Array.from_buffers(pa.large_binary(), len(spans), [None, *buffers])
-        yield pa.record_batch({"symbols": packed.cast(pa.binary())})
+        yield pa.record_batch(_packed(lexicon, words, lexicon.ranks(words), spans))
+
 
+def _packed(lexicon: Lexicon, words: Words, ranks: np.ndarray, lengths: np.ndarray) -> dict:
+    """For each run of words: its symbols, and the tokens that the lexicon lacks, with places."""
+    symbols = np.minimum(ranks, lexicon.own).astype(np.min_scalar_type(lexicon.own))
+    offsets = offsets_of(lengths)
+    buffers = pa.py_buffer(offsets * symbols.itemsize), pa.py_buffer(symbols)
+    packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *buffers])
+    lacking = np.flatnonzero(ranks == len(lexicon.tokens))
+    per_run = np.diff(np.searchsorted(lacking, offsets))
+    places = pa.array(lacking - np.repeat(offsets[:-1], per_run), pa.int32())
+    tokens = words.vocabulary.take(words.codes[lacking])
+    unshipped = pa.StructArray.from_arrays([places, tokens], ["place", "token"])
+    return {"symbols": packed.cast(pa.binary()), "unshipped": lists_of(unshipped, per_run)}
 
-def _expected_counts(encoded: DataFrame, chain: Chain) -> np.ndarray:
+
+def _row_chunks(packed: pa.Array, chunk_bytes: int) -> list[np.ndarray]:
+    """Row numbers from short to long, in chunks of about `chunk_bytes`."""
+    sizes = pc.binary_length(packed).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // chunk_bytes)) + 1)
+
+
+def _expected_counts(
+    encoded: DataFrame, chain: Chain, rare: DataFrame
+) -> tuple[np.ndarray, DataFrame]:
     """The E step: a column per state, with rows for the start, the transitions and the symbols.
 
+    A last row adds up the rare tokens, whose own counts stay in the table returned beside it.
     The scaled recursion needs only single precision; the counts are added up in double.
     """
     chain = Chain(*(weights.astype(np.float32) for weights in astuple(chain)))
-    states, symbol_type = len(chain.start), np.min_scalar_type(len(chain.emissions) - 1)
+    states = len(chain.start)
     names = [f"state_{state}" for state in range(states)]
-    rows = 1 + states + len(chain.emissions)
+    rows, columns = 2 + states + len(chain.emissions), ["row", "token", *names]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((rows, states))
+        counts = np.zeros((rows, states), order="F")
         start, transitions, emissions = np.split(counts, [1, 1 + states])
-        for spans in (some for batch in batches for some in text_chunks(batch[0], _SYMBOL_BYTES)):
-            symbols = np.frombuffer(b"".join(spans.to_pylist()), symbol_type)
-            lengths = pc.binary_length(spans).to_numpy() // symbol_type.itemsize
-            expected = chain.expectations(symbols, lengths)
+        for spans in (b.take(some) for b in batches for some in _row_chunks(b[0], _SYMBOL_BYTES)):
+            runs = _Runs.of(chain, *spans.columns)
+            positions = np.arange(len(runs.symbols))
+            expected = runs.chain.expectations(positions, runs.lengths)
             start += expected.starts
             transitions += expected.transitions
-            emitted = symbols[expected.positions].astype(np.intp)
+            runs.symbols[runs.rare_positions] = len(chain.emissions)
+            emitted = runs.symbols[expected.positions]
             for state, posteriors in enumerate(expected.posteriors):
                 emissions[:, state] += np.bincount(emitted, posteriors, len(emissions))
+            if len(runs.rare_positions):
+                column_of = np.empty_like(positions)
+                column_of[expected.positions] = positions
+                of_rare = expected.posteriors[:, column_of[runs.rare_positions]].astype(float)
+                tokens = spans["rare"].flatten().field("token")
+                yield pa.record_batch([np.full(len(tokens), rows - 1), tokens, *of_rare], columns)
         seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([seen, *counts[seen].T], names=["row", *names])
+        yield pa.record_batch([seen, pa.nulls(len(seen), pa.string()), *counts[seen].T], columns)
 
-    schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-    places, *sums = encoded.mapInArrow(count, schema).groupBy("row").sum(*names).toArrow().columns
+    listed = (
+        encoded.select("span", F.inline("unshipped"))
+        .join(rare.withColumn("emissions", F.col("emissions").cast("array<float>")), "token")
+        .groupBy("span")
+        .agg(F.collect_list(F.struct("place", "token", "emissions")).alias("rare"))
+    )
+    schema = ", ".join(["row long, token string", *(f"{name} double" for name in names)])
+    sums = [F.sum(name).alias(name) for name in names]
+    spans = encoded.join(listed, "span", "left").select("symbols", "rare")
+    counted = spans.mapInArrow(count, schema).repartition("row", "token")
+    summed = materialize(counted.groupBy("row", "token").agg(*sums))
+    by_token = summed.where(F.isnotnull("token"))
+    shipped = summed.where(F.isnull("token")).drop("token")
+    places, *of_states = shipped.union(by_token.groupBy("row").agg(*sums)).toArrow().columns
     counts = np.zeros((rows, states))
-    counts[places.to_numpy()] = np.column_stack(sums)
-    return counts
+    counts[places.to_numpy()] = np.column_stack(of_states)
+    return counts, by_token
 
 
-def _partial_scores(chain: Chain, lexicon: Lexicon, shared_mass: int, texts: pa.Array) -> pa.Array:
-    """Scores as if the tokens that the lexicon lacks were unseen, and those tokens."""
+def _partial_scores(lexicon: Lexicon, shared_mass: int, texts: pa.Array) -> pa.Array:
+    """The texts packed, and scores without the chain's, as if the unshipped tokens were unseen."""
     words = _tokens(texts)
     ranks = lexicon.ranks(words)
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[ranks]
     within_shared = (ranks >= lexicon.own) * (log_counts - math.log10(shared_mass))
-    of_symbols = chain.log_likelihoods(np.minimum(ranks, lexicon.own), words.per_text)
-    unshipped = ranks == len(lexicon.tokens)
-    lacking = np.bincount(words.owners[unshipped], minlength=len(texts))
+    lacking = np.bincount(words.owners[ranks == len(lexicon.tokens)], minlength=len(texts))
     fields = {
         "tokens": words.per_text,
         "known": words.per_text - lacking,
         "log_counts": np.bincount(words.owners, log_counts),
-        "score": of_symbols / math.log(10) + np.bincount(words.owners, within_shared),
-        "unshipped": lists_of(words.vocabulary.take(words.codes[unshipped]), lacking),
+        "score": np.bincount(words.owners, within_shared),
+        **_packed(lexicon, words, ranks, words.per_text),
     }
     return pa.StructArray.from_arrays(fields.values(), fields)
 
