@@ -96,6 +96,20 @@ def test_every_page_gets_a_verdict_and_templates_block_some(spark, medium_dir):
     assert {row.verdict for row in found if row.rule is None} == {"allow", "block"}
 
 
+def test_near_copies_never_share_a_training_sequence(spark, chance, tmp_path):
+    # Copies made up for the test, differing in case, white space or one word.
+    text = prose(chance, 100)
+    copies = [text, text.upper(), text.replace(" ", "\n "), f"{text} more", f"first {text}"]
+    rows = [*zip([1, 2, 3, 4, None], copies), (1, prose(chance, 50)), (5, ""), (6, None)]
+    docs = frame(spark, [(*row, None) for row in rows], "doc_id long, text string, source string")
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = queries.packed_documents(spark, str(tmp_path)).collect()
+    sizes = [(doc_id, len((text or "").split()) + 1) for doc_id, text in rows]
+    assert_same_rows([(piece.doc_id, piece.n_tokens) for piece in pieces], sizes)
+    assert len({piece.bin_id for piece in pieces if piece.n_tokens > 100}) == len(copies)
+    assert len({piece.cluster for piece in pieces}) == 3
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, medium_dir, str(tmp_path)).collect()
     raw = table(medium_dir, "documents")

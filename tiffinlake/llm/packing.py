@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from tiffinlake.functions import ColumnOrName, as_column
 from tiffinlake.llm.frames import map_groups, stored_and_counted
-from tiffinlake.operators.joins import lookup_or_drop
+from tiffinlake.llm.near_duplicates import Forest, near_duplicate_groups
+from tiffinlake.operators.joins import lookup, lookup_or_drop
 
 END_OF_TEXT = "</s>"
 
@@ -89,6 +90,31 @@ def pack_texts(
     return pack(documents, tokens, source, cluster, per_source=per_source, **settings)
 
 
+def pack_similar_apart(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    per_source: int = 2,
+    forest: Forest = Forest(),
+    **settings,
+) -> DataFrame:
+    """As `pack_texts`, but with the groups of `near_duplicate_groups` as the clusters.
+
+    Texts are grouped under their hashes, so that null or repeated ids hide no copy, and equal texts
+    without words still conflict. A cluster is named by the smallest hash in it.
+    """
+    content = F.xxhash64(F.coalesce(text, F.lit("")))
+    texts = documents.select(content, text).toDF("content", "text")
+    groups = near_duplicate_groups(texts, "content", forest=forest)
+    merged = groups.where("NOT kept").select("content", "component_id").distinct()
+    sized = documents.select(id_col, source, F.size(word_tokens(text)), content)
+    grouped = lookup(sized.toDF("id", "source", "tokens", "content"), merged, ["content"])
+    cluster = F.coalesce("component_id", "content")
+    placed = pack(grouped, "tokens", "source", cluster, "id", per_source=per_source, **settings)
+    return placed.withColumnRenamed("id", id_col)
+
+
 def assemble_sequences(
     placed: DataFrame, documents: DataFrame, tokens: ColumnOrName, id_col: str = "doc_id"
 ) -> DataFrame:

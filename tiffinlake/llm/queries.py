@@ -11,7 +11,7 @@ from tiffinlake.llm.decontamination import find_leaks
 from tiffinlake.llm.language_id import train_language_id
 from tiffinlake.llm.language_model import train_language_model
 from tiffinlake.llm.near_duplicates import Forest, near_duplicate_groups
-from tiffinlake.llm.packing import pack_texts
+from tiffinlake.llm.packing import pack_similar_apart
 from tiffinlake.llm.secret_patterns import PATTERNS
 from tiffinlake.llm.secret_scan import secret_spans, train_secret_tagger
 from tiffinlake.llm.sharding import ShardTree, assign_shards
@@ -120,8 +120,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per piece of a document: its place in a training sequence of 2,048 words."""
-    return pack_texts(read_table(spark, data_dir, "documents"))
+    """Per piece of a document: its place in a sequence of 2,048 words, apart from near copies."""
+    return pack_similar_apart(read_table(spark, data_dir, "documents"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
