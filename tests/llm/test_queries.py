@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.llm.texts import prose, with_clashing_columns
+from tests.llm.texts import documents, prose, with_clashing_columns
 from tests.samples import frame
 from tiffinlake.llm import queries, queries_sql
 from tiffinlake.storage.scratch import materialize
@@ -74,7 +75,7 @@ def test_secret_counts_and_digests(spark, medium_dir):
     digest = F.sha2(F.regexp_replace("spans", r"^tagged[\d:]+,?|,tagged[\d:]+", ""), 256)
     expected = []
     for doc_id, row in table(medium_dir, "documents").items():
-        spans = [("assign", *m.span(1)) for m in re.finditer(r'(?i)token = "(\w+)', row["text"])]
+        spans = [("assign", *m.span()) for m in re.finditer(r'(?i)token = "(\w+)', row["text"])]
         spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]{24,}", row["text"])]
         kinds = [kind for kind, *_ in spans]
         listed = ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
@@ -82,6 +83,15 @@ def test_secret_counts_and_digests(spark, medium_dir):
     assert_same_rows(found.withColumn("base_sha256", F.col("base_sha256") == digest), expected)
 
 
+def test_the_digest_of_an_assignment_covers_its_whole_match(spark, tmp_path):
+    # Credentials made up for the test.
+    text = f"é Api_Key' : '{'0a' * 12}' passwd=short AKIA{'EXAMPLE0' * 2}"
+    documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = b"assign:2:38,hex:14:38,access:53:73"
+    expected = [(1, 1, 1, 1, sha256(listed).hexdigest()), (2, 0, 0, 0, sha256().hexdigest())]
+    assert_same_rows(queries.document_secrets(spark, str(tmp_path)).drop("spans"), expected)
+
+
 def test_one_more_shard_takes_documents_only_into_itself(spark, medium_dir):
     found = queries.document_shards(spark, medium_dir).collect()
     texts = {doc_id: row["text"].encode() for doc_id, row in table(medium_dir, "documents").items()}

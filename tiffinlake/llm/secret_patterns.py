@@ -26,14 +26,17 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's leftmost non-overlapping matches per kind, without those that are too short."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's leftmost non-overlapping matches per kind, without those that are too short.
+
+    The span of an assignment is its value, or with `whole_matches` all from its name on.
+    """
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     any_kind = "|".join(pattern for pattern, _ in PATTERNS.values())
     for place in pc.indices_nonzero(pc.match_substring_regex(texts, any_kind)).to_pylist():
         text = texts[place].as_py()
         spans[place] = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if whole_matches else 1))
             for kind, (pattern, shortest) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest

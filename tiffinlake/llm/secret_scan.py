@@ -33,17 +33,18 @@ def train_secret_tagger(
     return SecretTagger.fit(make_examples(sample.get("any", []), examples, seed))
 
 
-def secret_spans(text: ColumnOrName, tagger: SecretTagger) -> Column:
+def secret_spans(text: ColumnOrName, tagger: SecretTagger, whole_matches: bool = False) -> Column:
     """An array of the text's secrets: `kind`, `start` and exclusive `end`, in code points from 0.
 
     It holds every match of the patterns, and as kind `tagged` every span of the tagger that lies
     within none of those. Spans are sorted by start, then by kind in the order of the patterns. A
-    null or empty text has none.
+    null or empty text has none. With `whole_matches`, an assignment starts at its name instead of
+    its value.
     """
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     def as_array(texts: pa.Array) -> pa.Array:
-        return pa.array(_all_spans(tagger, texts), pa.list_(span))
+        return pa.array(_all_spans(tagger, texts, whole_matches), pa.list_(span))
 
     return map_texts(as_array, text, "array<struct<kind:string,start:int,end:int>>")
 
@@ -56,8 +57,10 @@ def redact_secrets(
     return F.coalesce(changed, as_column(text))
 
 
-def _all_spans(tagger: SecretTagger, texts: pa.Array) -> list[list[Span]]:
-    spans = pattern_spans(texts)
+def _all_spans(
+    tagger: SecretTagger, texts: pa.Array, whole_matches: bool = False
+) -> list[list[Span]]:
+    spans = pattern_spans(texts, whole_matches)
     for owner, start, end in tagger.spans(texts):
         spans[owner].append(Span(TAGGED, start, end))
     return [_without_covered(found) if found else found for found in spans]
