@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinlake.learning.recommendations import restaurant_recommendations
 from tiffinlake.operators.joins import lacking_keys, lookup
 from tiffinlake.star.aggregates import platform_daily
 from tiffinlake.star.campaigns import campaign_performance
@@ -84,3 +85,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(large_cluster, joi
     )
     joined = join(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in plan_of(joined.select(F.max(F.hash(*joined.columns))))
+
+
+def test_recommendations_broadcast_the_charts_and_never_the_customers_places(spark, small_dir):
+    plan = plan_of(restaurant_recommendations(spark, small_dir))
+    broadcast = re.findall(r"BroadcastExchange.*?FileScan parquet \S+", plan, re.DOTALL)
+    assert broadcast and not any("customer_contact" in side for side in broadcast)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.numbers import or_zero
 from tiffinlake.learning import DEFAULT_AS_OF
-from tiffinlake.operators.joins import having_keys, lookup, lookup_or_drop
+from tiffinlake.operators.joins import having_keys, lookup
 from tiffinlake.operators.ranking import number_by_count
 from tiffinlake.operators.rows import top_per_key, union_all
 from tiffinlake.star.orders import dated_orders
@@ -47,13 +47,15 @@ def restaurant_recommendations(
 
     depth = F.col("shops_tried") + count
     places = _in_both_charts(customers).withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-    offered = lookup_or_drop(places, _charts(tried, customers), ["chart", "place"])
-    # The overall chart ranks behind the area's, and a shop that was tried drops out as 0.
+    # Spark takes the places for as few as the customers, and an inner join could broadcast them.
+    offered = lookup(places, _charts(tried, customers), ["chart", "place"])
+    # The overall chart ranks behind the area's. A tried shop or an empty place drops out as 0.
     behind = F.when(F.col("chart") == _EVERYWHERE, depth).otherwise(0)
+    standing = or_zero(F.when(F.isnotnull("shop_id"), F.col("place") + behind))
     untried = (
         union_all([offered, tried])
         .groupBy("customer_contact", "shop_id")
-        .agg(F.min(or_zero(F.col("place") + behind)).alias("standing"))
+        .agg(F.min(standing).alias("standing"))
         .where(F.col("standing") > 0)
     )
     best = top_per_key(untried, ["customer_contact"], ["standing"], count, "suggestion_rank")
@@ -82,4 +84,4 @@ def _charts(tried: DataFrame, customers: DataFrame) -> DataFrame:
     """The `place` of each shop in each chart, by how many of the chart's customers tried it."""
     votes = _in_both_charts(lookup(tried, customers, ["customer_contact"]))
     tally = materialize(votes.groupBy("chart", "shop_id").count())
-    return number_by_count(tally, ["chart"], "count", "shop_id", "place").drop("count")
+    return materialize(number_by_count(tally, ["chart"], "count", "shop_id", "place").drop("count"))
