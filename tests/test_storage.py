@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.samples import frame, write_checkpoints
 from tiffinlake.plans.compaction import compact, compaction_steps
-from tiffinlake.session import run_together
+from tiffinlake.session import default_setting, run_together
 from tiffinlake.star.tables import APPEND, Table
 from tiffinlake.storage import checkpoints, scratch
 from tiffinlake.storage.sections import SectionedTable, week_label
@@ -129,3 +129,34 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark, tmp_pat
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, marker.touch])
     assert marker.exists()
+
+
+def test_parts_are_written_without_a_sort_in_an_untuned_session(spark, warehouse):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    tuned = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        rows = spark.range(90).withColumn("week", F.col("id") % 9)
+        warehouse.replace_parts("weekly", rows, "week", ())
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, tuned)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_same_rows(warehouse.read("weekly", parts=["4"]), [(n,) for n in range(4, 90, 9)])
+
+
+def test_a_default_setting_lasts_for_overlapping_users_and_yields_to_the_session(spark):
+    session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    first = default_setting(session, name, "5")
+    first.__enter__()
+    with default_setting(session, name, "5"):
+        first.__exit__(None, None, None)
+        assert session.conf.get(name) == "5"
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, "7")
+    with default_setting(session, name, "5"):
+        assert session.conf.get(name) == "7"
+    assert session.conf.get(name) == "7"

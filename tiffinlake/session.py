@@ -1,8 +1,11 @@
 """Session setup, and small helpers that need a session."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +24,9 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     app_name: str = "tiffinlake", settings: Mapping[str, str] | None = None
@@ -30,6 +36,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value unless the session has its own, until the last thread is done."""
+    with _defaults_lock:
+        applies = _default_users[spark, name] > 0 or spark.conf.get(name, None) is None
+        if applies:
+            spark.conf.set(name, value)
+            _default_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _defaults_lock:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffinlake.session import empty_frame
+from tiffinlake.session import TUNING, default_setting, empty_frame
 from tiffinlake.storage.folders import FileSystem
 from tiffinlake.storage.scratch import NO_SUCCESS_FILE, scratch_folder
 
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 _WHOLE_TABLE = "all"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class _Marker(NamedTuple):
@@ -99,11 +100,13 @@ class Warehouse:
         """In one step, drop the `superseded` parts and add those that `part_column` names.
 
         Other parts are not rewritten. Each task writes a file for each part that it has rows of.
+        It keeps some files open side by side, where Spark would first sort all its rows by part.
         """
         self.declare(table, rows.drop(part_column).schema)
         write = self._next_write(table)
         parted = rows.withColumnRenamed(part_column, "part").write.partitionBy("part")
-        parted.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}")
+        with default_setting(rows.sparkSession, _OPEN_FILES, TUNING[_OPEN_FILES]):
+            parted.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}")
         folders = self._files.glob(f"{self.root}/{write}/part=*")
         added = [folder.rpartition("=")[2] for folder in folders]
         if added or self.parts(table):
