@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, prose
 from tiffinlake.llm.language_model import END, TRAINING_SPAN, LanguageModel, train_language_model
+from tiffinlake.storage import scratch
 
 
 def topical_texts(seed: int, count: int) -> list[str]:
@@ -111,6 +112,17 @@ def test_words_beyond_the_lexicon_are_trained_and_scored_like_the_others(spark):
         assert row.score == pytest.approx(score + np.log10(shares).sum())
 
 
+def test_training_keeps_no_more_tables_for_more_iterations(spark, tmp_path, monkeypatch):
+    def tables_kept(iterations: int) -> int:
+        folder = tmp_path / str(iterations)
+        monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(folder))
+        rows = documents(spark, enumerate(TRAINING[:20]))
+        train_language_model(rows, iterations=iterations, lexicon_size=30)
+        return len(list(folder.iterdir()))
+
+    assert tables_kept(2) == tables_kept(1)
+
+
 def test_empty_tables(spark):
     untrained = train_language_model(documents(spark, []), iterations=1)
     assert_same_rows(untrained.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

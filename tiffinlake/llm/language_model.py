@@ -2,32 +2,34 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text.
 Every repeated token has its own emission in each state. Those of the frequent tokens are sent to
-the tasks; the others stay in a table that is joined by token. Tokens seen once or never share one.
+the tasks; the others stay in a table that is joined by shard. Tokens seen once or never share one.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import astuple, dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.batches import (
-    Words,
-    cut_runs,
-    lists_of,
-    map_chunks,
-    offsets_of,
-    text_chunks,
-    whole_text,
-)
-from tiffinlake.llm.chains import Chain
+from tiffinlake.llm.batches import Words, cut_runs, lists_of, offsets_of, text_chunks, whole_text
+from tiffinlake.llm.chains import Chain, Expectations
 from tiffinlake.llm.frames import most_frequent
-from tiffinlake.storage.scratch import materialize
+from tiffinlake.llm.token_shards import (
+    ADDENDS,
+    REQUESTS,
+    TokenShards,
+    add_up,
+    flat,
+    one_list,
+    requests_for,
+)
+from tiffinlake.session import default_setting
+from tiffinlake.storage.scratch import ScratchTable, materialize
 
 # Words are lower-cased, so none can equal the end token.
 END = "END"
@@ -35,11 +37,14 @@ END = "END"
 # Training starts the chain anew after this many tokens. Scoring never does.
 TRAINING_SPAN = 256
 
-_SYMBOL_BYTES = 1 << 19
-_SCORING_CHUNK_BYTES = 1 << 22
-_SCORING_SYMBOL_BYTES = 1 << 21
-_ENCODED = "symbols binary, unshipped array<struct<place:int,token:string>>"
-_PARTIAL_SCORE = f"struct<tokens bigint, known bigint, log_counts double, score double, {_ENCODED}>"
+_BLOCK_BYTES = 1 << 22
+_SPANS_AT_ONCE = 1024
+_TASK_TOKENS = 1 << 23
+_ROWS_PER_SUM = 1 << 13
+_BLOCK = f"codes binary, lengths array<long>, requested long, requests {REQUESTS}"
+
+# Without it, the shuffle files of all iterations stay until a garbage collection frees them.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -53,20 +58,20 @@ class Lexicon:
     counts: np.ndarray
     own: int
 
-    def ranks(self, words: Words) -> np.ndarray:
-        """Each word's place in the lexicon, or the lexicon's length if it has none."""
-        codes = pc.index_in(self.tokens, words.vocabulary)
-        places = np.full(len(words.vocabulary), len(self.tokens), np.int32)
+    def ranks(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each distinct word's place in the lexicon, or the lexicon's length if it has none."""
+        codes = pc.index_in(self.tokens, vocabulary)
+        places = np.full(len(vocabulary), len(self.tokens), np.int32)
         places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
-        return places[words.codes]
+        return places
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained chain, and `counts` of all `distinct_tokens` among the `train_tokens`.
 
-    `rare` holds the `emissions` of each repeated `token` that the lexicon lacks. The tokens without
-    any divide the chain's last symbol by their add-one counts, which add up to `shared_mass`.
+    `shards` hold the tokens that the lexicon lacks. The tokens without emissions of their own
+    divide the chain's last symbol by their add-one counts, which add up to `shared_mass`.
     """
 
     chain: Chain
@@ -74,9 +79,14 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    rare: DataFrame
+    shards: TokenShards
     shared_mass: int
 
+    @property
+    def rare(self) -> DataFrame:
+        """The `emissions` of each repeated `token` that the lexicon lacks."""
+        return self.shards.by_token()
+
     def score(self, documents: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row, whatever its id, with log10 probabilities of its whole text.
 
@@ -88,51 +98,33 @@ class LanguageModel:
         reach that join, so the common words cause no skew.
         """
         all_mass = self.train_tokens + self.distinct_tokens + 1
-        in_task = partial(_partial_scores, self.lexicon, self.shared_mass)
-        texts = documents.select(id_col, whole_text(text)).toDF("id", "text")
-
-        def score_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, own_texts in (batch.columns for batch in batches):
-                part = map_chunks(in_task, own_texts, _SCORING_CHUNK_BYTES)
-                yield pa.record_batch({"id": ids, "part": part})
+        chain, lexicon, shared_mass = self.chain, self.lexicon, self.shared_mass
+
+        def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _single_rows(batches):
+                block = _Block.of(chain, len(lexicon.tokens), row)
+                counts = np.pad(lexicon.counts, (0, row["requested"][0].as_py()))
+                counts[flat(block.answers.field("known"))] = flat(block.answers.field("counts"))
+                log_counts = np.log10(counts + 1)[block.codes]
+                shares = (block.symbols == lexicon.own) * (log_counts - math.log10(shared_mass))
+                of_symbols = block.chain.log_likelihoods(block.symbols, block.lengths)
+                scores = {
+                    "id": row["ids"].flatten(),
+                    "n_tokens": block.lengths,
+                    "n_known": block.per_text(log_counts > 0).astype(np.int64),
+                    "base_score": block.per_text(log_counts) - block.lengths * math.log10(all_mass),
+                    "score": of_symbols / math.log(10) + block.per_text(shares),
+                }
+                yield pa.record_batch(scores)
 
-        parts = texts.mapInArrow(score_parts, f"id {texts.dtypes[0][1]}, part {_PARTIAL_SCORE}")
-        parts = materialize(
-            parts.select("id", "part.*", F.monotonically_increasing_id().alias("row"))
-        )
-        log_count, is_rare = F.log10(F.col("count") + 1), F.isnotnull("emissions")
-        gain_over_unseen = F.when(is_rare, math.log10(self.shared_mass)).otherwise(log_count)
-        joined = (
-            parts.select("row", F.inline("unshipped"))
-            .join(self.counts, "token")
-            .join(self.rare, "token", "left")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("more"),
-                F.sum(log_count).alias("more_logs"),
-                F.sum(gain_over_unseen).alias("gain"),
-                F.collect_list(F.when(is_rare, F.struct("place", "emissions"))).alias("rare"),
-            )
-        )
-        chain = self.chain
-
-        def likelihoods(symbols: pa.Array, rare: pa.Array) -> pa.Array:
-            logs = np.zeros(len(symbols))
-            for rows in _row_chunks(symbols, _SCORING_SYMBOL_BYTES):
-                runs = _Runs.of(chain, symbols.take(rows), rare.take(rows))
-                logs[rows] = runs.chain.log_likelihoods(np.arange(len(runs.symbols)), runs.lengths)
-            return pa.array(logs / math.log(10))
-
-        of_symbols = F.arrow_udf(likelihoods, "double")("symbols", "rare")
-        more_logs = F.zeroifnull("more_logs")
-        base_score = F.col("log_counts") + more_logs - F.col("tokens") * math.log10(all_mass)
-        return parts.join(joined, "row", "left").select(
-            F.col("id").alias(id_col),
-            F.col("tokens").alias("n_tokens"),
-            (F.col("known") + F.zeroifnull("more")).alias("n_known"),
-            base_score.alias("base_score"),
-            (of_symbols + F.col("score") + F.zeroifnull("gain")).alias("score"),
-        )
+        texts = documents.select(id_col, whole_text(text)).toDF("id", "text")
+        blocks = materialize(_encoded(texts, lexicon, self.shards.size))
+        tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        (total,) = blocks.select(F.zeroifnull(F.sum(tokens))).first()
+        figures = "n_tokens long, n_known long, base_score double, score double"
+        answered = _with_answers(blocks, self.shards.look_up(blocks).drop("slots"), total)
+        scored = answered.mapInArrow(score_blocks, f"id {texts.dtypes[0][1]}, {figures}")
+        return scored.withColumnRenamed("id", id_col)
 
 
 def train_language_model(
@@ -155,7 +147,8 @@ def train_language_model(
     texts = documents.select(whole_text(text))
     # The tasks have added up their counts, so Spark need not try that again before the shuffle.
     counted = texts.mapInArrow(_token_counts, "token string, count long").repartition("token")
-    counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    with default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     tokens, frequencies = most_frequent(counts, "token", lexicon_size).columns
@@ -163,47 +156,67 @@ def train_language_model(
     own = len(frequencies[frequencies > 1][:symbols])
     lexicon, all_mass = Lexicon(tokens, frequencies, own), total + distinct + 1
 
-    is_rare = F.col("count").between(2, int(frequencies.min(initial=all_mass)) - 1)
-    masses = counts.where(is_rare & F.lit(symbols is None)).withColumn("mass", F.col("count") + 1)
+    unshipped = counts.where(F.col("count") < int(frequencies.min(initial=all_mass)))
+    is_rare = (F.col("count") > 1) & F.lit(symbols is None)
+    masses = unshipped.where(is_rare).withColumn("mass", F.col("count") + 1)
     rare_mass, rare_tokens = masses.select(F.zeroifnull(F.sum("mass")), F.count("*")).first()
-    # The optimizer drops all joins with a table that it knows to be empty.
-    masses, share = masses.where(F.lit(rare_tokens > 0)), F.col("mass") / all_mass
+    untrained = TokenShards.of(unshipped, is_rare, total - int(frequencies.sum()), states)
     shipped = _symbol_masses(lexicon, all_mass - rare_mass)
     unigram = shipped / all_mass
 
-    encoded = texts.mapInArrow(partial(_encode, lexicon), _ENCODED)
-    encoded = materialize(encoded.withColumn("span", F.monotonically_increasing_id()))
-    chain = _random_chain(unigram, states, seed)
-    rare = masses.select("token", F.array_repeat(share, states).alias("emissions"))
+    chain, shards = _random_chain(unigram, states, seed), _even_shards(untrained, all_mass)
     # All states together get one made-up token per emission, spread as the unigram.
     prior = (len(unigram) + rare_tokens) / states
-    for _ in range(iterations):
-        expected, by_token = _expected_counts(encoded, chain, rare)
-        chain, totals = _reestimated(expected, unigram, prior)
-        emissions = ((F.col(f"state_{n}") + share * prior) / mass for n, mass in enumerate(totals))
-        rare = masses.join(by_token, "token").select("token", F.array(*emissions).name("emissions"))
-    return LanguageModel(chain, lexicon, counts, total, distinct, rare, int(shipped[-1]))
+    with (
+        default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"),
+        closing(ScratchTable(_encoded(texts.toDF("text"), lexicon, shards.size))) as blocks,
+        closing(ScratchTable(shards.routes(blocks.rows))) as routes,
+    ):
+        summed = None
+        for _ in range(iterations):
+            answered = _with_answers(blocks.rows, shards.emissions_along(routes.rows), total)
+            outdated, summed = summed, ScratchTable(_expected_counts(answered, chain, len(tokens)))
+            if outdated:
+                outdated.close()
+            chain, totals = _reestimated(_shipped_counts(summed.rows, chain), unigram, prior)
+            shards = _reestimated_shards(untrained, summed.rows, prior / all_mass, totals)
+    return LanguageModel(chain, lexicon, counts, total, distinct, shards, int(shipped[-1]))
 
 
 @dataclass(frozen=True)
-class _Runs:
-    """Unpacked runs of symbols, and a `chain` that has a row of emissions for each position."""
+class _Block:
+    """Unpacked texts, and a `chain` with a further symbol for each rare token of the `answers`."""
 
     chain: Chain
+    codes: np.ndarray
     symbols: np.ndarray
     lengths: np.ndarray
-    rare_positions: np.ndarray
+    answers: pa.StructArray
 
     @classmethod
-    def of(cls, chain: Chain, packed: pa.Array, rare: pa.Array) -> "_Runs":
-        symbol_type = np.min_scalar_type(len(chain.emissions) - 1)
-        symbols = np.frombuffer(b"".join(packed.to_pylist()), symbol_type).astype(np.intp)
-        lengths = pc.binary_length(packed).to_numpy() // symbol_type.itemsize
-        uses, per_run = rare.flatten(), pc.list_value_length(rare).fill_null(0).to_numpy()
-        positions = np.repeat(offsets_of(lengths)[:-1], per_run) + uses.field("place").to_numpy()
-        emitted, joined = chain.emissions.take(symbols, axis=0), uses.field("emissions").flatten()
-        emitted[positions] = joined.to_numpy().reshape(-1, len(chain.start))
-        return cls(replace(chain, emissions=emitted), symbols, lengths, positions)
+    def of(cls, chain: Chain, lexicon_size: int, row: pa.RecordBatch) -> "_Block":
+        lengths, answers = flat(row["lengths"]), row["answers"].flatten()
+        codes = _unpacked(row["codes"][0].as_buffer(), int(lengths.sum()))
+        (shipped, states), rare = chain.emissions.shape, flat(answers.field("codes"))
+        symbols = np.minimum(np.arange(lexicon_size + row["requested"][0].as_py()), shipped - 1)
+        symbols[rare] = shipped + np.arange(len(rare))
+        joined = flat(answers.field("emissions")).reshape(-1, states)
+        extended = replace(chain, emissions=np.vstack([chain.emissions, joined]))
+        return cls(extended, codes, symbols[codes], lengths, answers)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, offsets_of(self.lengths)[:-1], dtype=float)
+
+    def expectations(self) -> Expectations:
+        spans, _ = cut_runs(self.lengths, TRAINING_SPAN)
+        offsets, parts = offsets_of(spans), []
+        for first in range(0, len(spans), _SPANS_AT_ONCE):
+            start, some = offsets[first], spans[first : first + _SPANS_AT_ONCE]
+            part = self.chain.expectations(self.symbols[start:], some)
+            parts.append(part._replace(positions=part.positions + start))
+        positions, posteriors, *counts = zip(*parts)
+        totals = (np.sum(values, axis=0, dtype=float) for values in counts)
+        return Expectations(np.hstack(positions), np.hstack(posteriors), *totals)
 
 
 def _symbol_masses(lexicon: Lexicon, all_mass: int) -> np.ndarray:
@@ -232,103 +245,139 @@ def _reestimated(counts: np.ndarray, unigram: np.ndarray, prior: float) -> tuple
     return chain, totals.tolist()
 
 
-def _encode(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The symbols of each training span, packed, so that no iteration has to tokenize again."""
-    for words in _tokenized(batches):
-        spans, _ = cut_runs(words.per_text, TRAINING_SPAN)
-        yield pa.record_batch(_packed(lexicon, words, lexicon.ranks(words), spans))
+def _even_shards(shards: TokenShards, all_mass: int) -> TokenShards:
+    """Each rare token starts with its add-one share in every state."""
+    counts = F.slice("counts", 1, F.col("rare"))
+    shares = F.transform(counts, lambda n: F.array_repeat((n + 1) / all_mass, shards.states))
+    return replace(shards, table=shards.table.withColumn("emissions", F.flatten(shares)))
+
+
+def _reestimated_shards(
+    shards: TokenShards, summed: DataFrame, prior_per_count: float, totals: list[float]
+) -> TokenShards:
+    """The M step for the rare tokens."""
 
+    def emissions(count: Column, slot: Column) -> Column:
+        sums = (F.get("sums", slot * shards.states + state) for state in range(shards.states))
+        made_up = (count + 1) * prior_per_count
+        return F.array(*((own + made_up) / total for own, total in zip(sums, totals)))
 
-def _packed(lexicon: Lexicon, words: Words, ranks: np.ndarray, lengths: np.ndarray) -> dict:
-    """For each run of words: its symbols, and the tokens that the lexicon lacks, with places."""
-    symbols = np.minimum(ranks, lexicon.own).astype(np.min_scalar_type(lexicon.own))
-    offsets = offsets_of(lengths)
-    buffers = pa.py_buffer(offsets * symbols.itemsize), pa.py_buffer(symbols)
-    packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *buffers])
-    lacking = np.flatnonzero(ranks == len(lexicon.tokens))
-    per_run = np.diff(np.searchsorted(lacking, offsets))
-    places = pa.array(lacking - np.repeat(offsets[:-1], per_run), pa.int32())
-    tokens = words.vocabulary.take(words.codes[lacking])
-    unshipped = pa.StructArray.from_arrays([places, tokens], ["place", "token"])
-    return {"symbols": packed.cast(pa.binary()), "unshipped": lists_of(unshipped, per_run)}
+    of_rare = F.flatten(F.transform(F.slice("counts", 1, F.col("rare")), emissions))
+    joined = shards.table.join(summed.hint("merge"), "shard", "left")
+    return replace(shards, table=joined.select(*shards.table.columns, of_rare.alias("emissions")))
 
 
-def _row_chunks(packed: pa.Array, chunk_bytes: int) -> list[np.ndarray]:
-    """Row numbers from short to long, in chunks of about `chunk_bytes`."""
-    sizes = pc.binary_length(packed).to_numpy()
+def _encoded(texts: DataFrame, lexicon: Lexicon, shards: int) -> DataFrame:
+    """Each `text` in a numbered `block`, so that none is tokenized again, with `ids` if it has any.
+
+    A token's code is its place in the lexicon. A block numbers its other tokens on from there.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (b.take(some) for b in batches for some in _row_chunks(b["text"])):
+            words = _tokens(rows["text"])
+            codes = lexicon.ranks(words.vocabulary)
+            lacking = np.flatnonzero(codes == len(lexicon.tokens))
+            unshipped = words.vocabulary.take(lacking)
+            codes[lacking], requests = requests_for(unshipped, shards, len(lexicon.tokens))
+            block = {
+                "codes": [_packed(codes[words.codes])],
+                "lengths": one_list(words.per_text),
+                "requested": [len(lacking)],
+                "requests": one_list(requests),
+            }
+            yield pa.record_batch(block | {"ids": one_list(rows["id"])} if id_type else block)
+
+    id_type = dict(texts.dtypes).get("id")
+    blocks = texts.mapInArrow(encode, f"{_BLOCK}, ids array<{id_type}>" if id_type else _BLOCK)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    """Most codes are small, so their bytes compress well when those of like weight lie together."""
+    return pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, count: int) -> np.ndarray:
+    by_weight = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.column_stack(tuple(by_weight)).view(np.int32).ravel()
+
+
+def _row_chunks(texts: pa.Array) -> list[np.ndarray]:
+    """Row numbers from short to long, in chunks of about a block's bytes."""
+    sizes = pc.binary_length(texts).to_numpy()
     order = np.argsort(sizes, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // chunk_bytes)) + 1)
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // _BLOCK_BYTES)) + 1)
 
 
-def _expected_counts(
-    encoded: DataFrame, chain: Chain, rare: DataFrame
-) -> tuple[np.ndarray, DataFrame]:
-    """The E step: a column per state, with rows for the start, the transitions and the symbols.
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame, tokens: int) -> DataFrame:
+    """Each block with its `answers`. Tasks are sized by the `tokens`, not by their packed bytes."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (tokens // (cores * _TASK_TOKENS) + 1)
+    listed = F.collect_list(F.struct(*answers.drop("block").columns)).alias("answers")
+    by_block = answers.repartition(tasks, "block").groupBy("block").agg(listed)
+    dealt = blocks.drop("requests").repartition(tasks, "block")
+    return dealt.join(by_block.hint("merge"), "block", "left")
+
+
+def _expected_counts(blocks: DataFrame, chain: Chain, lexicon_size: int) -> DataFrame:
+    """The E step: the `sums` of each shard's rare tokens, and in shards below 0 all other counts.
 
-    A last row adds up the rare tokens, whose own counts stay in the table returned beside it.
     The scaled recursion needs only single precision; the counts are added up in double.
     """
     chain = Chain(*(weights.astype(np.float32) for weights in astuple(chain)))
-    states = len(chain.start)
-    names = [f"state_{state}" for state in range(states)]
-    rows, columns = 2 + states + len(chain.emissions), ["row", "token", *names]
+    shipped, states = chain.emissions.shape
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((rows, states), order="F")
+        counts = np.zeros((1 + states + shipped, states), order="F")
         start, transitions, emissions = np.split(counts, [1, 1 + states])
-        for spans in (b.take(some) for b in batches for some in _row_chunks(b[0], _SYMBOL_BYTES)):
-            runs = _Runs.of(chain, *spans.columns)
-            positions = np.arange(len(runs.symbols))
-            expected = runs.chain.expectations(positions, runs.lengths)
+        for row in _single_rows(batches):
+            block = _Block.of(chain, lexicon_size, row)
+            expected = block.expectations()
             start += expected.starts
             transitions += expected.transitions
-            runs.symbols[runs.rare_positions] = len(chain.emissions)
-            emitted = runs.symbols[expected.positions]
+            emitted = block.symbols[expected.positions]
             for state, posteriors in enumerate(expected.posteriors):
-                emissions[:, state] += np.bincount(emitted, posteriors, len(emissions))
-            if len(runs.rare_positions):
-                column_of = np.empty_like(positions)
-                column_of[expected.positions] = positions
-                of_rare = expected.posteriors[:, column_of[runs.rare_positions]].astype(float)
-                tokens = spans["rare"].flatten().field("token")
-                yield pa.record_batch([np.full(len(tokens), rows - 1), tokens, *of_rare], columns)
+                emissions[:, state] += np.bincount(emitted, posteriors, shipped)[:shipped]
+            uses = np.flatnonzero(emitted >= shipped)
+            slots, rare = block.answers.field("slots"), emitted[uses] - shipped
+            homes = np.repeat(block.answers.field("shard"), pc.list_value_length(slots))
+            yield _addends(homes[rare], flat(slots)[rare], expected.posteriors[:, uses].T)
         seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([seen, pa.nulls(len(seen), pa.string()), *counts[seen].T], columns)
+        yield _addends(-1 - seen // _ROWS_PER_SUM, seen % _ROWS_PER_SUM, counts[seen])
 
-    listed = (
-        encoded.select("span", F.inline("unshipped"))
-        .join(rare.withColumn("emissions", F.col("emissions").cast("array<float>")), "token")
-        .groupBy("span")
-        .agg(F.collect_list(F.struct("place", "token", "emissions")).alias("rare"))
-    )
-    schema = ", ".join(["row long, token string", *(f"{name} double" for name in names)])
-    sums = [F.sum(name).alias(name) for name in names]
-    spans = encoded.join(listed, "span", "left").select("symbols", "rare")
-    counted = spans.mapInArrow(count, schema).repartition("row", "token")
-    summed = materialize(counted.groupBy("row", "token").agg(*sums))
-    by_token = summed.where(F.isnotnull("token"))
-    shipped = summed.where(F.isnull("token")).drop("token")
-    places, *of_states = shipped.union(by_token.groupBy("row").agg(*sums)).toArrow().columns
-    counts = np.zeros((rows, states))
-    counts[places.to_numpy()] = np.column_stack(of_states)
-    return counts, by_token
-
-
-def _partial_scores(lexicon: Lexicon, shared_mass: int, texts: pa.Array) -> pa.Array:
-    """The texts packed, and scores without the chain's, as if the unshipped tokens were unseen."""
-    words = _tokens(texts)
-    ranks = lexicon.ranks(words)
-    log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[ranks]
-    within_shared = (ranks >= lexicon.own) * (log_counts - math.log10(shared_mass))
-    lacking = np.bincount(words.owners[ranks == len(lexicon.tokens)], minlength=len(texts))
-    fields = {
-        "tokens": words.per_text,
-        "known": words.per_text - lacking,
-        "log_counts": np.bincount(words.owners, log_counts),
-        "score": np.bincount(words.owners, within_shared),
-        **_packed(lexicon, words, ranks, words.per_text),
+    return add_up(blocks.mapInArrow(count, ADDENDS), states)
+
+
+def _addends(shards: np.ndarray, slots: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A row of `values` for each slot, gathered by shard and left in their own precision."""
+    order = np.argsort(shards, kind="stable")
+    distinct, lengths = np.unique(shards, return_counts=True)
+    columns = {
+        "shard": pa.array(distinct, pa.int32()),
+        "slots": lists_of(slots[order].astype(np.int32), lengths),
+        "singles": pa.nulls(len(distinct), pa.list_(pa.float32())),
+        "doubles": pa.nulls(len(distinct), pa.list_(pa.float64())),
     }
-    return pa.StructArray.from_arrays(fields.values(), fields)
+    listed = lists_of(values[order].ravel(), lengths * values.shape[1])
+    return pa.record_batch(columns | {"doubles" if values.dtype == float else "singles": listed})
+
+
+def _shipped_counts(summed: DataFrame, chain: Chain) -> np.ndarray:
+    """A column per state, and rows for the start, transitions, symbols and all rare tokens."""
+    shipped, states = chain.emissions.shape
+    counts = np.zeros((2 + states + shipped, states))
+    wanted = F.when(F.col("shard") < 0, F.col("sums")).otherwise(F.col("totals"))
+    shards, lists = summed.select("shard", wanted).toArrow().columns
+    for shard, listed in zip(shards.to_pylist(), lists):
+        sums = listed.values.to_numpy().reshape(-1, states)
+        first = (-1 - shard) * _ROWS_PER_SUM if shard < 0 else len(counts) - 1
+        counts[first : first + len(sums)] += sums
+    return counts
 
 
 def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

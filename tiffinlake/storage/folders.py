@@ -38,6 +38,11 @@ class FileSystem:
         self.make_folder(path)
         self._hadoop.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove early what `make_temporary_folder` made in this run; any other path is left."""
+        if self._hadoop.cancelDeleteOnExit(self._path(path)):
+            self._hadoop.delete(self._path(path), True)
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears with its whole content or not at all."""
         draft = self._path(f"{path}.draft")

@@ -25,16 +25,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+class ScratchTable:
+    """`rows` computed into a new scratch folder, which can be given back once they are used up."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "rows")
+        rows.write.options(**NO_SUCCESS_FILE).parquet(f"{self._folder}/data")
+        self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder}/data")
+
+    def close(self) -> None:
+        """Remove the folder that this table made; `rows` cannot be read afterwards."""
+        FileSystem(self.rows.sparkSession, self._folder).remove_temporary_folder(self._folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table.
 
     This cuts the lineage, lets several consumers share the work, and tells the planner the true
     size, from which it decides whether the rows may be broadcast.
     """
-    spark = rows.sparkSession
-    table = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.options(**NO_SUCCESS_FILE).parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return ScratchTable(rows).rows
 
 
 def _shared_folder(spark: SparkSession) -> str:
