@@ -16,7 +16,10 @@ from tiffinlake.plans.tables_sql import APP_EVENTS
 from tiffinlake.sources.csv_blocks import blocks_of_bytes, decode_blocks
 from tiffinlake.sources.drop_folder import list_drop_folder, offer_new_files
 from tiffinlake.sources.feeds import APP_FUNNEL, APP_ORDERS, CAMPAIGN_REPORTS, CHAT_ORDERS
+from tiffinlake.sources.offers import Offer
+from tiffinlake.sources.uploads import read_uploads, route
 from tiffinlake.storage.ledger import REJECTED_TABLE, Ledger
+from tiffinlake.storage.sections import SectionedTable, bucket_label
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 2])
@@ -145,3 +148,36 @@ def test_the_event_fact_gains_the_columns_of_a_wider_delivery(spark, medium_dir,
     expected = [(row_id, run, *row) for row_id, (run, _, *row) in enumerate(sorted(events))]
     assert any(row[-2] for row in expected)
     assert_same_rows(replays.app_funnel_schema_growth(spark, medium_dir), expected)
+
+
+def test_the_records_of_one_feed_are_read_without_the_lines_of_the_others(spark, tmp_path):
+    files = [
+        ("data.csv", samples.csv_bytes(CHAT_ORDERS, [{"pos_order_id": "GFFW1"}])),
+        ("funnelanalysis.csv", samples.csv_bytes(APP_FUNNEL, [{"shop_id": "S1"}])),
+    ]
+    samples.write_uploads(tmp_path, "inbox_files", files)
+    offer, feeds = Offer.of_uploads(read_uploads(spark, str(tmp_path))), [CHAT_ORDERS, APP_FUNNEL]
+    records = offer.decode(route(offer.listing, feeds), feeds).records(APP_FUNNEL)
+    assert_same_rows(records.select("record_no", "shop_id", "extra_cells"), [(1, "S1", {})])
+
+    leaves = records._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    (of_lines,) = (scan for scan in scans if "array<array<" in scan.schema().catalogString())
+    assert APP_FUNNEL.name in of_lines.partitionFilters().toString()
+
+
+def test_a_repeated_correction_drops_its_first_attempt_unread(spark, warehouse, monkeypatch):
+    table = SectionedTable(warehouse, "numbers", bucket_label("id", 2))
+    table.append(spark.range(4), "first")
+    table.replace_keys(spark.range(10, 14), spark.range(1), "second", supersede=True)
+    read, opened = warehouse.read, []
+
+    def recording_read(*args, **kwargs):
+        rows = read(*args, **kwargs)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", recording_read)
+    table.replace_keys(spark.range(12, 15), spark.range(2), "second", supersede=True)
+    assert opened and not any("part=second" in path for path in opened)
+    assert_same_rows(table.read(), [(2,), (3,), (12,), (13,), (14,)])

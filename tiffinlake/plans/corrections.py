@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.editions import STANDARD, Edition
 from tiffinlake.functions.text import cell
-from tiffinlake.operators.joins import having_keys, lacking_keys, old_and_new
+from tiffinlake.operators.joins import having_keys, old_and_new
 from tiffinlake.operators.rows import union_all
 from tiffinlake.plans.deliveries import Delivery
 from tiffinlake.plans.intake import Intake
@@ -61,21 +61,19 @@ class CorrectingRun(LoadRun):
         groups = self._correctable()
         found = self._together(partial(self._stale_keys, *group, shops) for group in groups)
 
-        raw, stale = dict(self.delivery.new_rows), {}
+        stale, reread = {}, {}
         for (own_facts, feeds, _), keys in zip(groups, found):
             if keys is not None:
                 stale |= dict.fromkeys(own_facts, keys)
-                for feed in feeds:
-                    new = lacking_keys(_keyed(raw[feed], feed), keys.toDF("_key"), ["_key"])
-                    current = _keyed(self.delivery.all_rows[feed], feed)
-                    again = having_keys(current, keys.toDF("_key"), ["_key"])
-                    raw[feed] = new.unionByName(again).drop("_key")
+                reread |= {feed: partial(self._new_and_stale_rows, feed, keys) for feed in feeds}
+        raw = {**self.delivery.new_rows, **dict(zip(reread, self._together(reread.values())))}
 
         def write(fact: Table, rows: DataFrame) -> None:
+            table = fact.by_week(self._warehouse)
             if fact in stale:
-                fact.by_week(self._warehouse).replace_keys(rows, stale[fact], self.ledger.run)
+                table.replace_keys(rows, stale[fact], self.ledger.run, supersede=True)
             else:
-                fact.by_week(self._warehouse).append(rows, self.ledger.run)
+                table.append(rows, self.ledger.run)
 
         self._build_facts(facts, raw, restaurants, write)
         if set(facts) == set(tables.FACTS):
@@ -107,6 +105,11 @@ class CorrectingRun(LoadRun):
             if any(self._warehouse.parts(fact.name) for fact in tables_of(self.edition, facts))
         ]
 
+    def _new_and_stale_rows(self, feed: Feed, keys: DataFrame) -> DataFrame:
+        """The history is searched once, however many passes the facts make over these rows."""
+        again = having_keys(_keyed(self.intake.kept(feed), feed), keys.toDF("_key"), ["_key"])
+        return self.delivery.new_rows[feed].unionByName(materialize(again.drop("_key")))
+
     def _changed_shops(self, restaurants: DataFrame) -> DataFrame:
         now = restaurants.drop(*tables.BOOKKEEPING_COLUMNS)
         before = self._warehouse.read(tables.DIM_RESTAURANTS.name, now.schema)

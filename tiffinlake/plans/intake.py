@@ -89,10 +89,14 @@ class Intake:
         """The records that are new or renumbered."""
         return self._added[feed]
 
+    def kept(self, feed: Feed) -> DataFrame:
+        """The stored records that stay as they are."""
+        finished = self.ledger.warehouse.parts(self._table(feed)).keys() - {self.ledger.run}
+        return self._stored(feed, finished - self.changed_runs).union(self._remaining(feed))
+
     def current(self, feed: Feed) -> DataFrame:
         """The records of all current files, as `commit` will store them."""
-        finished = self.ledger.warehouse.parts(self._table(feed)).keys() - {self.ledger.run}
-        return self._stored(feed, finished - self.changed_runs).union(self._changed_parts(feed))
+        return self.kept(feed).unionByName(self.added(feed))
 
     def commit(self) -> None:
         """Store the records, rewriting only the runs that lose some, and then enter the uploads."""
@@ -153,9 +157,11 @@ class Intake:
         schema = f"{feed.schema}{extra}, upload_seq bigint, record_no bigint, run string"
         return self.ledger.warehouse.read(self._table(feed), schema, runs)
 
+    def _remaining(self, feed: Feed) -> DataFrame:
+        return lacking_keys(self._stored(feed, self.changed_runs), self._moved, ["upload_seq"])
+
     def _changed_parts(self, feed: Feed) -> DataFrame:
-        kept = lacking_keys(self._stored(feed, self.changed_runs), self._moved, ["upload_seq"])
-        return kept.unionByName(self.added(feed))
+        return self._remaining(feed).unionByName(self.added(feed))
 
 
 def upload_outcomes(warehouse: Warehouse, prefix: str = CURRENT) -> DataFrame:

@@ -15,15 +15,15 @@ LINES_PER_BLOCK = 4096
 
 
 def blocks_of_bytes(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Cut each upload's `file_bytes` into rows of `upload_seq`, `block` and `text`."""
+    """Cut each upload's `file_bytes` into rows of `upload_seq`, `block` and `text`.
+
+    One pass finds all blocks, so that a large file is never held as millions of separate lines.
+    """
     text = F.col("file_bytes").cast("string")
-    lines = F.when(F.is_valid_utf8(text), F.split(text, "\n"))
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(lines_per_block))
-    slices = F.transform(starts, lambda start: F.slice("lines", start, lines_per_block))
-    texts = F.transform(slices, lambda some: F.array_join(some, "\n"))
-    or_null = F.when(F.isnotnull("lines"), texts).otherwise(F.array(F.lit(None)))
-    blocks = F.posexplode(or_null).alias("block", "text")
-    return files.select("upload_seq", lines.alias("lines")).select("upload_seq", blocks)
+    next_block = rf"((?:[^\n]*\n){{0,{lines_per_block - 1}}}+[^\n]*)\n?"
+    texts = F.regexp_extract_all(text, F.lit(next_block), 1)
+    or_null = F.when(F.is_valid_utf8(text), texts).otherwise(F.array(F.lit(None)))
+    return files.select("upload_seq", F.posexplode(or_null).alias("block", "text"))
 
 
 def blocks_of_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:

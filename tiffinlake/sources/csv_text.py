@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions import ColumnOrName, as_column
 
-# All quantifiers are possessive, so matching is linear and needs no stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# Repeated groups are possessive, so matching is linear and needs no stack, however long a field is.
+# Only quotes can make text unsound, so the patterns run from quote to quote, not field by field.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,]*)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_WELL_FORMED = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:[\r\n]++{_RECORD})*+\z"
+_FIELD_START = r"(?:(?<![^,\r\n])|(?<=\A\x{FEFF}))"
+_QUOTED_FIELD_OR_PLAIN_QUOTE = rf'{_FIELD_START}"{_QUOTED_TEXT}"(?![^,\r\n])|(?!{_FIELD_START})"'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_FIELD_OR_PLAIN_QUOTE})*+'
+_SOUND_START = rf'\A(?:[^"]+|{_QUOTED_FIELD_OR_PLAIN_QUOTE})*+'
+_WELL_FORMED = rf"{_SOUND_START}\z"
 _NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}[\r\n]*+(?!\z)({_RECORD})"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A{_BYTE_ORDER_MARK}(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z'
-_REST_OF_QUOTED_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+(?=[\r\n])'
+_ENDS_INSIDE_QUOTES = rf'{_SOUND_START}"{_QUOTED_TEXT}\z'
+_REST_OF_QUOTED_RECORD = rf'\A{_QUOTED_TEXT}"(?![^,\r\n]){_RECORD}(?=[\r\n])'
+_VALUE_WITHOUT_DOUBLED_QUOTES = r',"?+((?<=")[^"]*|[^,]*)'
 
 
 def csv_lines(content: ColumnOrName) -> Column:
@@ -41,9 +46,14 @@ def rest_of_quoted_record(text: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    unquoted = F.transform(written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    after_commas = F.concat(F.lit(","), record)
+    values = F.regexp_extract_all(after_commas, F.lit(_VALUE_WITHOUT_DOUBLED_QUOTES), 1)
+    written = F.regexp_extract_all(after_commas, F.lit(f",({_FIELD})"), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(~record.contains('""'), values)
+        .otherwise(F.transform(written, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:

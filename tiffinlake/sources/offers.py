@@ -10,7 +10,7 @@ from tiffinlake.operators.joins import having_keys, lookup
 from tiffinlake.sources import uploads
 from tiffinlake.sources.csv_blocks import LINES_PER_BLOCK, blocks_of_bytes, decode_blocks
 from tiffinlake.sources.feeds import Feed
-from tiffinlake.storage.scratch import materialize
+from tiffinlake.storage.scratch import materialize, materialize_by
 
 EXPORT_UPLOADS_TABLE = "export_uploads"
 
@@ -50,16 +50,23 @@ class Offer:
         return cls(table.drop("file_bytes"), read)
 
     def decode(self, routed: DataFrame, feeds: Sequence[Feed]) -> DecodedFiles:
-        """Read some routed rows of the listing, and check each file as `uploads.decode` does."""
+        """Read some routed rows of the listing, and check each file as `uploads.decode` does.
+
+        The lines are stored once, by feed, so that the reader of one feed passes over the others.
+        """
         routed = materialize(routed)
-        blocks = materialize(
-            self.read(routed.dropna(subset="feed")).withColumns(
-                {"size": F.array_size("lines"), "widest": uploads.widest_line("lines")}
-            )
+        measured = self.read(routed.dropna(subset="feed")).withColumns(
+            {
+                "size": F.array_size("lines"),
+                "widest": uploads.widest_line("lines"),
+                "first_line": F.get("lines", 0),
+            }
         )
-        first_line = F.min_by(F.get("lines", 0), F.when(F.col("size") > 0, F.col("block")))
+        with_feed = measured.join(routed.select("upload_seq", "feed").distinct(), "upload_seq")
+        blocks = materialize_by(with_feed, "feed")
+        first_line = F.min_by("first_line", F.when(F.col("size") > 0, F.col("block")))
         shapes = blocks.groupBy("upload_seq").agg(
-            F.when(F.bool_and(F.isnotnull("lines")), first_line).alias("header"),
+            F.when(F.bool_and(F.isnotnull("size")), first_line).alias("header"),
             F.max("widest").alias("widest"),
             F.sum("size").alias("size"),
         )
@@ -71,11 +78,12 @@ class Offer:
         so_far = F.sum("size").over(Window.partitionBy("upload_seq").orderBy("block"))
         starts = blocks.select("upload_seq", "block", (so_far - F.col("size")).alias("start"))
         first_record = F.when(F.col("start") == 0, 2).otherwise(1)
+        usable = files.where(F.col("status") == uploads.OK)
+        places = starts.join(usable.select("upload_seq", "header", "record_count"), "upload_seq")
         placed = (
-            blocks.join(starts, ["upload_seq", "block"])
-            .join(files.where(F.col("status") == uploads.OK), "upload_seq")
+            blocks.join(materialize(places), ["upload_seq", "block"])
             .withColumn("records", F.slice("lines", first_record, F.col("size")))
             .withColumn("records_before", F.greatest(F.col("start") - 1, F.lit(0)))
             .select("upload_seq", "feed", "header", "record_count", "records", "records_before")
         )
-        return DecodedFiles(files.drop("header"), materialize(placed))
+        return DecodedFiles(files.drop("header"), placed)

@@ -31,10 +31,12 @@ ALWAYS_READ_IN_FULL = (CAMPAIGN_REPORTS.name, CAMPAIGN_WORKBOOKS.name)
 def read_uploads(spark: SparkSession, data_dir: str, table: str = INBOX_TABLE) -> DataFrame:
     """A table of uploads, spread over the cluster's cores because decoding outweighs the scan."""
     uploads = read_table(spark, data_dir, table, UPLOAD_SCHEMA)
+    # Measured first, so that a mere listing shuffles no file contents.
+    sized = uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
     cores = spark.sparkContext.defaultParallelism
     if uploads.rdd.getNumPartitions() < cores:
-        uploads = uploads.repartition(cores, "upload_seq")
-    return uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+        return sized.repartition(cores, "upload_seq")
+    return sized
 
 
 def route(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -132,7 +134,8 @@ def records_of(files: DataFrame, feed: Feed, *file_columns: str) -> DataFrame:
         extra_places = F.slice("places", len(cells) + 1, F.size("extra"))
         values = F.transform(extra_places, lambda place: cell(F.get("record", place)))
         by_header = F.map_from_arrays("extra", values)
-        cells["extra_cells"] = F.map_filter(by_header, lambda _, value: value.isNotNull())
+        filled = F.map_filter(by_header, lambda _, value: value.isNotNull())
+        cells["extra_cells"] = F.when(F.size("extra") == 0, F.create_map()).otherwise(filled)
     record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
     return records.withColumns(written).withColumns(cells).select(*file_columns, record_no, *cells)
 

@@ -116,7 +116,8 @@ def _with_checksum(header: str) -> str:
 
 def _spread_extra_cells(rows: DataFrame, stored: Collection[str]) -> DataFrame:
     """A column is named like its header, plus a checksum if that name is taken in any case."""
-    headers = rows.select(F.explode(F.map_keys("extra_cells"))).distinct().collect()
+    widened = rows.where(F.size("extra_cells") > 0)
+    headers = widened.select(F.explode(F.map_keys("extra_cells"))).distinct().collect()
     reserved = ("", "part", "_part", "_metadata", "load_part", *BOOKKEEPING_COLUMNS)
     taken = {name.lower() for name in (*reserved, *rows.columns, *stored)}
     columns = []

@@ -5,9 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffinlake.session import TUNING, default_setting
 from tiffinlake.storage.folders import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Nothing reads the empty file with which Hadoop marks a finished write.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -48,6 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """As `materialize`, with a folder for each of the few values of a column."""
+    folder = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    write_partitioned(rows, column, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
+    """Write a subfolder per value with some files open side by side, where Spark would sort."""
+    with default_setting(rows.sparkSession, _OPEN_FILES, TUNING[_OPEN_FILES]):
+        rows.write.partitionBy(column).options(**NO_SUCCESS_FILE).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -134,19 +134,26 @@ class SectionedTable:
         others = lacking_keys(self.read(sections, rows.schema), rows, keys)
         self.replace_sections(others.unionByName(rows), sections, basis)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, load: str | None = None) -> None:
+    def replace_keys(
+        self, rows: DataFrame, keys: DataFrame, load: str | None = None, supersede: bool = False
+    ) -> None:
         """Drop the stored rows that match a row of `keys`, wherever they lie, and append `rows`.
 
         Only the key columns of the table are scanned, and only the parts with a match rewritten.
+        With `supersede`, an earlier attempt of the load is dropped whole, without being read.
         """
         load = load or uuid4().hex
         filed, touched = self._filed(rows, load), set(self.parts_of_loads(load))
-        if self._parts():
-            stored = self.read().select(*keys.columns, part_of_row().alias(_PART))
-            touched.update(distinct_labels(having_keys(stored, keys, keys.columns), F.array(_PART)))
-        if touched:
-            stored = self.warehouse.read(self.name, parts=touched).withColumn(_PART, part_of_row())
+        dropped = set(touched if supersede else ())
+        if searched := set(self._parts()) - dropped:
+            stored = self.warehouse.read(self.name, parts=searched)
+            placed = stored.select(*keys.columns, part_of_row().alias(_PART))
+            touched.update(distinct_labels(having_keys(placed, keys, keys.columns), F.array(_PART)))
+        if changed := touched - dropped:
+            stored = self.warehouse.read(self.name, parts=changed).withColumn(_PART, part_of_row())
             filed = union_all([lacking_keys(stored, keys, keys.columns), filed])
+        elif dropped:
+            filed = union_all([self.warehouse.read(self.name, parts=()), filed])
         self.warehouse.replace_parts(self.name, filed, _PART, touched)
 
     def merge_loads(self, loads: Sequence[str]) -> None:

@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffinlake.session import TUNING, default_setting, empty_frame
+from tiffinlake.session import empty_frame
 from tiffinlake.storage.folders import FileSystem
-from tiffinlake.storage.scratch import NO_SUCCESS_FILE, scratch_folder
+from tiffinlake.storage.scratch import NO_SUCCESS_FILE, scratch_folder, write_partitioned
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 _WHOLE_TABLE = "all"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class _Marker(NamedTuple):
@@ -104,9 +103,8 @@ class Warehouse:
         """
         self.declare(table, rows.drop(part_column).schema)
         write = self._next_write(table)
-        parted = rows.withColumnRenamed(part_column, "part").write.partitionBy("part")
-        with default_setting(rows.sparkSession, _OPEN_FILES, TUNING[_OPEN_FILES]):
-            parted.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}")
+        parted = rows.withColumnRenamed(part_column, "part")
+        write_partitioned(parted, "part", f"{self.root}/{write}")
         folders = self._files.glob(f"{self.root}/{write}/part=*")
         added = [folder.rpartition("=")[2] for folder in folders]
         if added or self.parts(table):
