@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,14 @@ def test_a_default_setting_lasts_for_overlapping_users_and_yields_to_the_session
     with default_setting(session, name, "5"):
         assert session.conf.get(name) == "7"
     assert session.conf.get(name) == "7"
+
+
+def test_ids_are_stored_without_a_dictionary_and_labels_with_one(spark, warehouse):
+    rows = spark.range(200, numPartitions=1).selectExpr("'A1' AS order_id", "'app' AS platform")
+    warehouse.replace_parts("weekly", rows.withColumn("week", F.lit(1)), "week", ())
+    copies = warehouse.read("weekly"), warehouse.append("whole", rows), scratch.materialize(rows)
+    for stored in copies:
+        (file,) = stored.inputFiles()
+        group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
+        assert [group.column(place).has_dictionary_page for place in (0, 1)] == [False, True]
+        assert_same_rows(stored, rows)

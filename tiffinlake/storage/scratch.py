@@ -14,6 +14,19 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Nothing reads the empty file with which Hadoop marks a finished write.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Ids, times, phones and addresses seldom repeat within a file. Parquet would hash all their values
+# into a dictionary, only to find it too large and encode them again.
+_SELDOM_REPEATED = (
+    *("row_id", "row_seq", "record_no", "order_id", "pos_order_id"),
+    *("timestamp", "timestamp_raw", "event_time", "created", "created_at"),
+    *("sent_time", "delivered_time", "read_time", "sent_at", "delivered_at", "read_at"),
+    *("customer_number", "customer_contact", "mobile_number"),
+    *("delivery_pincode", "delivery_address"),
+)
+WRITE_OPTIONS = NO_SUCCESS_FILE | {
+    f"parquet.enable.dictionary#{column}": "false" for column in _SELDOM_REPEATED
+}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with all tasks in the application's own JVM."""
@@ -33,7 +46,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "rows")
-        rows.write.options(**NO_SUCCESS_FILE).parquet(f"{self._folder}/data")
+        rows.write.options(**WRITE_OPTIONS).parquet(f"{self._folder}/data")
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder}/data")
 
     def close(self) -> None:
@@ -60,7 +73,7 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
 def write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
     """Write a subfolder per value with some files open side by side, where Spark would sort."""
     with default_setting(rows.sparkSession, _OPEN_FILES, TUNING[_OPEN_FILES]):
-        rows.write.partitionBy(column).options(**NO_SUCCESS_FILE).parquet(folder)
+        rows.write.partitionBy(column).options(**WRITE_OPTIONS).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tiffinlake.session import empty_frame
 from tiffinlake.storage.folders import FileSystem
-from tiffinlake.storage.scratch import NO_SUCCESS_FILE, scratch_folder, write_partitioned
+from tiffinlake.storage.scratch import WRITE_OPTIONS, scratch_folder, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -175,7 +175,7 @@ class Warehouse:
         write = self._next_write(table)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**NO_SUCCESS_FILE).parquet(f"{self.root}/{write}/part={part}")
+        counted.write.options(**WRITE_OPTIONS).parquet(f"{self.root}/{write}/part={part}")
         return write, written.get["rows"]
 
     def _publish(
