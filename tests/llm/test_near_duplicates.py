@@ -1,7 +1,9 @@
 """Groups of near-duplicates against a comparison of all pairs."""
 
 import random
+import time
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -96,6 +98,38 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, chance, m
     assert visitors == {0, 600, 602}
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, families, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, left, find = list(map(Path, disk.localDirsString())), [], near_duplicates._members
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def find_and_list_files(sets):
+        earlier = shuffle_files()
+        members, deadline = find(sets), time.monotonic() + 10
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(shuffle_files() - earlier)
+        return members
+
+    monkeypatch.setattr(near_duplicates, "_members", find_and_list_files)
+    near_duplicate_groups(documents(spark, families))
+    assert left == [set()]
+
+
+def test_visitors_are_chosen_without_moving_bitmaps(spark, families, monkeypatch):
+    moved, choose = [], near_duplicates._with_visitors
+
+    def note_columns(placed, *given):
+        moved.extend(placed.columns)
+        return choose(placed, *given)
+
+    monkeypatch.setattr(near_duplicates, "_with_visitors", note_columns)
+    assert_same_rows(near_duplicate_groups(documents(spark, families)), by_all_pairs(families, 80))
+    assert moved and "bitmap" not in moved
+
+
 def test_only_crowded_regions_are_split_deeper():
     digits = [0x10000, 0x1F000, 0x21000, 0x21100, 0x22000, *[0x30000] * 3]
     assert list(map(list, leaves(digits, range(8), 2))) == [[0, 1], [2, 3], [4], [5, 6], [7]]

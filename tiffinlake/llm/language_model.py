@@ -28,7 +28,7 @@ from tiffinlake.llm.token_shards import (
     one_list,
     requests_for,
 )
-from tiffinlake.session import default_setting
+from tiffinlake.session import SHUFFLE_CLEANUP, default_setting
 from tiffinlake.storage.scratch import ScratchTable, materialize
 
 # Words are lower-cased, so none can equal the end token.
@@ -43,9 +43,6 @@ _TASK_TOKENS = 1 << 23
 _ROWS_PER_SUM = 1 << 13
 _BLOCK = f"codes binary, lengths array<long>, requested long, requests {REQUESTS}"
 
-# Without it, the shuffle files of all iterations stay until a garbage collection frees them.
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -147,7 +144,7 @@ def train_language_model(
     texts = documents.select(whole_text(text))
     # The tasks have added up their counts, so Spark need not try that again before the shuffle.
     counted = texts.mapInArrow(_token_counts, "token string, count long").repartition("token")
-    with default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with default_setting(documents.sparkSession, SHUFFLE_CLEANUP, "true"):
         counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
@@ -168,7 +165,7 @@ def train_language_model(
     # All states together get one made-up token per emission, spread as the unigram.
     prior = (len(unigram) + rare_tokens) / states
     with (
-        default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"),
+        default_setting(documents.sparkSession, SHUFFLE_CLEANUP, "true"),
         closing(ScratchTable(_encoded(texts.toDF("text"), lexicon, shards.size))) as blocks,
         closing(ScratchTable(shards.routes(blocks.rows))) as routes,
     ):

@@ -28,6 +28,7 @@ from tiffinlake.llm.minhash import DEEPER_LEVELS, DIGIT_BITS, ROOT_DEPTH, Sketch
 from tiffinlake.operators.components import connected_components
 from tiffinlake.operators.joins import lookup, lookup_or_drop
 from tiffinlake.operators.rows import first_per_key
+from tiffinlake.session import SHUFFLE_CLEANUP, default_setting
 from tiffinlake.storage.scratch import materialize
 
 _DEEPER_BITS = DEEPER_LEVELS * DIGIT_BITS
@@ -73,13 +74,14 @@ def near_duplicate_groups(
         sketches.select("id", "sketch.*", F.monotonically_increasing_id().alias("row"))
     )
     sets = sketches.where(F.isnotnull("id") & (F.col("size") > 0))
-    copies = _copies(sets)
-    members = _members(without_ids(sets, copies.select("row"), "row"))
+    with default_setting(documents.sparkSession, SHUFFLE_CLEANUP, "true"):
+        copies = _copies(sets)
+        members = _members(without_ids(sets, copies.select("row"), "row"))
 
-    links = _confirmed(_neighbour_candidates(members, forest), texts, forest)
-    groups = materialize(_groups(links.unionByName(copies.select("high", "low"))))
-    crossing = _crossing_candidates(_with_groups(members, groups), texts, forest)
-    merges = _merges(groups, _confirmed(crossing, texts, forest))
+        links = _confirmed(_neighbour_candidates(members, forest), texts, forest)
+        groups = materialize(_groups(links.unionByName(copies.select("high", "low"))))
+        crossing = _crossing_candidates(members, groups, texts, forest)
+        merges = _merges(groups, _confirmed(crossing, texts, forest))
 
     component = F.coalesce("merged", "group")
     return lookup(_with_groups(sketches, groups), merges, ["group"]).select(
@@ -159,13 +161,22 @@ def _neighbour_candidates(members: DataFrame, forest: Forest) -> DataFrame:
     return map_groups(dealt, ["region", "slice"], ["digits", "id"], scan, _LINKS)
 
 
-def _crossing_candidates(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each visitor of a region meets all its sets, a tile of either at a time."""
-    placed = materialize(members).select("*", F.inline("places")).drop("places", "digits")
+def _crossing_candidates(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, forest: Forest
+) -> DataFrame:
+    """Each visitor of a region meets all its sets, a tile of either at a time.
+
+    Bitmaps are the bulk of a set, so they are added only in the regions that are left to search.
+    """
+    grouped = materialize(_with_groups(members.drop("bitmap"), groups))
+    placed = grouped.select("*", F.inline("places")).drop("places", "digits")
+    # Spark sizes the places like the far fewer sets that they come from, and would broadcast them.
+    bitmaps = members.select("id", "set_key", "bitmap").hint("merge")
     roles = F.expr("if(is_visitor, array(false, true), array(false))")
     rows, columns = _parts("population", forest), _parts("visitors", forest)
     tiled = (
         _with_visitors(placed, texts, forest)
+        .join(bitmaps, ["id", "set_key"])
         .withColumn("visits", F.explode(roles))
         .withColumn("own", _own_part(F.when(F.col("visits"), columns).otherwise(rows)))
         .withColumn("other", _every_part(F.when(F.col("visits"), rows).otherwise(columns)))

@@ -24,6 +24,9 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without it, the shuffle files of finished queries stay until a garbage collection frees them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = Lock()
 
