@@ -43,6 +43,21 @@ def test_first_and_last_rows_do_not_depend_on_storage_order(spark):
     assert_same_rows(rows.last_per_key(table, ["key"], ["seq"]), [("a", 2), (None, 4), ("b", 5)])
 
 
+@pytest.mark.parametrize("rows_per_task", [50, 5000])
+def test_first_wide_rows_with_hot_null_and_repeated_keys(spark, chance, rows_per_task):
+    keys = [chance.choice(["hot", None, str(chance.randrange(90))]) for _ in range(600)]
+    keyed = [(key, n % 2, -n, f"row {n}") for n, key in enumerate(keys)] * 2
+    table = frame(spark, keyed, "key string, feed int, seq int, note string").repartition(3)
+    found = rows.first_wide_per_key(table, ["key"], ["feed", "seq"], rows_per_task)
+    backwards = sorted(keyed, key=lambda row: row[1:3], reverse=True)
+    assert_same_rows(found, list({row[0]: row for row in backwards}.values()))
+    assert found.rdd.getNumPartitions() == len(keyed) // rows_per_task + 1
+
+
+def test_first_wide_rows_of_an_empty_table(spark):
+    assert rows.first_wide_per_key(spark.range(0), ["id"], ["id"]).collect() == []
+
+
 def test_split_to_rows_keeps_empty_pieces_and_drops_null_lists(spark):
     lists = frame(spark, [(1, "a,\tb ,"), (2, None)], "id int, items string")
     assert_same_rows(rows.split_to_rows(lists, "items"), [(1, "a"), (1, "b"), (1, "")])

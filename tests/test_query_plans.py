@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tiffinlake.learning.recommendations import restaurant_recommendations
 from tiffinlake.operators.joins import lacking_keys, lookup
+from tiffinlake.plans.load import warehouse_load_workbooks
+from tiffinlake.star import orders
 from tiffinlake.star.aggregates import platform_daily
 from tiffinlake.star.campaigns import campaign_performance
 from tiffinlake.star.events import chat_orders, numbered
@@ -64,6 +66,19 @@ def test_orders_are_thinned_out_before_their_only_shuffle(star):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_load_sorts_no_input_split_of_whole_orders(spark, awkward_dir, monkeypatch):
+    plans, store = [], orders.stored_once
+
+    def note_plan(clean):
+        plans.append(plan_of(clean.select(F.hash("*"))))
+        return store(clean)
+
+    monkeypatch.setattr(orders, "stored_once", note_plan)
+    warehouse_load_workbooks(spark, awkward_dir)
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in before_shuffle
+
+
 def test_event_times_are_parsed_once(star):
     assert not re.search(r"Filter.*RLIKE", plan_of(star.app_events))
 

@@ -31,7 +31,7 @@ _RECEIPT_TIMES = ("sent_at", "delivered_at", "read_at")
 
 def append_new_orders(warehouse: Warehouse, delivery: Exports, run: int) -> None:
     """Append the orders whose id is not stored yet, marked with the number of the run."""
-    orders = RawStar(delivery).named_orders.withColumn("load_run", F.lit(run))
+    orders = RawStar(delivery).whole_named_orders.withColumn("load_run", F.lit(run))
     stored = warehouse.read(FACT_ORDERS.name, orders.schema)
     repeated = repeated_order_ids(delivery[CHAT_ORDERS], delivery[APP_ORDERS], stored)
     FACT_ORDERS.store(warehouse, lacking_keys(orders, repeated, ["order_id"]))

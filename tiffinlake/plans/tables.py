@@ -42,14 +42,14 @@ def dim_customers(
 
 def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append one clean row per order of any platform, with restaurant, calendar and revenue."""
-    return _store(tables.FACT_ORDERS, _star(spark, data_dir).named_orders, warehouse_dir)
+    return _store(tables.FACT_ORDERS, _star(spark, data_dir).whole_named_orders, warehouse_dir)
 
 
 def fact_orders_lookup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the orders as the master-list edition reads them."""
-    orders = _star(spark, data_dir, MASTER_LIST_EDITION).named_orders
+    orders = _star(spark, data_dir, MASTER_LIST_EDITION).whole_named_orders
     return _store(tables.FACT_ORDERS, orders, warehouse_dir)
 
 
