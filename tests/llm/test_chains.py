@@ -39,6 +39,18 @@ def test_likelihoods_and_expectations_equal_sums_over_paths():
     assert found.transitions == pytest.approx(pairs)
 
 
+def test_single_precision_weights_give_the_same_counts_in_any_batches():
+    rng = np.random.default_rng(2)
+    shapes = (STATES, (STATES, STATES), (4, STATES))
+    chain = Chain(*(rng.random(shape, np.float32) for shape in shapes))
+    symbols, lengths = rng.integers(4, size=256 * 50), np.full(256, 50)
+
+    whole = chain.expectations(symbols, lengths)
+    first, second = (chain.expectations(half, lengths[:128]) for half in np.split(symbols, 2))
+    assert first.starts + second.starts == pytest.approx(whole.starts, rel=1e-9)
+    assert first.transitions + second.transitions == pytest.approx(whole.transitions, rel=1e-9)
+
+
 def test_a_long_sequence_does_not_underflow():
     chain = Chain(np.full(2, 0.5), np.full((2, 2), 0.5), np.full((1, 2), 1e-9))
     (found,) = chain.log_likelihoods(np.zeros(20_000, int), np.array([20_000]))

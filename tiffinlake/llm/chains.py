@@ -47,20 +47,24 @@ class Chain:
         return totals[np.argsort(order)]
 
     def expectations(self, symbols: np.ndarray, lengths: np.ndarray) -> Expectations:
-        """The result of the forward-backward algorithm."""
+        """The result of the forward-backward algorithm.
+
+        Sums over sequences are taken in double precision, whatever that of the weights, so that
+        the counts do not depend on which sequences are run together.
+        """
         steps = list(self._forward(symbols, lockstep(lengths)[1]))
-        pairs = np.zeros_like(self.transitions)
+        pairs = np.zeros(self.transitions.shape)
         ahead = nothing = np.empty((len(self.start), 0), self.start.dtype)
         for step in reversed(steps):
             going_on, beta = slice(ahead.shape[1]), self.transitions @ ahead
-            pairs += step.alpha[:, going_on] @ ahead.T
+            pairs += step.alpha[:, going_on].astype(float) @ ahead.astype(float).T
             step.alpha[:, going_on] *= beta
             ahead = step.emitted / step.scale
             ahead[:, going_on] *= beta
         return Expectations(
             np.concatenate([np.empty(0, np.intp), *(step.positions for step in steps)]),
             np.hstack([nothing, *(step.alpha for step in steps)]),
-            self.start * ahead.sum(axis=1),
+            self.start * ahead.sum(axis=1, dtype=float),
             self.transitions * pairs,
         )
 
